@@ -1,0 +1,57 @@
+"""Placing edges into tasks for the vectorized kernels."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ringtrace.operators.kernels import Block, Columns, as_task
+from ringtrace.plans.scratch import Saved, save
+from ringtrace.plans.settings import rows_per_task, tasks_for
+from ringtrace.plans.skew import skew_join
+
+Kernel = Callable[[Block], Columns]
+
+
+def run_kernel(edges: DataFrame, kernel: Kernel, columns: str) -> DataFrame:
+    """Apply a kernel to each partition. In ``columns``, ``{id}`` stands for the type of the ids."""
+    schema = StructType.fromDDL(columns.format(id=edges.schema["src"].dataType.simpleString()))
+    large = edges.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes").lower() == "true"
+    return edges.mapInArrow(as_task(kernel, to_arrow_schema(schema, prefers_large_types=large)), schema)
+
+
+def with_marks(edges: DataFrame, marks: DataFrame) -> DataFrame:
+    """Put ``marks`` (id, component, mark) into the edge table as self-loops. Real edges get mark 0."""
+    loops = marks.selectExpr("id AS src", "id AS dst", *(name for name in marks.columns if name != "id"))
+    return edges.where("src <> dst").selectExpr("*", "0 AS mark").unionByName(loops)
+
+
+def split_by_size(edges: Saved) -> tuple[DataFrame, DataFrame | None]:
+    """Separate the edges of components that fit a task from those of oversized ones (None if there are none)."""
+    limit = rows_per_task(edges.rows.sparkSession)
+    if edges.count > limit:
+        oversized = save(edges.rows.groupBy("component").count().where(f"count > {limit}").drop("count"))
+        if oversized.count:
+            fitting = skew_join(edges.rows, oversized.lookup, "component", "anti")
+            return fitting, skew_join(edges.rows, oversized.lookup, "component", "semi")
+    return edges.rows, None
+
+
+def solve_by_component(
+    edges: DataFrame, kernel: Kernel, columns: str, with_joins: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run an algorithm of many rounds on edges that carry their ``component``.
+
+    Nearly all components of an identity graph are tiny, and paying a cluster-wide shuffle for each of
+    their rounds is waste. Components within the task budget are shuffled once, many to a task, and
+    finished by ``kernel``. Larger ones never meet in a task: ``with_joins`` gets their edges and computes
+    the same columns in distributed rounds.
+    """
+    saved = save(edges)
+    fitting, oversized = split_by_size(saved)
+    packed = fitting.repartition(tasks_for(edges.sparkSession, saved.count), "component").drop("component")
+    solved = run_kernel(packed, kernel, columns)
+    return solved if oversized is None else solved.unionByName(with_joins(oversized))
