@@ -18,7 +18,7 @@ from ringtrace.operators.paths import nearest_sources, source_paths
 from ringtrace.operators.programs import with_own_edges
 from ringtrace.operators.skeleton import Skeleton
 from ringtrace.operators.views import from_users, user_vertices
-from ringtrace.plans.scratch import materialize
+from ringtrace.plans.scratch import materialize, save
 from ringtrace.plans.skew import skew_join, with_totals
 
 _FULL_VOTE = 1_000_000
@@ -90,8 +90,9 @@ def user_reach(links: DataFrame, hops: int = 4, precision_bits: int = 12) -> Dat
         for _ in range(hops - 1):
             arriving = adjacency.follow(sketches).groupBy(F.expr("dst AS id"))
             sketches = arriving.agg(F.hll_union_agg("users").alias("users"))
-        reach = materialize(user_vertices(sketches).selectExpr("id", "hll_sketch_estimate(users) AS reach"))
-    return skeleton.users.join(reach, "id", "left").selectExpr("id AS user_id", "coalesce(reach, 1) AS reach")
+        reach = save(user_vertices(sketches).selectExpr("id", "hll_sketch_estimate(users) AS reach"))
+    users = skeleton.users.join(reach.rows, "id", "left")
+    return users.selectExpr("id AS user_id", "coalesce(reach, 1) AS reach")
 
 
 def ring_communities(links: DataFrame, min_users: int = 20, rounds: int = 6, trusted_degree: int = 10) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.plans.scratch import Saved, read_together, save
-from ringtrace.plans.settings import rows_per_task, shuffle_partitions
+from ringtrace.plans.settings import fixed_plan_session, rows_per_task, shuffle_partitions
 from ringtrace.plans.skew import split_hot_keys
 
 
@@ -17,34 +18,36 @@ class Adjacency:
 
     A hub's edges are dealt out over many partitions, and its value is copied to each of them. The cache
     is backed by a written table, so a lost executor costs only a reread. Use it in a ``with`` block,
-    and save whatever must outlive the block.
+    and save whatever must outlive the block. Set ``chained`` if several rounds will run as one query.
     """
 
-    def __init__(self, edges: DataFrame):
+    def __init__(self, edges: DataFrame, chained: bool = False):
         spark = edges.sparkSession
         self._stored = save(edges)
+        if chained:
+            self._stored = replace(self._stored, rows=self._stored.read_in(fixed_plan_session(spark)))
         rows, self._hubs = split_hot_keys(self._stored, "src", rows_per_task(spark))
-        self._keys = ["src", "part"]
+        self._keys = ["id", "part"]
         if self._hubs is None:
-            rows, self._keys = rows.drop("part"), ["src"]
-        placed = rows.repartition(shuffle_partitions(spark), *self._keys)
-        self._edges = placed.sortWithinPartitions(*self._keys).persist()
+            rows, self._keys = rows.drop("part"), ["id"]
+        placed = rows.withColumnRenamed("src", "id").repartition(shuffle_partitions(spark), *self._keys)
+        self._cached = placed.sortWithinPartitions(*self._keys).persist()
+        self._edges = self._cached.selectExpr("*", "id AS src").hint("merge")
 
     def __enter__(self) -> Adjacency:
-        self._edges.count()
         return self
 
     def __exit__(self, *_) -> None:
-        self._edges.unpersist()
+        self._cached.unpersist()
         self._stored.discard()
 
     def follow(self, senders: DataFrame) -> DataFrame:
-        """Each edge that leaves an ``id`` of ``senders``, with the sender's other columns."""
-        senders = senders.withColumnRenamed("id", "src")
+        """Each edge that leaves an ``id`` of ``senders``, with the sender's columns."""
         if self._hubs is not None:
             part = F.expr("explode(sequence(0, coalesce(parts, 1) - 1))")
-            senders = senders.join(self._hubs.lookup, "src", "left").withColumn("part", part).drop("parts")
-        return self._edges.join(senders.hint("merge"), self._keys)
+            hubs = self._hubs.lookup.toDF("id", "parts")
+            senders = senders.join(hubs, "id", "left").withColumn("part", part).drop("parts")
+        return self._edges.join(senders, self._keys)
 
     def waves(self, start: DataFrame, carry: Sequence[Column], by: Sequence[str] = ()) -> Iterator[Saved]:
         """Search mirrored edges breadth first, and yield the vertices first reached at each ``distance``.
@@ -57,7 +60,7 @@ class Adjacency:
         recent = [save(start.withColumn("distance", F.lit(0).cast("bigint")))]
         while recent[-1].count:
             yield recent[-1]
-            arrivals = self.follow(recent[-1].rows).withColumnRenamed("dst", "id")
-            reached = arrivals.groupBy(*keys).agg(*carry, F.expr("min(distance) + 1 AS distance"))
+            arrivals = self.follow(recent[-1].rows).groupBy(F.expr("dst AS id"), *by)
+            reached = arrivals.agg(*carry, F.expr("min(distance) + 1 AS distance"))
             fresh = reached.join(read_together(recent), keys, "anti")
             recent = [recent[-1], save(fresh.select(*recent[-1].rows.columns))]

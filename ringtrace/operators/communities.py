@@ -18,7 +18,7 @@ def commonest_labels(ballots: Graph, rounds: int) -> DataFrame:
     An edge of ``ballots`` casts its whole-numbered ``votes`` at ``dst`` for the label of ``src``; every vertex
     needs an edge to itself. Labels start as the ids, and ties go to the smallest label.
     """
-    with Adjacency(ballots.edges) as adjacency:
+    with Adjacency(ballots.edges, chained=True) as adjacency:
 
         def step(state: DataFrame, _: int) -> DataFrame:
             tally = adjacency.follow(state).groupBy("dst", "label").agg(F.expr("-sum(votes) AS behind"))

@@ -65,6 +65,7 @@ def run_rounds(
     """
     if max_rounds is not None and max_rounds < 0:
         raise ValueError(f"max_rounds must not be negative, not {max_rounds}")
+    spark = state.sparkSession
     state, done, earlier = state.withColumn("idle", F.lit(0)), 0, None
     while True:
         until = done + rounds_per_save if max_rounds is None else min(done + rounds_per_save, max_rounds)
@@ -75,7 +76,7 @@ def run_rounds(
             earlier.discard()
         state, done, earlier, quiet = saved.rows, until, saved, saved.totals["quiet"]
         if quiet or done == max_rounds:
-            rows = state.withColumn("last_change", F.expr(f"{done} - idle")).drop("idle")
+            rows = saved.read_in(spark).withColumn("last_change", F.expr(f"{done} - idle")).drop("idle")
             return Outcome(rows, done - max(quiet - 1, 0), settled=quiet > 0)
 
 
@@ -87,7 +88,7 @@ def with_own_edges(graph: Graph, direction: str) -> Adjacency:
     """
     edges = orient(graph.edges, direction).selectExpr("*", "false AS is_own")
     own = graph.vertices.selectExpr("id AS src", "id AS dst", "true AS is_own")
-    return Adjacency(edges.unionByName(own, allowMissingColumns=True))
+    return Adjacency(edges.unionByName(own, allowMissingColumns=True), chained=True)
 
 
 def exchange(adjacency: Adjacency, state: DataFrame, message: Column, combine: Aggregate) -> DataFrame:

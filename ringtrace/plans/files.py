@@ -20,6 +20,11 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def is_posix(self) -> bool:
+        """Whether the folder is on a local or mounted disk."""
+        return self._fs.getUri().getScheme() == "file"
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -63,6 +63,10 @@ class Saved:
         """The rows as the small side of a join: broadcast if the measured count allows, else shuffled."""
         return F.broadcast(self.rows) if self.count <= BROADCAST_ROWS else self.rows
 
+    def read_in(self, spark: SparkSession) -> DataFrame:
+        """The rows of a scratch table, for plans that run under the settings of another session."""
+        return spark.read.schema(self.rows.schema).parquet(self.folder.path)
+
     def discard(self) -> None:
         """Free the storage of a scratch table that nothing reads any more."""
         if self.folder is not None:

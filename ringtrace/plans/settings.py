@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +18,10 @@ LABEL_SECRET = "spark.ringtrace.labelSecret"
 _SMALLEST_USEFUL_TASK = 10_000
 _PROCESS_SECRET = secrets.token_hex()
 
+# Without stage numbers in its class names, the code that every round generates is compiled only once.
+_FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+_twins: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one key or one component that a single task is given."""
@@ -38,3 +45,32 @@ def tasks_for(spark: SparkSession, rows: int, per_task: int | None = None) -> in
 def label_secret(spark: SparkSession) -> str:
     """The key of opaque labels. Unless it is set, labels stay the same only while this process lives."""
     return spark.conf.get(LABEL_SECRET, _PROCESS_SECRET)
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, within the block, those of the SQL ``settings`` that the user has not set."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def fixed_plan_session(spark: SparkSession) -> SparkSession:
+    """A twin of the session for long chains of rounds whose joins and partitioning are already decided.
+
+    Adaptive execution has nothing to improve there, yet would plan the whole chain again after every stage.
+    """
+    if spark not in _twins:
+        _twins[spark] = spark.newSession()
+    twin = _twins[spark]
+    wanted, present = spark.conf.getAll | _FIXED_PLANS, twin.conf.getAll
+    for key in present.keys() - wanted.keys():
+        twin.conf.unset(key)
+    for key, value in wanted.items() - present.items():
+        twin.conf.set(key, value)
+    return twin

@@ -19,11 +19,7 @@ def rings_node_edge_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.export_nodes_and_edges(spark, Warehouse(spark, data_dir).link_files(), scratch_path(spark, "export"))
 
 
-RINGS_NODE_EDGE_EXPORT_SQL = sql.statement(
-    sql.DELIVERED,
-    sql.rings("delivered", hops=100),
-    f"SELECT {sql.name_of('id')} AS name, {sql.type_of('id')} AS id_type, ring FROM rings",
-)
+RINGS_NODE_EDGE_EXPORT_SQL = sql.statement(sql.DELIVERED, sql.rings("delivered", hops=100), sql.NODES)
 
 
 def _triplets_sql(links: str, hops: int, label: str = "ring") -> str:
@@ -46,10 +42,7 @@ def rings_graph_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.load_graph_store(spark, files, store, scratch_path(spark, "quarantine"))
 
 
-RINGS_GRAPH_STORE_LOAD_SQL = f"""
-SELECT {sql.name_of("src")} AS user_name, {sql.type_of("src")} AS user_type, src_ring AS user_ring,
-  {sql.name_of("dst")} AS attr_name, {sql.type_of("dst")} AS attr_type, dst_ring AS attr_ring
-FROM ({_triplets_sql(_FROM_USERS, 100)})"""
+RINGS_GRAPH_STORE_LOAD_SQL = sql.user_attribute_pairs(_triplets_sql(_FROM_USERS, 100))
 
 
 def rings_user_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +103,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_word_counts(spark, documents, scratch_path(spark, "words"), input_format="parquet")
 
 
-WORD_COUNT_SQL = """
-SELECT word, count(*) AS occurrences
-FROM (SELECT unnest(regexp_extract_all(lower(replace(text, chr(304), 'i ')), '[a-z0-9_]+')) AS word FROM documents)
-GROUP BY word"""
+WORD_COUNT_SQL = sql.statement(sql.WORDS, "SELECT word, count(*) AS occurrences FROM words GROUP BY word")
 
 
 def link_file_validate(spark: SparkSession, data_dir: str) -> DataFrame:

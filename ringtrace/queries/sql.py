@@ -42,6 +42,21 @@ def integer(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN try_cast({text} AS BIGINT) END"
 
 
+def edge_names(links: str) -> str:
+    return f"SELECT {name_of('src')} AS src_name, {name_of('dst')} AS dst_name FROM {links}"
+
+
+def user_attribute_pairs(triplets: str) -> str:
+    return f"""SELECT {name_of("src")} AS user_name, {type_of("src")} AS user_type, src_ring AS user_ring,
+  {name_of("dst")} AS attr_name, {type_of("dst")} AS attr_type, dst_ring AS attr_ring
+FROM ({triplets})"""
+
+
+NODES = f"SELECT {name_of('id')} AS name, {type_of('id')} AS id_type, ring FROM rings"
+# Unicode lower-cases the dotted capital I to an i and a combining dot, which ends the word; DuckDB drops the dot.
+WORDS = """words AS (
+  SELECT unnest(regexp_extract_all(lower(replace(text, chr(304), 'i ')), '[a-z0-9_]+')) AS word FROM documents)"""
+
 BOTH_ENDS = "src <> '' AND dst <> ''"
 IGNORED = "(SELECT id FROM ignored_ids WHERE id IS NOT NULL)"
 NOT_IGNORED = f"src NOT IN {IGNORED} AND dst NOT IN {IGNORED}"

@@ -8,8 +8,6 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Rounds generate the same code again and again; without stage numbers in it, it is compiled once.
     "spark.sql.codegen.useIdInClassName": "false",
-    # No stream waits for a watermark before it emits, so batches without data would only expire state.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _CLUSTER_DEFAULTS = {
     # Streams that accept any lateness hold a row per link, which outgrows the heap.

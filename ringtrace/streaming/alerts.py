@@ -35,7 +35,7 @@ def shared_attribute_alerts(feed: DataFrame, folder: str) -> StreamJob:
         counted = thirds.join(touched.groupBy("dst").count(), "dst")
         alerts.merge(counted.selectExpr("dst AS attr_id", "src AS third_user", "event_at AS reached_at", "count AS holders"), batch)
 
-    return StreamJob([fold_into(first_adds.select("dst", "src", "first_add.*"), alerts, judge)], alerts.read)
+    return StreamJob(feed.sparkSession, folder, [fold_into(first_adds.select("dst", "src", "first_add.*"), alerts, judge)], alerts.read)
 
 
 def attribute_velocity(
@@ -67,7 +67,7 @@ def attribute_velocity(
     )
     schema = "attr_id string, window_start timestamp, users bigint, adds bigint"
     table = KeyedTable(feed.sparkSession, f"{folder}/velocity", schema, ["attr_id", "window_start"])
-    return StreamJob([upsert_into(busy, table), set_untimely_aside(adds, max_delay, folder)], table.read)
+    return StreamJob(feed.sparkSession, folder, [upsert_into(busy, table), set_untimely_aside(adds, max_delay, folder)], table.read)
 
 
 def known_ring_hits(feed: DataFrame, folder: str, watched: DataFrame) -> StreamJob:
@@ -83,7 +83,7 @@ def known_ring_hits(feed: DataFrame, folder: str, watched: DataFrame) -> StreamJ
         alerts.merge(skew_join(hits, watched.selectExpr("id AS src", "ring"), ["src", "ring"], "anti"), batch)
 
     adds = first_deliveries(additions(feed)).select("event_id", "src", "dst")
-    return StreamJob([fold_into(adds, alerts, record)], alerts.read)
+    return StreamJob(feed.sparkSession, folder, [fold_into(adds, alerts, record)], alerts.read)
 
 
 def attribute_handovers(
@@ -120,4 +120,4 @@ def attribute_handovers(
         micros_between("remove_at", "add_at").alias("gap_micros"),
     )
     stored = feed.sparkSession.read.schema(pairs.schema)
-    return StreamJob([append_to(pairs, folder, "handovers")], lambda: stored.parquet(f"{folder}/handovers"))
+    return StreamJob(feed.sparkSession, folder, [append_to(pairs, folder, "handovers")], lambda: stored.parquet(f"{folder}/handovers"))

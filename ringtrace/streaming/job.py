@@ -5,23 +5,41 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ringtrace.plans.files import Folder
 from ringtrace.plans.scratch import save
+from ringtrace.plans.settings import defaults
 from ringtrace.sinks.table import KeyedTable
 
+# No job waits for a watermark before it emits, so a batch without data would only expire state early.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# On a disk, renames are atomic and Hadoop keeps checksums already. The default way of writing checkpoints
+# there starts a dozen shell commands per state file.
+_DISK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """The streams of one job, and a function that reads its result so far."""
 
+    spark: SparkSession
+    folder: str
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the streams, for example with ``processingTime="1 minute"``."""
-        return [writer.trigger(**trigger).start() for writer in self.writers]
+        on_disk = _DISK_CHECKPOINTS if Folder(self.spark, self.folder).is_posix else {}
+        with defaults(self.spark, _NO_EMPTY_BATCHES | on_disk):
+            return [writer.trigger(**trigger).start() for writer in self.writers]
 
     def catch_up(self) -> None:
         """Process all input that has arrived, then stop."""
@@ -54,7 +72,7 @@ def fold_into(stream: DataFrame, table: KeyedTable, fold: Callable[[DataFrame, i
 
     def fold_stored(rows: DataFrame, batch: int) -> None:
         stored = save(rows)
-        fold(table.spark.read.schema(rows.schema).parquet(stored.folder.path), batch)
+        fold(stored.read_in(table.spark), batch)
         stored.discard()
 
     return _once_per_batch(stream, table, fold_stored)

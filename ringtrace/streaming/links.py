@@ -18,17 +18,17 @@ def ingest_link_files(lines: DataFrame, folder: str) -> StreamJob:
     delivery = LinkLines(lines)
     counts = delivery.links.groupBy(*LINK_KEY).agg(F.count("*").alias("deliveries"))
     table = KeyedTable(lines.sparkSession, f"{folder}/links", "src string, dst string, deliveries bigint", LINK_KEY)
-    return StreamJob([upsert_into(counts, table), append_to(delivery.rejected, folder, "quarantine")], table.read)
+    return StreamJob(lines.sparkSession, folder, [upsert_into(counts, table), append_to(delivery.rejected, folder, "quarantine")], table.read)
 
 
 def link_state(feed: DataFrame, folder: str) -> StreamJob:
     """Keep each link's deciding event. Removed links stay as inactive rows, so an older add cannot revive them."""
     schema = "src string, dst string, active boolean, last_event_id bigint, changed_at timestamp"
     table = KeyedTable(feed.sparkSession, f"{folder}/link_state", schema, LINK_KEY)
-    return StreamJob([upsert_into(deciding_events(feed), table)], table.read)
+    return StreamJob(feed.sparkSession, folder, [upsert_into(deciding_events(feed), table)], table.read)
 
 
 def live_rings(feed: DataFrame, folder: str) -> StreamJob:
     """Keep ``(id, ring)`` right for all adds so far, relabelling earlier members when rings join."""
     table = RingTable(feed.sparkSession, f"{folder}/rings")
-    return StreamJob([fold_into(additions(feed).select(*LINK_KEY), table, table.add_links)], table.read)
+    return StreamJob(feed.sparkSession, folder, [fold_into(additions(feed).select(*LINK_KEY), table, table.add_links)], table.read)

@@ -49,6 +49,8 @@ def user_sessions(
         "dst",
     )
     return StreamJob(
+        spark,
+        folder,
         [fold_into(spans, final, advance), set_untimely_aside(events, max_delay, folder)],
         lambda: final.read().union(_summed_up(recent.read().where("NOT is_final"))),
     )
