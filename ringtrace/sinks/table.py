@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from ringtrace.plans.files import Folder
 from ringtrace.plans.skew import top_per_group
 
-_EMPTY = {"base": None, "changes": [], "latest": None, "batch": None}
+_EMPTY = {"base": None, "changes": [], "batch": None}
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -50,10 +50,6 @@ class KeyedTable:
         """The rows as of ``version``, by default the latest. Later writes do not affect the result."""
         return self._rows(self._state(version))
 
-    def latest_changes(self) -> DataFrame:
-        """The rows given to the most recent merge, with their ``deleted`` flag."""
-        return self._changes(self._state()["latest"])
-
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         version = self.version
@@ -65,7 +61,7 @@ class KeyedTable:
         state = self._state(version)
         deleted = "deleted" if "deleted" in changes.columns else "false AS deleted"
         folder = self._write(changes.selectExpr(*self._columns, deleted))
-        state = {**state, "changes": [*state["changes"], folder], "latest": folder}
+        state = {**state, "changes": [*state["changes"], folder]}
         if len(state["changes"]) > self._max_pending:
             state = {**state, "base": self._write(self._rows(state)), "changes": []}
         self._commit(version, state, batch)
@@ -73,7 +69,7 @@ class KeyedTable:
     def obsolete_folders(self) -> list[str]:
         """Data folders that the latest version does not use, for a retention job to expire."""
         state = self._state()
-        live = {state["base"], state["latest"], *state["changes"]}
+        live = {state["base"], *state["changes"]}
         return [self._data(name) for name in Folder(self.spark, f"{self.path}/data").names() if name not in live]
 
     def _state(self, version: int | None = None) -> dict:
