@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.functions.ids import is_user
-from ringtrace.operators.components import connected_components
+from ringtrace.operators.components import connected_components, edges_around
 from ringtrace.operators.graph import seed_opaque_labels
-from ringtrace.operators.paths import edges_around
 from ringtrace.operators.skeleton import Skeleton
 from ringtrace.operators.views import user_vertices
 from ringtrace.plans.scratch import materialize
@@ -63,7 +62,7 @@ def top_rings(links: DataFrame, rings: int = 100, key_users: int = 5) -> DataFra
     )
 
 
-def opaque_ring_labels(links: DataFrame, secret: str) -> DataFrame:
+def opaque_ring_labels(links: DataFrame, secret: str | None = None) -> DataFrame:
     """``(id, own_label, ring_label)``, so that a ring can be named without giving away a member's details."""
     labelled = seed_opaque_labels(connected_components(links), secret)
     named = with_totals(labelled, "component", ring_label=F.min("label"))

@@ -23,14 +23,16 @@ def near_duplicate_attributes(links: DataFrame, attr_type: str = "mail") -> Data
         "monotonically_increasing_id() AS id", "dst AS attr", "holders", f"left(dst, length(dst) - {len(ending)}) AS name"
     )
     names = save(named, characters=F.expr("coalesce(sum(length(name)), 0)"))
+    tasks = tasks_for(links.sparkSession, names.totals["characters"])
     deletions = (
-        names.rows.repartition(tasks_for(links.sparkSession, names.totals["characters"]), "id")
+        names.rows.repartition(tasks, "id")
         .selectExpr("id", "name", "explode(sequence(0, length(name))) AS deleted")
         .selectExpr("xxhash64(if(deleted = 0, name, overlay(name, '', deleted, 1))) AS variant", "id", "deleted")
+        .repartition(tasks, "variant")
     )
     candidates = (
         deletions.toDF("variant", "src", "src_deleted")
-        .join(deletions.toDF("variant", "dst", "dst_deleted").hint("merge"), "variant")
+        .join(deletions.toDF("variant", "dst", "dst_deleted").hint("shuffle_hash"), "variant")
         .where("if(src_deleted = dst_deleted, src < dst, src_deleted = 0)")
         .select("src", "dst")
         .distinct()

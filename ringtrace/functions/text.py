@@ -38,9 +38,10 @@ def field(column: Column | str, separator: str, number: int) -> Column:
     return F.nullif(F.split_part(column, F.lit(separator), F.lit(number)), F.lit(""))
 
 
-def strict_integer(text: Column) -> Column:
-    """The value of an optional minus sign and ASCII digits that fit 64 bits; null for anything else."""
-    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
+def first_two_fields(column: Column | str, separator: str) -> tuple[Column, Column]:
+    """The first two fields of a line that is known to have them, without splitting the rest."""
+    both = F.substring_index(column, separator, 2)
+    return F.substring_index(column, separator, 1), F.substring_index(both, separator, -1)
 
 
 def plain_form(column: Column | str) -> Column:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ringtrace.operators.graph import Graph
-from ringtrace.operators.labels import Labelling, label_rounds
-from ringtrace.plans.concurrency import concurrently
+from ringtrace.operators.labels import label_rounds, warn_unsettled
+from ringtrace.plans.concurrency import meanwhile
 from ringtrace.plans.files import Folder
 from ringtrace.sinks.quarantine import quarantine
 from ringtrace.sinks.text import tuple_lines, write_delimited
@@ -35,11 +35,11 @@ def label_components(
         quarantine_path = quarantine_path or f"{output_path}/quarantine"
     lines = GraphLines.read(spark, vertices_path, edges_path)
 
-    steps = [lambda: label_rounds(Graph(lines.vertices.distinct(), lines.edges), iterations)]
-    if quarantine_path is not None:
-        steps.append(lambda: quarantine(lines.rejected, quarantine_path))
-    labels = concurrently(spark, *steps)[0]
-    Labelling(labels, settled=labels.where("would_change").isEmpty()).warn_if_unsettled(iterations)
+    side_work = [] if quarantine_path is None else [lambda: quarantine(lines.rejected, quarantine_path)]
+    with meanwhile(spark, *side_work):
+        labels = label_rounds(Graph(lines.vertices.distinct(), lines.edges), iterations)
+    if not labels.where("would_change").isEmpty():
+        warn_unsettled(iterations)
 
     components = labels.selectExpr("id", "label AS component")
     if output_path is None:

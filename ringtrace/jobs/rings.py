@@ -7,7 +7,8 @@ returns the rows it wrote.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,8 @@ from pyspark.sql import functions as F
 from ringtrace.functions.ids import scope_of, scoped, unscoped
 from ringtrace.operators.graph import BipartiteGraph, Graph
 from ringtrace.operators.labels import Labelling, smallest_within
-from ringtrace.operators.links import shared_links
 from ringtrace.operators.views import edge_table, from_users, node_table, user_attribute_pairs
-from ringtrace.plans.concurrency import concurrently
+from ringtrace.plans.concurrency import meanwhile
 from ringtrace.plans.skew import skew_join
 from ringtrace.sinks.graph_store import GraphStore, load_graph
 from ringtrace.sinks.quarantine import quarantine
@@ -32,12 +32,11 @@ def export_nodes_and_edges(
     spark: SparkSession, input_path: str, output_path: str, max_rounds: int = MAX_ROUNDS, single_file: bool = False
 ) -> DataFrame:
     """Write ``name,type,ring`` lines to ``nodes`` and ``name,name`` lines to ``edges``, replacing earlier ones."""
-    links, labelling = _read_rings(spark, input_path, f"{output_path}/quarantine", max_rounds)
-    nodes = node_table(labelling.labels.toDF("id", "ring"))
     write = partial(write_delimited, mode="overwrite", single_file=single_file)
-    concurrently(
-        spark, lambda: write(nodes, f"{output_path}/nodes"), lambda: write(edge_table(links), f"{output_path}/edges")
-    )
+    with _delivered_links(spark, input_path, f"{output_path}/quarantine") as links:
+        nodes = node_table(smallest_within(links, max_rounds).checked(max_rounds).labels.toDF("id", "ring"))
+        with meanwhile(spark, lambda: write(edge_table(links), f"{output_path}/edges")):
+            write(nodes, f"{output_path}/nodes")
     return nodes
 
 
@@ -45,9 +44,10 @@ def load_graph_store(
     spark: SparkSession, input_path: str, store: GraphStore, quarantine_path: str, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
     """Merge every user, the ids linked to them in either direction, and those links into a graph store."""
-    links, labelling = _read_rings(spark, input_path, quarantine_path, max_rounds)
-    pairs = user_attribute_pairs(_with_reverses(ring_triplets(links, labelling)))
-    load_graph(pairs, store)
+    with _delivered_links(spark, input_path, quarantine_path) as links:
+        triplets = ring_triplets(links, smallest_within(links, max_rounds).checked(max_rounds))
+        pairs = user_attribute_pairs(_with_reverses(triplets))
+        load_graph(pairs, store)
     return pairs
 
 
@@ -55,18 +55,17 @@ def list_user_triplets(
     spark: SparkSession, input_path: str, output_path: str, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
     """List each user's links, user first, with the rings of both ends. The first round only sends."""
-    links, labelling = _read_rings(
-        spark, input_path, f"{output_path}/quarantine", max_rounds, lambda rows, n: smallest_within(rows, n - 1)
-    )
-    return _listed(from_users(_with_reverses(ring_triplets(links, labelling))), output_path)
+    with _delivered_links(spark, input_path, f"{output_path}/quarantine") as links:
+        triplets = ring_triplets(links, smallest_within(links, max_rounds - 1).checked(max_rounds))
+        return _listed(from_users(_with_reverses(triplets)), output_path)
 
 
 def list_link_triplets(
     spark: SparkSession, input_path: str, output_path: str, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
     """List every link, in the direction written, with the rings of both ends."""
-    links, labelling = _read_rings(spark, input_path, f"{output_path}/quarantine", max_rounds)
-    return _listed(ring_triplets(links, labelling), output_path)
+    with _delivered_links(spark, input_path, f"{output_path}/quarantine") as links:
+        return _listed(ring_triplets(links, smallest_within(links, max_rounds).checked(max_rounds)), output_path)
 
 
 def list_component_triplets(
@@ -79,10 +78,10 @@ def list_component_triplets(
 
 def list_user_pairs(spark: SparkSession, input_path: str, output_path: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """List the ordered pairs of users that hold one attribute, with their rings among users only."""
-    links, labelling = _read_rings(spark, input_path, f"{output_path}/quarantine", max_rounds, _label_users)
-    projection = BipartiteGraph.from_links(links).project_users()
-    pairs = ring_triplets(projection.edges, labelling).toDF("src_user", "dst_user", "src_ring", "dst_ring")
-    return _listed(pairs, output_path)
+    with _delivered_links(spark, input_path, f"{output_path}/quarantine") as links:
+        graph = BipartiteGraph.from_links(links)
+        pairs = ring_triplets(graph.project_users().edges, _label_users(graph, max_rounds).checked(max_rounds))
+        return _listed(pairs.toDF("src_user", "dst_user", "src_ring", "dst_ring"), output_path)
 
 
 def ring_triplets(links: DataFrame, labelling: Labelling) -> DataFrame:
@@ -94,28 +93,18 @@ def ring_triplets(links: DataFrame, labelling: Labelling) -> DataFrame:
     return labelled.selectExpr("src", "dst", "ring AS src_ring", "ring AS dst_ring")
 
 
-def _read_rings(
-    spark: SparkSession,
-    input_path: str,
-    quarantine_path: str,
-    max_rounds: int,
-    label: Callable[[DataFrame, int], Labelling] = smallest_within,
-) -> tuple[DataFrame, Labelling]:
-    if max_rounds < 1:
-        raise ValueError(f"max_rounds must be at least 1, not {max_rounds}")
+@contextmanager
+def _delivered_links(spark: SparkSession, input_path: str, quarantine_path: str) -> Iterator[DataFrame]:
+    """The links of the files; their rejected lines are quarantined while the block runs."""
     lines = LinkLines.read(spark, input_path)
-    links = lines.links
-    labelling, _ = concurrently(
-        spark, lambda: label(links, max_rounds), lambda: quarantine(lines.rejected, quarantine_path)
-    )
-    labelling.warn_if_unsettled(max_rounds)
-    return links, labelling
+    with meanwhile(spark, lambda: quarantine(lines.rejected, quarantine_path)):
+        yield lines.links
 
 
-def _label_users(links: DataFrame, max_rounds: int) -> Labelling:
+def _label_users(graph: BipartiteGraph, max_rounds: int) -> Labelling:
     """Spread user ids through attributes, two links per round, without forming the pairs."""
     # Users get the scope that sorts first, so that an attribute never names a ring.
-    shared = shared_links(links).select(scoped(F.lit("1"), "dst").alias("src"), scoped(F.lit("0"), "src").alias("dst"))
+    shared = graph.shared.select(scoped(F.lit("1"), "dst"), scoped(F.lit("0"), "src")).toDF("src", "dst")
     spread = smallest_within(shared, 2 * max_rounds)
     users = spread.labels.where(scope_of("id") == "0")
     settled = spread.settled

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringtrace.functions.ids import is_user
 from ringtrace.operators.components import connected_components
 from ringtrace.operators.links import link_ends
-from ringtrace.plans.scratch import materialize
+from ringtrace.plans.scratch import materialize, scratch_scope
 from ringtrace.plans.skew import skew_join, with_totals
 from ringtrace.sinks.table import KeyedTable
 from ringtrace.sources.feed import deciding_events
@@ -20,9 +20,11 @@ class RingTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "id string, ring string", ["id"])
 
+    @scratch_scope()
     def rebuild(self, links: DataFrame) -> None:
         self.replace(connected_components(links).toDF("id", "ring"))
 
+    @scratch_scope()
     def add_links(self, links: DataFrame, batch: int | None = None) -> None:
         """Fold new links in. The earlier links are not needed, since a stored ring stands for all of them."""
         if self.version:
@@ -40,36 +42,33 @@ class RingTable(KeyedTable):
 def joined_rings(rings: DataFrame, links: DataFrame) -> DataFrame:
     """The ``(id, ring)`` rows that are new or different once ``links`` are added to the stored ``rings``."""
     links = links.select("src", "dst")
-    memberships = rings.join(link_ends(links).distinct(), "id", "semi").toDF("src", "dst")
-    found = materialize(connected_components(links.union(memberships)))
-    renamed = found.where("id <> component").toDF("ring", "new_ring")
-    moved = skew_join(rings, renamed, "ring").select("id", "new_ring")
-    return moved.union(found.join(link_ends(memberships).distinct(), "id", "anti")).toDF("id", "ring")
+    memberships = materialize(rings.join(link_ends(links).distinct(), "id", "semi")).toDF("src", "dst")
+    known = link_ends(memberships).distinct().withColumn("is_known", F.lit(True))
+    found = materialize(connected_components(links.union(memberships)).join(known, "id", "left"))
+    renamed = found.where("is_known AND id <> component").selectExpr("id AS ring", "component")
+    moved = skew_join(rings, renamed, "ring").drop("ring")
+    return moved.union(found.where("is_known IS NULL").drop("is_known")).toDF("id", "ring")
 
 
 def ring_changes(rings: DataFrame, links: DataFrame, feed: DataFrame) -> DataFrame:
     """``(id, old_ring, new_ring, change_kind)`` for the ids whose ring the feed changes.
 
-    ``rings`` are those of ``links``. A removal may split a ring, so a ring that loses a link is dissolved
-    and its remaining links count as new. All other rings can only be joined.
+    ``rings`` are those of ``links``. A removal may split a ring, so a ring that loses a link is searched again
+    from its remaining links. A ring that only gains links enters the search as a ready-made star.
     """
     decided = materialize(deciding_events(feed).select("src", "dst", "active"))
-    removed = decided.where("NOT active").select("src", "dst")
-    weakened = rings.join(link_ends(removed).distinct(), "id", "semi").select("ring").distinct()
-    dissolved = materialize(skew_join(rings, weakened, "ring", "semi"))
-
-    inside = skew_join(links, dissolved.selectExpr("id AS src"), "src", "semi")
-    remaining = skew_join(inside, removed, ["src", "dst"], "anti").select("src", "dst")
-    fresh = materialize(remaining.union(decided.where("active").select("src", "dst")))
-    updates = joined_rings(rings.join(dissolved, "id", "anti"), fresh).toDF("id", "new_ring")
-
-    kind = "CASE WHEN ring IS NULL THEN 'insert' WHEN new_ring IS NULL THEN 'delete' ELSE 'update' END"
-    return (
-        updates.join(dissolved.select("id"), "id", "full")
-        .join(rings, "id", "left")
-        .where("NOT ring <=> new_ring")
-        .selectExpr("id", "ring AS old_ring", "new_ring", f"{kind} AS change_kind")
-    )
+    ends = decided.selectExpr("explode(array(src, dst)) AS id", "active").distinct()
+    touched = rings.join(ends, "id").groupBy("ring").agg(F.every("active").alias("is_intact"))
+    affected = materialize(skew_join(rings, touched, "ring"))
+
+    weakened = skew_join(links, affected.where("NOT is_intact").selectExpr("id AS src"), "src", "semi")
+    remaining = skew_join(weakened, decided.where("NOT active"), ["src", "dst"], "anti").select("src", "dst")
+    stars = affected.where("is_intact").select("ring", "id")
+    found = connected_components(remaining.union(decided.where("active").drop("active")).union(stars))
+
+    kind = "CASE WHEN ring IS NULL THEN 'insert' WHEN component IS NULL THEN 'delete' ELSE 'update' END"
+    changed = found.join(affected, "id", "full").where("NOT ring <=> component")
+    return changed.selectExpr("id", "ring AS old_ring", "component AS new_ring", f"{kind} AS change_kind")
 
 
 def ring_lineage(before: DataFrame, after: DataFrame) -> DataFrame:

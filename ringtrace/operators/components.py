@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from ringtrace.operators import kernels
 from ringtrace.operators.blocks import run_kernel
-from ringtrace.plans.scratch import Saved, materialize, save
+from ringtrace.plans.scratch import BROADCAST_BYTES, Saved, materialize, save
 from ringtrace.plans.settings import rows_per_task
 from ringtrace.plans.skew import rebalance, skew_join, with_totals
 
+_ROW_OVERHEAD_BYTES = 48
+
 
 def connected_components(edges: DataFrame, keep: Callable[..., Saved] = save) -> DataFrame:
     """``(id, component)`` for each id at an end of an edge; the component is the smallest connected id.
@@ -26,41 +28,64 @@ def connected_components(edges: DataFrame, keep: Callable[..., Saved] = save) ->
     Direction, repeats and self-loops make no difference. The first level places edges by ``src``, so it
     contracts best when that is the end with many neighbours. ``keep`` stores each level.
     """
-    levels = [_contract(rebalance(edges.select("src", "dst"), "src"), keep)]
+    return _expand(_contract_fully(edges.select("src", "dst"), keep)).toDF("id", "component")
+
+
+def measured_components(edges: DataFrame) -> DataFrame:
+    """``connected_components`` with ``hops_at_most``, the length of some path from the id to its component's name."""
+    levels = _contract_fully(edges.selectExpr("src", "dst", "1L AS cost"), save)
+    return _expand(levels).toDF("id", "component", "hops_at_most")
+
+
+def _contract_fully(edges: DataFrame, keep: Callable[..., Saved]) -> list[Saved]:
+    levels = [_contract(rebalance(edges, "src"), keep)]
     while levels[-1].totals["bridges"] > rows_per_task(edges.sparkSession):
         levels.append(_contract(_scatter(_bridges(levels[-1]), seed=len(levels)), keep))
+    return levels
+
+
+def _contract(edges: DataFrame, keep: Callable[..., Saved]) -> Saved:
+    """Store one level: a row from each id to its smallest piece, and a bridge from each further piece."""
+    # An id has at most one row per task here, however many edges it has.
+    copies = "OVER (PARTITION BY id ORDER BY piece ROWS UNBOUNDED PRECEDING)"
+    is_bridge = f"row_number() {copies} > 1"
+    columns = [f"if({is_bridge}, piece, id) AS member", f"first(piece) {copies} AS parent", f"{is_bridge} AS is_bridge"]
+    if "cost" in edges.columns:
+        columns.append(f"cost + if({is_bridge}, first(cost) {copies}, 0) AS cost")
+    return keep(
+        _pieces(edges).selectExpr(*columns).where("NOT is_bridge OR member <> parent"),
+        bridges=F.expr("count_if(is_bridge)"),
+        widest=F.expr("max(if(is_bridge, greatest(octet_length(string(member)), octet_length(string(parent))), 0))"),
+    )
+
 
-    above = None
-    if levels[-1].totals["bridges"]:
+def _expand(levels: list[Saved]) -> DataFrame:
+    """Merge the last bridges, which fit one task, and hand the names down through the levels."""
+    last, above = levels[-1].totals, None
+    if last["bridges"]:
         above = _pieces(_bridges(levels[-1]).repartition(1))
+        if 2 * last["bridges"] * (2 * last["widest"] + _ROW_OVERHEAD_BYTES) <= BROADCAST_BYTES:
+            above = F.broadcast(above)
     for level in reversed(levels):
-        members = level.rows.where("NOT is_bridge").select("id", "parent")
-        if above is not None:
+        members = level.rows.where("NOT is_bridge").drop("is_bridge")
+        if above is not None and "cost" in members.columns:
+            members = skew_join(members, above.toDF("parent", "root", "further"), "parent", "left")
+            members = members.selectExpr("member", "coalesce(root, parent)", "cost + coalesce(further, 0)")
+        elif above is not None:
             members = skew_join(members, above.toDF("parent", "root"), "parent", "left")
-            members = members.selectExpr("id", "coalesce(root, parent)")
+            members = members.selectExpr("member", "coalesce(root, parent)")
         above = members
-    return above.toDF("id", "component")
+    return above
 
 
 def _pieces(edges: DataFrame) -> DataFrame:
+    if "cost" in edges.columns:
+        return run_kernel(edges, kernels.measured_pieces, "id {id}, piece {id}, cost bigint")
     return run_kernel(edges, kernels.pieces, "id {id}, piece {id}")
 
 
-def _contract(edges: DataFrame, keep: Callable[..., Saved]) -> Saved:
-    """Store one level: a row from each id to its smallest piece, and a bridge from each further piece."""
-    # An id has at most one row per task here, however many edges it has.
-    copies = "OVER (PARTITION BY id ORDER BY piece ROWS UNBOUNDED PRECEDING)"
-    level = (
-        _pieces(edges)
-        .selectExpr("*", f"first(piece) {copies} AS parent", f"row_number() {copies} > 1 AS is_bridge")
-        .where("NOT is_bridge OR piece <> parent")
-        .selectExpr("if(is_bridge, piece, id) AS id", "parent", "is_bridge")
-    )
-    return keep(level, bridges=F.expr("count_if(is_bridge)"))
-
-
 def _bridges(level: Saved) -> DataFrame:
-    return level.rows.where("is_bridge").selectExpr("id AS src", "parent AS dst")
+    return level.rows.where("is_bridge").drop("is_bridge").withColumnsRenamed({"member": "src", "parent": "dst"})
 
 
 def _scatter(edges: DataFrame, seed: int) -> DataFrame:
@@ -72,7 +97,12 @@ def _scatter(edges: DataFrame, seed: int) -> DataFrame:
 def with_component(edges: DataFrame, components: DataFrame | None = None) -> DataFrame:
     """Add each edge's ``component``. Given ``components`` of only some ids, keep only their edges."""
     components = connected_components(edges) if components is None else components
-    return skew_join(edges, components.withColumnRenamed("id", "src"), "src")
+    return skew_join(edges, components.selectExpr("id AS src", "component"), "src")
+
+
+def edges_around(edges: DataFrame, components: DataFrame, members: DataFrame) -> DataFrame:
+    """The edges, with their ``component``, of the components that hold one of ``members``."""
+    return with_component(edges, skew_join(components, members.select("component").distinct(), "component", "semi"))
 
 
 def sized_components(vertices: DataFrame, components: DataFrame) -> DataFrame:

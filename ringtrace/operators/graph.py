@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtrace.functions.ids import opaque_label
+from ringtrace.functions.ids import opaque_label, set_fingerprint
 from ringtrace.operators.links import among_ids, link_ends, mirror
 from ringtrace.plans.scratch import materialize
 from ringtrace.plans.skew import repeat_rows, skew_join, tiled_join
@@ -59,17 +60,22 @@ class BipartiteGraph:
     def from_links(cls, links: DataFrame) -> BipartiteGraph:
         return cls(link_ends(links, dst=False).distinct(), link_ends(links, src=False).distinct(), links)
 
+    @cached_property
+    def shared(self) -> DataFrame:
+        """Stored ``(src, dst, copies)`` for the links to attributes that occur more than once."""
+        repeated = self.edges.groupBy("dst").count().where("count > 1").select("dst")
+        links = skew_join(self.edges, repeated, "dst", "semi")
+        return materialize(links.groupBy("src", "dst").agg(F.count("*").alias("copies")))
+
     def project_users(self) -> Graph:
         """The user graph with an edge for every ordered pair of links from different users to one attribute.
 
         The result is quadratic in an attribute's holders, so use it only where the pairs themselves are
         wanted. Repeated links are counted first and multiplied out last.
         """
-        holders = self.edges.groupBy("dst").agg(F.expr("min(src) <> max(src) AS is_shared"))
-        shared = skew_join(self.edges, holders.where("is_shared").select("dst"), "dst", "semi")
-        held = materialize(shared.groupBy("dst", "src").count())
-        pairs = tiled_join(held.toDF("via", "src", "src_links"), held.toDF("via", "dst", "dst_links"), "via")
-        edges = pairs.where("src <> dst").selectExpr("src", "dst", "src_links * dst_links AS copies")
+        sides = (self.shared.toDF(end, "via", f"{end}_copies") for end in ("src", "dst"))
+        pairs = tiled_join(*sides, "via").where("src <> dst")
+        edges = pairs.selectExpr("src", "dst", "src_copies * dst_copies AS copies")
         return Graph(self.users, repeat_rows(edges, "copies"))
 
 
@@ -78,12 +84,15 @@ def seed_id_labels(vertices: DataFrame) -> DataFrame:
     return vertices.withColumn("label", F.col("id"))
 
 
-def seed_opaque_labels(vertices: DataFrame, secret: str) -> DataFrame:
+def seed_opaque_labels(vertices: DataFrame, secret: str | None = None) -> DataFrame:
     """Give each vertex a random-looking ``label`` that no other vertex has.
 
     Labels are a keyed hash, so they stay the same from run to run. Among billions of ids some hashes
     collide, which would merge unrelated rings; all but the smallest of such ids draw again.
+    Without a ``secret`` the key is derived from the ids, so labels stay the same only while the ids do.
     """
+    if secret is None:
+        secret = repr(tuple(vertices.agg(set_fingerprint("id")).first()[0]))
     labelled = vertices.withColumn("label", opaque_label("id", secret))
     for attempt in count(1):
         labelled = materialize(labelled)

@@ -23,7 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Columns = dict[str, pa.Array | np.ndarray]
 
 _OUTPUT_BATCH_ROWS = 32_768
-_UNREACHED = np.iinfo(np.int64).max
+_UNREACHED = 1 << 62
 
 
 class Arcs:
@@ -31,7 +31,8 @@ class Arcs:
 
     def __init__(self, size: int, tails: np.ndarray, heads: np.ndarray):
         self.size, self.tails, self.heads = size, tails, heads
-        self._by_tail = np.argsort(tails, kind="stable")
+        # Sorting packed (tail, position) numbers is faster than an indirect sort.
+        self._by_tail = np.sort(tails << 32 | np.arange(len(tails))) & 0xFFFFFFFF
         self._degree = np.bincount(tails, minlength=size)
         self._end = np.cumsum(self._degree)
 
@@ -95,6 +96,11 @@ def as_task(kernel: Callable[[Block], Columns], schema: pa.Schema) -> Callable:
     return task
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    ordered = np.sort(numbers)
+    return ordered[np.diff(ordered, prepend=-1) > 0]
+
+
 def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     root = np.arange(size)
     while len(left):
@@ -116,7 +122,7 @@ def _spread(arcs: Arcs, label: np.ndarray, rounds: int) -> Iterator[np.ndarray]:
         if not better.any():
             return
         np.minimum.at(label, target[better], offer[better])
-        changed = np.unique(target[better])
+        changed = _distinct(target[better])
         yield changed
 
 
@@ -127,11 +133,30 @@ def _smallest(arcs: Arcs, start: np.ndarray, rounds: int) -> np.ndarray:
     return label
 
 
+def _distances(arcs: Arcs, cost: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    distance, changed = np.full(arcs.size, _UNREACHED), sources
+    distance[sources] = 0
+    while len(changed):
+        sent = arcs.leaving(changed)
+        target, offer = arcs.heads[sent], distance[arcs.tails[sent]] + cost[sent]
+        better = offer < distance[target]
+        np.minimum.at(distance, target[better], offer[better])
+        changed = _distinct(target[better])
+    return distance
+
+
 def pieces(block: Block) -> Columns:
     """The smallest id that each vertex is connected to by this block's edges."""
     return {"id": block.ids, "piece": block.ids.take(_roots(block.size, block.src, block.dst))}
 
 
+def measured_pieces(block: Block) -> Columns:
+    """Like ``pieces``, with the ``cost`` of the cheapest path from each vertex to that smallest id."""
+    root = _roots(block.size, block.src, block.dst)
+    cost = _distances(block.both_ways, np.tile(block.column("cost"), 2), np.flatnonzero(root == np.arange(block.size)))
+    return {"id": block.ids, "piece": block.ids.take(root), "cost": cost}
+
+
 def smallest_labels(block: Block, directions: tuple[str, ...], rounds: int) -> Columns:
     """For each direction, the smallest id that reaches each vertex within ``rounds`` hops."""
     own = np.arange(block.size)
@@ -162,18 +187,13 @@ def label_changes(block: Block) -> Columns:
 def nearest_sources(block: Block) -> Columns:
     """Each vertex's least cost to a marked vertex, the smallest such source, and the step towards it."""
     arcs, cost = block.both_ways, np.tile(block.column("cost"), 2)
-    changed = np.flatnonzero(block.marks())
-    distance, source, via = np.full((3, block.size), _UNREACHED)
-    distance[changed], source[changed], via[changed] = 0, changed, changed
-    while len(changed):
-        sent = arcs.leaving(changed)
-        tails = arcs.tails[sent]
-        offers = np.stack([tails, source[tails], distance[tails] + cost[sent], arcs.heads[sent]])
-        offers = offers[:, np.lexsort(offers)]
-        tail, origin, total, head = offers[:, np.unique(offers[-1], return_index=True)[1]]
-        better = (total < distance[head]) | ((total == distance[head]) & (origin < source[head]))
-        changed = head[better]
-        distance[changed], source[changed], via[changed] = total[better], origin[better], tail[better]
+    distance = _distances(arcs, cost, np.flatnonzero(block.marks()))
+    on_a_cheapest_path = distance[arcs.tails] + cost == distance[arcs.heads]
+    near, far = arcs.tails[on_a_cheapest_path], arcs.heads[on_a_cheapest_path]
+    via = np.where(distance == 0, np.arange(block.size), _UNREACHED)
+    source = _smallest(Arcs(block.size, near, far), via, block.size)
+    same_source = source[near] == source[far]
+    np.minimum.at(via, far[same_source], near[same_source])
     reached = np.flatnonzero(distance != _UNREACHED)
     return {
         "id": block.ids.take(reached),
@@ -232,7 +252,7 @@ def path_shares(block: Block) -> Columns:
             near, far = arcs.tails[sent], arcs.heads[sent]
             np.logaddexp.at(log_paths, far, log_paths[near])
             steps.append((near, far))
-            wave = np.unique(far)
+            wave = _distinct(far)
         for near, far in reversed(steps[1:]):
             share = np.exp(log_paths[near] - log_paths[far])
             np.add.at(passing, near, share * ((marks[far] > 0) + passing[far]))

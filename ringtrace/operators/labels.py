@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from ringtrace.operators import kernels
 from ringtrace.operators.adjacency import Adjacency
 from ringtrace.operators.blocks import solve_by_component
-from ringtrace.operators.components import connected_components, with_component
+from ringtrace.operators.components import edges_around, measured_components, with_component
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.links import DIRECTIONS, mirror
 from ringtrace.operators.programs import GraphProgram, run_program
-from ringtrace.plans.scratch import materialize
+from ringtrace.plans.scratch import materialize, save
 from ringtrace.plans.skew import skew_join
 
 
@@ -26,6 +26,11 @@ class UnsettledWarning(UserWarning):
     """A round limit ended a run early, so some connected ids still carry different labels."""
 
 
+def warn_unsettled(max_rounds: int) -> None:
+    message = f"labels had not settled after {max_rounds} rounds; long chains are left split"
+    warnings.warn(message, UnsettledWarning, stacklevel=3)
+
+
 @dataclass(frozen=True)
 class Labelling:
     """``labels`` is ``(id, label)``. If ``settled``, the labels are the true components."""
@@ -33,10 +38,11 @@ class Labelling:
     labels: DataFrame
     settled: bool
 
-    def warn_if_unsettled(self, max_rounds: int) -> None:
+    def checked(self, max_rounds: int) -> Labelling:
+        """This labelling, after a warning if it is not settled."""
         if not self.settled:
-            message = f"labels had not settled after {max_rounds} rounds; long chains are left split"
-            warnings.warn(message, UnsettledWarning, stacklevel=3)
+            warn_unsettled(max_rounds)
+        return self
 
 
 def send_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
@@ -68,22 +74,28 @@ def label_rounds(graph: Graph, rounds: int, direction: str = "all") -> DataFrame
 def smallest_within(edges: DataFrame, hops: int) -> Labelling:
     """Label every id with the smallest id at most ``hops`` edges away, in either direction.
 
-    That is what ``hops`` rounds of spreading give, without running them: the true components are found by
-    contraction, and they are the answer wherever a component is too small to hold a longer chain.
+    That is what ``hops`` rounds of spreading give, without running them. Contraction finds the true components,
+    and they are the answer wherever it also found a short enough path from every member to the smallest id.
     Only the remaining components are searched.
     """
-    components = materialize(connected_components(edges))
-    roomy = components.groupBy("component").count().where(f"count > {hops + 1}").select("component")
-    cut_short = solve_by_component(
-        with_component(edges.select("src", "dst"), skew_join(components, roomy, "component", "semi")),
-        partial(kernels.cut_short_labels, rounds=hops),
-        "id {id}, label {id}",
-        partial(_cut_short_by_rounds, hops=hops),
-    )
-    if not cut_short.count():
-        return Labelling(components.toDF("id", "label"), settled=True)
-    labels = components.join(cut_short, "id", "left").selectExpr("id", "coalesce(label, component) AS label")
-    return Labelling(materialize(labels), settled=False)
+    if hops < 0:
+        raise ValueError("the round limit is too small")
+    doubtful = f"hops_at_most > {hops}"
+    saved = save(measured_components(edges), doubtful=F.expr(f"count_if({doubtful})"))
+    components = saved.rows
+    if saved.totals["doubtful"]:
+        cut_short = save(
+            solve_by_component(
+                edges_around(edges.select("src", "dst"), components, components.where(doubtful)),
+                partial(kernels.cut_short_labels, rounds=hops),
+                "id {id}, label {id}",
+                partial(_cut_short_by_rounds, hops=hops),
+            )
+        )
+        if cut_short.count:
+            labels = components.join(cut_short.lookup, "id", "left")
+            return Labelling(labels.selectExpr("id", "coalesce(label, component) AS label"), settled=False)
+    return Labelling(components.selectExpr("id", "component AS label"), settled=True)
 
 
 def _cut_short_by_rounds(edges: DataFrame, hops: int) -> DataFrame:

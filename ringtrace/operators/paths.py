@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringtrace.operators import kernels
 from ringtrace.operators.adjacency import Adjacency
 from ringtrace.operators.blocks import solve_by_component, with_marks
-from ringtrace.operators.components import with_component
+from ringtrace.operators.components import edges_around
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.links import mirror
 from ringtrace.operators.programs import GraphProgram, run_program
@@ -16,12 +16,6 @@ from ringtrace.plans.scratch import read_together, save
 from ringtrace.plans.skew import skew_join
 
 
-def edges_around(edges: DataFrame, components: DataFrame, members: DataFrame) -> DataFrame:
-    """The edges, with their ``component``, of the components that hold one of ``members``."""
-    wanted = skew_join(components, members.select("component").distinct(), "component", "semi")
-    return with_component(edges, wanted)
-
-
 def nearest_sources(edges: DataFrame, components: DataFrame, sources: DataFrame) -> DataFrame:
     """``(id, distance, source, via)`` for every id that is connected to a source.
 

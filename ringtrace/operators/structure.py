@@ -134,12 +134,12 @@ def vertex_rank(graph: Graph, rounds: int = 10, damping: float = 0.85) -> DataFr
             inbox = exchange(adjacency, state, F.expr(f"flow_{round_no - 1} / out_degree"), F.sum)
             return inbox.selectExpr(*state.columns, f"{damping}D * coalesce(combined, 0) AS flow_{round_no}")
 
-        flows = run_rounds(graph.vertices.selectExpr("id", "1D AS flow_0"), step, rounds).rows
+        flows = run_rounds(graph.vertices.selectExpr("id", "1D AS flow_0"), step, rounds).rows.drop("last_change")
 
-    mass = flows.selectExpr(*(f"coalesce(sum(flow_{age}), 1)" for age in range(rounds + 1))).first()
+    mass = flows.selectExpr(*(f"coalesce(sum({flow}), 1)" for flow in flows.columns[1:])).first()
     # The newest top-up comes first; each restores the total score to 1.
     top_ups: list[float] = []
-    for _ in range(rounds + 1):
+    for _ in mass:
         still_flowing = sum(top_up * mass[age] for age, top_up in enumerate(top_ups, 1))
         top_ups.insert(0, (1 - still_flowing) / mass[0])
     score = " + ".join(f"{top_up!r}D * flow_{age}" for age, top_up in enumerate(top_ups))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,8 +14,17 @@ from pyspark.sql import SparkSession
 _MOST_THREADS = 16
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run the actions at the same time, in the caller's job group, and return their results in order."""
+@contextmanager
+def meanwhile(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Run the actions, in the caller's job group, while the block runs. Their failures surface when it ends."""
     with ThreadPoolExecutor(_MOST_THREADS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        yield running
+        for action in running:
+            action.result()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions at the same time, and return their results in order."""
+    with meanwhile(spark, *actions) as running:
         return [action.result() for action in running]

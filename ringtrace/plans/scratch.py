@@ -11,7 +11,9 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -20,11 +22,13 @@ from pyspark.sql import functions as F
 
 from ringtrace.plans.files import TemporaryFolder
 
-# Ids can be several kilobytes long, so this keeps a broadcast to tens of megabytes at worst.
+BROADCAST_BYTES = 64 << 20
+# This many rows stay within the byte limit even if their ids are several kilobytes long.
 BROADCAST_ROWS = 10_000
 
 _application_folders: dict[tuple[str, str | None], TemporaryFolder] = {}
 _lock = threading.Lock()
+_scoped_tables: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_tables")
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -46,6 +50,22 @@ def scratch_path(spark: SparkSession, prefix: str) -> str:
     return f"{_application_folder(spark)}/{prefix}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables saved within the block when it ends, rather than when the application does.
+
+    Wrap work whose results have all been written elsewhere by then, such as one batch of a stream.
+    """
+    folders: list[TemporaryFolder] = []
+    token = _scoped_tables.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 @dataclass(frozen=True)
 class Saved:
     """A written table, with its row count and the other totals measured while it was written."""
@@ -85,6 +105,7 @@ def save(rows: DataFrame, **totals: Column) -> Saved:
     """Write ``rows`` to scratch storage and read them back without lineage."""
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, _application_folder(spark), "table")
+    _scoped_tables.get([]).append(folder)
     measured = write_measured(rows, folder.path, **totals)
     return Saved(spark.read.schema(rows.schema).parquet(folder.path), measured, folder)
 

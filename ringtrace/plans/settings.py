@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
@@ -16,7 +15,6 @@ LABEL_SECRET = "spark.ringtrace.labelSecret"
 
 # Below this many rows, starting a further task costs more than it saves.
 _SMALLEST_USEFUL_TASK = 10_000
-_PROCESS_SECRET = secrets.token_hex()
 
 # Without stage numbers in its class names, the code that every round generates is compiled only once.
 _FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
@@ -42,9 +40,9 @@ def tasks_for(spark: SparkSession, rows: int, per_task: int | None = None) -> in
     return max(needed, useful, 2)
 
 
-def label_secret(spark: SparkSession) -> str:
-    """The key of opaque labels. Unless it is set, labels stay the same only while this process lives."""
-    return spark.conf.get(LABEL_SECRET, _PROCESS_SECRET)
+def label_secret(spark: SparkSession) -> str | None:
+    """The key of opaque labels, if one is set."""
+    return spark.conf.get(LABEL_SECRET, None)
 
 
 @contextmanager

@@ -10,6 +10,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -39,6 +40,8 @@ def http_post(request: urllib.request.Request, timeout: float) -> dict:
 class CypherGraphStore:
     """Posts each batch to ``url``, such as ``https://host/db/<name>/tx/commit``, as one transaction."""
 
+    locks_nodes: ClassVar[bool] = True
+
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtrace.functions.text import field
+from ringtrace.functions.text import field, first_two_fields
 
 _LINK_LINE = "^[^,]+,[^,]"
 
@@ -48,7 +48,8 @@ class LinkLines:
     @property
     def accepted(self) -> DataFrame:
         """The ``fields`` of the lines that have both. Further fields are ignored."""
-        return self.fields.where(F.col("raw_line").rlike(_LINK_LINE))
+        src, dst = first_two_fields("raw_line", ",")
+        return self.lines.where(F.col("raw_line").rlike(_LINK_LINE)).withColumns({"src": src, "dst": dst})
 
     @property
     def links(self) -> DataFrame:

@@ -4,16 +4,36 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtrace.functions.text import field, strict_integer
+from ringtrace.functions.text import first_two_fields
 from ringtrace.sources.link_files import read_lines
 
 
+def _has_vertex_form() -> Column:
+    return F.expr("file_kind = 'vertices'") & F.col("raw_line").rlike(r"\A-?[0-9]+\z")
+
+
+def _has_edge_form() -> Column:
+    return F.expr("file_kind = 'edges'") & F.col("raw_line").rlike(r"\A-?[0-9]+ -?[0-9]+( |\z)")
+
+
+def _vertex_id() -> Column:
+    return F.col("raw_line").try_cast("bigint")
+
+
+def _edge_ends() -> list[Column]:
+    return [text.try_cast("bigint") for text in first_two_fields("raw_line", " ")]
+
+
 @dataclass(frozen=True)
 class GraphLines:
-    """A table with ``raw_line`` and ``file_kind`` (``vertices`` or ``edges``), read as 64-bit integers."""
+    """A table with ``raw_line`` and ``file_kind`` (``vertices`` or ``edges``).
+
+    An integer is an optional minus sign and ASCII digits that fit 64 bits. Nothing is trimmed, and further
+    fields of an edge line are ignored.
+    """
 
     lines: DataFrame
 
@@ -25,21 +45,18 @@ class GraphLines:
     @property
     def numbers(self) -> DataFrame:
         """Every line with ``first_id`` and ``second_id``; both are null if the line is malformed."""
-        is_edge = F.expr("file_kind = 'edges'")
-        src, dst = (strict_integer(field("raw_line", " ", number)) for number in (1, 2))
-        vertex = F.when(F.expr("file_kind = 'vertices'"), strict_integer(F.col("raw_line")))
-        return self.lines.withColumns(
-            {"first_id": vertex.when(is_edge & dst.isNotNull(), src), "second_id": F.when(is_edge & src.isNotNull(), dst)}
-        )
+        src, dst = _edge_ends()
+        is_edge = _has_edge_form() & src.isNotNull() & dst.isNotNull()
+        first = F.when(_has_vertex_form(), _vertex_id()).when(is_edge, src)
+        return self.lines.withColumns({"first_id": first, "second_id": F.when(is_edge, dst)})
 
     @property
     def vertices(self) -> DataFrame:
-        return self.numbers.where("file_kind = 'vertices' AND first_id IS NOT NULL").selectExpr("first_id AS id")
+        return self.lines.where(_has_vertex_form()).select(_vertex_id().alias("id")).dropna()
 
     @property
     def edges(self) -> DataFrame:
-        well_formed = self.numbers.where("file_kind = 'edges' AND first_id IS NOT NULL")
-        return well_formed.selectExpr("first_id AS src", "second_id AS dst")
+        return self.lines.where(_has_edge_form()).select(*_edge_ends()).toDF("src", "dst").dropna()
 
     @property
     def rejected(self) -> DataFrame:

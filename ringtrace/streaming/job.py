@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ringtrace.plans.files import Folder
-from ringtrace.plans.scratch import save
+from ringtrace.plans.scratch import save, scratch_scope
 from ringtrace.plans.settings import defaults
 from ringtrace.sinks.table import KeyedTable
 
@@ -71,9 +71,8 @@ def fold_into(stream: DataFrame, table: KeyedTable, fold: Callable[[DataFrame, i
     """
 
     def fold_stored(rows: DataFrame, batch: int) -> None:
-        stored = save(rows)
-        fold(stored.read_in(table.spark), batch)
-        stored.discard()
+        with scratch_scope():
+            fold(save(rows).read_in(table.spark), batch)
 
     return _once_per_batch(stream, table, fold_stored)
 

@@ -3,7 +3,7 @@ from itertools import pairwise
 
 import pytest
 
-from ringtrace.operators.components import connected_components
+from ringtrace.operators.components import connected_components, measured_components
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.labels import directed_labels, label_changes, label_rounds, smallest_within
 from ringtrace.operators.skeleton import Skeleton
@@ -50,6 +50,15 @@ def test_a_long_ordered_chain_and_a_hub_contract_in_few_levels(spark, frame, ada
     assert 2 < len(levels) < 9
 
 
+def test_measured_paths_are_never_shorter_than_the_true_ones(spark, frame):
+    edges = [*pairwise(range(120)), *brute.mixed_graph(5)]
+    with settings(spark, {ROWS_PER_TASK: "30", **UNMERGED_PARTITIONS}):
+        found = keyed(measured_components(frame(edges, NUMERIC_EDGES)))
+    around = brute.neighbours(edges)
+    assert {v: row[0] for v, row in found.items()} == brute.components(edges)
+    assert all(hops >= brute.distances(around, component)[v] for v, (component, hops) in found.items())
+
+
 @pytest.mark.parametrize("hops", [2, 9])
 def test_round_limit_gives_the_smallest_id_in_reach(frame, either_size, hops):
     edges = brute.mixed_graph(2)

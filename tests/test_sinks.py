@@ -8,10 +8,11 @@ import pytest
 
 from ringtrace.jobs.exports import export_gexf
 from ringtrace.sinks.cypher import MERGE_STATEMENT, CypherGraphStore, GraphStoreError
-from ringtrace.sinks.gexf import read_gexf, write_gexf
+from ringtrace.sinks.gexf import write_gexf
 from ringtrace.sinks.graph_store import EDGE_KEY, load_graph
 from ringtrace.sinks.table import KeyedTable
 from ringtrace.sinks.text import write_delimited
+from ringtrace.sources.gexf import read_gexf
 from tests.support import bag, keyed, text_lines
 
 # A made-up address; the tests replace the transport, so nothing is ever contacted.
