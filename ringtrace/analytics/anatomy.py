@@ -45,7 +45,8 @@ def cut_attributes(links: DataFrame) -> DataFrame:
     skeleton = Skeleton(links)
     ids = _in_rings_of(skeleton.components, 2)
     cuts = cut_vertices(with_component(skeleton.edges, ids), user_vertices(ids)).where(~is_user("id"))
-    return cuts.join(skeleton.components, "id").selectExpr("id AS attr_id", "component AS ring", "pieces", "largest_piece")
+    named = cuts.join(skeleton.components, "id")
+    return named.selectExpr("id AS attr_id", "component AS ring", "pieces", "largest_piece")
 
 
 def broker_scores(links: DataFrame, sources: int = 512, seed: int = 0) -> DataFrame:
@@ -69,7 +70,9 @@ def diameter_bounds(links: DataFrame) -> DataFrame:
     rings = ring_user_counts(components).where("ring_users > 1")
     routes = nearest_sources(links, components, rings.selectExpr("component AS id", "component"))
     depths = routes.groupBy(F.expr("source AS component"), "distance").count()
-    farthest = depths.groupBy("component").agg(F.expr("int(max(distance)) AS depth"), F.expr("max_by(count, distance) AS ids"))
+    farthest = depths.groupBy("component").agg(
+        F.expr("int(max(distance)) AS depth"), F.expr("max_by(count, distance) AS ids")
+    )
     return rings.join(farthest, "component").selectExpr(
         "component AS ring", "ring_users", "depth AS at_least", "2 * depth - int(ids = 1) AS at_most"
     )

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtrace.functions.ids import is_user
 from ringtrace.operators.components import connected_components
 from ringtrace.operators.views import from_users, user_vertices
 from ringtrace.plans.scratch import materialize
@@ -89,10 +88,8 @@ def case_subgraphs(links: DataFrame, reports: DataFrame) -> DataFrame:
     """``(case_user, attr_id, holder, holder_is_fraud)``: everyone who holds an attribute of each fraud user."""
     fraud = fraud_ids(reports).selectExpr("id AS src", "true AS is_fraud")
     in_a_case = skew_join(links, fraud, "src", "semi").select("dst").distinct()
-    holdings = skew_join(links, in_a_case, "dst", "semi").distinct()
-    holdings = materialize(
-        skew_join(holdings, fraud, "src", "left").selectExpr("dst", "src AS holder", "is_fraud IS TRUE AS holder_is_fraud")
-    )
+    flagged = skew_join(skew_join(links, in_a_case, "dst", "semi").distinct(), fraud, "src", "left")
+    holdings = materialize(flagged.selectExpr("dst", "src AS holder", "is_fraud IS TRUE AS holder_is_fraud"))
     cases = holdings.where("holder_is_fraud").selectExpr("dst", "holder AS case_user")
     return tiled_join(cases, holdings, "dst").selectExpr("case_user", "dst AS attr_id", "holder", "holder_is_fraud")
 
@@ -103,9 +100,10 @@ def screen_incoming_users(claims: DataFrame, existing_users: DataFrame, rings: D
     Counts each user's ``claimed`` ids, those that are ``known``, their ``rings`` and these rings' ``fraud_users``.
     """
     fresh = skew_join(from_users(claims), existing_users.selectExpr("id AS src").distinct(), "src", "anti").distinct()
-    per_ring = skew_join(fresh, rings.withColumnRenamed("id", "dst"), "dst", "left").groupBy("src", "ring", "fraud_users")
+    placed = skew_join(fresh, rings.withColumnRenamed("id", "dst"), "dst", "left")
     return (
-        per_ring.count()
+        placed.groupBy("src", "ring", "fraud_users")
+        .count()
         .groupBy(F.expr("src AS user_id"))
         .agg(
             F.expr("sum(count) AS claimed"),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtrace.functions.ids import is_user, scope_of, scoped, unscoped
+from ringtrace.functions.ids import is_user, scope_of, unscoped
 from ringtrace.functions.times import utc_date
 from ringtrace.operators.components import connected_components
+from ringtrace.operators.links import scoped_edges
 from ringtrace.plans.scratch import materialize, save
 from ringtrace.plans.skew import skew_join
 from ringtrace.sources.feed import additions
@@ -30,11 +31,12 @@ def ring_growth_monthly(links: DataFrame, feed: DataFrame) -> DataFrame:
 
     adds = additions(feed).select("src", "dst", F.trunc(utc_date("event_at"), "month").alias("month"))
     for end in ("src", "dst"):
-        adds = skew_join(adds, start.toDF(end, "ring"), end, "left").withColumn(end, F.coalesce("ring", end)).drop("ring")
+        placed = skew_join(adds, start.toDF(end, "ring"), end, "left")
+        adds = placed.withColumn(end, F.coalesce("ring", end)).drop("ring")
     shrunk = save(adds.distinct(), months=F.expr("collect_set(unix_date(month))"))
     each_month = F.explode(F.lit(list(shrunk.totals["months"])).cast("array<int>")).alias("as_of")
     so_far = shrunk.rows.select("*", each_month).where("unix_date(month) <= as_of")
-    joined = connected_components(so_far.select(scoped("as_of", "src").alias("src"), scoped("as_of", "dst").alias("dst")))
+    joined = connected_components(scoped_edges(so_far, "as_of"))
 
     rings = (
         joined.withColumn("vertex", unscoped("id"))

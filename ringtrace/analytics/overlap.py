@@ -25,7 +25,8 @@ def weighted_user_projection(links: DataFrame) -> DataFrame:
 
 def duplicate_accounts(links: DataFrame) -> DataFrame:
     """``(user_id, first_user, accounts, attributes)`` for users whose set of attributes another user has too."""
-    sets = materialize(links.distinct().groupBy("src").agg(set_fingerprint("dst").alias("held")).select("src", "held.*"))
+    fingerprints = links.distinct().groupBy("src").agg(set_fingerprint("dst").alias("held"))
+    sets = materialize(fingerprints.select("src", "held.*"))
     groups = with_totals(sets, sets.columns[1:], first_user=F.min("src"), accounts=F.count("*"))
     return groups.where("accounts > 1").selectExpr("src AS user_id", "first_user", "accounts", "size AS attributes")
 

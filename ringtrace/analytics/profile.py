@@ -24,7 +24,11 @@ def attribute_type_profile(rows: DataFrame) -> DataFrame:
         .count()
         .withColumn("is_link", has_both_ends())
         .groupBy("dst")
-        .agg(F.expr("sum(count) AS total"), F.expr("sum(if(is_link, 0, count)) AS broken"), F.expr("count_if(is_link) AS holders"))
+        .agg(
+            F.expr("sum(count) AS total"),
+            F.expr("sum(if(is_link, 0, count)) AS broken"),
+            F.expr("count_if(is_link) AS holders"),
+        )
     )
     per_type = per_attribute.groupBy(id_type("dst").alias("attr_type")).agg(
         F.expr("sum(total) AS total_rows"),

@@ -13,22 +13,28 @@ from ringtrace.plans.scratch import materialize, save
 from ringtrace.plans.skew import skew_join, tiled_join, top_per_group, with_totals
 
 _SIMILARITY = "common / (size + other_size - common) AS similarity"
-_PAIR = ["user", "size", "other", "other_size"]
+_PAIR = ["user_id", "size", "other", "other_size"]
+
+# Added to counts in the early filters, so that rounding never drops a pair that lies exactly on the threshold.
+_ROUNDING_SLACK = 1e-6
 
 
 def _shared_holdings(links: DataFrame) -> DataFrame:
-    """Stored ``(user, size, attr, holders)`` for attributes with several holders; ``size`` counts all the user's."""
-    distinct = materialize(links.selectExpr("src AS user", "dst AS attr").distinct())
+    """Stored ``(user_id, size, attr, holders)`` for shared attributes; ``size`` counts all of the user's."""
+    distinct = materialize(links.selectExpr("src AS user_id", "dst AS attr").distinct())
     shared = with_totals(distinct, "attr", holders=F.count("*")).where("holders > 1")
-    sizes = distinct.groupBy("user").agg(F.count("*").alias("size"))
-    return materialize(skew_join(shared, sizes, "user").select("user", "size", "attr", "holders"))
+    sizes = distinct.groupBy("user_id").agg(F.count("*").alias("size"))
+    return materialize(skew_join(shared, sizes, "user_id").select("user_id", "size", "attr", "holders"))
 
 
 def _common_attributes(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
     """A row per pair and attribute of ``holdings`` that both hold. Only the smaller user's are tried."""
-    probes = pairs.selectExpr("*", "if(size <= other_size, user, other) AS small", "if(size <= other_size, other, user) AS large")
-    tried = skew_join(probes, holdings.selectExpr("user AS small", "attr"), "small")
-    return skew_join(tried, holdings.selectExpr("user AS large", "attr"), ["large", "attr"], "semi").select(*pairs.columns)
+    probes = pairs.selectExpr(
+        "*", "if(size <= other_size, user_id, other) AS small", "if(size <= other_size, other, user_id) AS large"
+    )
+    tried = skew_join(probes, holdings.selectExpr("user_id AS small", "attr"), "small")
+    found = skew_join(tried, holdings.selectExpr("user_id AS large", "attr"), ["large", "attr"], "semi")
+    return found.select(*pairs.columns)
 
 
 def similar_user_pairs(links: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -43,14 +49,15 @@ def similar_user_pairs(links: DataFrame, threshold: float = 0.5) -> DataFrame:
     holdings = _shared_holdings(links)
     # Holder counts are banded by powers of two, so a user has at most 64 rows in the window.
     banded = holdings.withColumn("band", F.expr("floor(log2(holders))"))
-    left = banded.groupBy("user", "band").count()
-    left = left.selectExpr("user", "band", "sum(count) OVER (PARTITION BY user ORDER BY band DESC) + 1e-6 AS remaining")
-    able = materialize(skew_join(banded, left, ["user", "band"]).where(f"remaining >= {threshold} * size"))
+    left = banded.groupBy("user_id", "band").count()
+    remaining = f"sum(count) OVER (PARTITION BY user_id ORDER BY band DESC) + {_ROUNDING_SLACK} AS remaining"
+    left = left.selectExpr("user_id", "band", remaining)
+    able = materialize(skew_join(banded, left, ["user_id", "band"]).where(f"remaining >= {threshold} * size"))
 
-    as_smaller = able.where(f"remaining >= {2 * threshold / (1 + threshold)} * size").select("attr", "user", "size")
+    as_smaller = able.where(f"remaining >= {2 * threshold / (1 + threshold)} * size").select("attr", "user_id", "size")
     candidates = (
-        tiled_join(as_smaller, able.selectExpr("attr", "user AS other", "size AS other_size"), "attr")
-        .where(f"(size, user) < (other_size, other) AND size + 1e-6 >= {threshold} * other_size")
+        tiled_join(as_smaller, able.selectExpr("attr", "user_id AS other", "size AS other_size"), "attr")
+        .where(f"(size, user_id) < (other_size, other) AND size + {_ROUNDING_SLACK} >= {threshold} * other_size")
         .select(*_PAIR)
         .distinct()
     )
@@ -58,7 +65,7 @@ def similar_user_pairs(links: DataFrame, threshold: float = 0.5) -> DataFrame:
         _common_attributes(candidates, holdings)
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("common"))
-        .selectExpr("least(user, other) AS user_a", "greatest(user, other) AS user_b", _SIMILARITY)
+        .selectExpr("least(user_id, other) AS user_a", "greatest(user_id, other) AS user_b", _SIMILARITY)
         .where(f"similarity >= {threshold}")
     )
 
@@ -72,15 +79,15 @@ def most_similar_users(links: DataFrame, top: int = 5, crowd: int = 32, subset_l
     """
     holdings = _shared_holdings(links)
     rare, crowded = holdings.where(f"holders <= {crowd}"), holdings.where(f"holders > {crowd}")
-    met = rare.join(rare.selectExpr("attr", "user AS other", "size AS other_size"), "attr").where("user <> other")
+    met = rare.join(rare.selectExpr("attr", "user_id AS other", "size AS other_size"), "attr").where("user_id <> other")
     met = materialize(met.groupBy(*_PAIR).agg(F.count("*").alias("common")))
     also_crowded = _common_attributes(met.withColumn("common", F.lit(1)), crowded)
     exact = met.union(also_crowded).groupBy(*_PAIR).agg(F.sum("common").alias("common"))
 
     offers = exact.union(_offers_through_crowds(crowded, top + 1, subset_limit))
     scored = offers.groupBy(*_PAIR).agg(F.max("common").alias("common")).selectExpr("*", _SIMILARITY)
-    return top_per_group(scored, "user", [F.desc("similarity"), "other"], top).selectExpr(
-        "user AS user_id", "place", "other AS other_user", "common AS common_attributes", "similarity"
+    return top_per_group(scored, "user_id", [F.desc("similarity"), "other"], top).selectExpr(
+        "user_id", "place", "other AS other_user", "common AS common_attributes", "similarity"
     )
 
 
@@ -91,11 +98,11 @@ def _offers_through_crowds(crowded: DataFrame, keep: int, subset_limit: int) ->
     its partners under each subset of its attributes. A wide one has too many subsets, and is compared with
     the profiles that it overlaps instead.
     """
-    profiles = crowded.groupBy("user", "size").agg(set_fingerprint("attr").alias("profile"))
+    profiles = crowded.groupBy("user_id", "size").agg(set_fingerprint("attr").alias("profile"))
     profiles = save(profiles, wide=F.expr(f"count_if(profile.size > {subset_limit})"))
     smallest = ["other_size", "other"]
     leaders = top_per_group(profiles.rows.toDF("other", "other_size", "profile"), "profile", smallest, keep)
-    contents = skew_join(crowded, leaders.where("place = 1").selectExpr("other AS user", "profile"), "user")
+    contents = skew_join(crowded, leaders.where("place = 1").selectExpr("other AS user_id", "profile"), "user_id")
     contents, leaders = materialize(contents.select("profile", "attr")), leaders.drop("place")
 
     subsets = (
@@ -106,7 +113,8 @@ def _offers_through_crowds(crowded: DataFrame, keep: int, subset_limit: int) ->
         .selectExpr("profile", "filter(attrs, (attr, position) -> bit_get(mask, position) = 1) AS subset")
     )
     best = top_per_group(subsets.join(leaders, "profile").drop("profile"), "subset", smallest, keep)
-    offers = skew_join(subsets, best, "subset").selectExpr("profile", "other", "other_size", "bigint(size(subset)) AS common")
+    offers = skew_join(subsets, best, "subset")
+    offers = offers.selectExpr("profile", "other", "other_size", "bigint(size(subset)) AS common")
     if profiles.totals["wide"]:
         wide = contents.where(f"profile.size > {subset_limit}").toDF("wide", "attr")
         overlaps = tiled_join(wide, contents, "attr").groupBy("wide", "profile").count()
@@ -114,4 +122,4 @@ def _offers_through_crowds(crowded: DataFrame, keep: int, subset_limit: int) ->
         partners = skew_join(overlaps, leaders.withColumnRenamed("profile", "partner"), "partner")
         offers = offers.union(partners.select("own", "other", "other_size", "count")).distinct()
         offers = top_per_group(offers, ["profile", "common"], smallest, keep)
-    return skew_join(profiles.rows, offers, "profile").where("user <> other").select(*_PAIR, "common")
+    return skew_join(profiles.rows, offers, "profile").where("user_id <> other").select(*_PAIR, "common")

@@ -19,9 +19,9 @@ def near_duplicate_attributes(links: DataFrame, attr_type: str = "mail") -> Data
     next to one text, which bounds it by the alphabet, however many names share a domain.
     """
     ending = f":{attr_type}"
-    named = holder_counts(links.where(F.col("dst").endswith(ending) & (F.col("dst") != ending))).selectExpr(
-        "monotonically_increasing_id() AS id", "dst AS attr", "holders", f"left(dst, length(dst) - {len(ending)}) AS name"
-    )
+    attributes = holder_counts(links.where(F.col("dst").endswith(ending) & (F.col("dst") != ending)))
+    name = f"left(dst, length(dst) - {len(ending)}) AS name"
+    named = attributes.selectExpr("monotonically_increasing_id() AS id", "dst AS attr", "holders", name)
     names = save(named, characters=F.expr("coalesce(sum(length(name)), 0)"))
     tasks = tasks_for(links.sparkSession, names.totals["characters"])
     deletions = (

@@ -17,7 +17,7 @@ from ringtrace.functions.text import plain_form
 from ringtrace.functions.times import DAY, micros, time_slot
 from ringtrace.operators.components import connected_components, sized_components
 from ringtrace.operators.graph import Graph
-from ringtrace.operators.links import link_ends, shared_links, without_ids
+from ringtrace.operators.links import link_ends, scoped_edges, shared_links, without_ids
 from ringtrace.operators.skeleton import Skeleton
 from ringtrace.operators.views import user_vertices
 from ringtrace.plans.scratch import materialize
@@ -72,14 +72,14 @@ def rings_in_time_window(feed: DataFrame, window: timedelta = DAY) -> DataFrame:
     Adds in one window-long slot of the calendar are all tied. So only one row per attribute and slot needs
     to be put in order to find the bursts, however many adds the attribute has.
     """
-    adds = additions(feed).select("src", "dst", F.unix_micros("event_at").alias("at"), time_slot("event_at", window).alias("slot"))
+    adds = additions(feed).withColumns({"at": F.unix_micros("event_at"), "slot": time_slot("event_at", window)})
     slots = adds.groupBy("dst", "slot").agg(
-        F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.min("src").alias("user")
+        F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.min("src").alias("adder")
     )
     before = "OVER (PARTITION BY dst ORDER BY slot)"
     across_slots = (
-        slots.selectExpr(f"lag(user) {before} AS earlier", "user", f"first_at - lag(last_at) {before} AS gap")
-        .where(f"gap <= {micros(window)} AND earlier <> user")
+        slots.selectExpr(f"lag(adder) {before} AS earlier", "adder", f"first_at - lag(last_at) {before} AS gap")
+        .where(f"gap <= {micros(window)} AND earlier <> adder")
         .drop("gap")
     )
     return user_rings(_holders(adds), ties_within(adds, ["dst", "slot"]).union(across_slots))
@@ -94,12 +94,12 @@ def rings_with_strong_evidence(links: DataFrame) -> DataFrame:
     held = with_totals(shared_links(links), "src", held=F.count("*")).where("held > 1")
     steps = materialize(
         held.selectExpr(
-            "struct(held AS degree, true AS is_user, src AS id) AS user",
+            "struct(held AS degree, true AS is_user, src AS id) AS holder",
             "struct(holders AS degree, false AS is_user, dst AS id) AS attribute",
         )
     )
-    downhill = steps.selectExpr("greatest(user, attribute) AS corner", "least(user, attribute) AS middle")
-    onward = steps.selectExpr("stack(2, user, attribute, attribute, user) AS (middle, opposite)")
+    downhill = steps.selectExpr("greatest(holder, attribute) AS corner", "least(holder, attribute) AS middle")
+    onward = steps.selectExpr("stack(2, holder, attribute, attribute, holder) AS (middle, opposite)")
     walks = skew_join(onward, downhill, "middle").where("opposite < corner")
     walks = materialize(
         walks.selectExpr("corner.is_user", "corner.id AS corner", "opposite.id AS opposite", "middle.id AS src")
@@ -121,8 +121,8 @@ def hub_limit_sweep(links: DataFrame, limits: Sequence[int] = (5, 20, 100)) -> D
     degrees = materialize(skeleton.vertices.select("id", "degree"))
     kept = Graph(degrees, skeleton.edges).triplets().select("*", each_limit)
     kept = kept.where("greatest(src_degree, dst_degree) <= hub_limit")
-    edges = kept.select(scoped("hub_limit", "src").alias("src"), scoped("hub_limit", "dst").alias("dst"))
-    sizes = user_vertices(connected_components(edges)).groupBy("component").count().where("count > 1")
+    members = user_vertices(connected_components(scoped_edges(kept, "hub_limit")))
+    sizes = members.groupBy("component").count().where("count > 1")
 
     facts = (
         sizes.select(scope_of("component").cast("int").alias("hub_limit"), F.lit(0).alias("hubs"), "count")

@@ -113,8 +113,8 @@ def _export_numbered(spark: SparkSession, args: Arguments) -> None:
 def _build_rings(spark: SparkSession, args: Arguments) -> None:
     """Build the ring table of a Parquet link table; a rerun continues from the progress folder."""
     deadline = time.monotonic() + 60 * args.stop_after_minutes
-    table = RingTable(spark, args.table)
-    build_rings(usable_links(_link_rows(spark, args.links)), args.progress, table, lambda _: time.monotonic() > deadline)
+    rows = usable_links(_link_rows(spark, args.links))
+    build_rings(rows, args.progress, RingTable(spark, args.table), lambda _: time.monotonic() > deadline)
 
 
 def _merge_delivery(spark: SparkSession, args: Arguments) -> None:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.analytics.fraud import fraud_ids
+from ringtrace.functions.algebra import centred, squared_length, weighted_sum
 from ringtrace.functions.ids import ATTRIBUTE_TYPES, id_type
 from ringtrace.operators.links import shared_links
-from ringtrace.plans.scratch import materialize, save
+from ringtrace.plans.scratch import Saved, materialize, save
 from ringtrace.plans.skew import skew_join, with_totals
 
 # What describes a user's own position, as aggregates over their shared links.
@@ -34,43 +34,44 @@ def user_embeddings(links: DataFrame, role_size: int = 8, place_size: int = 16,
     traits = held.withColumn("attr_type", id_type("dst")).groupBy("src")
     traits = traits.agg(*(F.expr(f"log1p({total}) AS {name}") for name, total in _TRAITS.items()))
     sizes = links.groupBy("src").agg(F.expr("log1p(count(DISTINCT dst)) AS attributes"))
-    own, place = ["attributes", *_TRAITS], [f"place_{n}" for n in range(place_size)]
-    signature = [f"xxhash64({seed}, {n}, src) / pow(2, 63) AS {name}" for n, name in enumerate(place)]
-    users = materialize(sizes.join(traits, "src", "left").fillna(0.0).selectExpr("*", *signature))
+    own = materialize(sizes.join(traits, "src", "left").fillna(0.0))
 
-    role = [*own, *(f"near_{name}" for name in own)]
-    first = save(_blend(users, held, [*own, *place], place), **{name: F.avg(name) for name in role})
-    if not first.count:
-        return users.selectExpr("src AS user_id", "array(0F) AS embedding")
-    centred = first.rows.selectExpr("src", *place, *(f"{name} - {first.totals[name]}D AS {name}" for name in role))
-    centred = VectorAssembler(inputCols=role, outputCol="traits").transform(centred).drop(*role)
-    # Reading the rows twice leaves the components as they are, and makes them defined for a single user.
-    sample = centred if first.count > 1 else centred.union(centred)
-    roles = PCA(k=role_size, inputCol="traits", outputCol="role").fit(sample).transform(centred)
+    signature = {f"place_{n}": f"xxhash64({seed}, {n}, src) / pow(2, 63)" for n in range(place_size)}
+    near = materialize(_around(own.withColumns({name: F.expr(value) for name, value in signature.items()}), held))
+    near_traits = near.selectExpr("src", *(f"{name} AS near_{name}" for name in own.columns[1:]))
+    described = own.join(near_traits, "src", "left").fillna(0.0)
+    roles = _principal_components(save(described, **{name: F.avg(name) for name in described.columns[1:]}), role_size)
 
-    halves = _blend(roles, held, place, place).select("src", vector_to_array(F.col("role")).alias("role"), F.array(*place).alias("place"))
-    joined = _unit(_unit(halves, "role"), "place").selectExpr("src AS user_id", "concat(role, place) AS embedding")
-    return _unit(joined, "embedding").withColumn("embedding", F.col("embedding").cast("array<float>"))
+    users = roles.join(_around(near.select("src", *signature), held), "src", "left")
+    users = users.withColumns({name: F.expr(f"coalesce({name}, {alone})") for name, alone in signature.items()})
+    axes = users.columns[1:]
+    for part in (axes[:role_size], axes[role_size:], axes):
+        measured = users.withColumn("length", F.expr(f"greatest(sqrt({squared_length(part)}), 1e-9)"))
+        users = measured.withColumns({name: F.expr(f"{name} / length") for name in part})
+    return users.selectExpr("src AS user_id", f"CAST(array({', '.join(axes)}) AS array<float>) AS embedding")
 
 
-def _blend(users: DataFrame, held: DataFrame, gathered: list[str], mixed: list[str]) -> DataFrame:
-    """Add ``near_<name>``, the mean of a column over the holders of the user's attributes, and mix some in.
+def _around(users: DataFrame, held: DataFrame) -> DataFrame:
+    """For each user who shares anything, the mean of every column over the holders of their attributes.
 
     A holder counts less the more they share, so a shared account does not make its strangers alike.
     """
-    at_attribute = skew_join(held, users.select("src", *gathered), "src").groupBy("dst")
-    at_attribute = at_attribute.agg(*(F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in gathered))
-    near = skew_join(held, at_attribute, "dst").groupBy("src").agg(*(F.expr(f"avg({name}) AS near_{name}") for name in gathered))
-    return users.join(near, "src", "left").selectExpr(
-        *(name for name in users.columns if name not in mixed),
-        *(f"coalesce(near_{name}, 0) AS near_{name}" for name in gathered if name not in mixed),
-        *(f"coalesce(near_{name}, {name}) AS {name}" for name in mixed),
-    )
+    columns = users.columns[1:]
+    at_attribute = skew_join(held, users, "src").groupBy("dst")
+    at_attribute = at_attribute.agg(*(F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in columns))
+    return skew_join(held, at_attribute, "dst").groupBy("src").avg(*columns).toDF(*users.columns)
 
 
-def _unit(rows: DataFrame, column: str) -> DataFrame:
-    length = f"greatest(sqrt(aggregate({column}, 0D, (total, x) -> total + x * x)), 1e-9) AS _length"
-    return rows.selectExpr("*", length).withColumn(column, F.expr(f"transform({column}, x -> x / _length)")).drop("_length")
+def _principal_components(users: Saved, size: int) -> DataFrame:
+    """``src`` and the first ``size`` components of the other columns, whose means are the table's totals."""
+    columns = users.rows.columns[1:]
+    directions = np.zeros((size, len(columns)))
+    if users.count > 1:
+        vectors = VectorAssembler(inputCols=columns, outputCol="traits").transform(users.rows)
+        directions = PCA(k=size, inputCol="traits").fit(vectors).pc.toArray().T
+    offsets = centred(columns, [users.totals[name] or 0.0 for name in columns])
+    components = (f"{weighted_sum(direction, offsets)} AS role_{n}" for n, direction in enumerate(directions))
+    return users.rows.selectExpr("src", *components)
 
 
 def fraud_lookalikes(embeddings: DataFrame, reports: DataFrame) -> DataFrame:
@@ -84,5 +85,5 @@ def fraud_lookalikes(embeddings: DataFrame, reports: DataFrame) -> DataFrame:
     axes = users.selectExpr("is_fraud", "posexplode(embedding)").groupBy("pos").agg(shift).collect()
     direction = np.array([value for _, value in sorted(axes)])
     direction /= np.linalg.norm(direction) or 1
-    likeness = " + ".join(["0D", *(f"{weight}D * embedding[{n}]" for n, weight in enumerate(direction))])
+    likeness = weighted_sum(direction, [f"embedding[{n}]" for n in range(len(direction))])
     return users.where("is_fraud IS NULL").selectExpr("user_id", f"{likeness} AS likeness")

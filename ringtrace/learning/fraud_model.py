@@ -46,7 +46,9 @@ def user_features(links: DataFrame, known: DataFrame) -> DataFrame:
     held = materialize(
         held.selectExpr("*", "int(is_fraud IS TRUE) / load AS fraud", "int(is_fraud IS FALSE) / load AS cleared")
     )
-    around = with_totals(held, "dst", total_load=F.sum("load"), fraud_holders=F.sum("fraud"), cleared_holders=F.sum("cleared"))
+    around = with_totals(
+        held, "dst", total_load=F.sum("load"), fraud_holders=F.sum("fraud"), cleared_holders=F.sum("cleared")
+    )
     sharing = around.withColumn("attr_type", id_type("dst")).groupBy("src")
     sharing = sharing.agg(*(F.expr(f"log1p({total}) AS {name}") for name, total in _SHARING_FEATURES.items()))
     sizes = links.groupBy("src").agg(F.expr("log1p(count(DISTINCT dst)) AS attributes"))
@@ -62,7 +64,8 @@ def score_users(links: DataFrame, reports: DataFrame, cutoff: datetime, output_p
     known = materialize(verdicts(reports.where(F.col("reported_at") < cutoff)))
     later = verdicts(reports.where(F.col("reported_at") >= cutoff)).selectExpr("id", "is_fraud AS later_label")
     users = user_features(links, known).join(known.selectExpr("id", "is_fraud AS label"), "id", "left")
-    users = materialize(users.join(later, "id", "left").selectExpr("*", "label IS NULL AND later_label IS NOT NULL AS held_out"))
+    held_out = F.expr("label IS NULL AND later_label IS NOT NULL")
+    users = materialize(users.join(later, "id", "left").withColumn("held_out", held_out))
 
     logistic.fit(users.where("label IS NOT NULL"), FEATURES).save(f"{output_path}/model")
     scored = logistic.with_score(users, FEATURES, LogisticRegressionModel.load(f"{output_path}/model"))

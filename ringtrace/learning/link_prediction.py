@@ -48,8 +48,9 @@ def predict_links(
     of the feed's time are kept out of training and used to test the model.
     """
     dated = additions(feed).selectExpr("src", "dst", "unix_micros(event_at) AS since")
+    undated = links.selectExpr("src", "dst", f"{_LONG_AGO}L")
     holdings = save(
-        dated.union(links.selectExpr("src", "dst", f"{_LONG_AGO}L")).groupBy("src", "dst").agg(F.min("since").alias("since")),
+        dated.union(undated).groupBy("src", "dst").agg(F.min("since").alias("since")),
         start=F.expr(f"coalesce(min(nullif(since, {_LONG_AGO})), 0)"),
         end=F.expr("greatest(max(since), 0)"),
     )
@@ -63,7 +64,8 @@ def predict_links(
         "*", f"stack(2, met_at, met_at + {span}, greatest(met_at + {span}, {start}), {end}L) AS (as_of, until)"
     ).where(f"as_of >= {start} AND (tied_at IS NULL OR tied_at > as_of)")
     moments = _with_features(moments, span)
-    earlier = moments.where(f"as_of < {cutoff}").selectExpr("*", f"(tied_at <= least(until, {cutoff})) IS TRUE AS label")
+    tied_by_cutoff = F.expr(f"(tied_at <= least(until, {cutoff})) IS TRUE")
+    earlier = moments.where(f"as_of < {cutoff}").withColumn("label", tied_by_cutoff)
     model = logistic.fit(earlier, FEATURES, regularization=0.001)
     later = moments.where(f"met_at >= {cutoff}").selectExpr("*", "(tied_at <= until) IS TRUE AS label")
     auc = logistic.area_under_roc(logistic.with_score(later, FEATURES, model))
@@ -78,33 +80,41 @@ def predict_links(
 
 def _acquaintances(holdings: DataFrame, min_strength: float) -> DataFrame:
     """Each acquainted pair with its earliest route, and ``tied_at``, when the two first shared an attribute."""
-    accounts = holdings.groupBy("src").agg(F.min("since").alias("joined_at"), F.count("*").alias("size"))
-    shared = skew_join(with_totals(holdings, "dst", others=F.expr("count(1) - 1")).where("others > 0"), accounts, "src")
-    shared = materialize(shared.selectExpr("src", "dst", "since", "others", "struct(size, src AS id, joined_at) AS user"))
+    account = F.expr("struct(count(1) AS size, src AS id, min(since) AS joined_at) AS account")
+    shared = with_totals(holdings, "dst", others=F.expr("count(1) - 1")).where("others > 0")
+    shared = materialize(skew_join(shared, holdings.groupBy("src").agg(account), "src"))
 
-    # Every factor of a route's strength is at most 1, so each filter drops only routes that would be too weak.
+    earliest = F.expr("min(struct(met_at, ways, go_between)) AS route")
+    pairs = _routes(shared, min_strength).groupBy(F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b"))
+    pairs = materialize(pairs.agg(earliest).selectExpr("a.id AS a_id", "b.id AS b_id", "a", "b", "route.*"))
+
+    # ``a`` is the user with fewer attributes, so those are the ones to try.
+    tried = skew_join(pairs.select("a_id", "b_id"), shared.selectExpr("src AS a_id", "dst", "since AS a_since"), "a_id")
+    common = skew_join(tried, shared.selectExpr("src AS b_id", "dst", "since AS b_since"), ["b_id", "dst"])
+    ties = common.groupBy("a_id", "b_id").agg(F.expr("min(greatest(a_since, b_since)) AS tied_at"))
+    return pairs.join(ties, ["a_id", "b_id"], "left")
+
+
+def _routes(shared: DataFrame, min_strength: float) -> DataFrame:
+    """``(a, go_between, b, met_at, ways)`` for every route whose strength, one in ``ways``, is enough."""
+    # Each further factor only weakens a route, so the early filters drop nothing that would qualify.
     widest = 1 / min_strength
-    spokes = with_totals(shared, "src", choices=F.expr("count(1) - 1")).where(f"double(choices) * others BETWEEN 1 AND {widest}")
+    spokes = with_totals(shared, "src", choices=F.expr("count(1) - 1"))
+    spokes = spokes.where(f"double(choices) * others BETWEEN 1 AND {widest}")
     second = spokes.selectExpr("src", "dst AS b_attr", "since AS second_since", "others AS second_others")
-    routes = spokes.join(second, "src").where(f"dst < b_attr AND choices * others * second_others <= {widest}")
-    routes = routes.selectExpr(
-        "user AS go_between",
+    routes = spokes.join(second, "src").selectExpr(
+        "account AS go_between",
         "dst AS a_attr",
         "b_attr",
         "greatest(since, second_since) AS bridged_at",
         "choices * others * second_others AS ways",
     )
+    routes = routes.where(f"a_attr < b_attr AND ways <= {widest}")
     for end in ("a", "b"):
-        routes = skew_join(routes, shared.selectExpr(f"dst AS {end}_attr", f"user AS {end}", f"since AS {end}_since"), f"{end}_attr")
-    earliest = F.expr("min(struct(greatest(bridged_at, a_since, b_since) AS met_at, ways, go_between)) AS route")
-    pairs = routes.where("a <> b").groupBy(F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b")).agg(earliest)
-    pairs = materialize(pairs.selectExpr("a.id AS a_id", "b.id AS b_id", "a", "b", "route.*"))
-
-    # ``a`` is the user with fewer attributes, so those are the ones to try.
-    tried = skew_join(pairs.select("a_id", "b_id"), shared.selectExpr("src AS a_id", "dst", "since AS a_since"), "a_id")
-    common = skew_join(tried, shared.selectExpr("src AS b_id", "dst", "since AS b_since"), ["b_id", "dst"])
-    ties = common.groupBy("a_id", "b_id").agg(F.expr("min(greatest(a_since, b_since)) AS tied_at"))
-    return pairs.join(ties, ["a_id", "b_id"], "left")
+        holders = shared.selectExpr(f"dst AS {end}_attr", f"account AS {end}", f"since AS {end}_since")
+        routes = skew_join(routes, holders, f"{end}_attr").where(f"{end}.id <> go_between.id")
+    met_at = "greatest(bridged_at, a_since, b_since) AS met_at"
+    return routes.where("a.id <> b.id").selectExpr("a", "go_between", "b", met_at, "ways")
 
 
 def _with_features(pairs: DataFrame, span: int) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringtrace.functions.algebra import weighted_sum
+
 _AUC_STEPS = 100_000
 
 
@@ -22,8 +24,8 @@ def fit(examples: DataFrame, features: Sequence[str], regularization: float = 0.
 
 def with_score(rows: DataFrame, features: Sequence[str], model: LogisticRegressionModel) -> DataFrame:
     """Add ``score``, the modelled probability."""
-    terms = (f"{weight}D * {name}" for weight, name in zip(model.coefficients.toArray(), features, strict=True))
-    return rows.selectExpr("*", f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)}))) AS score")
+    logit = f"{model.intercept}D + {weighted_sum(model.coefficients.toArray(), features)}"
+    return rows.selectExpr("*", f"1 / (1 + exp(-({logit}))) AS score")
 
 
 def area_under_roc(scored: DataFrame) -> float | None:

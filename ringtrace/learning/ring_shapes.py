@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.analytics.rings import ring_summary
+from ringtrace.functions.algebra import centred, squared_length, weighted_sum
 from ringtrace.plans.scratch import materialize
 
 AXES = ["log_users", "log_attributes", "log_shared"]
@@ -37,12 +38,10 @@ def anomaly_scores(shapes: DataFrame) -> DataFrame:
     moments = [f"avg({axis})" for axis in AXES] + [f"covar_pop({a}, {b})" for a in AXES for b in AXES]
     mean, *covariance = np.array([value or 0.0 for value in shapes.selectExpr(*moments).first()]).reshape(-1, len(AXES))
     variances, directions = np.linalg.eigh(covariance)
-    terms = ["1D"]
-    for variance, direction in zip(variances, directions.T):
-        if variance > _NO_VARIANCE * max(variances.max(), 1):
-            along = " + ".join(f"{weight}D * ({axis} - {centre}D)" for weight, axis, centre in zip(direction, AXES, mean))
-            terms.append(f"pow({along}, 2) / {variance}D")
-    return shapes.selectExpr("ring", f"{' + '.join(terms)} AS score")
+    varies = variances > _NO_VARIANCE * max(variances.max(), 1)
+    whitening = (directions[:, varies] / np.sqrt(variances[varies])).T
+    distance = squared_length(weighted_sum(direction, centred(AXES, mean)) for direction in whitening)
+    return shapes.selectExpr("ring", f"1 + {distance} AS score")
 
 
 @dataclass(frozen=True)
@@ -69,7 +68,7 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 5, seed: int = 0) -> Shape
             centres = model.clusterCenters()
         seed += 1
 
-    gaps = [" + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(AXES, centre)) for centre in sorted(map(tuple, centres))]
+    gaps = [squared_length(centred(AXES, centre)) for centre in sorted(map(tuple, centres))]
     measured = shapes.selectExpr("*", f"CAST(array({', '.join(gaps)}) AS array<double>) AS gaps")
     assigned = measured.selectExpr("*", "int(array_position(gaps, array_min(gaps)) - 1) AS cluster")
     means = assigned.groupBy("cluster").agg(*(F.avg(axis).alias(axis) for axis in AXES), F.count("*").alias("rings"))

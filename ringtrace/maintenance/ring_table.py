@@ -9,7 +9,7 @@ from ringtrace.functions.ids import is_user
 from ringtrace.operators.components import connected_components
 from ringtrace.operators.links import link_ends
 from ringtrace.plans.scratch import materialize, scratch_scope
-from ringtrace.plans.skew import skew_join, with_totals
+from ringtrace.plans.skew import skew_join, top_per_group, with_totals
 from ringtrace.sinks.table import KeyedTable
 from ringtrace.sources.feed import deciding_events
 
@@ -78,3 +78,14 @@ def ring_lineage(before: DataFrame, after: DataFrame) -> DataFrame:
     merges = flows.groupBy("new_ring").agg(F.expr("count(1) > 1 AS was_merged"))
     flagged = skew_join(with_totals(flows, "old_ring", was_split=F.expr("count(1) > 1")), merges, "new_ring")
     return flagged.select("old_ring", "new_ring", "users", "was_split", "was_merged")
+
+
+def ring_successors(lineage: DataFrame) -> DataFrame:
+    """``(old_ring, new_ring, users, continues)``: the one ring that each old ring's case moves to.
+
+    That is the new ring with most of its users. If several cases move to one ring, the one that brings the most
+    users ``continues`` and the others are merged into it. Ties go to the smaller name.
+    """
+    heirs = top_per_group(lineage, "old_ring", [F.desc("users"), "new_ring"], 1)
+    claimed = with_totals(heirs, "new_ring", strongest=F.expr("min(struct(-users, old_ring))"))
+    return claimed.selectExpr("old_ring", "new_ring", "users", "old_ring = strongest.old_ring AS continues")

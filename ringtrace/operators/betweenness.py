@@ -7,11 +7,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtrace.functions.ids import scoped, unscoped
+from ringtrace.functions.ids import unscoped
 from ringtrace.operators import kernels
 from ringtrace.operators.adjacency import Adjacency
 from ringtrace.operators.blocks import run_kernel, split_by_size, with_marks
-from ringtrace.operators.links import mirror
+from ringtrace.operators.links import mirror, scoped_edges
 from ringtrace.plans.scratch import materialize, read_together, save
 from ringtrace.plans.settings import tasks_for
 from ringtrace.plans.skew import skew_join, top_per_group, with_totals
@@ -48,11 +48,8 @@ def _shares_in_tasks(edges: DataFrame, marks: DataFrame, tasks: int) -> DataFram
     batch_of_mark = f"(mark - 2) div {_SOURCES_PER_TASK}"
     batches = marks.where("mark > 1").selectExpr("component", f"{batch_of_mark} AS batch").distinct()
     copies = skew_join(edges, batches, "component").repartition(tasks, "component", "batch")
-    copies = copies.select(
-        scoped("batch", "src").alias("src"),
-        scoped("batch", "dst").alias("dst"),
-        F.expr(f"if(mark > 1 AND {batch_of_mark} = batch, 2 + mark % {_SOURCES_PER_TASK}, least(mark, 1)) AS mark"),
-    )
+    turn = F.expr(f"if(mark > 1 AND {batch_of_mark} = batch, 2 + mark % {_SOURCES_PER_TASK}, least(mark, 1))")
+    copies = scoped_edges(copies, "batch").select("src", "dst", turn.alias("mark"))
     shares = run_kernel(copies, kernels.path_shares, "id {id}, share double")
     return shares.withColumn("id", unscoped("id"))
 

@@ -62,7 +62,13 @@ def improved_labels(candidates: DataFrame, labels: DataFrame) -> DataFrame:
 
 def smallest_value(start: Column) -> GraphProgram:
     """The program in which every vertex keeps the smallest value it has seen."""
-    return GraphProgram(start, lambda value, _: value, F.min, lambda value, offer, _: F.least(value, offer))
+    return GraphProgram(
+        start=start,
+        message=lambda value, _: value,
+        combine=F.min,
+        update=lambda value, offer, _: F.least(value, offer),
+        only_changes_send=True,
+    )
 
 
 def label_rounds(graph: Graph, rounds: int, direction: str = "all") -> DataFrame:
@@ -151,6 +157,7 @@ def _changes_by_rounds(edges: DataFrame) -> DataFrame:
     def update(changes: Column, offer: Column, round_no: int) -> Column:
         return F.when(offer < latest(changes), F.array_append(changes, change(offer, round_no))).otherwise(changes)
 
-    program = GraphProgram(F.array(change(F.col("id"), 0)), lambda changes, _: latest(changes), F.min, update)
+    start = F.array(change(F.col("id"), 0))
+    program = GraphProgram(start, lambda changes, _: latest(changes), F.min, update, only_changes_send=True)
     outcome = run_program(Graph.from_links(edges.select("src", "dst")), program, "all", max_rounds=None)
     return outcome.rows.selectExpr("id", "inline(value)")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtrace.functions.ids import has_both_ends
+from ringtrace.functions.ids import has_both_ends, scoped
 from ringtrace.plans.scratch import materialize
 from ringtrace.plans.skew import skew_join, with_totals
 
@@ -63,6 +63,11 @@ def simple_edges(edges: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
+def scoped_edges(edges: DataFrame, scope: str) -> DataFrame:
+    """Prefix both ends with the column ``scope``, so that edges of different scopes never connect."""
+    return edges.withColumns({end: scoped(scope, end) for end in ("src", "dst")})
+
+
 def holder_counts(links: DataFrame) -> DataFrame:
     """``(dst, holders)``: the number of different ``src`` of every ``dst``."""
     return links.groupBy("dst").agg(F.count_distinct("src").alias("holders"))

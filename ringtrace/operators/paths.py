@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from ringtrace.operators.adjacency import Adjacency
 from ringtrace.operators.blocks import solve_by_component, with_marks
 from ringtrace.operators.components import edges_around
 from ringtrace.operators.graph import Graph
+from ringtrace.operators.labels import smallest_value
 from ringtrace.operators.links import mirror
-from ringtrace.operators.programs import GraphProgram, run_program
+from ringtrace.operators.programs import run_program
 from ringtrace.plans.scratch import read_together, save
 from ringtrace.plans.skew import skew_join
 
@@ -50,7 +53,7 @@ def _by_relaxation(edges: DataFrame) -> DataFrame:
 
     vertices = mirror(edges).groupBy(F.expr("src AS id")).agg(F.expr("max(mark) > 0 AS is_source"))
     start = F.when(F.col("is_source"), route(F.lit(0).cast("bigint"), F.col("id"), F.col("id")))
-    program = GraphProgram(start, offer, F.min, lambda best, offered, _: F.least(best, offered))
+    program = replace(smallest_value(start), message=offer)
     graph = Graph(vertices, edges.where("mark = 0").select("src", "dst", "cost"))
     return run_program(graph, program, "all", max_rounds=None).rows.select("id", "value.*")
 

@@ -40,15 +40,15 @@ class GraphProgram:
     ``combine(message)`` is the aggregate that folds a vertex's messages.
     ``update(value, combined, round_no)`` is the next value of a vertex that got any message.
 
-    Only vertices that have just changed send, which is enough for rules such as minimum and maximum.
-    Set ``everyone_sends`` for rules, such as sums, that need every neighbour in every round.
+    In each round all vertices send. For rules such as minimum and maximum, where a repeated message has no
+    effect, set ``only_changes_send``: the result is the same, and far fewer messages are shuffled.
     """
 
     start: Column
     message: Callable[[Column, int], Column]
     combine: Aggregate
     update: Callable[[Column, Column, int], Column]
-    everyone_sends: bool = False
+    only_changes_send: bool = False
 
 
 def run_rounds(
@@ -114,7 +114,7 @@ def run_program(
     """
     start = graph.vertices.select("id", program.start.alias("value")).selectExpr("*", "value AS previous")
     value, previous, combined = F.col("value"), F.col("previous"), F.col("combined")
-    sends = F.lit(True) if program.everyone_sends else F.expr("idle = 0")
+    sends = F.expr("idle = 0") if program.only_changes_send else F.lit(True)
 
     with with_own_edges(graph, direction) as adjacency:
 
@@ -129,7 +129,7 @@ def run_program(
             )
 
         # When everyone sends, a rule that reads the round number could wake a settled graph again.
-        return run_rounds(start, step, max_rounds, 1 if program.everyone_sends else ROUNDS_PER_SAVE)
+        return run_rounds(start, step, max_rounds, ROUNDS_PER_SAVE if program.only_changes_send else 1)
 
 
 def scatter_gather(
@@ -149,6 +149,7 @@ def scatter_gather(
         message=lambda value, _: scatter(value),
         combine=gather,
         update=lambda value, gathered, _: update(value, gathered),
+        only_changes_send=True,
     )
     return run_program(graph, program, direction, max_rounds)
 

@@ -23,6 +23,7 @@ def custom_graph_program(spark: SparkSession, data_dir: str) -> DataFrame:
         message=lambda value, round_no: value,
         combine=F.max,
         update=lambda value, received, round_no: F.greatest(value, received),
+        only_changes_send=True,
     )
     outcome = run_program(Warehouse(spark, data_dir).numeric_graph, largest_id, direction="out", max_rounds=10)
     _log.info("ran %d rounds; settled: %s", outcome.rounds, outcome.settled)

@@ -18,8 +18,8 @@ _log = logging.getLogger(__name__)
 
 def fraud_user_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the verdicts before March 2025 which users are likely fraudulent, and score all users."""
-    data = Warehouse(spark, data_dir)
-    scoring = fraud_model.score_users(data.links, data.table("fraud_reports"), HELD_OUT_FROM, scratch_path(spark, "model"))
+    data, output = Warehouse(spark, data_dir), scratch_path(spark, "model")
+    scoring = fraud_model.score_users(data.links, data.table("fraud_reports"), HELD_OUT_FROM, output)
     _log.info("held-out area under the ROC curve: %s", scoring.held_out_auc)
     return scoring.scores
 

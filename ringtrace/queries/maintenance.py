@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ringtrace.maintenance import ring_table
-from ringtrace.maintenance.history import validity_periods
+from ringtrace.maintenance.history import links_as_of, validity_periods
 from ringtrace.maintenance.link_table import LinkTable, links_after
 from ringtrace.maintenance.resume import BuildStopped, build_rings
 from ringtrace.maintenance.ring_table import RingTable
@@ -20,6 +21,8 @@ from ringtrace.sinks.table import store
 from ringtrace.sources.link_files import LinkLines
 from ringtrace.sources.warehouse import Warehouse
 
+LOOK_BACK_TO = datetime(2025, 2, 15, tzinfo=UTC)
+
 _LINKS_AFTER = """links_after AS (
   SELECT src, dst, event_id AS last_event_id FROM deciding WHERE change_kind = 'add'
   UNION ALL SELECT src, dst, NULL FROM links ANTI JOIN deciding USING (src, dst))"""
@@ -153,3 +156,34 @@ RING_LINEAGE_SQL = sql.statement(
       count(*) OVER (PARTITION BY new_ring) > 1 AS was_merged
     FROM moves WHERE id LIKE '%user' AND old_ring IS NOT NULL AND new_ring IS NOT NULL GROUP BY old_ring, new_ring""",
 )
+
+
+def ring_successors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the one ring that each open case moves to after the feed, and which case carries on after a merge."""
+    return ring_table.ring_successors(ring_lineage(spark, data_dir))
+
+
+RING_SUCCESSORS_SQL = f"""
+SELECT old_ring, new_ring, users,
+  row_number() OVER (PARTITION BY new_ring ORDER BY users DESC, old_ring) = 1 AS continues
+FROM (FROM ({RING_LINEAGE_SQL}) QUALIFY row_number() OVER (PARTITION BY old_ring ORDER BY users DESC, new_ring) = 1)"""
+
+
+def rings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild from the link history the rings as they stood in the middle of February 2025."""
+    data = Warehouse(spark, data_dir)
+    links = links_as_of(validity_periods(data.links, data.table("link_events")), LOOK_BACK_TO)
+    return connected_components(links).toDF("id", "ring")
+
+
+RINGS_AS_OF_SQL = sql.statement(
+    sql.LINKS,
+    sql.EVENTS,
+    f"""by_then AS (
+      FROM changes WHERE event_at <= '{LOOK_BACK_TO}'
+      QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY event_at DESC, event_id DESC) = 1)""",
+    """held AS (
+      SELECT src, dst FROM by_then WHERE change_kind = 'add' UNION FROM links ANTI JOIN by_then USING (src, dst))""",
+    sql.rings("held"),
+    "SELECT id, ring FROM rings",
+)

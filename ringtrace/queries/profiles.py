@@ -20,7 +20,8 @@ ATTRIBUTE_TYPE_PROFILE_SQL = sql.statement(
     sql.LINKS,
     _HOLDERS,
     f"""judged AS (
-      SELECT src, dst, holders, coalesce({sql.BOTH_ENDS}, false) AS ok FROM identity_links LEFT JOIN held USING (dst))""",
+      SELECT src, dst, holders, coalesce({sql.BOTH_ENDS}, false) AS ok
+      FROM identity_links LEFT JOIN held USING (dst))""",
     f"""SELECT {sql.type_of("dst")} AS attr_type, count(*) AS total_rows, count(*) FILTER (NOT ok) AS broken_rows,
       count(DISTINCT (src, dst)) FILTER (ok) AS links, count(DISTINCT src) FILTER (ok) AS users,
       count(DISTINCT dst) FILTER (ok) AS attributes, count(DISTINCT dst) FILTER (holders > 1) AS shared_attributes,

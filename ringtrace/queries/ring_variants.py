@@ -93,7 +93,8 @@ def rings_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RINGS_NORMALIZED_SQL = _user_rings_sql(
     f"""{sql.LINKS},
-    plain AS (SELECT src, translate(dst, '{string.ascii_uppercase} -', '{string.ascii_lowercase}') AS form FROM links)""",
+    plain AS (
+      SELECT src, translate(dst, '{string.ascii_uppercase} -', '{string.ascii_lowercase}') AS form FROM links)""",
     "links",
     "SELECT a.src, b.src FROM plain a JOIN plain b USING (form) WHERE form <> '' AND form NOT LIKE ':%'",
 )

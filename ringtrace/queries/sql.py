@@ -71,6 +71,17 @@ DELIVERED = f"""delivered AS MATERIALIZED (
   FROM link_lines WHERE {BOTH_ENDS})"""
 FRAUD = """fraud AS (
   SELECT DISTINCT user_id AS id FROM fraud_reports WHERE verdict = 'fraud' AND user_id LIKE '%user')"""
+KNOWN_RINGS = (
+    TRUSTED_LINKS,
+    FRAUD,
+    rings(),
+    """known AS (
+      SELECT id, ring, id IN (FROM fraud) AS is_fraud,
+        EXISTS (FROM fraud_reports WHERE user_id = id AND verdict = 'cleared') AS cleared,
+        count(*) FILTER (id LIKE '%user') OVER (PARTITION BY ring) AS ring_users,
+        count(*) FILTER (id IN (FROM fraud)) OVER (PARTITION BY ring) AS fraud_users
+      FROM rings)""",
+)
 
 EVENTS = f"""changes AS MATERIALIZED (
   SELECT DISTINCT * FROM link_events WHERE change_kind IN ('add', 'remove') AND event_at IS NOT NULL AND {BOTH_ENDS}),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ringtrace.analytics.fraud import known_rings
 from ringtrace.plans.scratch import materialize, scratch_path
 from ringtrace.queries import sql
-from ringtrace.queries.fraud import KNOWN_RINGS
 from ringtrace.sources.feed import stream_feed
 from ringtrace.sources.link_files import stream_lines
 from ringtrace.sources.replay import in_deliveries
@@ -39,7 +38,8 @@ def stream_link_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder for link files, and keep a link table without repeats up to date."""
     folder = scratch_path(spark, "stream")
     for delivery in in_deliveries(Warehouse(spark, data_dir).table("link_lines"), F.hash("file_name"), DELIVERIES):
-        delivery.select("file_name", "raw_line").write.partitionBy("file_name").mode("append").text(f"{folder}/inbox")
+        by_file = delivery.select(F.url_encode("file_name").alias("file"), "raw_line")
+        by_file.write.partitionBy("file").mode("append").text(f"{folder}/inbox")
         job = links.ingest_link_files(stream_lines(spark, f"{folder}/inbox"), f"{folder}/output")
         job.catch_up()
     return job.result()
@@ -124,7 +124,7 @@ def stream_known_ring_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_KNOWN_RING_HITS_SQL = sql.statement(
-    *KNOWN_RINGS,
+    *sql.KNOWN_RINGS,
     sql.EVENTS,
     """SELECT event_id, src, dst, known.ring, fraud_users
     FROM adds JOIN known ON known.id = dst LEFT JOIN rings ON rings.id = src

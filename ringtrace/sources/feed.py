@@ -20,7 +20,7 @@ def stream_feed(spark: SparkSession, path: str, **options: str | int) -> DataFra
 
 def is_usable() -> Column:
     """Whether an event is an add or a remove with a time and both ends. Never null."""
-    return has_both_ends() & F.expr("event_at IS NOT NULL AND change_kind IS NOT NULL AND change_kind IN ('add', 'remove')")
+    return has_both_ends() & F.expr("event_at IS NOT NULL AND (change_kind IN ('add', 'remove')) IS TRUE")
 
 
 def delay_micros() -> Column:

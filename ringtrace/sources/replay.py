@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 
 from ringtrace.plans.scratch import scratch_path
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 def as_text_files(lines: DataFrame) -> str:
     """Write the column ``raw_line`` as text files in scratch storage, and return their folder."""
     folder = scratch_path(lines.sparkSession, "delivery")
-    lines.select("raw_line").write.text(folder)
+    # Readers drop a byte order mark at the start of a file, so a first line that begins with one gets another.
+    is_first = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    guard = F.when(is_first & F.col("raw_line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    # The coalesce merges nothing. It keeps Spark from numbering in-memory rows before they are dealt to files.
+    lines.coalesce(2**31 - 1).select(F.concat(guard, "raw_line")).write.text(folder)
     return folder
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -57,7 +56,7 @@ class Warehouse:
         """Write the archived link lines back out as text files, and return their folder."""
         return as_text_files(self.table("link_lines"))
 
-    def graph_files(self, kinds: Sequence[str] = ("vertices", "edges")) -> list[str]:
-        """Write the archived graph lines back out as text files, and return a folder per kind."""
-        lines = self.table("graph_lines")
-        return concurrently(self.spark, *(partial(as_text_files, lines.where(lines.file_kind == kind)) for kind in kinds))
+    def graph_files(self) -> list[str]:
+        """Write the archived graph lines back out as text files, and return the vertex and the edge folder."""
+        kinds = (self.table("graph_lines").where(f"file_kind = '{kind}'") for kind in ("vertices", "edges"))
+        return concurrently(self.spark, *(partial(as_text_files, lines) for lines in kinds))

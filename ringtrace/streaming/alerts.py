@@ -15,6 +15,11 @@ from ringtrace.sources.feed import additions, usable_events
 from ringtrace.streaming.events import first_deliveries, set_untimely_aside, timely
 from ringtrace.streaming.job import StreamJob, append_to, fold_into, upsert_into
 
+_HOLDERS = "dst string, src string, event_at timestamp, event_id bigint"
+_SHARING_ALERTS = "attr_id string, third_user string, reached_at timestamp, holders bigint"
+_BUSY_WINDOWS = "attr_id string, window_start timestamp, users bigint, adds bigint"
+_RING_HITS = "event_id bigint, src string, dst string, ring string, fraud_users bigint"
+
 
 def shared_attribute_alerts(feed: DataFrame, folder: str) -> StreamJob:
     """Keep ``(attr_id, third_user, reached_at, holders)`` for the attributes that three users have given.
@@ -24,18 +29,18 @@ def shared_attribute_alerts(feed: DataFrame, folder: str) -> StreamJob:
     """
     spark = feed.sparkSession
     first_adds = additions(feed).groupBy("dst", "src").agg(F.expr("min(struct(event_at, event_id)) AS first_add"))
-    holders = KeyedTable(spark, f"{folder}/holders", "dst string, src string, event_at timestamp, event_id bigint", ["dst", "src"])
-    schema = "attr_id string, third_user string, reached_at timestamp, holders bigint"
-    alerts = KeyedTable(spark, f"{folder}/alerts", schema, ["attr_id"])
+    holders = KeyedTable(spark, f"{folder}/holders", _HOLDERS, ["dst", "src"])
+    alerts = KeyedTable(spark, f"{folder}/alerts", _SHARING_ALERTS, ["attr_id"])
 
     def judge(changed: DataFrame, batch: int) -> None:
         holders.merge(changed, batch)
         touched = skew_join(holders.read(), changed.select("dst").distinct(), "dst", "semi")
         thirds = top_per_group(touched, "dst", ["event_at", "event_id"], 3).where("place = 3")
-        counted = thirds.join(touched.groupBy("dst").count(), "dst")
-        alerts.merge(counted.selectExpr("dst AS attr_id", "src AS third_user", "event_at AS reached_at", "count AS holders"), batch)
+        counted = thirds.select("dst", "src", "event_at").join(touched.groupBy("dst").count(), "dst")
+        alerts.merge(counted.toDF("attr_id", "third_user", "reached_at", "holders"), batch)
 
-    return StreamJob(feed.sparkSession, folder, [fold_into(first_adds.select("dst", "src", "first_add.*"), alerts, judge)], alerts.read)
+    writer = fold_into(first_adds.select("dst", "src", "first_add.*"), alerts, judge)
+    return StreamJob(spark, folder, [writer], alerts.read)
 
 
 def attribute_velocity(
@@ -56,18 +61,18 @@ def attribute_velocity(
     marks = (
         timely(adds, max_delay)
         .select("*", F.window("event_at", interval(window), interval(slide)))
-        .selectExpr("window", "dst", "stack(2, event_id, NULL, NULL, src) AS (event, user)")
+        .selectExpr("window", "dst", "stack(2, event_id, NULL, NULL, src) AS (event_id, src)")
         .distinct()
     )
     busy = (
         marks.groupBy("window", "dst")
-        .agg(F.count("user").alias("users"), F.count("event").alias("adds"))
+        .agg(F.count("src").alias("users"), F.count("event_id").alias("adds"))
         .where(f"users >= {min_users}")
         .selectExpr("dst AS attr_id", "window.start AS window_start", "users", "adds")
     )
-    schema = "attr_id string, window_start timestamp, users bigint, adds bigint"
-    table = KeyedTable(feed.sparkSession, f"{folder}/velocity", schema, ["attr_id", "window_start"])
-    return StreamJob(feed.sparkSession, folder, [upsert_into(busy, table), set_untimely_aside(adds, max_delay, folder)], table.read)
+    table = KeyedTable(feed.sparkSession, f"{folder}/velocity", _BUSY_WINDOWS, ["attr_id", "window_start"])
+    writers = [upsert_into(busy, table), set_untimely_aside(adds, max_delay, folder)]
+    return StreamJob(feed.sparkSession, folder, writers, table.read)
 
 
 def known_ring_hits(feed: DataFrame, folder: str, watched: DataFrame) -> StreamJob:
@@ -75,8 +80,7 @@ def known_ring_hits(feed: DataFrame, folder: str, watched: DataFrame) -> StreamJ
 
     ``watched`` is a stored table ``(id, ring, fraud_users)`` of all ids in such rings; each batch reads it.
     """
-    schema = "event_id bigint, src string, dst string, ring string, fraud_users bigint"
-    alerts = KeyedTable(feed.sparkSession, f"{folder}/ring_hits", schema, ["event_id"])
+    alerts = KeyedTable(feed.sparkSession, f"{folder}/ring_hits", _RING_HITS, ["event_id"])
 
     def record(adds: DataFrame, batch: int) -> None:
         hits = skew_join(adds, watched.withColumnRenamed("id", "dst"), "dst")
@@ -103,7 +107,8 @@ def attribute_handovers(
 
     def side(kind: str, user: str) -> DataFrame:
         once = events.where(f"change_kind = '{kind}'").dropDuplicates(["event_id", "event_at"])
-        return once.selectExpr(f"event_id AS {kind}_event_id", f"dst AS {kind}_attr", f"src AS {user}", f"event_at AS {kind}_at")
+        names = {"event_id": f"{kind}_event_id", "dst": f"{kind}_attr", "src": user, "event_at": f"{kind}_at"}
+        return once.select(*names).withColumnsRenamed(names)
 
     removes = side("remove", "from_user").selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS remove_lane")
     adds = side("add", "to_user").selectExpr("*", f"pmod(hash(add_event_id), {lanes}) AS add_lane")
@@ -120,4 +125,5 @@ def attribute_handovers(
         micros_between("remove_at", "add_at").alias("gap_micros"),
     )
     stored = feed.sparkSession.read.schema(pairs.schema)
-    return StreamJob(feed.sparkSession, folder, [append_to(pairs, folder, "handovers")], lambda: stored.parquet(f"{folder}/handovers"))
+    writer = append_to(pairs, folder, "handovers")
+    return StreamJob(feed.sparkSession, folder, [writer], lambda: stored.parquet(f"{folder}/handovers"))

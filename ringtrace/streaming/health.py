@@ -39,4 +39,5 @@ def feed_health(feed: DataFrame, folder: str, max_delay: timedelta = DAY) -> Str
     )
     schema = "received_on date, deliveries bigint, events bigint, unusable bigint, late bigint, early bigint"
     table = KeyedTable(feed.sparkSession, f"{folder}/health", schema, ["received_on"])
-    return StreamJob(feed.sparkSession, folder, [upsert_into(daily, table), append_to(feed.where(~is_usable()), folder, "quarantine")], table.read)
+    writers = [upsert_into(daily, table), append_to(feed.where(~is_usable()), folder, "quarantine")]
+    return StreamJob(feed.sparkSession, folder, writers, table.read)

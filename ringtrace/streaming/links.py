@@ -18,7 +18,8 @@ def ingest_link_files(lines: DataFrame, folder: str) -> StreamJob:
     delivery = LinkLines(lines)
     counts = delivery.links.groupBy(*LINK_KEY).agg(F.count("*").alias("deliveries"))
     table = KeyedTable(lines.sparkSession, f"{folder}/links", "src string, dst string, deliveries bigint", LINK_KEY)
-    return StreamJob(lines.sparkSession, folder, [upsert_into(counts, table), append_to(delivery.rejected, folder, "quarantine")], table.read)
+    writers = [upsert_into(counts, table), append_to(delivery.rejected, folder, "quarantine")]
+    return StreamJob(lines.sparkSession, folder, writers, table.read)
 
 
 def link_state(feed: DataFrame, folder: str) -> StreamJob:
@@ -31,4 +32,5 @@ def link_state(feed: DataFrame, folder: str) -> StreamJob:
 def live_rings(feed: DataFrame, folder: str) -> StreamJob:
     """Keep ``(id, ring)`` right for all adds so far, relabelling earlier members when rings join."""
     table = RingTable(feed.sparkSession, f"{folder}/rings")
-    return StreamJob(feed.sparkSession, folder, [fold_into(additions(feed).select(*LINK_KEY), table, table.add_links)], table.read)
+    writer = fold_into(additions(feed).select(*LINK_KEY), table, table.add_links)
+    return StreamJob(feed.sparkSession, folder, [writer], table.read)

@@ -15,6 +15,7 @@ from ringtrace.streaming.events import DISORDER, set_untimely_aside, timely
 from ringtrace.streaming.job import StreamJob, fold_into
 
 _SESSION = "user_id string, first_at timestamp, last_at timestamp, adds bigint, removes bigint"
+_KEY = ["user_id", "first_at"]
 
 
 def user_sessions(
@@ -27,8 +28,8 @@ def user_sessions(
     them. Once no timely event can reach a session, it is summed up and never touched again.
     """
     spark, events = feed.sparkSession, usable_events(feed)
-    recent = KeyedTable(spark, f"{folder}/recent", f"{_SESSION}, dst string, is_final boolean", ["user_id", "first_at", "dst"])
-    final = KeyedTable(spark, f"{folder}/sessions", f"{_SESSION}, attributes bigint", ["user_id", "first_at"])
+    recent = KeyedTable(spark, f"{folder}/recent", f"{_SESSION}, dst string, is_final boolean", [*_KEY, "dst"])
+    final = KeyedTable(spark, f"{folder}/sessions", f"{_SESSION}, attributes bigint", _KEY)
 
     def advance(arrived: DataFrame, batch: int) -> None:
         if not recent.has_batch(batch):
@@ -62,16 +63,25 @@ def _merge_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     Spans that start in one gap-long slot are in one session, so only a row per user and slot is put in order.
     """
     slotted = spans.withColumn("slot", time_slot("first_at", gap))
-    slots = slotted.groupBy("user_id", "slot").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    slots = slotted.groupBy("user_id", "slot").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    )
     in_order, in_session = "PARTITION BY user_id ORDER BY slot", "PARTITION BY user_id, session"
     busy_until = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     borders = (
         slots.selectExpr("*", f"unix_micros(first_at) - unix_micros({busy_until}) > {micros(gap)} AS starts_anew")
         .selectExpr("*", f"count_if(starts_anew) OVER ({in_order}) AS session")
-        .selectExpr("user_id", "slot", f"min(first_at) OVER ({in_session}) AS first_at", f"max(last_at) OVER ({in_session}) AS last_at")
+        .selectExpr(
+            "user_id",
+            "slot",
+            f"min(first_at) OVER ({in_session}) AS first_at",
+            f"max(last_at) OVER ({in_session}) AS last_at",
+        )
     )
     rows = skew_join(slotted.drop("first_at", "last_at"), borders, ["user_id", "slot"])
-    return rows.groupBy("user_id", "first_at", "last_at", "dst").agg(F.sum("adds").alias("adds"), F.sum("removes").alias("removes"))
+    return rows.groupBy("user_id", "first_at", "last_at", "dst").agg(
+        F.sum("adds").alias("adds"), F.sum("removes").alias("removes")
+    )
 
 
 def _summed_up(rows: DataFrame) -> DataFrame:

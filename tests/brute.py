@@ -122,7 +122,7 @@ def crowded_links(seed: int) -> list[tuple[str, str]]:
     draw = random.Random(seed)
     pool = [f"a{number}:{('card', 'mail', 'post')[number % 3]}" for number in range(45)]
     weights = [1 / (number + 1) for number in range(len(pool))]
-    links = [(f"u{user}:user", attr) for user in range(60) for attr in draw.choices(pool, weights, k=draw.randint(1, 5))]
+    links = [(f"u{n}:user", attr) for n in range(60) for attr in draw.choices(pool, weights, k=draw.randint(1, 5))]
     links += [(f"u{user}:user", f"own{user}:bank") for user in range(0, 60, 2)]
     links += [("guest:user", attr) for attr in pool[:35]]
     return links + [(f"clone{user}:user", attr) for user in range(8) for attr in pool[3:12]] + links[:9]

@@ -15,6 +15,7 @@ from tests.support import arrow_table, settings
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     # Tests run thousands of tiny queries, so a quick start matters more than peak speed.
+    quick_jvm = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
     session = build_session(
         "ringtrace-tests",
         {
@@ -24,7 +25,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": quick_jvm,
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",

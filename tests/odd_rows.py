@@ -38,13 +38,13 @@ _EVENTS = [
     *[event(11, "gap:user", "g:card", "add", 360), event(12, "gap:user", "g:card", "remove", 390)],
     *[event(13, "gap:user", "h:card", "add", 420 + _TICK), event(14, "next:user", "g:card", "add", 390 + _DAY)],
     *[event(15, "late:user", "g:card", "add", 390 + _DAY + _TICK), event(16, "day:user", "g:card", "add", 360 + _DAY)],
-    *[event(17, "on:user", "h:card", "add", 400, delay=_DAY), event(18, "off:user", "h:card", "add", 400, _DAY + _TICK)],
+    *[event(17, "on:user", "h:card", "add", 400, _DAY), event(18, "off:user", "h:card", "add", 400, _DAY + _TICK)],
     *[event(19, "clock:user", "h:card", "add", 400 * _DAY, -399 * _DAY), event(20, "out:user", "1:card", "add", 50)],
 ]
 
 ODD_ROWS = {
     "identity_links": _LINKS,
-    "link_lines": [(number, "odd file.csv", line) for number, line in enumerate(_LINK_LINES)],
+    "link_lines": [(number, "odd fïle [1].csv", line) for number, line in enumerate(_LINK_LINES)],
     "link_events": _EVENTS,
     "fraud_reports": [
         *[(1, "ada:user", "fraud", at(0)), (2, "ada:user", "cleared", None), (3, "cy:user", "cleared", at(0))],

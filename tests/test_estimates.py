@@ -108,7 +108,7 @@ def test_communities_are_the_households_that_a_shared_account_joins(frame):
 def test_communities_cover_the_large_rings_and_are_much_smaller(data, run):
     large = {ring: users for ring, users in users_by_ring(tuples(data.links)).items() if len(users) >= 20}
     rows = keyed(run("giant_ring_communities"))
-    assert {user: row[0] for user, row in rows.items()} == {user: ring for ring, users in large.items() for user in users}
+    assert {user: row[0] for user, row in rows.items()} == {user: ring for ring in large for user in large[ring]}
     assert max(row[2] for row in rows.values()) < max(map(len, large.values())) / 2
 
 
@@ -132,11 +132,13 @@ def test_a_sample_holds_whole_rings_whatever_the_row_order(frame):
     chosen = {ring for _, _, ring in sample}
     assert 60 < len(chosen) < 140
     assert sample == {(src, dst, dst): 1 for src, dst in links if dst in chosen and dst.endswith("card")}
-    assert sample == bag(rings.sample_rings(frame(links[::-1]), seed=7)) != bag(rings.sample_rings(frame(links), seed=8))
+    assert sample == bag(rings.sample_rings(frame(links[::-1]), seed=7))
+    assert sample != bag(rings.sample_rings(frame(links), seed=8))
 
 
 def test_heavy_ids_keep_their_error_bound(spark):
-    links = spark.range(0, 60_000, 1, 3).selectExpr("'u' || floor(60000 / (pmod(hash(id), 60000) + 1)) AS src", "'a' || id AS dst")
+    skewed_user = "'u' || floor(60000 / (pmod(hash(id), 60000) + 1)) AS src"
+    links = spark.range(0, 60_000, 1, 3).selectExpr(skewed_user, "'a' || id AS dst")
     true = Counter(end for link in tuples(links) for end in link)
     error = true.total() / 400
     estimates = keyed(profile.heavy_ids(links, one_in=200))
@@ -146,7 +148,10 @@ def test_heavy_ids_keep_their_error_bound(spark):
 
 def test_distinct_counts_are_close_and_blind_to_replays(spark):
     feed = spark.range(90_000).selectExpr(
-        "'u' || id % 40000 AS src", "'a' || id AS dst", "'add' AS change_kind", "timestamp_seconds(id div 30000 * 86400) AS event_at"
+        "'u' || id % 40000 AS src",
+        "'a' || id AS dst",
+        "'add' AS change_kind",
+        "timestamp_seconds(id div 30000 * 86400) AS event_at",
     )
     estimates = sorted(tuples(profile.distinct_by_day(feed)))
     true = [(30_000, 30_000, min(40_000, 30_000 * day), 30_000 * day) for day in (1, 2, 3)]

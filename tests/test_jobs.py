@@ -12,6 +12,8 @@ from ringtrace.jobs.validation import validate_graph_lines, validate_link_lines
 from ringtrace.operators.labels import UnsettledWarning
 from ringtrace.operators.words import tokenize
 from ringtrace.sinks.graph_store import ParquetGraphStore
+from ringtrace.sources.link_files import read_lines
+from ringtrace.sources.replay import as_text_files
 from ringtrace.sources.warehouse import SCHEMAS
 from tests import samples
 from tests.support import bag, keyed, text_lines, tuples, write_lines
@@ -92,6 +94,12 @@ def test_numeric_components_are_printed_without_an_output(run, tmp_path, capsys)
     assert sorted(capsys.readouterr().out.split()) == ["(1,1)", "(2,1)", "(3,2)"]
 
 
+def test_replayed_lines_come_back_unchanged(spark, frame):
+    lines = [("\N{ZERO WIDTH NO-BREAK SPACE}a,b",)] * 4 + [("",), (" padded\t",)]
+    folder = as_text_files(frame(lines, "raw_line string"))
+    assert sorted(tuples(read_lines(spark, folder).select("raw_line"))) == sorted(lines)
+
+
 def test_word_count(run, tmp_path):
     run("count-words", write_lines(tmp_path / "verses.txt", samples.VERSES), tmp_path / "out")
     lines = text_lines(tmp_path / "out")
@@ -121,12 +129,14 @@ def test_validated_graph_lines_are_stored_and_the_rest_quarantined(spark, frame,
     validate_graph_lines(frame([(n, *text) for n, text in enumerate(texts)], SCHEMAS["graph_lines"]), str(tmp_path))
     stored = {name: spark.read.parquet(str(tmp_path / name)) for name in ("vertices", "edges", "quarantine")}
     assert tuples(stored["vertices"]) + tuples(stored["edges"]) == [(1,), (1, 1)]
-    assert keyed(stored["quarantine"].select("raw_line", "status")) == {"01": "repeated", "1 2": "dangling", "1": "malformed"}
+    reasons = keyed(stored["quarantine"].select("raw_line", "status"))
+    assert reasons == {"01": "repeated", "1 2": "dangling", "1": "malformed"}
 
 
 @pytest.fixture
 def link_table(frame, tmp_path):
-    frame([("b:user", "a:card"), ("b:user", "a:card"), ("c:user", "b:user"), (None, "x")]).write.parquet(str(tmp_path / "links"))
+    rows = [("b:user", "a:card"), ("b:user", "a:card"), ("c:user", "b:user"), (None, "x")]
+    frame(rows).write.parquet(str(tmp_path / "links"))
     return tmp_path / "links"
 
 

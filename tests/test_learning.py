@@ -1,7 +1,7 @@
 import json
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import UTC, datetime
 
 import numpy as np
@@ -42,7 +42,8 @@ def test_the_classifier_matches_counting_shared_attributes_without_seeing_later_
     assert scoring.held_out_auc == pytest.approx(auc(scores, fraud), abs=1e-3)
     assert json.loads((tmp_path / "all" / "evaluation.json").read_text())["held_out_auc"] == scoring.held_out_auc
 
-    blind = fraud_model.score_users(data.links, reports.where(reports.reported_at < CUTOFF), CUTOFF, str(tmp_path / "blind"))
+    earlier = reports.where(reports.reported_at < CUTOFF)
+    blind = fraud_model.score_users(data.links, earlier, CUTOFF, str(tmp_path / "blind"))
     blind_scores = keyed(blind.scores.drop("held_out"))
     assert {user: blind_scores[user] for user in scores} == pytest.approx(scores, abs=1e-6)
 
@@ -89,7 +90,9 @@ def test_shapes_of_the_sample_rings(frame):
     assert sizes == {"0162-1:handy": [8, 31, 9], "0162-10:handy": [2, 10, 2]}
 
 
-@pytest.mark.parametrize("points", [random_shapes(200), random_shapes(50)[:, [0, 1, 1]], random_shapes(2), random_shapes(1)])
+@pytest.mark.parametrize(
+    "points", [random_shapes(200), random_shapes(50)[:, [0, 1, 1]], random_shapes(2), random_shapes(1)]
+)
 def test_anomaly_scores_ignore_directions_without_variance(frame, points):
     centred = points - points.mean(axis=0)
     precision = np.linalg.pinv(centred.T @ centred / len(points), rcond=1e-10)

@@ -34,7 +34,8 @@ def test_applying_a_feed_again_changes_nothing(spark, frame, tmp_path):
     kinds = [("a", "1", "remove"), ("b", "1", "add"), ("x", "9", "add"), ("y", "9", "remove"), ("z", "9", "verify")]
     for _ in range(2):
         table.apply_feed(frame([event(n, *change, minute=n) for n, change in enumerate(kinds)], FEED_SCHEMA))
-        assert sorted(tuples(table.read().select("src", "dst", "last_event_id"))) == [("b", "1", 1), ("b", "2", None), ("x", "9", 2)]
+        applied = tuples(table.read().select("src", "dst", "last_event_id"))
+        assert sorted(applied) == [("b", "1", 1), ("b", "2", None), ("x", "9", 2)]
         assert spark.read.parquet(f"{table.path}/rejected_events").count() == 1
 
 
@@ -49,7 +50,8 @@ def test_new_links_join_stored_rings_and_can_be_added_again(spark, frame, tmp_pa
 def test_removals_split_stored_rings_and_can_be_applied_again(spark, frame, tmp_path):
     table = RingTable(spark, str(tmp_path))
     table.rebuild(frame(LINKS))
-    feed = frame([event(1, "b", "2", "remove", 1), event(2, "e", "4", "remove", 1), event(3, "c", "3", "add", 1)], FEED_SCHEMA)
+    events = [event(1, "b", "2", "remove", 1), event(2, "e", "4", "remove", 1), event(3, "c", "3", "add", 1)]
+    feed = frame(events, FEED_SCHEMA)
     changes = keyed(table.apply_feed(frame(LINKS), feed))
     assert changes["e"] == ("4", None, "delete") and changes["d"] == ("3", "2", "update") and "a" not in changes
     assert table.apply_feed(frame(LINKS), feed).count() == 0

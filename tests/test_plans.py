@@ -45,7 +45,8 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
 
 
 def test_defaults_yield_to_the_user_and_end_with_the_block(spark):
-    with settings(spark, {"made.up.given": "theirs"}), defaults(spark, {"made.up.given": "ours", "made.up.open": "ours"}):
+    ours = {"made.up.given": "ours", "made.up.open": "ours"}
+    with settings(spark, {"made.up.given": "theirs"}), defaults(spark, ours):
         assert (spark.conf.get("made.up.given"), spark.conf.get("made.up.open")) == ("theirs", "ours")
     assert spark.conf.get("made.up.open", None) is None
 

@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from ringtrace.operators import graph as graphs
 from ringtrace.operators.graph import BipartiteGraph, Graph
-from ringtrace.operators.labels import smallest_value
+from ringtrace.operators.labels import improved_labels, send_labels, smallest_messages, smallest_value
 from ringtrace.operators.links import link_ends, mirror, orient
-from ringtrace.operators.programs import GraphProgram, delta_iterate, run_program, scatter_gather, vertex_centric
+from ringtrace.operators.programs import (
+    GraphProgram,
+    delta_iterate,
+    gather_sum_apply,
+    run_program,
+    scatter_gather,
+    vertex_centric,
+)
 from ringtrace.operators.views import edge_table, node_table, user_vertices
-from tests import samples
+from tests import brute, samples
 from tests.support import NUMERIC_EDGES, bag, keyed, tuples
 
 
@@ -39,7 +46,6 @@ def test_rules_can_use_the_round_number_and_edge_columns(chain):
         message=lambda _, round_no: F.col("length") * round_no,
         combine=F.sum,
         update=lambda value, received, round_no: value + received if round_no < 3 else value,
-        everyone_sends=True,
     )
     outcome = run_program(chain, program, direction="in")
     assert (outcome.rounds, outcome.settled) == (3, True)
@@ -53,7 +59,8 @@ def test_an_unlisted_end_neither_appears_nor_relays(frame):
 
 
 def test_gather_can_see_the_whole_inbox_with_repeats(frame):
-    graph = Graph(frame([(1, 5), (2, 7), (3, 0)], "id bigint, value int"), frame([(1, 3), (1, 3), (2, 3)], NUMERIC_EDGES))
+    vertices = frame([(1, 5), (2, 7), (3, 0)], "id bigint, value int")
+    graph = Graph(vertices, frame([(1, 3), (1, 3), (2, 3)], NUMERIC_EDGES))
     outcome = scatter_gather(graph, lambda value: value, F.collect_list, lambda _, inbox: F.size(inbox), max_rounds=2)
     assert keyed(outcome.rows.select("id", "value")) == {1: 5, 2: 7, 3: 3}
 
@@ -77,6 +84,26 @@ def test_a_delta_iteration_inserts_new_keys_and_has_its_own_workset(frame):
     assert (keyed(outcome.rows), outcome.rounds, outcome.settled) == ({4: 1, 2: 2, 1: 3, 9: 0}, 3, True)
 
 
+def test_all_ways_of_spreading_agree_on_text_ids(frame):
+    links, expected = frame(samples.LINKS), brute.smallest_within(samples.LINKS, 3)
+    labels = graphs.seed_id_labels(Graph.from_links(links).vertices)
+    mirrored = Graph(labels.toDF("id", "value"), mirror(links))
+
+    def compute(value, message, superstep):
+        return (value, value) if superstep == 1 else (F.least(value, message), F.when(message < value, message))
+
+    def step(solution, workset, _):
+        return (improved_labels(smallest_messages(send_labels(workset, mirrored.edges)), solution),) * 2
+
+    outcomes = [
+        vertex_centric(mirrored, compute, F.min, max_supersteps=4),
+        scatter_gather(mirrored, lambda value: value, F.min, F.least, max_rounds=3),
+        gather_sum_apply(mirrored, lambda value: value, F.min, lambda new, old: F.when(new < old, new), max_rounds=3),
+        delta_iterate(labels, labels, ["id"], step, max_rounds=3),
+    ]
+    assert [{row[0]: row[1] for row in tuples(outcome.rows)} for outcome in outcomes] == [expected] * 4
+
+
 def test_an_unknown_direction_is_refused(frame):
     with pytest.raises(ValueError, match="direction"):
         orient(frame([]), "sideways")

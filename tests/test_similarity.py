@@ -23,7 +23,7 @@ def similarity(a: str, b: str) -> float:
 def test_most_similar_users_whatever_counts_as_a_crowd(frame, crowd, subset_limit):
     expected = []
     for user in HELD:
-        others = sorted((-similarity(user, other), other) for other in HELD if other != user and similarity(user, other))
+        others = sorted((-similarity(user, other), other) for other in HELD.keys() - {user} if HELD[user] & HELD[other])
         expected += [
             (user, place, other, len(HELD[user] & HELD[other]), -score)
             for place, (score, other) in enumerate(others[:5], 1)
@@ -52,7 +52,12 @@ def test_strong_evidence(frame):
 
 @pytest.mark.parametrize(
     "search, rows",
-    [(most_similar_users, 5 * 40_001), (similar_user_pairs, 0), (reused_attribute_pairs, 0), (rings_with_strong_evidence, 40_001)],
+    [
+        (most_similar_users, 5 * 40_001),
+        (similar_user_pairs, 0),
+        (reused_attribute_pairs, 0),
+        (rings_with_strong_evidence, 40_001),
+    ],
 )
 def test_hubs_on_both_sides_are_not_paired_up(spark, search, rows):
     # Pairing the 40,000 neighbours of either hub would take 800 million rows.
