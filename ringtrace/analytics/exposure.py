@@ -47,15 +47,16 @@ def fraud_risk(links: DataFrame, reports: DataFrame, rounds: int = 10, damping:
     skeleton = Skeleton(links)
     fraud = fraud_ids(reports).where(is_user("id")).withColumn("base", F.lit(1.0))
     vertices = materialize(skeleton.vertices.join(fraud, "id", "left").fillna({"base": 0.0}))
-    start = vertices.selectExpr(
+    takes_part = F.expr("base > 0 OR degree > leaves")
+    start = vertices.where(takes_part).selectExpr(
         "id", "base", "degree", f"{damping}D * leaves / greatest(degree, 1) AS echo", "base AS risk", "0D AS earlier"
     )
-    with with_own_edges(Graph(vertices, skeleton.edges), "all") as adjacency:
+    with with_own_edges(Graph(start, skeleton.edges), "all") as adjacency:
 
         def step(state: DataFrame, _: int) -> DataFrame:
             inbox = exchange(adjacency, state, F.expr("if(risk > 0, try_divide(risk, degree), NULL)"), F.sum)
-            risk = F.expr(f"(1 - {damping}) * base + {damping}D * (coalesce(combined, 0) + echo * earlier)")
-            return inbox.withColumns({"risk": risk, "earlier": F.col("risk")}).select(*state.columns)
+            risk = f"(1 - {damping}) * base + {damping}D * (coalesce(combined, 0) + echo * earlier) AS risk"
+            return inbox.selectExpr("id", "base", "degree", "echo", risk, "risk AS earlier", "idle")
 
-        final = run_rounds(start, step, rounds).rows
-    return user_vertices(final).selectExpr("id AS user_id", "risk")
+        final = run_rounds(start, step, rounds).rows.select("id", "risk")
+    return user_vertices(final.union(vertices.where(~takes_part).select("id", "base"))).toDF("user_id", "risk")

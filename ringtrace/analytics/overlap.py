@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.functions.ids import id_type, set_fingerprint
-from ringtrace.operators.links import shared_links
+from ringtrace.operators.links import recurring_links, shared_links
 from ringtrace.plans.scratch import materialize
 from ringtrace.plans.skew import skew_join, tiled_join, top_per_group, with_totals
 
@@ -16,7 +16,7 @@ def weighted_user_projection(links: DataFrame) -> DataFrame:
 
     The result itself is quadratic in an attribute's holders; a hub's pairs are produced by many tasks.
     """
-    shared = materialize(shared_links(links).select("dst", "src"))
+    shared = recurring_links(links).select("dst", "src")
     pairs = tiled_join(shared.toDF("dst", "user_a"), shared.toDF("dst", "user_b"), "dst").where("user_a < user_b")
     return pairs.groupBy("user_a", "user_b").agg(
         F.count("*").alias("common_attributes"), F.sort_array(F.collect_set(id_type("dst"))).alias("common_types")

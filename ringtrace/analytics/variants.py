@@ -17,11 +17,11 @@ from ringtrace.functions.text import plain_form
 from ringtrace.functions.times import DAY, micros, time_slot
 from ringtrace.operators.components import connected_components, sized_components
 from ringtrace.operators.graph import Graph
-from ringtrace.operators.links import link_ends, scoped_edges, shared_links, without_ids
+from ringtrace.operators.links import link_ends, recurring_links, scoped_edges, shared_links, without_ids
 from ringtrace.operators.skeleton import Skeleton
 from ringtrace.operators.views import user_vertices
 from ringtrace.plans.scratch import materialize
-from ringtrace.plans.skew import skew_join, with_totals
+from ringtrace.plans.skew import skew_join, use_all_cores, with_totals
 from ringtrace.sources.feed import additions
 
 
@@ -50,7 +50,8 @@ def rings_without_ignored(links: DataFrame, ignored_ids: DataFrame) -> DataFrame
 
 def rings_by_attribute_type(links: DataFrame, attribute_types: DataFrame) -> DataFrame:
     """``(attr_type, user_id, ring, ring_users)``: the rings that each known type forms on its own."""
-    typed = skew_join(links.withColumn("attr_type", id_type("dst")), attribute_types, "attr_type", "semi")
+    shared = recurring_links(links).withColumn("attr_type", id_type("dst"))
+    typed = skew_join(shared, attribute_types, "attr_type", "semi")
     ties = ties_within(typed.select(scoped("attr_type", "src").alias("src"), "dst"), ["dst"])
     sized = with_totals(materialize(connected_components(ties)), "component", ring_users=F.count("*"))
     rings = sized.select(scope_of("id"), unscoped("id"), unscoped("component"), "ring_users")
@@ -62,8 +63,9 @@ def rings_normalized(links: DataFrame) -> DataFrame:
 
     An attribute whose name vanishes that way ties nobody.
     """
-    plain = materialize(links.select("src", plain_form("dst").alias("plain")))
-    return user_rings(_holders(links), ties_within(plain.where("plain <> '' AND plain NOT LIKE ':%'"), ["plain"]))
+    plain = materialize(use_all_cores(links).withColumn("dst", plain_form("dst")))
+    named = recurring_links(plain.where("dst <> '' AND dst NOT LIKE ':%'"))
+    return user_rings(_holders(plain), ties_within(named, ["dst"]))
 
 
 def rings_in_time_window(feed: DataFrame, window: timedelta = DAY) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ringtrace.functions.text import first_two_fields, null_if_empty
+
 USER_SUFFIX = "user"
 LABEL_LENGTH = 10
 
@@ -19,7 +21,7 @@ def id_name(column: Column | str) -> Column:
 
 def id_type(column: Column | str) -> Column:
     """The second colon-separated piece, or null if it is missing or empty."""
-    return F.nullif(F.split_part(column, F.lit(":"), F.lit(2)), F.lit(""))
+    return null_if_empty(first_two_fields(column, ":")[1])
 
 
 def required_id_type(column: str) -> Column:

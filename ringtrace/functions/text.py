@@ -33,17 +33,16 @@ def ascii_words(column: Column | str) -> Column:
     return F.split(_replace_all(column, _LOWER_CASE_INTO_ASCII), r"\W+")
 
 
-def field(column: Column | str, separator: str, number: int) -> Column:
-    """The line's field ``number`` (from 1), neither unquoted nor trimmed; null if missing or empty."""
-    return F.nullif(F.split_part(column, F.lit(separator), F.lit(number)), F.lit(""))
-
-
 def first_two_fields(column: Column | str, separator: str) -> tuple[Column, Column]:
-    """The first two fields of a line that is known to have them, without splitting the rest."""
-    both = F.substring_index(column, separator, 2)
+    """The first two fields of a text, neither unquoted nor trimmed; a missing field is empty."""
+    both = F.substring_index(F.concat(column, F.lit(separator)), separator, 2)
     return F.substring_index(column, separator, 1), F.substring_index(both, separator, -1)
 
 
+def null_if_empty(text: Column) -> Column:
+    return F.nullif(text, F.lit(""))
+
+
 def plain_form(column: Column | str) -> Column:
     """The text with A-Z lower-cased and spaces and hyphens deleted."""
     return F.translate(column, string.ascii_uppercase + " -", string.ascii_lowercase)

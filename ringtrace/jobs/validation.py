@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringtrace.functions.ids import id_type, is_user
 from ringtrace.plans.concurrency import concurrently
 from ringtrace.plans.scratch import materialize
-from ringtrace.plans.skew import skew_join, with_totals
+from ringtrace.plans.skew import skew_join, use_all_cores, with_totals
 from ringtrace.sinks.quarantine import quarantine
 from ringtrace.sources.link_files import LinkLines
 from ringtrace.sources.numeric_files import GraphLines
@@ -31,10 +31,9 @@ def validate_link_lines(lines: DataFrame, attribute_types: DataFrame, output_pat
         .otherwise("ok")
     )
     extra_fields = F.expr("greatest(octet_length(raw_line) - octet_length(replace(raw_line, ',')) - 1, 0)")
-    typed = LinkLines(lines).fields.withColumn("attr_type", id_type("dst"))
-    judged = skew_join(typed, known, "attr_type", "left").select(
-        *lines.columns, "src", "dst", extra_fields.alias("extra_fields"), status.alias("status")
-    )
+    typed = LinkLines(use_all_cores(lines)).fields.withColumn("attr_type", id_type("dst"))
+    judged = skew_join(typed, known, "attr_type", "left").withColumns({"extra_fields": extra_fields, "status": status})
+    judged = materialize(judged.drop("attr_type", "is_known"))
     concurrently(
         lines.sparkSession,
         lambda: judged.where("status = 'ok'").select("src", "dst").write.parquet(f"{output_path}/links"),

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,8 +93,8 @@ def attribute_type_weights(links: DataFrame, reports: DataFrame, attribute_types
     design = np.array([[1, *(kind in (row.types or ()) for kind in types)] for row in patterns], dtype=float)
     users, frauds = (np.array([row[name] for row in patterns], dtype=float) for name in ("users", "frauds"))
     weights = _penalized_logistic_weights(design.reshape(-1, len(types) + 1), users, frauds)
-    ratios = zip(["intercept", *types], np.exp(weights).tolist())
-    return links.sparkSession.createDataFrame(ratios, "feature string, odds_ratio double")
+    ratios = pa.table({"feature": ["intercept", *types], "odds_ratio": np.exp(weights)})
+    return links.sparkSession.createDataFrame(ratios)
 
 
 def _penalized_logistic_weights(design: np.ndarray, trials: np.ndarray, hits: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.plans.ordering import ordered_slices
+from ringtrace.plans.skew import skew_join
 from ringtrace.sources.feed import usable_events
 
 _LINK = ["src", "dst"]
@@ -22,7 +23,7 @@ def validity_periods(links: DataFrame, feed: DataFrame) -> DataFrame:
     """
     events = usable_events(feed).selectExpr(*_LINK, "event_at", "event_id", "change_kind = 'add' AS is_add")
     sliced = ordered_slices(events.distinct(), *_LINK, "event_at", "event_id")
-    stored = links.select(*_LINK).distinct()
+    stored = skew_join(links.select(*_LINK), events.select(*_LINK).distinct(), _LINK, "semi").distinct()
 
     within = "PARTITION BY src, dst, slice ORDER BY position"
     scanned = sliced.selectExpr("*", f"lag(is_add) OVER ({within}) AS was_open").selectExpr(

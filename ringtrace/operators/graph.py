@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.functions.ids import opaque_label, set_fingerprint
-from ringtrace.operators.links import among_ids, link_ends, mirror
+from ringtrace.operators.links import among_ids, link_ends, mirror, recurring_links
 from ringtrace.plans.scratch import materialize
 from ringtrace.plans.skew import repeat_rows, skew_join, tiled_join
 
@@ -63,9 +63,7 @@ class BipartiteGraph:
     @cached_property
     def shared(self) -> DataFrame:
         """Stored ``(src, dst, copies)`` for the links to attributes that occur more than once."""
-        repeated = self.edges.groupBy("dst").count().where("count > 1").select("dst")
-        links = skew_join(self.edges, repeated, "dst", "semi")
-        return materialize(links.groupBy("src", "dst").agg(F.count("*").alias("copies")))
+        return recurring_links(self.edges)
 
     def project_users(self) -> Graph:
         """The user graph with an edge for every ordered pair of links from different users to one attribute.

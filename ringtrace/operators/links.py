@@ -73,10 +73,17 @@ def holder_counts(links: DataFrame) -> DataFrame:
     return links.groupBy("dst").agg(F.count_distinct("src").alias("holders"))
 
 
+def recurring_links(links: DataFrame, min_rows: int = 2) -> DataFrame:
+    """Stored ``(src, dst, copies)`` for the distinct links whose ``dst`` occurs in at least ``min_rows`` rows.
+
+    Counting plain rows is cheap, and leaves only a fraction of the table for work on shared attributes.
+    """
+    frequent = links.groupBy("dst").count().where(f"count >= {min_rows}").select("dst")
+    kept = skew_join(links, frequent, "dst", "semi")
+    return materialize(kept.groupBy("src", "dst").agg(F.count("*").alias("copies")))
+
+
 def shared_links(links: DataFrame, min_holders: int = 2) -> DataFrame:
     """The distinct links to a ``dst`` that has at least ``min_holders`` different ``src``, with ``holders``."""
-    # Counting plain rows first is cheap and leaves only a fraction of the table to deduplicate.
-    frequent = links.groupBy("dst").count().where(f"count >= {min_holders}").select("dst")
-    candidates = materialize(skew_join(links.select("src", "dst"), frequent, "dst", "semi").distinct())
-    counted = with_totals(candidates, "dst", holders=F.count("*"))
+    counted = with_totals(recurring_links(links, min_holders), "dst", holders=F.count("*"))
     return counted.where(f"holders >= {min_holders}").select("src", "dst", "holders")

@@ -91,15 +91,21 @@ def with_own_edges(graph: Graph, direction: str) -> Adjacency:
     return Adjacency(edges.unionByName(own, allowMissingColumns=True), chained=True)
 
 
-def exchange(adjacency: Adjacency, state: DataFrame, message: Column, combine: Aggregate) -> DataFrame:
-    """The state with each vertex's ``combined`` messages and whether it ``received`` any."""
-    carried = [name for name in state.columns if name != "id"]
-    sent = adjacency.follow(state).withColumn("_message", F.when(F.expr("NOT is_own"), message))
-    kept = [F.expr(f"first(if(is_own, {name}, NULL), true) AS {name}") for name in carried]
+def exchange(
+    adjacency: Adjacency, state: DataFrame, message: Column, combine: Aggregate, carry: Sequence[str] | None = None
+) -> DataFrame:
+    """The state with each vertex's ``combined`` messages and whether it ``received`` any.
+
+    ``carry`` names the state columns that are still needed, by default all.
+    """
+    carry = [name for name in state.columns if name != "id"] if carry is None else [*carry, "idle"]
+    kept = [F.expr(f"first(if(is_own, {name}, NULL), true) AS {name}") for name in carry]
+    sent = F.when(F.expr("NOT is_own"), message)
     return (
-        sent.where("is_own OR _message IS NOT NULL")
+        adjacency.follow(state)
+        .where(F.expr("is_own") | sent.isNotNull())
         .groupBy(F.expr("dst AS id"))
-        .agg(*kept, combine(F.col("_message")).alias("combined"), F.expr("count(_message) > 0 AS received"))
+        .agg(*kept, combine(sent).alias("combined"), F.expr("any(NOT is_own) AS received"))
         .where("idle IS NOT NULL")
     )
 
@@ -113,20 +119,18 @@ def run_program(
     (0 if never). An edge end that is no vertex neither appears nor passes anything on.
     """
     start = graph.vertices.select("id", program.start.alias("value")).selectExpr("*", "value AS previous")
-    value, previous, combined = F.col("value"), F.col("previous"), F.col("combined")
+    value, combined, received = F.col("value"), F.col("combined"), F.col("received")
+    previous, one_more = value.alias("previous"), F.expr("idle + 1")
     sends = F.expr("idle = 0") if program.only_changes_send else F.lit(True)
 
     with with_own_edges(graph, direction) as adjacency:
 
         def step(state: DataFrame, round_no: int) -> DataFrame:
             message = F.when(sends, program.message(value, round_no))
-            inbox = exchange(adjacency, state.drop("previous"), message, program.combine)
-            updated = F.when(F.expr("received"), program.update(previous, combined, round_no))
-            return (
-                inbox.withColumnRenamed("value", "previous")
-                .withColumn("value", updated.otherwise(previous))
-                .selectExpr("id", "value", "previous", "if(value <=> previous, idle + 1, 0) AS idle")
-            )
+            updated = F.when(received, program.update(value, combined, round_no)).otherwise(value)
+            idle = F.when(updated.eqNullSafe(value), one_more).otherwise(0)
+            inbox = exchange(adjacency, state, message, program.combine, carry=["value"])
+            return inbox.select("id", updated.alias("value"), previous, idle.alias("idle"))
 
         # When everyone sends, a rule that reads the round number could wake a settled graph again.
         return run_rounds(start, step, max_rounds, ROUNDS_PER_SAVE if program.only_changes_send else 1)
@@ -193,7 +197,7 @@ def vertex_centric(
         def step(state: DataFrame, round_no: int) -> DataFrame:
             new_value, outbox = compute(value, combined, round_no + 1)
             computed = {"value": F.when(received, new_value).otherwise(value), "outbox": F.when(received, outbox)}
-            inbox = exchange(adjacency, state, F.col("outbox"), combine).withColumns(computed)
+            inbox = exchange(adjacency, state, F.col("outbox"), combine, carry=["value"]).withColumns(computed)
             return inbox.selectExpr("id", "value", "outbox", "if(outbox IS NULL, idle + 1, 0) AS idle")
 
         outcome = run_rounds(start, step, max_supersteps - 1)

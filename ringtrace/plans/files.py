@@ -35,6 +35,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def rename(self, old: str, new: str) -> None:
         if self.has(new):
             raise FileExistsError(f"{self.path}/{new}")

@@ -16,8 +16,13 @@ LABEL_SECRET = "spark.ringtrace.labelSecret"
 # Below this many rows, starting a further task costs more than it saves.
 _SMALLEST_USEFUL_TASK = 10_000
 
-# Without stage numbers in its class names, the code that every round generates is compiled only once.
-_FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+_FIXED_PLANS = {
+    "spark.sql.adaptive.enabled": "false",
+    # Inferring filters through a chain of joins is slow, and finds none that the rounds lack.
+    "spark.sql.constraintPropagation.enabled": "false",
+    # Without stage numbers in its class names, the code that every round generates is compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 _twins: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
 
 

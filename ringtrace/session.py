@@ -6,8 +6,10 @@ from pyspark.sql import SparkSession
 
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Rounds generate the same code again and again; without stage numbers in it, it is compiled once.
+    # Many steps generate the same code; without stage numbers in it, it is compiled once.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Ids compress well and are costly to process, so a few megabytes of them are worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 _CLUSTER_DEFAULTS = {
     # Streams that accept any lateness hold a row per link, which outgrows the heap.

@@ -14,6 +14,7 @@ from ringtrace.plans.files import Folder
 from ringtrace.plans.skew import top_per_group
 
 _EMPTY = {"base": None, "changes": [], "batch": None}
+_REWRITE_SHARE = 0.1
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -26,8 +27,8 @@ class KeyedTable:
     """A table with non-null unique keys, for one writer at a time.
 
     Every write goes to a new folder and counts only once a small version file names it, so readers never
-    see a stopped write. A merge stores just its changed rows; they are applied on reading, and folded into
-    a new base once there are more than ``max_pending`` merges. Nothing is ever deleted.
+    see a stopped write. A merge stores just its changed rows; they are applied on reading, and
+    compacted once there are more than ``max_pending`` merges. Nothing is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_pending: int = 8):
@@ -63,7 +64,7 @@ class KeyedTable:
         folder = self._write(changes.selectExpr(*self._columns, deleted))
         state = {**state, "changes": [*state["changes"], folder]}
         if len(state["changes"]) > self._max_pending:
-            state = {**state, "base": self._write(self._rows(state)), "changes": []}
+            state = self._compacted(state)
         self._commit(version, state, batch)
 
     def obsolete_folders(self) -> list[str]:
@@ -72,6 +73,13 @@ class KeyedTable:
         live = {state["base"], *state["changes"]}
         return [self._data(name) for name in Folder(self.spark, f"{self.path}/data").names() if name not in live]
 
+    def _compacted(self, state: dict) -> dict:
+        """Combine the pending merges. The base is rewritten only once they have grown to a fair share of it."""
+        pending = sum(Folder(self.spark, self._data(name)).size() for name in state["changes"])
+        if state["base"] and pending < _REWRITE_SHARE * Folder(self.spark, self._data(state["base"])).size():
+            return {**state, "changes": [self._write(self._newest(state["changes"]))]}
+        return {**state, "base": self._write(self._rows(state)), "changes": []}
+
     def _state(self, version: int | None = None) -> dict:
         version = self.version if version is None else version
         return self._versions.read_json(f"{version:010d}.json") if version else _EMPTY
@@ -88,8 +96,16 @@ class KeyedTable:
         rows.write.parquet(self._data(name))
         return name
 
-    def _changes(self, name: str) -> DataFrame:
-        return self.spark.read.schema(f"{self._schema}, deleted boolean").parquet(self._data(name))
+    def _changes(self, *names: str) -> DataFrame:
+        return self.spark.read.schema(f"{self._schema}, deleted boolean").parquet(*map(self._data, names))
+
+    def _newest(self, names: list[str]) -> DataFrame:
+        """The last change of each key among the given merges."""
+        if len(names) == 1:
+            return self._changes(*names)
+        merges = (self._changes(name).withColumn("merge_no", F.lit(number)) for number, name in enumerate(names))
+        changes = reduce(lambda earlier, later: earlier.union(later), merges)
+        return top_per_group(changes, self.keys, [F.desc("merge_no")], 1).select(*self._columns, "deleted")
 
     def _rows(self, state: dict) -> DataFrame:
         if state["base"] is None:
@@ -98,8 +114,5 @@ class KeyedTable:
             base = self.spark.read.schema(self._schema).parquet(self._data(state["base"]))
         if not state["changes"]:
             return base
-        merges = [self._changes(name).withColumn("merge_no", F.lit(n)) for n, name in enumerate(state["changes"])]
-        changes = reduce(lambda earlier, later: earlier.union(later), merges)
-        newest = changes if len(merges) == 1 else top_per_group(changes, self.keys, [F.desc("merge_no")], 1)
-        untouched = base.join(changes, self.keys, "anti").select(*self._columns)
-        return untouched.union(newest.where("NOT deleted").select(*self._columns))
+        untouched = base.join(self._changes(*state["changes"]), self.keys, "anti").select(*self._columns)
+        return untouched.union(self._newest(state["changes"]).where("NOT deleted").drop("deleted"))

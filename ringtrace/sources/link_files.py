@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtrace.functions.text import field, first_two_fields
+from ringtrace.functions.text import first_two_fields, null_if_empty
 
 _LINK_LINE = "^[^,]+,[^,]"
 
@@ -43,7 +43,8 @@ class LinkLines:
     @property
     def fields(self) -> DataFrame:
         """Every line with its first two fields as ``src`` and ``dst``, null if missing or empty."""
-        return self.lines.withColumns({"src": field("raw_line", ",", 1), "dst": field("raw_line", ",", 2)})
+        src, dst = map(null_if_empty, first_two_fields("raw_line", ","))
+        return self.lines.withColumns({"src": src, "dst": dst})
 
     @property
     def accepted(self) -> DataFrame:

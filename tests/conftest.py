@@ -4,12 +4,17 @@ import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ringtrace.plans.settings import ROWS_PER_TASK
 from ringtrace.session import build_session
+from ringtrace.sources.warehouse import SCHEMAS
+from tests.odd_rows import ODD_ROWS
 from tests.support import arrow_table, settings
+from tests.tangled_rows import tangled_rows
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +46,18 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def warehouses(data_root, tmp_path_factory) -> dict[str, str]:
+    """Two warehouse folders: the smallest given one with odd rows added, and a tangled made-up one."""
+    odd, tangled = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("tangled")
+    for name, rows in tangled_rows(seed=2).items():
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), tangled / f"{name}.parquet")
+        added = arrow_table(ODD_ROWS[name], SCHEMAS[name])
+        given = pq.read_table(data_root / "sf0.001" / f"{name}.parquet", columns=added.column_names)
+        pq.write_table(pa.concat_tables([given.cast(added.schema), added]), odd / f"{name}.parquet")
+    return {"odd": str(odd), "tangled": str(tangled)}
+
+
 @pytest.fixture(scope="session")
 def frame(spark) -> Callable[..., DataFrame]:
     """Builds a DataFrame from tuples; by default a link table."""

@@ -8,6 +8,7 @@ from itertools import pairwise
 import pytest
 
 from ringtrace.analytics import anatomy, profile, rings
+from ringtrace.operators.graph import seed_opaque_labels
 from ringtrace.queries import catalog
 from ringtrace.sources.warehouse import Warehouse
 from tests import brute
@@ -16,9 +17,9 @@ from tests.support import bag, keyed, tuples
 QUERIES = catalog()
 
 
-@pytest.fixture(scope="module")
-def data(spark, data_root):
-    return Warehouse(spark, str(data_root / "sf0.001"))
+@pytest.fixture(scope="module", params=["odd", "tangled"])
+def data(request, spark, warehouses):
+    return Warehouse(spark, warehouses[request.param])
 
 
 @pytest.fixture(scope="module")
@@ -120,9 +121,13 @@ def test_opaque_labels_name_the_same_rings(data, run):
         smallest[ring[vertex]] = min(own, smallest.get(ring[vertex], own))
     assert {vertex: row[1] for vertex, row in labels.items()} == {vertex: smallest[ring[vertex]] for vertex in ring}
     assert len(set(smallest.values())) == len(smallest)
-    letters = Counter("".join(own for own, _ in labels.values()))
-    assert set(letters) == set(string.ascii_letters + string.digits)
-    assert max(letters.values()) < 1.6 * min(letters.values())
+
+
+def test_opaque_labels_are_spread_evenly_at_every_position(spark):
+    labels = keyed(seed_opaque_labels(spark.range(200_000).selectExpr("'user' || id AS id")))
+    for letters in map(Counter, zip(*labels.values())):
+        assert set(letters) == set(string.ascii_letters + string.digits)
+        assert max(letters.values()) < 1.15 * min(letters.values())
 
 
 def test_a_sample_holds_whole_rings_whatever_the_row_order(frame):

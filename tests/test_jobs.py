@@ -9,6 +9,7 @@ from ringtrace import cli
 from ringtrace.jobs import rings
 from ringtrace.jobs.numeric import label_components
 from ringtrace.jobs.validation import validate_graph_lines, validate_link_lines
+from ringtrace.maintenance.ring_table import RingTable
 from ringtrace.operators.labels import UnsettledWarning
 from ringtrace.operators.words import tokenize
 from ringtrace.sinks.graph_store import ParquetGraphStore
@@ -152,6 +153,20 @@ def test_numbered_graph_files(run, link_table, tmp_path):
     assert text_lines(tmp_path / "out" / "edges") == ["1 0", "2 1"]
 
 
+def test_a_ring_table_is_built_in_two_runs_and_then_takes_a_delivery(spark, run, link_table, tmp_path):
+    build = ("build-rings", link_table, tmp_path / "progress", tmp_path / "rings")
+    assert (run(*build, "--stop-after-minutes", 0), run(*build)) == (cli.STOPPED_EARLY, 0)
+    delivery = write_lines(tmp_path / "new.csv", ["c:user,0:card"])
+    run("merge-delivery", delivery, tmp_path / "merged", "--rings", tmp_path / "rings")
+    stored = keyed(RingTable(spark, str(tmp_path / "rings")).read())
+    assert stored == dict.fromkeys(["0:card", "a:card", "b:user", "c:user"], "0:card")
+
+
+def test_a_stream_catches_up_from_the_command_line(spark, run, link_file, tmp_path):
+    run("stream", "link-files", tmp_path / "in", tmp_path / "out")
+    assert spark.read.parquet(str(tmp_path / "out" / "quarantine")).count() == 3
+
+
 def test_a_query_runs_by_name(spark, run, data_root, tmp_path):
     run("query", "attribute_type_profile", data_root / "sf0.001", "--output", tmp_path / "out")
     assert "card" in keyed(spark.read.parquet(str(tmp_path / "out")))

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from ringtrace.plans.concurrency import concurrently, meanwhile
 from ringtrace.plans.files import Folder
 from ringtrace.plans.ordering import number_rows
-from ringtrace.plans.scratch import save, scratch_path
+from ringtrace.plans.scratch import save, scratch_path, scratch_scope
 from ringtrace.plans.settings import ROWS_PER_TASK, defaults
 from ringtrace.plans.skew import split_hot_keys, tiled_join, top_per_group, with_totals
 from tests.support import bag, keyed, settings, tuples
@@ -36,6 +37,18 @@ def test_a_saved_table_is_measured_and_removes_only_itself(spark):
     assert not Path(dropped.folder.path).exists()
 
 
+def test_a_scope_removes_the_tables_saved_in_it_on_any_thread(spark):
+    outside = save(spark.range(1))
+    with scratch_scope():
+        inside = [save(spark.range(1)), *concurrently(spark, lambda: save(spark.range(1)))]
+    assert [Path(table.folder.path).exists() for table in (outside, *inside)] == [True, False, False]
+
+
+def test_a_failure_in_the_background_is_not_lost(spark):
+    with pytest.raises(ZeroDivisionError), meanwhile(spark, lambda: 1 / 0):
+        pass
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_json("state.json", {"number": 1})

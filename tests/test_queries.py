@@ -1,14 +1,13 @@
-"""Every ready-made query that has SQL returns what the SQL does, on the smallest warehouse plus odd rows."""
+"""Every ready-made query that has SQL returns what the SQL does."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from ringtrace.queries import catalog, sql_of
 from ringtrace.sources.warehouse import SCHEMAS
-from tests.odd_rows import ODD_ROWS
 from tests.support import arrow_table, assert_same_rows, run_sql
 
 QUERIES = catalog()
@@ -17,28 +16,35 @@ pytestmark = pytest.mark.filterwarnings("ignore::ringtrace.operators.labels.Unse
 
 
 @pytest.fixture(scope="module")
-def warehouse(data_root, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("warehouse")
+def results(request, spark, warehouses, tmp_path_factory):
+    """The results of the selected tests, computed several at a time, since each is mostly planning."""
+    empty = tmp_path_factory.mktemp("empty")
     for name, schema in SCHEMAS.items():
-        odd = arrow_table(ODD_ROWS[name], schema)
-        given = pq.read_table(data_root / "sf0.001" / f"{name}.parquet", columns=odd.column_names)
-        pq.write_table(pa.concat_tables([given.cast(odd.schema), odd]), folder / f"{name}.parquet")
-    return str(folder)
+        pq.write_table(arrow_table([], schema), empty / f"{name}.parquet")
+    folders = {**warehouses, "empty": str(empty)}
 
+    def compute(name: str, warehouse: str):
+        return QUERIES[name](spark, folders[warehouse]).toArrow()
 
-@pytest.fixture(scope="module")
-def results(request, spark, warehouse):
-    """The selected queries, several at a time, since each spends most of its time in planning."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.originalname == "test_matches_sql"]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda query: query(spark, warehouse).toArrow(), QUERIES[name]) for name in names}
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = [(params["name"], params.get("warehouse", "empty")) for params in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compute, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
-def test_matches_sql(name, results, warehouse):
-    assert_same_rows(results[name].result(), run_sql(sql_of(QUERIES[name]), warehouse))
+@pytest.mark.parametrize("warehouse", ["odd", "tangled"])
+def test_matches_sql(name, warehouse, results, warehouses):
+    assert_same_rows(results[name, warehouse].result(), run_sql(sql_of(QUERIES[name]), warehouses[warehouse]))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_only_the_rows_that_a_report_always_has(name, results):
+    fixed = {"ring_size_precision": 6, "rings_hub_limit_sweep": 3, "propagation_trace": 1, "attribute_type_weights": 1}
+    assert results[name, "empty"].result().num_rows == fixed.get(name, 0)
 
 
-def test_every_query_says_what_it_does():
-    assert all(query.__doc__ for query in QUERIES.values())
+def test_the_list_of_queries_is_complete():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert all(query.__doc__ and f"| `{name}` |" in listing for name, query in QUERIES.items())

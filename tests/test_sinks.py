@@ -120,6 +120,14 @@ def test_merges_apply_in_order_before_and_after_compaction(table, frame):
     assert len(table.obsolete_folders()) == 4
 
 
+def test_small_merges_are_compacted_without_rewriting_a_large_base(table, frame, spark):
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "hash(id) AS value"))
+    for change in [("1", 0, True), ("2", 5, False), ("2", 6, False)]:
+        table.merge(frame([change], "key string, value int, deleted boolean"))
+    assert (keyed(table.read().where("key IN ('1', '2')")), table.read().count()) == ({"2": 6}, 49_999)
+    assert len(table.obsolete_folders()) == 3
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(table, frame, spark):
     table.merge(frame([("a", 1)], "key string, value int"), batch=0)
     with pytest.raises(Exception, match="stopped"):
