@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import date
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,50 +14,91 @@ from ringtrace.functions.times import utc_date
 from ringtrace.operators.components import connected_components
 from ringtrace.operators.links import scoped_edges
 from ringtrace.plans.scratch import materialize, save
+from ringtrace.plans.settings import rows_per_task
 from ringtrace.plans.skew import skew_join
 from ringtrace.sources.feed import additions
 
+_TOTALS = ("users", "rings", "ring_users", "largest")
+_REPORT = pa.schema({"month_start": pa.date32()} | dict.fromkeys(_TOTALS, pa.int64()))
+
+# How many copies of its adds, on average, one search over several months may hold.
+_MOST_COPIES = 3
+
 
 def ring_growth_monthly(links: DataFrame, feed: DataFrame) -> DataFrame:
     """``(month_start, users, rings, ring_users, largest)`` at the end of each UTC month that has an add.
 
-    Only rings of several users count, and removals are ignored. The starting rings are found once and shrunk
-    to one vertex each. A month then needs only the adds so far, and reports what they changed.
+    Only rings of several users count, and removals are ignored. The rings so far are shrunk to one vertex each,
+    so a month needs only the adds since then, and reports what they changed. Several months share one search.
     """
-    start = materialize(connected_components(links))
-    start_sizes = save(
-        start.groupBy(F.expr("component AS vertex")).agg(F.count_if(is_user("id")).alias("old_users")),
+    spark, rings = links.sparkSession, materialize(connected_components(links))
+    start = save(
+        rings.groupBy(F.expr("component AS vertex")).agg(F.count_if(is_user("id")).alias("old_users")),
         users=F.expr("coalesce(sum(old_users), 0)"),
         rings=F.expr("count_if(old_users > 1)"),
         ring_users=F.expr("coalesce(sum(if(old_users > 1, old_users, 0)), 0)"),
         largest=F.expr("coalesce(max(if(old_users > 1, old_users, 0)), 0)"),
     )
-
     adds = additions(feed).select("src", "dst", F.trunc(utc_date("event_at"), "month").alias("month"))
+    sizes, reports = start.rows, [start.totals]
+
+    for months in _runs_of_months(sorted(adds.groupBy("month").count().collect()), rows_per_task(spark)):
+        adds = materialize(_shrunk(adds.where(F.col("month") >= months[0]), rings))
+        if len(reports) > 1:
+            sizes = materialize(sizes)
+        copies = adds.withColumn("as_of", F.explode(F.lit(months))).where("month <= as_of")
+        members = connected_components(scoped_edges(copies, "as_of")).select(
+            scope_of("id").cast("date").alias("month_start"),
+            unscoped("id").alias("vertex"),
+            unscoped("component").alias("ring"),
+        )
+        grown = _grown_rings(members, sizes)
+        reports += [row.asDict() for row in sorted(_monthly_totals(grown, before=reports[-1]).collect())]
+
+        is_last = F.col("month_start") == months[-1]
+        rings = members.where(is_last).select("vertex", "ring")
+        sizes = sizes.join(rings, "vertex", "anti").union(grown.where(is_last).select("ring", "users"))
+    return spark.createDataFrame(pa.Table.from_pylist(reports[1:], _REPORT))
+
+
+def _runs_of_months(adds_per_month: list[tuple[date, int]], always_affordable: int) -> Iterator[list[date]]:
+    """Cut the months into runs. Each month of a run gets a copy of the run's adds so far, which limits its length."""
+    run, adds, copies = [], 0, 0
+    for month, count in adds_per_month:
+        if copies + adds + count > max(always_affordable, _MOST_COPIES * (adds + count)):
+            yield run
+            run, adds, copies = [], 0, 0
+        run.append(month)
+        adds += count
+        copies += adds
+    if run:
+        yield run
+
+
+def _shrunk(adds: DataFrame, rings: DataFrame) -> DataFrame:
+    """The distinct adds, with every end that lies in one of ``rings`` replaced by that ring."""
     for end in ("src", "dst"):
-        placed = skew_join(adds, start.toDF(end, "ring"), end, "left")
+        placed = skew_join(adds, rings.toDF(end, "ring"), end, "left")
         adds = placed.withColumn(end, F.coalesce("ring", end)).drop("ring")
-    shrunk = save(adds.distinct(), months=F.expr("collect_set(unix_date(month))"))
-    each_month = F.explode(F.lit(list(shrunk.totals["months"])).cast("array<int>")).alias("as_of")
-    so_far = shrunk.rows.select("*", each_month).where("unix_date(month) <= as_of")
-    joined = connected_components(scoped_edges(so_far, "as_of"))
-
-    rings = (
-        joined.withColumn("vertex", unscoped("id"))
-        .join(start_sizes.rows, "vertex", "left")
-        .withColumn("users", F.coalesce("old_users", is_user("vertex").cast("bigint")))
-        .groupBy("component")
-        .agg(
-            F.expr("sum(users) AS users"),
-            F.expr("sum(if(old_users IS NULL, users, 0)) AS new_users"),
-            F.expr("count_if(old_users > 1) AS old_rings"),
-            F.expr("sum(if(old_users > 1, old_users, 0)) AS old_ring_users"),
-        )
+    return adds.distinct()
+
+
+def _grown_rings(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each month's rings that have an add, with what they took in. A vertex without a size is a new id."""
+    sized = members.join(sizes, "vertex", "left")
+    sized = sized.withColumn("users", F.coalesce("old_users", is_user("vertex").cast("bigint")))
+    return sized.groupBy("month_start", "ring").agg(
+        F.expr("sum(users) AS users"),
+        F.expr("sum(if(old_users IS NULL, users, 0)) AS new_users"),
+        F.expr("count_if(old_users > 1) AS old_rings"),
+        F.expr("sum(if(old_users > 1, old_users, 0)) AS old_ring_users"),
     )
-    base = start_sizes.totals
-    return rings.groupBy(F.date_from_unix_date(scope_of("component").cast("int")).alias("month_start")).agg(
-        F.expr(f"{base['users']} + sum(new_users) AS users"),
-        F.expr(f"{base['rings']} + count_if(users > 1) - sum(old_rings) AS rings"),
-        F.expr(f"{base['ring_users']} + sum(if(users > 1, users, 0) - old_ring_users) AS ring_users"),
-        F.expr(f"greatest({base['largest']}, max(if(users > 1, users, 0))) AS largest"),
+
+
+def _monthly_totals(grown: DataFrame, before: dict) -> DataFrame:
+    return grown.groupBy("month_start").agg(
+        F.expr(f"{before['users']} + sum(new_users) AS users"),
+        F.expr(f"{before['rings']} + count_if(users > 1) - sum(old_rings) AS rings"),
+        F.expr(f"{before['ring_users']} + sum(if(users > 1, users, 0) - old_ring_users) AS ring_users"),
+        F.expr(f"greatest({before['largest']}, max(if(users > 1, users, 0))) AS largest"),
     )

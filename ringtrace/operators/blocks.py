@@ -54,4 +54,4 @@ def solve_by_component(
     fitting, oversized = split_by_size(saved)
     packed = fitting.repartition(tasks_for(edges.sparkSession, saved.count), "component").drop("component")
     solved = run_kernel(packed, kernel, columns)
-    return solved if oversized is None else solved.unionByName(with_joins(oversized))
+    return solved if oversized is None else solved.unionByName(with_joins(oversized.distinct()))

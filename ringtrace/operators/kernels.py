@@ -22,6 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Columns = dict[str, pa.Array | np.ndarray]
 
+THIN_OUT_ROWS = 4_000_000
 _OUTPUT_BATCH_ROWS = 32_768
 _UNREACHED = 1 << 62
 
@@ -82,13 +83,24 @@ class Block:
         return Arcs(self.size, *((self.src, self.dst) if direction == "out" else (self.dst, self.src)))
 
 
+def _gather(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """A task's rows. Copies take almost no room in a shuffle, so a long run of rows is thinned as it arrives."""
+    held, rows, limit = [], 0, THIN_OUT_ROWS
+    for batch in filter(len, batches):
+        held.append(batch)
+        rows += len(batch)
+        if rows > limit:
+            distinct = pa.Table.from_batches(held).group_by(batch.schema.names, use_threads=False).aggregate([])
+            held, rows, limit = distinct.cast(batch.schema).to_batches(), len(distinct), max(limit, 2 * len(distinct))
+    return held
+
+
 def as_task(kernel: Callable[[Block], Columns], schema: pa.Schema) -> Callable:
     """Wrap a kernel for ``mapInArrow``."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled = [batch for batch in batches if batch.num_rows]
-        if filled:
-            result = pa.table(kernel(Block(pa.Table.from_batches(filled)))).select(schema.names)
+        if held := _gather(batches):
+            result = pa.table(kernel(Block(pa.Table.from_batches(held)))).select(schema.names)
             for start in range(0, result.num_rows, _OUTPUT_BATCH_ROWS):
                 rows = np.arange(start, min(start + _OUTPUT_BATCH_ROWS, result.num_rows))
                 yield from result.take(rows).cast(schema).to_batches()

@@ -39,6 +39,7 @@ def propagation_trace(graph: Graph) -> DataFrame:
         .union(edges.sparkSession.sql("SELECT 1, 0, 0, 0"))
     )
     per_round = events.where("round_no IS NOT NULL").groupBy("round_no").sum(*events.columns[1:])
+    # One row per round is left for the running sums.
     return per_round.toDF(*events.columns).selectExpr(
         "round_no",
         "changed",

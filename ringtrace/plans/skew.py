@@ -26,9 +26,13 @@ def rebalance(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has too few splits for the cluster, ahead of costly work on each row."""
+    """Spread a scan of a few small files over the cluster, ahead of costly work on each row.
+
+    Spark cuts such files into splits, but a Parquet row group is read by one task whatever the splits are.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    is_narrow = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() < 2 * cores
+    return scan.repartition(cores) if is_narrow else scan
 
 
 def skew_join(many: DataFrame, one: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:

@@ -38,6 +38,20 @@ def test_text_ids_compare_by_their_utf8_bytes():
     assert set(keyed(pa.table(kernels.pieces(kernels.Block(edges)))).values()) == {"～", "user10"}
 
 
+def test_copies_are_thinned_before_they_pile_up_in_a_task(monkeypatch):
+    monkeypatch.setattr(kernels, "THIN_OUT_ROWS", 100)
+    edges = arrow_table([("a", "b")] * 5000 + [("b", "c")], "src string, dst string")
+    seen = []
+
+    def kernel(given: kernels.Block):
+        seen.append(len(given.src))
+        return kernels.pieces(given)
+
+    task = kernels.as_task(kernel, pa.schema({"id": pa.string(), "piece": pa.string()}))
+    assert keyed(pa.Table.from_batches(task(iter(edges.to_batches(50))))) == dict.fromkeys("abc", "a")
+    assert seen[0] <= 100
+
+
 @given(graphs, st.integers(0, 6))
 def test_smallest_labels(edges, rounds):
     along = brute.smallest_within(edges, rounds, directed=True)

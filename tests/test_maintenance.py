@@ -1,8 +1,10 @@
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
 
+from ringtrace.analytics.growth import ring_growth_monthly
 from ringtrace.maintenance.history import links_as_of, validity_periods
 from ringtrace.maintenance.link_table import LinkTable
 from ringtrace.maintenance.resume import BuildStopped, ForeignProgressError, build_rings
@@ -91,3 +93,17 @@ def test_the_history_of_a_link_that_flaps_across_many_slices(spark, frame):
         history = validity_periods(frame([("a", "1")]), feed)
         assert bag(history) == {("a", "1", *period): 1 for period in periods}
     assert [links_as_of(history, instant).count() for instant in periods[1][1:]] == [1, 0]
+
+
+def test_growth_over_more_months_than_one_search_holds(spark, frame):
+    draw = random.Random(1)
+    links = [(f"{draw.randrange(90)}:user", f"{draw.randrange(90)}:card") for _ in range(130)]
+    feed = [event(n, *link, "add", n // 6 * 31 * 24 * 60) for n, link in enumerate(links[40:])]
+    expected = []
+    for seen in range(46, 131, 6):
+        users = Counter(ring for vertex, ring in brute.components(links[:seen]).items() if vertex.endswith("user"))
+        sizes = [size for size in users.values() if size > 1]
+        expected.append((users.total(), len(sizes), sum(sizes), max(sizes)))
+    with settings(spark, {ROWS_PER_TASK: "100"}):
+        report = sorted(tuples(ring_growth_monthly(frame(links[:40]), frame(feed, FEED_SCHEMA))))
+    assert [row[1:] for row in report] == expected
