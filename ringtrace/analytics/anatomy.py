@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtrace.analytics.rings import ring_user_counts
+from ringtrace.analytics.rings import linking_components, ring_user_counts
 from ringtrace.analytics.variants import ties_within, user_rings
 from ringtrace.functions.ids import is_user
 from ringtrace.operators.betweenness import member_betweenness
 from ringtrace.operators.communities import commonest_labels
-from ringtrace.operators.components import connected_components, with_component
+from ringtrace.operators.components import with_component
 from ringtrace.operators.cuts import cut_vertices
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.links import link_ends, mirror
@@ -66,7 +66,7 @@ def diameter_bounds(links: DataFrame) -> DataFrame:
     ``at_least`` is the distance from the ring's name to its farthest id, and so also the number of rounds
     that label spreading needs. No two ids are farther apart than the two farthest from the name together.
     """
-    components = materialize(connected_components(links))
+    components = linking_components(links)
     rings = ring_user_counts(components).where("ring_users > 1")
     routes = nearest_sources(links, components, rings.selectExpr("component AS id", "component"))
     depths = routes.groupBy(F.expr("source AS component"), "distance").count()

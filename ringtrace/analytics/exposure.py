@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.analytics.fraud import fraud_ids, fraud_members
+from ringtrace.analytics.rings import linking_components
 from ringtrace.functions.ids import id_type, is_user
-from ringtrace.operators.components import connected_components
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.paths import nearest_sources
 from ringtrace.operators.programs import exchange, run_rounds, with_own_edges
@@ -18,7 +18,7 @@ from ringtrace.plans.skew import skew_join
 
 
 def _routes_to_fraud(edges: DataFrame, reports: DataFrame) -> DataFrame:
-    components = materialize(connected_components(edges))
+    components = linking_components(edges)
     return nearest_sources(edges, components, fraud_members(components, reports))
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringtrace.analytics.rings import user_components
 from ringtrace.operators.components import connected_components
 from ringtrace.operators.views import from_users, user_vertices
 from ringtrace.plans.scratch import materialize
@@ -40,7 +41,7 @@ def known_rings(links: DataFrame, reports: DataFrame) -> DataFrame:
 
 def _judged_members(links: DataFrame, reports: DataFrame) -> DataFrame:
     """Every user with their verdicts, null if they have none, and their ring's users and fraud users."""
-    members = materialize(user_vertices(connected_components(links)).join(verdicts(reports), "id", "left"))
+    members = materialize(user_components(links).join(verdicts(reports), "id", "left"))
     return with_totals(members, "component", ring_users=F.count("*"), fraud_users=F.count_if("is_fraud"))
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.analytics.fraud import verdicts
-from ringtrace.analytics.rings import ring_user_counts
+from ringtrace.analytics.rings import ring_user_counts, user_components
 from ringtrace.functions.ids import id_type
 from ringtrace.operators.components import connected_components
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.links import link_ends, shared_links, simple_edges
-from ringtrace.operators.views import user_vertices
 from ringtrace.plans.scratch import materialize, save
 from ringtrace.plans.skew import skew_join
 from ringtrace.sources.feed import additions
@@ -23,7 +22,7 @@ def ring_review_queue(links: DataFrame, reports: DataFrame, prior_verdicts: floa
     A ring's fraud rate is its own verdicts plus ``prior_verdicts`` imaginary ones at the rate of all such rings.
     So one verdict does not condemn a large ring, and an untouched ring is ranked by its size.
     """
-    members = user_vertices(connected_components(links)).join(verdicts(reports), "id", "left")
+    members = user_components(links).join(verdicts(reports), "id", "left")
     counted = members.groupBy(F.expr("component AS ring")).agg(
         F.count("*").alias("ring_users"), F.count("is_fraud").alias("judged"), F.count_if("is_fraud").alias("guilty")
     )

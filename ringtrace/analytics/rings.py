@@ -14,6 +14,16 @@ from ringtrace.plans.scratch import materialize
 from ringtrace.plans.skew import top_per_group, with_totals
 
 
+def user_components(links: DataFrame) -> DataFrame:
+    """``(id, component)`` for every user."""
+    return connected_components(links, only=is_user("id"))
+
+
+def linking_components(links: DataFrame) -> DataFrame:
+    """Stored ``(id, component)`` for every user and every ``src``: enough to find the links of a user's ring."""
+    return materialize(connected_components(links, only=is_user("id") | F.col("is_src")))
+
+
 def ring_user_counts(components: DataFrame) -> DataFrame:
     """``(component, ring_users)`` for the rings of ``(id, component)`` that have a user."""
     return user_vertices(components).groupBy("component").agg(F.count("*").alias("ring_users"))
@@ -33,7 +43,7 @@ def ring_summary(links: DataFrame) -> DataFrame:
 
 def ring_size_histogram(links: DataFrame) -> DataFrame:
     """``(ring_users, rings, user_share_at_least)``: rings per size, and the users in rings at least that large."""
-    sizes = ring_user_counts(connected_components(links)).groupBy("ring_users").agg(F.count("*").alias("rings"))
+    sizes = ring_user_counts(user_components(links)).groupBy("ring_users").agg(F.count("*").alias("rings"))
     # n users form fewer than sqrt(2n) different sizes, so this window stays small.
     share = "sum(ring_users * rings) OVER (ORDER BY ring_users DESC) / sum(ring_users * rings) OVER ()"
     return sizes.selectExpr("*", f"{share} AS user_share_at_least")
@@ -74,7 +84,7 @@ def sample_rings(links: DataFrame, share: float = 0.1, seed: int = 0) -> DataFra
 
     The draw is a hash of the seed and the ring's name, so it is repeatable and blind to size and row order.
     """
-    components = materialize(connected_components(links))
+    components = linking_components(links)
     draw = f"pmod(xxhash64({seed}L, component), {1 << 53}) / {1 << 53}"
     chosen = ring_user_counts(components.where(f"{draw} < {share}")).where("ring_users > 1")
     return edges_around(links, components, chosen).selectExpr("src", "dst", "component AS ring").distinct()

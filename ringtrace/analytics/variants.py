@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringtrace.analytics.rings import user_components
 from ringtrace.functions.ids import id_type, scope_of, scoped, unscoped
 from ringtrace.functions.text import plain_form
 from ringtrace.functions.times import DAY, micros, time_slot
@@ -44,7 +45,7 @@ def _holders(links: DataFrame) -> DataFrame:
 def rings_without_ignored(links: DataFrame, ignored_ids: DataFrame) -> DataFrame:
     """Each user's ring when ignored ids tie nobody. Ignored users themselves are left out."""
     users = user_vertices(link_ends(links)).distinct().join(ignored_ids, "id", "anti")
-    members = user_vertices(connected_components(without_ids(links, ignored_ids)))
+    members = user_components(without_ids(links, ignored_ids))
     return sized_components(users, members).toDF("user_id", "ring", "ring_users")
 
 
@@ -123,7 +124,7 @@ def hub_limit_sweep(links: DataFrame, limits: Sequence[int] = (5, 20, 100)) -> D
     degrees = materialize(skeleton.vertices.select("id", "degree"))
     kept = Graph(degrees, skeleton.edges).triplets().select("*", each_limit)
     kept = kept.where("greatest(src_degree, dst_degree) <= hub_limit")
-    members = user_vertices(connected_components(scoped_edges(kept, "hub_limit")))
+    members = user_components(scoped_edges(kept, "hub_limit"))
     sizes = members.groupBy("component").count().where("count > 1")
 
     facts = (

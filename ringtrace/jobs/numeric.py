@@ -39,7 +39,7 @@ def label_components(
     with meanwhile(spark, *side_work):
         labels = label_rounds(Graph(lines.vertices.distinct(), lines.edges), iterations)
     if not labels.where("would_change").isEmpty():
-        warn_unsettled(iterations)
+        warn_unsettled()
 
     components = labels.selectExpr("id", "label AS component")
     if output_path is None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtrace.functions.ids import scope_of, scoped, unscoped
-from ringtrace.operators.graph import BipartiteGraph, Graph
+from ringtrace.operators.graph import BipartiteGraph
 from ringtrace.operators.labels import Labelling, smallest_within
 from ringtrace.operators.views import edge_table, from_users, node_table, user_attribute_pairs
 from ringtrace.plans.concurrency import meanwhile
@@ -34,7 +34,7 @@ def export_nodes_and_edges(
     """Write ``name,type,ring`` lines to ``nodes`` and ``name,name`` lines to ``edges``, replacing earlier ones."""
     write = partial(write_delimited, mode="overwrite", single_file=single_file)
     with _delivered_links(spark, input_path, f"{output_path}/quarantine") as links:
-        nodes = node_table(smallest_within(links, max_rounds).checked(max_rounds).labels.toDF("id", "ring"))
+        nodes = node_table(smallest_within(links, max_rounds).checked().labels.toDF("id", "ring"))
         with meanwhile(spark, lambda: write(edge_table(links), f"{output_path}/edges")):
             write(nodes, f"{output_path}/nodes")
     return nodes
@@ -45,8 +45,7 @@ def load_graph_store(
 ) -> DataFrame:
     """Merge every user, the ids linked to them in either direction, and those links into a graph store."""
     with _delivered_links(spark, input_path, quarantine_path) as links:
-        triplets = ring_triplets(links, smallest_within(links, max_rounds).checked(max_rounds))
-        pairs = user_attribute_pairs(_with_reverses(triplets))
+        pairs = user_attribute_pairs(_with_reverses(_ring_triplets(links, max_rounds)))
         load_graph(pairs, store)
     return pairs
 
@@ -56,8 +55,7 @@ def list_user_triplets(
 ) -> DataFrame:
     """List each user's links, user first, with the rings of both ends. The first round only sends."""
     with _delivered_links(spark, input_path, f"{output_path}/quarantine") as links:
-        triplets = ring_triplets(links, smallest_within(links, max_rounds - 1).checked(max_rounds))
-        return _listed(from_users(_with_reverses(triplets)), output_path)
+        return _listed(from_users(_with_reverses(_ring_triplets(links, max_rounds - 1))), output_path)
 
 
 def list_link_triplets(
@@ -65,7 +63,7 @@ def list_link_triplets(
 ) -> DataFrame:
     """List every link, in the direction written, with the rings of both ends."""
     with _delivered_links(spark, input_path, f"{output_path}/quarantine") as links:
-        return _listed(ring_triplets(links, smallest_within(links, max_rounds).checked(max_rounds)), output_path)
+        return _listed(_ring_triplets(links, max_rounds), output_path)
 
 
 def list_component_triplets(
@@ -80,17 +78,12 @@ def list_user_pairs(spark: SparkSession, input_path: str, output_path: str, max_
     """List the ordered pairs of users that hold one attribute, with their rings among users only."""
     with _delivered_links(spark, input_path, f"{output_path}/quarantine") as links:
         graph = BipartiteGraph.from_links(links)
-        pairs = ring_triplets(graph.project_users().edges, _label_users(graph, max_rounds).checked(max_rounds))
+        pairs = _label_users(graph, max_rounds).checked().triplets(graph.project_users().edges)
         return _listed(pairs.toDF("src_user", "dst_user", "src_ring", "dst_ring"), output_path)
 
 
-def ring_triplets(links: DataFrame, labelling: Labelling) -> DataFrame:
-    """``(src, dst, src_ring, dst_ring)``. Settled rings are equal at both ends, which saves a join."""
-    rings = labelling.labels.toDF("id", "ring")
-    if not labelling.settled:
-        return Graph(rings, links).triplets()
-    labelled = skew_join(links, rings.toDF("src", "ring"), "src")
-    return labelled.selectExpr("src", "dst", "ring AS src_ring", "ring AS dst_ring")
+def _ring_triplets(links: DataFrame, hops: int) -> DataFrame:
+    return smallest_within(links, hops).checked().triplets(links).toDF("src", "dst", "src_ring", "dst_ring")
 
 
 @contextmanager

@@ -9,8 +9,9 @@ of the graph's size, not with the length of its chains, and a hub is just an id
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.operators import kernels
@@ -22,38 +23,40 @@ from ringtrace.plans.skew import rebalance, skew_join, with_totals
 _ROW_OVERHEAD_BYTES = 48
 
 
-def connected_components(edges: DataFrame, keep: Callable[..., Saved] = save) -> DataFrame:
+def connected_components(edges: DataFrame, only: Column | None = None, keep: Callable[..., Saved] = save) -> DataFrame:
     """``(id, component)`` for each id at an end of an edge; the component is the smallest connected id.
 
-    Direction, repeats and self-loops make no difference. The first level places edges by ``src``, so it
-    contracts best when that is the end with many neighbours. ``keep`` stores each level.
+    Direction, repeats and self-loops make no difference. The first level places edges by ``src``, so it shrinks
+    them most when that is the end with many neighbours. ``only`` is a condition on ``id`` and ``is_src`` that
+    limits which ids are stored and returned; all ids still connect and name. ``keep`` stores each level.
     """
-    return _expand(_contract_fully(edges.select("src", "dst"), keep)).toDF("id", "component")
+    return _expand(_contract_fully(edges.select("src", "dst"), only, keep)).selectExpr("id", "piece AS component")
 
 
 def measured_components(edges: DataFrame) -> DataFrame:
-    """``connected_components`` with ``hops_at_most``, the length of some path from the id to its component's name."""
-    levels = _contract_fully(edges.selectExpr("src", "dst", "1L AS cost"), save)
-    return _expand(levels).toDF("id", "component", "hops_at_most")
+    """``(id, component, hops_at_most, is_src)``, with the length of some path from the id to its component's name."""
+    found = _expand(_contract_fully(edges.selectExpr("src", "dst", "1L AS cost"), None, save))
+    return found.selectExpr("id", "piece AS component", "cost AS hops_at_most", "is_src")
 
 
-def _contract_fully(edges: DataFrame, keep: Callable[..., Saved]) -> list[Saved]:
-    levels = [_contract(rebalance(edges, "src"), keep)]
+def _contract_fully(edges: DataFrame, only: Column | None, keep: Callable[..., Saved]) -> list[Saved]:
+    levels = [_contract(rebalance(edges, "src"), "is_src DESC, piece", only, keep)]
     while levels[-1].totals["bridges"] > rows_per_task(edges.sparkSession):
-        levels.append(_contract(_scatter(_bridges(levels[-1]), seed=len(levels)), keep))
+        levels.append(_contract(_scatter(_bridges(levels[-1]), seed=len(levels)), "piece", None, keep))
     return levels
 
 
-def _contract(edges: DataFrame, keep: Callable[..., Saved]) -> Saved:
-    """Store one level: a row from each id to its smallest piece, and a bridge from each further piece."""
+def _contract(edges: DataFrame, preference: str, only: Column | None, keep: Callable[..., Saved]) -> Saved:
+    """Store one level: a row from each id to its first piece by ``preference``, and a bridge from each other one."""
     # An id has at most one row per task here, however many edges it has.
-    copies = "OVER (PARTITION BY id ORDER BY piece ROWS UNBOUNDED PRECEDING)"
+    copies = f"OVER (PARTITION BY id ORDER BY {preference} ROWS UNBOUNDED PRECEDING)"
     is_bridge = f"row_number() {copies} > 1"
     columns = [f"if({is_bridge}, piece, id) AS member", f"first(piece) {copies} AS parent", f"{is_bridge} AS is_bridge"]
     if "cost" in edges.columns:
         columns.append(f"cost + if({is_bridge}, first(cost) {copies}, 0) AS cost")
+    is_needed = F.when(F.expr("is_bridge"), F.expr("member <> parent")).otherwise(True if only is None else only)
     return keep(
-        _pieces(edges).selectExpr(*columns).where("NOT is_bridge OR member <> parent"),
+        _pieces(edges).selectExpr("id", "is_src", *columns).where(is_needed).drop("id"),
         bridges=F.expr("count_if(is_bridge)"),
         widest=F.expr("max(if(is_bridge, greatest(octet_length(string(member)), octet_length(string(parent))), 0))"),
     )
@@ -66,26 +69,28 @@ def _expand(levels: list[Saved]) -> DataFrame:
         above = _pieces(_bridges(levels[-1]).repartition(1))
         if 2 * last["bridges"] * (2 * last["widest"] + _ROW_OVERHEAD_BYTES) <= BROADCAST_BYTES:
             above = F.broadcast(above)
+    handed_down, inherited = ["id AS parent", "piece AS root"], {"parent": F.expr("coalesce(root, parent)")}
+    if "cost" in levels[0].rows.columns:
+        handed_down.append("cost AS further")
+        inherited["cost"] = F.expr("cost + coalesce(further, 0)")
     for level in reversed(levels):
-        members = level.rows.where("NOT is_bridge").drop("is_bridge")
-        if above is not None and "cost" in members.columns:
-            members = skew_join(members, above.toDF("parent", "root", "further"), "parent", "left")
-            members = members.selectExpr("member", "coalesce(root, parent)", "cost + coalesce(further, 0)")
-        elif above is not None:
-            members = skew_join(members, above.toDF("parent", "root"), "parent", "left")
-            members = members.selectExpr("member", "coalesce(root, parent)")
-        above = members
+        members = level.rows.where("NOT is_bridge")
+        if above is not None:
+            members = skew_join(members, above.selectExpr(*handed_down), "parent", "left").withColumns(inherited)
+        above = members.withColumnsRenamed({"member": "id", "parent": "piece"})
     return above
 
 
 def _pieces(edges: DataFrame) -> DataFrame:
+    columns = "id {id}, piece {id}, is_src boolean"
     if "cost" in edges.columns:
-        return run_kernel(edges, kernels.measured_pieces, "id {id}, piece {id}, cost bigint")
-    return run_kernel(edges, kernels.pieces, "id {id}, piece {id}")
+        return run_kernel(edges, partial(kernels.pieces, measure=True), f"{columns}, cost bigint")
+    return run_kernel(edges, kernels.pieces, columns)
 
 
 def _bridges(level: Saved) -> DataFrame:
-    return level.rows.where("is_bridge").drop("is_bridge").withColumnsRenamed({"member": "src", "parent": "dst"})
+    bridges = level.rows.where("is_bridge").drop("is_bridge", "is_src")
+    return bridges.withColumnsRenamed({"member": "src", "parent": "dst"})
 
 
 def _scatter(edges: DataFrame, seed: int) -> DataFrame:
@@ -96,7 +101,7 @@ def _scatter(edges: DataFrame, seed: int) -> DataFrame:
 
 def with_component(edges: DataFrame, components: DataFrame | None = None) -> DataFrame:
     """Add each edge's ``component``. Given ``components`` of only some ids, keep only their edges."""
-    components = connected_components(edges) if components is None else components
+    components = connected_components(edges, only=F.col("is_src")) if components is None else components
     return skew_join(edges, components.selectExpr("id AS src", "component"), "src")
 
 

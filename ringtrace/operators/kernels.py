@@ -157,16 +157,16 @@ def _distances(arcs: Arcs, cost: np.ndarray, sources: np.ndarray) -> np.ndarray:
     return distance
 
 
-def pieces(block: Block) -> Columns:
-    """The smallest id that each vertex is connected to by this block's edges."""
-    return {"id": block.ids, "piece": block.ids.take(_roots(block.size, block.src, block.dst))}
+def pieces(block: Block, measure: bool = False) -> Columns:
+    """The smallest id that each vertex is connected to by this block's edges, and whether it is a ``src`` here.
 
-
-def measured_pieces(block: Block) -> Columns:
-    """Like ``pieces``, with the ``cost`` of the cheapest path from each vertex to that smallest id."""
+    With ``measure``, also the ``cost`` of the cheapest path to that id.
+    """
     root = _roots(block.size, block.src, block.dst)
-    cost = _distances(block.both_ways, np.tile(block.column("cost"), 2), np.flatnonzero(root == np.arange(block.size)))
-    return {"id": block.ids, "piece": block.ids.take(root), "cost": cost}
+    found = {"id": block.ids, "piece": block.ids.take(root), "is_src": np.bincount(block.src, minlength=block.size) > 0}
+    if measure:
+        found["cost"] = _distances(block.both_ways, np.tile(block.column("cost"), 2), _distinct(root))
+    return found
 
 
 def smallest_labels(block: Block, directions: tuple[str, ...], rounds: int) -> Columns:

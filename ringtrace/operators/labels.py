@@ -26,24 +26,36 @@ class UnsettledWarning(UserWarning):
     """A round limit ended a run early, so some connected ids still carry different labels."""
 
 
-def warn_unsettled(max_rounds: int) -> None:
-    message = f"labels had not settled after {max_rounds} rounds; long chains are left split"
+def warn_unsettled() -> None:
+    message = "the round limit was reached before labels settled, so long chains are left split"
     warnings.warn(message, UnsettledWarning, stacklevel=3)
 
 
 @dataclass(frozen=True)
 class Labelling:
-    """``labels`` is ``(id, label)``. If ``settled``, the labels are the true components."""
+    """``labels`` is ``(id, label)``. If ``settled``, the labels are the true components.
+
+    ``at_sources``, where known, is the usually much smaller part of ``labels`` whose ids occur as ``src``.
+    """
 
     labels: DataFrame
     settled: bool
+    at_sources: DataFrame | None = None
 
-    def checked(self, max_rounds: int) -> Labelling:
+    def checked(self) -> Labelling:
         """This labelling, after a warning if it is not settled."""
         if not self.settled:
-            warn_unsettled(max_rounds)
+            warn_unsettled()
         return self
 
+    def triplets(self, edges: DataFrame) -> DataFrame:
+        """``(src, dst, src_label, dst_label)``. Settled labels are equal at both ends, which saves a join."""
+        if not self.settled:
+            return Graph(self.labels, edges).triplets()
+        labels = self.labels if self.at_sources is None else self.at_sources
+        labelled = skew_join(edges, labels.toDF("src", "label"), "src")
+        return labelled.selectExpr("src", "dst", "label AS src_label", "label AS dst_label")
+
 
 def send_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """Send each ``(id, label)`` to the target of each of its edges, as ``(id, message)``."""
@@ -101,7 +113,8 @@ def smallest_within(edges: DataFrame, hops: int) -> Labelling:
         if cut_short.count:
             labels = components.join(cut_short.lookup, "id", "left")
             return Labelling(labels.selectExpr("id", "coalesce(label, component) AS label"), settled=False)
-    return Labelling(components.selectExpr("id", "component AS label"), settled=True)
+    named = "id", "component AS label"
+    return Labelling(components.selectExpr(*named), True, components.where("is_src").selectExpr(*named))
 
 
 def _cut_short_by_rounds(edges: DataFrame, hops: int) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringtrace.analytics.rings import user_components
 from ringtrace.maintenance import ring_table
 from ringtrace.maintenance.history import links_as_of, validity_periods
 from ringtrace.maintenance.link_table import LinkTable, links_after
@@ -147,7 +148,7 @@ def ring_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace how the feed merged and split rings, so that open cases can follow their users."""
     data = Warehouse(spark, data_dir)
     states = data.links, links_after(data.links, data.table("link_events"))
-    return ring_table.ring_lineage(*concurrently(spark, *(partial(connected_components, links) for links in states)))
+    return ring_table.ring_lineage(*concurrently(spark, *(partial(user_components, links) for links in states)))
 
 
 RING_LINEAGE_SQL = sql.statement(

@@ -2,6 +2,7 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from ringtrace.operators.components import connected_components, measured_components
 from ringtrace.operators.graph import Graph
@@ -31,6 +32,11 @@ def test_no_links_give_no_components(frame):
     assert (found.dtypes, found.count()) == ([("id", "string"), ("component", "string")], 0)
 
 
+def test_ids_that_are_not_asked_for_still_connect_and_name(frame):
+    found = connected_components(frame([("b", "a"), ("c", "a"), ("c", "d")]), only=F.col("is_src"))
+    assert keyed(found) == {"b": "a", "c": "a"}
+
+
 def test_generated_users_share_nothing(spark):
     rings = keyed(connected_components(generate_links(spark.range(500))))
     assert Counter(Counter(rings.values()).values()) == {6: 500}
@@ -46,7 +52,7 @@ def test_a_long_ordered_chain_and_a_hub_contract_in_few_levels(spark, frame, ada
         return levels[-1]
 
     with settings(spark, {ROWS_PER_TASK: "200", "spark.sql.adaptive.enabled": adaptive, **UNMERGED_PARTITIONS}):
-        assert keyed(connected_components(frame(edges, NUMERIC_EDGES), keep)) == brute.components(edges)
+        assert keyed(connected_components(frame(edges, NUMERIC_EDGES), keep=keep)) == brute.components(edges)
     assert 2 < len(levels) < 9
 
 
@@ -56,7 +62,8 @@ def test_measured_paths_are_never_shorter_than_the_true_ones(spark, frame):
         found = keyed(measured_components(frame(edges, NUMERIC_EDGES)))
     around = brute.neighbours(edges)
     assert {v: row[0] for v, row in found.items()} == brute.components(edges)
-    assert all(hops >= brute.distances(around, component)[v] for v, (component, hops) in found.items())
+    assert all(hops >= brute.distances(around, component)[v] for v, (component, hops, _) in found.items())
+    assert {v for v, row in found.items() if row[2]} == {src for src, _ in edges}
 
 
 @pytest.mark.parametrize("hops", [2, 9])

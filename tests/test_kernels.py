@@ -30,12 +30,12 @@ def simple(edges) -> list:
 
 @given(graphs)
 def test_pieces(edges):
-    assert keyed(pa.table(kernels.pieces(block(edges)))) == brute.components(edges)
+    assert keyed(pa.table(kernels.pieces(block(edges))).drop("is_src")) == brute.components(edges)
 
 
 def test_text_ids_compare_by_their_utf8_bytes():
     edges = arrow_table([("\U0001f600", "～"), ("user9", "user10")], "src string, dst string")
-    assert set(keyed(pa.table(kernels.pieces(kernels.Block(edges)))).values()) == {"～", "user10"}
+    assert set(kernels.pieces(kernels.Block(edges))["piece"].to_pylist()) == {"～", "user10"}
 
 
 def test_copies_are_thinned_before_they_pile_up_in_a_task(monkeypatch):
