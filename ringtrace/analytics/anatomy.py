@@ -31,10 +31,11 @@ def _in_rings_of(components: DataFrame, min_users: int) -> DataFrame:
 
 def evidence_paths(links: DataFrame) -> DataFrame:
     """``(user_id, anchor, hops, path)``: a shortest chain of ids from the ring's smallest user to each other one."""
-    skeleton = Skeleton(links)
-    anchors = user_vertices(skeleton.components).groupBy("component")
+    edges = Skeleton(links).edges
+    components = linking_components(edges)
+    anchors = user_vertices(components).groupBy("component")
     anchors = anchors.agg(F.min("id").alias("id"), F.count("*").alias("users")).where("users > 1")
-    paths = source_paths(nearest_sources(skeleton.edges, skeleton.components, anchors))
+    paths = source_paths(nearest_sources(edges, components, anchors))
     return user_vertices(paths.where("distance > 0")).selectExpr(
         "id AS user_id", "source AS anchor", "int(distance) AS hops", "path"
     )

@@ -45,6 +45,7 @@ _STREAMS = {
     "link-files": links.ingest_link_files,
     "link-state": links.link_state,
     "rings": links.live_rings,
+    "current-rings": links.current_rings,
     "shared-attributes": alerts.shared_attribute_alerts,
     "velocity": alerts.attribute_velocity,
     "ring-hits": alerts.known_ring_hits,

@@ -34,8 +34,11 @@ class RingTable(KeyedTable):
 
     def apply_feed(self, links: DataFrame, feed: DataFrame) -> DataFrame:
         """Apply adds and removes to the rings of ``links``, and return what changed, as ``ring_changes`` does."""
-        changes = materialize(ring_changes(self.read(), links, feed))
-        self.merge(changes.selectExpr("id", "new_ring AS ring", "new_ring IS NULL AS deleted"))
+        return self.apply_changes(links, materialize(deciding_events(feed).select("src", "dst", "active")))
+
+    def apply_changes(self, links: DataFrame, decided: DataFrame, batch: int | None = None) -> DataFrame:
+        changes = materialize(ring_changes(self.read(), links, decided))
+        self.merge(changes.selectExpr("id", "new_ring AS ring", "new_ring IS NULL AS deleted"), batch)
         return changes
 
 
@@ -50,13 +53,13 @@ def joined_rings(rings: DataFrame, links: DataFrame) -> DataFrame:
     return moved.union(found.where("is_known IS NULL").drop("is_known")).toDF("id", "ring")
 
 
-def ring_changes(rings: DataFrame, links: DataFrame, feed: DataFrame) -> DataFrame:
-    """``(id, old_ring, new_ring, change_kind)`` for the ids whose ring the feed changes.
+def ring_changes(rings: DataFrame, links: DataFrame, decided: DataFrame) -> DataFrame:
+    """``(id, old_ring, new_ring, change_kind)`` for the ids whose ring changes.
 
-    ``rings`` are those of ``links``. A removal may split a ring, so a ring that loses a link is searched again
-    from its remaining links. A ring that only gains links enters the search as a ready-made star.
+    ``decided`` is a stored table that says of some links whether they are now ``active``. ``rings`` is from before
+    that; ``links`` may be from before or after. A removal may split a ring, so a ring that loses a link is searched
+    again from its remaining links. A ring that only gains links enters the search as a ready-made star.
     """
-    decided = materialize(deciding_events(feed).select("src", "dst", "active"))
     ends = decided.selectExpr("explode(array(src, dst)) AS id", "active").distinct()
     touched = rings.join(ends, "id").groupBy("ring").agg(F.every("active").alias("is_intact"))
     affected = materialize(skew_join(rings, touched, "ring"))
@@ -64,7 +67,7 @@ def ring_changes(rings: DataFrame, links: DataFrame, feed: DataFrame) -> DataFra
     weakened = skew_join(links, affected.where("NOT is_intact").selectExpr("id AS src"), "src", "semi")
     remaining = skew_join(weakened, decided.where("NOT active"), ["src", "dst"], "anti").select("src", "dst")
     stars = affected.where("is_intact").select("ring", "id")
-    found = connected_components(remaining.union(decided.where("active").drop("active")).union(stars))
+    found = connected_components(remaining.union(decided.where("active").select("src", "dst")).union(stars))
 
     kind = "CASE WHEN ring IS NULL THEN 'insert' WHEN component IS NULL THEN 'delete' ELSE 'update' END"
     changed = found.join(affected, "id", "full").where("NOT ring <=> component")

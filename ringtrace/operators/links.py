@@ -36,10 +36,10 @@ def _filter_ends(links: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 def link_ends(links: DataFrame, src: bool = True, dst: bool = True) -> DataFrame:
     """The chosen ends of every link as a column ``id``. Repeats stay."""
-    ends = [end for end, wanted in (("src", src), ("dst", dst)) if wanted]
-    if not ends:
-        return links.selectExpr("src AS id").limit(0)
-    return links.selectExpr(f"explode(array({', '.join(ends)})) AS id")
+    if src and dst:
+        return links.selectExpr("explode(array(src, dst)) AS id")
+    ends = links.selectExpr("dst AS id" if dst else "src AS id")
+    return ends if src or dst else ends.limit(0)
 
 
 def mirror(edges: DataFrame) -> DataFrame:
@@ -73,13 +73,23 @@ def holder_counts(links: DataFrame) -> DataFrame:
     return links.groupBy("dst").agg(F.count_distinct("src").alias("holders"))
 
 
+def flag_recurring(links: DataFrame, ids: DataFrame, min_rows: int = 2) -> DataFrame:
+    """Add ``may_recur``, which is true wherever ``dst`` occurs in at least ``min_rows`` rows of ``ids``.
+
+    Hashes are counted instead of the much longer ids. A collision flags an id that does not recur, so this suits
+    filters that only save work.
+    """
+    counts = ids.groupBy(F.expr("xxhash64(id) AS digest")).count().where(f"count >= {min_rows}")
+    joined = skew_join(links.withColumn("digest", F.xxhash64("dst")), counts, "digest", "left")
+    return joined.selectExpr(*links.columns, "count IS NOT NULL AS may_recur")
+
+
 def recurring_links(links: DataFrame, min_rows: int = 2) -> DataFrame:
-    """Stored ``(src, dst, copies)`` for the distinct links whose ``dst`` occurs in at least ``min_rows`` rows.
+    """Stored ``(src, dst, copies)`` for the distinct links whose ``dst`` may occur in ``min_rows`` or more rows.
 
-    Counting plain rows is cheap, and leaves only a fraction of the table for work on shared attributes.
+    This leaves only a fraction of the table for work on shared attributes.
     """
-    frequent = links.groupBy("dst").count().where(f"count >= {min_rows}").select("dst")
-    kept = skew_join(links, frequent, "dst", "semi")
+    kept = flag_recurring(links.select("src", "dst"), link_ends(links, src=False), min_rows).where("may_recur")
     return materialize(kept.groupBy("src", "dst").agg(F.count("*").alias("copies")))
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from ringtrace.functions.ids import is_user
 from ringtrace.operators.components import connected_components
-from ringtrace.operators.links import link_ends
+from ringtrace.operators.links import flag_recurring, link_ends
 from ringtrace.plans.scratch import materialize
-from ringtrace.plans.skew import skew_join
 
 
 class Skeleton:
@@ -26,10 +25,8 @@ class Skeleton:
         turned = links.withColumn("in_order", in_order).selectExpr(
             "if(in_order, src, dst) AS src", "if(in_order, dst, src) AS dst", "if(in_order, 1, 2) AS way"
         )
-        repeated = link_ends(links).where(~is_user("id")).groupBy("id").count().where("count > 1")
-        flagged = skew_join(turned, repeated.toDF("dst", "count"), "dst", "left").withColumn(
-            "is_leaf", ~is_user("dst") & F.expr("count IS NULL")
-        )
+        flagged = flag_recurring(turned, link_ends(links).where(~is_user("id")))
+        flagged = flagged.withColumn("is_leaf", ~is_user("dst") & F.expr("NOT may_recur"))
         folded = flagged.groupBy("src", "is_leaf", F.expr("if(is_leaf, NULL, dst) AS neighbour")).agg(
             F.min("dst").alias("dst"), F.expr("if(is_leaf, count(1), bit_count(bit_or(way))) AS links")
         )

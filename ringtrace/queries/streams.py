@@ -69,6 +69,16 @@ def stream_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_RINGS_SQL = sql.statement(sql.EVENTS, sql.rings("adds"), "SELECT id, ring FROM rings")
 
 
+def stream_rings_with_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep ring ids current while links are added and removed, so that rings split as well as join."""
+    return _backfill(Warehouse(spark, data_dir), links.current_rings)
+
+
+STREAM_RINGS_WITH_REMOVALS_SQL = sql.statement(
+    sql.EVENTS, "held AS (FROM deciding WHERE change_kind = 'add')", sql.rings("held"), "SELECT id, ring FROM rings"
+)
+
+
 def stream_shared_attribute_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert as soon as a third user gives the same attribute, and keep it up to date."""
     return _backfill(Warehouse(spark, data_dir), alerts.shared_attribute_alerts)

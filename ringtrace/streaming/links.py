@@ -12,6 +12,8 @@ from ringtrace.sources.feed import additions, deciding_events
 from ringtrace.sources.link_files import LinkLines
 from ringtrace.streaming.job import StreamJob, append_to, fold_into, upsert_into
 
+_LINK_STATE = "src string, dst string, active boolean, last_event_id bigint, changed_at timestamp"
+
 
 def ingest_link_files(lines: DataFrame, folder: str) -> StreamJob:
     """Keep ``(src, dst, deliveries)`` for the distinct links in a stream of lines, and quarantine the rest."""
@@ -24,8 +26,7 @@ def ingest_link_files(lines: DataFrame, folder: str) -> StreamJob:
 
 def link_state(feed: DataFrame, folder: str) -> StreamJob:
     """Keep each link's deciding event. Removed links stay as inactive rows, so an older add cannot revive them."""
-    schema = "src string, dst string, active boolean, last_event_id bigint, changed_at timestamp"
-    table = KeyedTable(feed.sparkSession, f"{folder}/link_state", schema, LINK_KEY)
+    table = KeyedTable(feed.sparkSession, f"{folder}/link_state", _LINK_STATE, LINK_KEY)
     return StreamJob(feed.sparkSession, folder, [upsert_into(deciding_events(feed), table)], table.read)
 
 
@@ -34,3 +35,15 @@ def live_rings(feed: DataFrame, folder: str) -> StreamJob:
     table = RingTable(feed.sparkSession, f"{folder}/rings")
     writer = fold_into(additions(feed).select(*LINK_KEY), table, table.add_links)
     return StreamJob(feed.sparkSession, folder, [writer], table.read)
+
+
+def current_rings(feed: DataFrame, folder: str) -> StreamJob:
+    """Keep ``(id, ring)`` right for the links that are active now, so that removals split rings."""
+    state = KeyedTable(feed.sparkSession, f"{folder}/link_state", _LINK_STATE, LINK_KEY)
+    rings = RingTable(feed.sparkSession, f"{folder}/rings")
+
+    def update(decided: DataFrame, batch: int) -> None:
+        state.merge(decided, batch)
+        rings.apply_changes(state.read().where("active"), decided, batch)
+
+    return StreamJob(feed.sparkSession, folder, [fold_into(deciding_events(feed), rings, update)], rings.read)
