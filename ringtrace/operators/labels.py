@@ -18,6 +18,7 @@ from ringtrace.operators.components import edges_around, measured_components, wi
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.links import DIRECTIONS, mirror
 from ringtrace.operators.programs import GraphProgram, run_program
+from ringtrace.plans.concurrency import concurrently
 from ringtrace.plans.scratch import materialize, save
 from ringtrace.plans.skew import skew_join
 
@@ -133,24 +134,23 @@ def _cut_short_by_rounds(edges: DataFrame, hops: int) -> DataFrame:
 
 def directed_labels(graph: Graph, directions: Sequence[str] = DIRECTIONS, max_rounds: int = 100) -> DataFrame:
     """A column ``label_<direction>`` per direction: the smallest id that reaches the vertex that way."""
-    if not set(directions) <= set(DIRECTIONS):
+    ways = tuple(directions)
+    if not set(ways) <= set(DIRECTIONS):
         raise ValueError(f"directions must be among {DIRECTIONS}, not {directions!r}")
 
     def with_joins(edges: DataFrame) -> DataFrame:
         part, program = Graph.from_links(edges.select("src", "dst")), smallest_value(F.col("id"))
-        runs = [
-            run_program(part, program, way, max_rounds).rows.selectExpr("id", f"value AS label_{way}")
-            for way in directions
-        ]
-        return reduce(lambda left, right: left.join(right, "id"), runs)
+        runs = concurrently(edges.sparkSession, *(partial(run_program, part, program, way, max_rounds) for way in ways))
+        labels = (run.rows.selectExpr("id", f"value AS label_{way}") for way, run in zip(ways, runs))
+        return reduce(lambda left, right: left.join(right, "id"), labels)
 
     labels = solve_by_component(
-        with_component(materialize(graph.edges)),
-        partial(kernels.smallest_labels, directions=tuple(directions), rounds=max_rounds),
-        ", ".join(["id {id}", *(f"label_{way} {{id}}" for way in directions)]),
+        with_component(materialize(graph.edges.select("src", "dst"))),
+        partial(kernels.smallest_labels, directions=ways, rounds=max_rounds),
+        ", ".join(["id {id}", *(f"label_{way} {{id}}" for way in ways)]),
         with_joins,
     )
-    columns = [f"coalesce(label_{way}, id) AS label_{way}" for way in directions]
+    columns = [f"coalesce(label_{way}, id) AS label_{way}" for way in ways]
     return graph.vertices.join(labels, "id", "left").selectExpr("id", *columns)
 
 

@@ -21,6 +21,8 @@ Aggregate = Callable[[Column], Column]
 
 ROUNDS_PER_SAVE = 6
 
+_STATE_COLUMNS = {"id", "value", "previous", "outbox", "idle", "is_own", "part"}
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -86,6 +88,8 @@ def with_own_edges(graph: Graph, direction: str) -> Adjacency:
     A vertex's state rides its own edge into the same aggregation as its messages. That spares each round
     a second join, and lets rounds follow one another in one linear plan.
     """
+    if taken := _STATE_COLUMNS.intersection(graph.edges.columns):
+        raise ValueError(f"rename the edge columns {sorted(taken)}; programs use these names for vertex state")
     edges = orient(graph.edges, direction).selectExpr("*", "false AS is_own")
     own = graph.vertices.selectExpr("id AS src", "id AS dst", "true AS is_own")
     return Adjacency(edges.unionByName(own, allowMissingColumns=True), chained=True)

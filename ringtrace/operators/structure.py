@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import count
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from ringtrace.operators.graph import Graph
 from ringtrace.operators.labels import smallest_value
 from ringtrace.operators.links import link_ends, simple_edges
 from ringtrace.operators.programs import exchange, run_program, run_rounds, with_own_edges
-from ringtrace.plans.scratch import materialize, read_together, save
+from ringtrace.plans.concurrency import concurrently
+from ringtrace.plans.scratch import materialize, save
 from ringtrace.plans.skew import skew_join, with_totals
 
 
@@ -91,33 +92,34 @@ def _cores_by_rounds(edges: DataFrame) -> DataFrame:
 
 def strong_components(graph: Graph) -> DataFrame:
     """``(id, component, component_size)`` for the groups whose vertices all reach each other."""
-    edges = with_component(materialize(graph.edges))
-    groups = solve_by_component(edges, kernels.strong_components, "id {id}, component {id}", _loops_by_rounds)
-    return sized_components(graph.vertices, groups)
+    return sized_components(graph.vertices, _loops(materialize(graph.edges.select("src", "dst")), phase=0))
 
 
-def _loops_by_rounds(edges: DataFrame) -> DataFrame:
+def _loops(edges: DataFrame, phase: int) -> DataFrame:
+    with_joins = partial(_loops_by_colouring, phase=phase)
+    return solve_by_component(with_component(edges), kernels.strong_components, "id {id}, component {id}", with_joins)
+
+
+def _loops_by_colouring(edges: DataFrame, phase: int) -> DataFrame:
     """Colour each vertex by the first-ranked vertex that reaches it and the first that it reaches.
 
-    Where the two are the same, the vertex is on a loop with it. An edge between different colours is on no
-    loop. Ranks are drawn afresh in each phase, so the undecided edges dwindle whatever the order of ids.
+    Where the two are the same, the vertex is on a loop with it. An edge between different colours is on no loop.
+    Ranks are drawn at random, so whatever the order of ids, the undecided edges fall into much smaller components.
     """
-    undecided, found = edges.select("src", "dst"), []
-    for phase in count():
-        part = Graph.from_links(undecided)
-        program = smallest_value(F.expr(f"struct(xxhash64({phase}, id) AS draw, id)"))
-        ancestors, descendants = (
-            run_program(part, program, way, max_rounds=None).rows.selectExpr("id", f"value.id AS {name}")
-            for way, name in (("out", "ancestor"), ("in", "descendant"))
-        )
-        found.append(save(ancestors.join(descendants, "id")))
-        alike = Graph(found[-1].rows.where("ancestor <> descendant"), undecided).triplets()
-        left = save(alike.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant").select("src", "dst"))
-        if not left.count:
-            break
-        undecided = left.rows
-    loops = read_together(found).where("ancestor = descendant")
-    return with_totals(loops, "ancestor", component=F.min("id")).select("id", "component")
+    part = Graph.from_links(edges.select("src", "dst"))
+    program = smallest_value(F.expr(f"struct(xxhash64({phase}, id) AS draw, id)"))
+    ancestors, descendants = concurrently(
+        edges.sparkSession, *(partial(run_program, part, program, way, max_rounds=None) for way in ("out", "in"))
+    )
+    colours = ancestors.rows.selectExpr("id", "value.id AS ancestor")
+    colours = materialize(colours.join(descendants.rows.selectExpr("id", "value.id AS descendant"), "id"))
+    found = with_totals(colours.where("ancestor = descendant"), "ancestor", component=F.min("id"))
+    found = found.select("id", "component")
+
+    unfinished = Graph(colours.where("ancestor <> descendant"), part.edges).triplets()
+    alike = unfinished.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")
+    undecided = save(alike.select("src", "dst"))
+    return found.union(_loops(undecided.rows, phase + 1)) if undecided.count else found
 
 
 def vertex_rank(graph: Graph, rounds: int = 10, damping: float = 0.85) -> DataFrame:

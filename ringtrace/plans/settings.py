@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
@@ -24,6 +25,7 @@ _FIXED_PLANS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 _twins: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
+_lock = threading.RLock()
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -52,15 +54,16 @@ def label_secret(spark: SparkSession) -> str | None:
 
 @contextmanager
 def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, within the block, those of the SQL ``settings`` that the user has not set."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    """Apply, within a short block, those of the SQL ``settings`` that the user has not set."""
+    with _lock:
+        unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+        for key, value in unset.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def fixed_plan_session(spark: SparkSession) -> SparkSession:
@@ -68,12 +71,13 @@ def fixed_plan_session(spark: SparkSession) -> SparkSession:
 
     Adaptive execution has nothing to improve there, yet would plan the whole chain again after every stage.
     """
-    if spark not in _twins:
-        _twins[spark] = spark.newSession()
-    twin = _twins[spark]
-    wanted, present = spark.conf.getAll | _FIXED_PLANS, twin.conf.getAll
-    for key in present.keys() - wanted.keys():
-        twin.conf.unset(key)
-    for key, value in wanted.items() - present.items():
-        twin.conf.set(key, value)
-    return twin
+    with _lock:
+        if spark not in _twins:
+            _twins[spark] = spark.newSession()
+        twin = _twins[spark]
+        wanted, present = spark.conf.getAll | _FIXED_PLANS, twin.conf.getAll
+        for key in present.keys() - wanted.keys():
+            twin.conf.unset(key)
+        for key, value in wanted.items() - present.items():
+            twin.conf.set(key, value)
+        return twin

@@ -104,6 +104,11 @@ def test_all_ways_of_spreading_agree_on_text_ids(frame):
     assert [{row[0]: row[1] for row in tuples(outcome.rows)} for outcome in outcomes] == [expected] * 4
 
 
+def test_an_edge_column_cannot_pass_for_vertex_state(chain):
+    with pytest.raises(ValueError, match="rename"):
+        run_program(Graph(chain.vertices, chain.edges.toDF("src", "dst", "value")), smallest_value(F.col("id")))
+
+
 def test_an_unknown_direction_is_refused(frame):
     with pytest.raises(ValueError, match="direction"):
         orient(frame([]), "sideways")
