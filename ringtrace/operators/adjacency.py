@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.plans.scratch import Saved, read_together, save
-from ringtrace.plans.settings import fixed_plan_session, rows_per_task, shuffle_partitions
+from ringtrace.plans.settings import fixed_plan_session, rows_per_task, tasks_for
 from ringtrace.plans.skew import split_hot_keys
 
 
@@ -24,14 +24,19 @@ class Adjacency:
     def __init__(self, edges: DataFrame, chained: bool = False):
         spark = edges.sparkSession
         self._stored = save(edges)
+        # Rounded up to a power of two, so that graphs of similar size share a session.
+        partitions = 1 << (tasks_for(spark, self._stored.count) - 1).bit_length()
         if chained:
-            self._stored = replace(self._stored, rows=self._stored.read_in(fixed_plan_session(spark)))
+            self._stored = replace(self._stored, rows=self._stored.read_in(fixed_plan_session(spark, partitions)))
         rows, self._hubs = split_hot_keys(self._stored, "src", rows_per_task(spark))
         self._keys = ["id", "part"]
         if self._hubs is None:
             rows, self._keys = rows.drop("part"), ["id"]
-        placed = rows.withColumnRenamed("src", "id").repartition(shuffle_partitions(spark), *self._keys)
+        placed = rows.withColumnRenamed("src", "id").repartition(partitions, *self._keys)
         self._cached = placed.sortWithinPartitions(*self._keys).persist()
+        if not chained:
+            # Adaptive execution trusts a cache's partitioning only once the cache is filled.
+            self._cached.count()
         self._edges = self._cached.selectExpr("*", "id AS src").hint("merge")
 
     def __enter__(self) -> Adjacency:

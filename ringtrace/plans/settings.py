@@ -24,7 +24,7 @@ _FIXED_PLANS = {
     # Without stage numbers in its class names, the code that every round generates is compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
 }
-_twins: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
+_twins: WeakKeyDictionary[SparkSession, dict[int, SparkSession]] = WeakKeyDictionary()
 _lock = threading.RLock()
 
 
@@ -66,16 +66,18 @@ def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
-def fixed_plan_session(spark: SparkSession) -> SparkSession:
-    """A twin of the session for long chains of rounds whose joins and partitioning are already decided.
+def fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A twin of the session for long chains of rounds whose joins and number of ``partitions`` are already decided.
 
     Adaptive execution has nothing to improve there, yet would plan the whole chain again after every stage.
     """
     with _lock:
-        if spark not in _twins:
-            _twins[spark] = spark.newSession()
-        twin = _twins[spark]
-        wanted, present = spark.conf.getAll | _FIXED_PLANS, twin.conf.getAll
+        twins = _twins.setdefault(spark, {})
+        if partitions not in twins:
+            twins[partitions] = spark.newSession()
+        twin = twins[partitions]
+        wanted = spark.conf.getAll | _FIXED_PLANS | {"spark.sql.shuffle.partitions": str(partitions)}
+        present = twin.conf.getAll
         for key in present.keys() - wanted.keys():
             twin.conf.unset(key)
         for key, value in wanted.items() - present.items():

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringtrace.operators import graph as graphs
+from ringtrace.operators.adjacency import Adjacency
 from ringtrace.operators.graph import BipartiteGraph, Graph
 from ringtrace.operators.labels import improved_labels, send_labels, smallest_messages, smallest_value
 from ringtrace.operators.links import link_ends, mirror, orient
@@ -104,6 +105,22 @@ def test_all_ways_of_spreading_agree_on_text_ids(frame):
     assert [{row[0]: row[1] for row in tuples(outcome.rows)} for outcome in outcomes] == [expected] * 4
 
 
+@pytest.mark.parametrize("chained", [True, False])
+def test_a_round_shuffles_the_senders_but_not_the_edges(spark, chain, chained):
+    with Adjacency(chain.edges, chained) as adjacency:
+        sent = adjacency.follow(spark.range(3).selectExpr("id + 1 AS id"))
+        assert len(sent.collect()) == 3
+        plan = sent._jdf.queryExecution().executedPlan().toString()
+    above_the_edges = plan[: plan.index("InMemoryTableScan")]
+    assert "SortMergeJoin" in above_the_edges and "Exchange" not in above_the_edges
+
+
+def test_the_edges_of_a_hub_are_followed_by_several_tasks(frame, tiny_tasks):
+    with Adjacency(frame([("hub", str(number)) for number in range(200)]), chained=True) as adjacency:
+        tasks = bag(adjacency.follow(frame([("hub",)], "id string")).select(F.spark_partition_id()))
+    assert tasks.total() == 200 and len(tasks) > 1
+
+
 def test_an_edge_column_cannot_pass_for_vertex_state(chain):
     with pytest.raises(ValueError, match="rename"):
         run_program(Graph(chain.vertices, chain.edges.toDF("src", "dst", "value")), smallest_value(F.col("id")))
