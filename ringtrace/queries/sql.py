@@ -28,8 +28,8 @@ def spread(name: str, arcs: str, ids: str, hops: int | None = None, largest: boo
   UNION ALL
   SELECT arc.dst, {best}(sender.ring), max(sender.hops) + 1
   FROM {name} sender JOIN {arcs} arc ON arc.src = sender.id JOIN recurring.{name} known ON known.id = arc.dst
-  WHERE sender.ring {beats} known.ring {"" if hops is None else f"AND sender.hops < {hops}"}
-  GROUP BY arc.dst)"""
+  WHERE {"true" if hops is None else f"sender.hops < {hops}"}
+  GROUP BY arc.dst, known.ring HAVING {best}(sender.ring) {beats} known.ring)"""
 
 
 def rings(links: str = "links", name: str = "rings", hops: int | None = None) -> str:
