@@ -113,7 +113,8 @@ def _distinct(numbers: np.ndarray) -> np.ndarray:
     return ordered[np.diff(ordered, prepend=-1) > 0]
 
 
-def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each number below ``size``, the smallest number that the pairs connect it to."""
     root = np.arange(size)
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
@@ -162,7 +163,7 @@ def pieces(block: Block, measure: bool = False) -> Columns:
 
     With ``measure``, also the ``cost`` of the cheapest path to that id.
     """
-    root = _roots(block.size, block.src, block.dst)
+    root = roots(block.size, block.src, block.dst)
     found = {"id": block.ids, "piece": block.ids.take(root), "is_src": np.bincount(block.src, minlength=block.size) > 0}
     if measure:
         found["cost"] = _distances(block.both_ways, np.tile(block.column("cost"), 2), _distinct(root))
@@ -179,7 +180,7 @@ def smallest_labels(block: Block, directions: tuple[str, ...], rounds: int) -> C
 def cut_short_labels(block: Block, rounds: int) -> Columns:
     """The vertices whose smallest id within ``rounds`` hops is not yet the smallest of their component."""
     label = _smallest(block.both_ways, np.arange(block.size), rounds)
-    short = np.flatnonzero(label != _roots(block.size, block.src, block.dst))
+    short = np.flatnonzero(label != roots(block.size, block.src, block.dst))
     return {"id": block.ids.take(short), "label": block.ids.take(label[short])}
 
 
@@ -243,7 +244,7 @@ def strong_components(block: Block) -> Columns:
         closed = alike & (ancestor[src] == descendant[src])
         on_cycles.append(np.stack([src[closed], dst[closed]]))
         src, dst = src[alike & ~closed], dst[alike & ~closed]
-    return {"id": block.ids, "component": block.ids.take(_roots(block.size, *np.hstack(on_cycles)))}
+    return {"id": block.ids, "component": block.ids.take(roots(block.size, *np.hstack(on_cycles)))}
 
 
 def path_shares(block: Block) -> Columns:

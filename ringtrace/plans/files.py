@@ -25,6 +25,14 @@ class Folder:
         """Whether the folder is on a local or mounted disk."""
         return self._fs.getUri().getScheme() == "file"
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._root).toString()
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._root)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
