@@ -18,7 +18,7 @@ from ringtrace.maintenance.link_table import LinkTable
 from ringtrace.maintenance.resume import BuildStopped, build_rings
 from ringtrace.maintenance.ring_table import RingTable
 from ringtrace.operators.links import usable_links
-from ringtrace.plans.scratch import materialize
+from ringtrace.plans.scratch import scratch_path
 from ringtrace.queries import catalog
 from ringtrace.session import build_session
 from ringtrace.sinks.cypher import CypherGraphStore
@@ -132,7 +132,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     if args.job == "handovers":
         fixed = [data.table("ignored_ids")]
     elif args.job == "ring-hits":
-        fixed = [materialize(known_rings(data.trusted_links, data.table("fraud_reports")).where("fraud_users > 0"))]
+        known = known_rings(data.trusted_links, data.table("fraud_reports"))
+        fixed = [alerts.watch_list(known, scratch_path(spark, "watched"))]
     source = stream_lines if args.job == "link-files" else stream_feed
     job = _STREAMS[args.job](source(spark, args.input), args.output, *fixed)
     if args.every is None:

@@ -8,49 +8,76 @@ from pyspark.sql import functions as F
 from ringtrace.functions.ids import is_user
 from ringtrace.operators.components import connected_components
 from ringtrace.operators.links import link_ends
-from ringtrace.plans.scratch import materialize, scratch_scope
+from ringtrace.plans.scratch import materialize, save, scratch_scope
+from ringtrace.plans.settings import rows_per_task
 from ringtrace.plans.skew import skew_join, top_per_group, with_totals
 from ringtrace.sinks.table import KeyedTable
 from ringtrace.sources.feed import deciding_events
 
 
 class RingTable(KeyedTable):
-    """``(id, ring)`` for every linked id. After each update it equals a full rebuild."""
+    """``(id, ring)`` for every linked id. After each update it equals a full rebuild.
+
+    When rings join, their members are not rewritten. Instead a *rename*, a row with the empty id, leads from the
+    ``former`` name to the ring's present one. Renames are worked into the members once they would fill a task.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "id string, ring string", ["id"])
+        super().__init__(spark, path, "id string, former string, ring string", ["id", "former"], locality="id")
+
+    def read(self, version: int | None = None) -> DataFrame:
+        return _renamed(super().read(version))
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+        super().replace(rows.withColumn("former", F.lit("")), batch)
 
     @scratch_scope()
-    def rebuild(self, links: DataFrame) -> None:
-        self.replace(connected_components(links).toDF("id", "ring"))
+    def rebuild(self, links: DataFrame, batch: int | None = None) -> None:
+        self.replace(connected_components(links).toDF("id", "ring"), batch)
 
     @scratch_scope()
     def add_links(self, links: DataFrame, batch: int | None = None) -> None:
-        """Fold new links in. The earlier links are not needed, since a stored ring stands for all of them."""
-        if self.version:
-            self.merge(joined_rings(self.read(), links), batch)
-        else:
-            self.replace(connected_components(links).toDF("id", "ring"), batch)
+        """Fold new links in. Only the rows of their ends are read, since a stored ring stands for all its links."""
+        if not self.version:
+            return self.rebuild(links, batch)
+        stored = save(self.lookup(link_ends(links).union(self._rename_id())), renames=F.expr("count_if(id = '')"))
+        self.merge(_joined_rings(stored.rows, links.select("src", "dst")), batch)
+        if stored.totals["renames"] > rows_per_task(self.spark):
+            self.replace(self.read())
 
     def apply_feed(self, links: DataFrame, feed: DataFrame) -> DataFrame:
         """Apply adds and removes to the rings of ``links``, and return what changed, as ``ring_changes`` does."""
         return self.apply_changes(links, materialize(deciding_events(feed).select("src", "dst", "active")))
 
     def apply_changes(self, links: DataFrame, decided: DataFrame, batch: int | None = None) -> DataFrame:
+        # A split may bring a former name back into use, so no rename may outlive it.
+        if self.version and not self.lookup(self._rename_id()).isEmpty():
+            self.replace(self.read())
         changes = materialize(ring_changes(self.read(), links, decided))
-        self.merge(changes.selectExpr("id", "new_ring AS ring", "new_ring IS NULL AS deleted"), batch)
+        self.merge(changes.selectExpr("id", "'' AS former", "new_ring AS ring", "new_ring IS NULL AS deleted"), batch)
         return changes
 
+    def _rename_id(self) -> DataFrame:
+        return self.spark.sql("SELECT '' AS id")
+
+
+def _renamed(stored: DataFrame) -> DataFrame:
+    """The ``(id, ring)`` of stored members, under the present names of their rings."""
+    renames = stored.where("id = ''").selectExpr("former AS ring", "ring AS present")
+    members = skew_join(stored.where("id <> ''"), renames, "ring", "left")
+    return members.selectExpr("id", "coalesce(present, ring) AS ring")
+
 
-def joined_rings(rings: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``(id, ring)`` rows that are new or different once ``links`` are added to the stored ``rings``."""
-    links = links.select("src", "dst")
-    memberships = materialize(rings.join(link_ends(links).distinct(), "id", "semi")).toDF("src", "dst")
-    known = link_ends(memberships).distinct().withColumn("is_known", F.lit(True))
+def _joined_rings(stored: DataFrame, links: DataFrame) -> DataFrame:
+    """The members and renames to write for new ``links``, given the ``stored`` rows of their ends and all renames."""
+    memberships = _renamed(stored)
+    known = memberships.selectExpr("stack(2, id, false, ring, true) AS (id, is_name)")
+    known = known.groupBy("id").agg(F.max("is_name").alias("is_name"))
     found = materialize(connected_components(links.union(memberships)).join(known, "id", "left"))
-    renamed = found.where("is_known AND id <> component").selectExpr("id AS ring", "component")
-    moved = skew_join(rings, renamed, "ring").drop("ring")
-    return moved.union(found.where("is_known IS NULL").drop("is_known")).toDF("id", "ring")
+    renames = found.where("is_name AND id <> component").selectExpr("id AS ring", "component")
+    outdated = skew_join(stored.where("id = ''"), renames, "ring").drop("ring")
+    newcomers = found.where("is_name IS NULL").selectExpr("id", "'' AS former", "component AS ring")
+    return newcomers.union(renames.selectExpr("''", "*")).union(outdated)
 
 
 def ring_changes(rings: DataFrame, links: DataFrame, decided: DataFrame) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtrace.analytics.fraud import known_rings
-from ringtrace.plans.scratch import materialize, scratch_path
+from ringtrace.plans.scratch import scratch_path
 from ringtrace.queries import sql
 from ringtrace.sources.feed import stream_feed
 from ringtrace.sources.link_files import stream_lines
-from ringtrace.sources.replay import in_deliveries
+from ringtrace.sources.replay import as_text_files, in_deliveries
 from ringtrace.sources.warehouse import Warehouse
 from ringtrace.streaming import alerts, health, links, sessions
 from ringtrace.streaming.job import StreamJob
@@ -38,8 +38,7 @@ def stream_link_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder for link files, and keep a link table without repeats up to date."""
     folder = scratch_path(spark, "stream")
     for delivery in in_deliveries(Warehouse(spark, data_dir).table("link_lines"), F.hash("file_name"), DELIVERIES):
-        by_file = delivery.select(F.url_encode("file_name").alias("file"), "raw_line")
-        by_file.write.partitionBy("file").mode("append").text(f"{folder}/inbox")
+        as_text_files(delivery, f"{folder}/inbox")
         job = links.ingest_link_files(stream_lines(spark, f"{folder}/inbox"), f"{folder}/output")
         job.catch_up()
     return job.result()
@@ -130,7 +129,8 @@ def stream_known_ring_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when an outsider gives an attribute that belongs to a known ring with confirmed fraud."""
     data = Warehouse(spark, data_dir)
     rings = known_rings(data.trusted_links, data.table("fraud_reports"))
-    return _backfill(data, partial(alerts.known_ring_hits, watched=materialize(rings.where("fraud_users > 0"))))
+    watched = alerts.watch_list(rings, scratch_path(spark, "watched"))
+    return _backfill(data, partial(alerts.known_ring_hits, watched=watched))
 
 
 STREAM_KNOWN_RING_HITS_SQL = sql.statement(

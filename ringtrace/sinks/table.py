@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringtrace.plans.files import Folder
-from ringtrace.plans.skew import top_per_group
+from ringtrace.plans.files import Folder, TemporaryFolder
+from ringtrace.plans.scratch import write_measured
+from ringtrace.plans.settings import rows_per_task
+from ringtrace.plans.skew import rebalance, top_per_group
 
 _EMPTY = {"base": None, "changes": [], "batch": None}
 _REWRITE_SHARE = 0.1
+_MOST_PARTS = 1 << 16
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -28,19 +30,36 @@ class KeyedTable:
 
     Every write goes to a new folder and counts only once a small version file names it, so readers never
     see a stopped write. A merge stores just its changed rows; they are applied on reading, and
-    compacted once there are more than ``max_pending`` merges. Nothing is ever deleted.
+    compacted once there are more than ``max_pending`` merges. No written version is ever deleted.
+
+    With ``locality``, one of the keys, a write that exceeds a task's rows is cut into parts by that column's hash,
+    so that ``lookup`` can leave most of them unread.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_pending: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        max_pending: int = 8,
+        locality: str | None = None,
+    ):
         self.spark, self.path, self.keys = spark, str(path), list(keys)
-        self._schema, self._max_pending = schema, max_pending
+        self._schema, self._max_pending, self._locality = schema, max_pending, locality
         self._columns = StructType.fromDDL(schema).names
         self._versions = Folder(spark, f"{path}/versions")
 
     @property
     def version(self) -> int:
-        """The number of completed writes."""
-        return max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
+        """The number of completed writes. They are numbered without gaps, so the last is found without a listing."""
+        found, stride = 0, 1
+        while stride:
+            if self._versions.has(f"{found + stride:010d}.json"):
+                found, stride = found + stride, 2 * stride
+            else:
+                stride //= 2
+        return found
 
     def has_batch(self, batch: int) -> bool:
         """Whether the stream batch with this number has already been written."""
@@ -51,6 +70,13 @@ class KeyedTable:
         """The rows as of ``version``, by default the latest. Later writes do not affect the result."""
         return self._rows(self._state(version))
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The latest rows whose ``locality`` column has a value that it has in ``wanted``, which is read twice."""
+        state, wanted = self._state(), wanted.select(self._locality)
+        finest = max(map(_parts_in, filter(None, [state["base"], *state["changes"]])), default=1)
+        touched = [part for (part,) in wanted.select(self._part(finest)).distinct().collect()] if finest > 1 else None
+        return self._rows(state, touched).join(wanted.distinct(), self._locality).select(*self._columns)
+
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         version = self.version
@@ -91,28 +117,53 @@ class KeyedTable:
     def _data(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 
-    def _write(self, rows: DataFrame) -> str:
-        name = uuid.uuid4().hex
-        rows.write.parquet(self._data(name))
-        return name
-
-    def _changes(self, *names: str) -> DataFrame:
-        return self.spark.read.schema(f"{self._schema}, deleted boolean").parquet(*map(self._data, names))
+    def _part(self, parts: int) -> Column:
+        return F.pmod(F.xxhash64(self._locality), F.lit(parts))
 
-    def _newest(self, names: list[str]) -> DataFrame:
+    def _write(self, rows: DataFrame) -> str:
+        """Write a new data folder, whose name begins with its number of parts, a power of two."""
+        folder = TemporaryFolder(self.spark, f"{self.path}/data", "1")
+        count = write_measured(rows, folder.path)["count"]
+        if self._locality and count > rows_per_task(self.spark):
+            parts = min(1 << (count // rows_per_task(self.spark)).bit_length(), _MOST_PARTS)
+            draft, folder = folder, TemporaryFolder(self.spark, f"{self.path}/data", str(parts))
+            parted = self.spark.read.schema(rows.schema).parquet(draft.path).withColumn("part", self._part(parts))
+            rebalance(parted, "part").write.partitionBy("part").parquet(folder.path)
+            draft.remove()
+        return folder.path.rpartition("/")[2]
+
+    def _scan(self, schema: str, names: Sequence[str], touched: Sequence[int] | None) -> DataFrame:
+        """The data folders, or at least those of their parts that hold the ``touched`` hash remainders."""
+        paths = []
+        for name in names:
+            folder, parts = Folder(self.spark, self._data(name)), _parts_in(name)
+            if touched is None or parts == 1:
+                paths.append(folder.path)
+            else:
+                present = filter(folder.has, {f"part={remainder % parts}" for remainder in touched})
+                paths += [f"{folder.path}/{part}" for part in present]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _changes(self, names: Sequence[str], touched: Sequence[int] | None) -> DataFrame:
+        return self._scan(f"{self._schema}, deleted boolean", names, touched)
+
+    def _newest(self, names: list[str], touched: Sequence[int] | None = None) -> DataFrame:
         """The last change of each key among the given merges."""
         if len(names) == 1:
-            return self._changes(*names)
-        merges = (self._changes(name).withColumn("merge_no", F.lit(number)) for number, name in enumerate(names))
+            return self._changes(names, touched)
+        merges = (self._changes([name], touched).withColumn("merge_no", F.lit(no)) for no, name in enumerate(names))
         changes = reduce(lambda earlier, later: earlier.union(later), merges)
         return top_per_group(changes, self.keys, [F.desc("merge_no")], 1).select(*self._columns, "deleted")
 
-    def _rows(self, state: dict) -> DataFrame:
-        if state["base"] is None:
-            base = self.spark.createDataFrame([], self._schema).limit(0)
-        else:
-            base = self.spark.read.schema(self._schema).parquet(self._data(state["base"]))
+    def _rows(self, state: dict, touched: Sequence[int] | None = None) -> DataFrame:
+        base = self._scan(self._schema, [state["base"]] if state["base"] else [], touched)
         if not state["changes"]:
             return base
-        untouched = base.join(self._changes(*state["changes"]), self.keys, "anti").select(*self._columns)
-        return untouched.union(self._newest(state["changes"]).where("NOT deleted").drop("deleted"))
+        untouched = base.join(self._changes(state["changes"], touched), self.keys, "anti").select(*self._columns)
+        return untouched.union(self._newest(state["changes"], touched).where("NOT deleted").drop("deleted"))
+
+
+def _parts_in(folder_name: str) -> int:
+    return int(folder_name.rpartition("-")[0] or 1)

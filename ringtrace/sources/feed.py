@@ -12,10 +12,13 @@ from ringtrace.functions.times import DAY, micros, micros_between
 
 FEED_SCHEMA = "event_id bigint, src string, dst string, change_kind string, event_at timestamp, received_at timestamp"
 
+# By default a file stream silently skips files that are a week older than its newest, such as a backlog moved in late.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 
 def stream_feed(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
     """The feed as a stream of the Parquet files that arrive in ``path``."""
-    return spark.readStream.schema(FEED_SCHEMA).options(**options).parquet(path)
+    return spark.readStream.schema(FEED_SCHEMA).options(**ANY_FILE_AGE | options).parquet(path)
 
 
 def is_usable() -> Column:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtrace.functions.text import first_two_fields, null_if_empty
+from ringtrace.sources.feed import ANY_FILE_AGE
+from ringtrace.sources.replay import delivered_name
 
 _LINK_LINE = "^[^,]+,[^,]"
 
@@ -23,11 +25,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
     """Like ``read_lines``, as a stream of the files that arrive; ``options`` go to the file source."""
-    return _named_lines(spark.readStream.options(**options).text(path, recursiveFileLookup=True))
+    return _named_lines(spark.readStream.options(**ANY_FILE_AGE | options).text(path, recursiveFileLookup=True))
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_name", "value AS raw_line")
+    return text.select(delivered_name().alias("file_name"), F.col("value").alias("raw_line"))
 
 
 @dataclass(frozen=True)

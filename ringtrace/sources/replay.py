@@ -12,17 +12,29 @@ from ringtrace.plans.scratch import scratch_path
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def as_text_files(lines: DataFrame) -> str:
-    """Write the column ``raw_line`` as text files in scratch storage, and return their folder."""
-    folder = scratch_path(lines.sparkSession, "delivery")
-    # Readers drop a byte order mark at the start of a file, so a first line that begins with one gets another.
-    is_first = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    guard = F.when(is_first & F.col("raw_line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
-    # The coalesce merges nothing. It keeps Spark from numbering in-memory rows before they are dealt to files.
-    lines.coalesce(2**31 - 1).select(F.concat(guard, "raw_line")).write.text(folder)
+def as_text_files(lines: DataFrame, folder: str | None = None) -> str:
+    """Add the column ``raw_line`` as text files to ``folder``, by default a new one in scratch storage, and return it.
+
+    Spark names the files itself, so a column ``file_name`` goes into the names of subfolders.
+    """
+    folder = folder or scratch_path(lines.sparkSession, "delivery")
+    # Readers drop a byte order mark at the start of a file. A line that begins with one gets another, and its own file.
+    is_marked = F.col("raw_line").startswith(_BYTE_ORDER_MARK)
+    levels = {"alone": F.when(is_marked, F.monotonically_increasing_id() + 1).otherwise(0)}
+    if "file_name" in lines.columns:
+        levels = {"delivered_as": F.url_encode("file_name")} | levels
+    guarded = F.concat(F.when(is_marked, _BYTE_ORDER_MARK).otherwise(""), "raw_line")
+    lines.withColumns(levels).select(*levels, guarded).write.partitionBy(*levels).mode("append").text(folder)
     return folder
 
 
+def delivered_name() -> Column:
+    """The name of the file that a scanned row is from; for a played-back delivery, the name that it first came under."""
+    name = F.nullif(F.regexp_extract("_metadata.file_path", "/delivered_as=([^/]+)/", 1), F.lit(""))
+    # The name is escaped as a value, again as a folder, and once more as part of an address.
+    return F.coalesce(F.try_url_decode(F.try_url_decode(F.try_url_decode(name))), F.col("_metadata.file_name"))
+
+
 def in_deliveries(rows: DataFrame, order: Column, deliveries: int) -> list[DataFrame]:
     """Cut the rows into at most ``deliveries`` consecutive ranges of the number ``order``."""
     shares = [step / deliveries for step in range(1, deliveries)]

@@ -2,45 +2,56 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtrace.functions.times import DAY, interval, micros_between
-from ringtrace.operators.links import without_ids
+from ringtrace.operators.links import link_ends, without_ids
+from ringtrace.plans.files import Folder
+from ringtrace.plans.scratch import materialize
+from ringtrace.plans.settings import shuffle_partitions
 from ringtrace.plans.skew import skew_join, top_per_group
 from ringtrace.sinks.table import KeyedTable
 from ringtrace.sources.feed import additions, usable_events
-from ringtrace.streaming.events import first_deliveries, set_untimely_aside, timely
-from ringtrace.streaming.job import StreamJob, append_to, fold_into, upsert_into
+from ringtrace.streaming.events import Intake
+from ringtrace.streaming.job import StreamJob, fold_into
 
-_HOLDERS = "dst string, src string, event_at timestamp, event_id bigint"
-_SHARING_ALERTS = "attr_id string, third_user string, reached_at timestamp, holders bigint"
+_SHARING = "dst string, holders bigint, firsts array<struct<event_at: timestamp, event_id: bigint, src: string>>"
 _BUSY_WINDOWS = "attr_id string, window_start timestamp, users bigint, adds bigint"
+_WATCHED = "id string, ring string, fraud_users bigint"
 _RING_HITS = "event_id bigint, src string, dst string, ring string, fraud_users bigint"
+_HANDOVERS = """remove_event_id bigint, add_event_id bigint, attr_id string, from_user string, to_user string,
+    gap_micros bigint"""
 
 
 def shared_attribute_alerts(feed: DataFrame, folder: str) -> StreamJob:
     """Keep ``(attr_id, third_user, reached_at, holders)`` for the attributes that three users have given.
 
-    The stream tracks each user's first add of each attribute, so a popular attribute is spread over all
-    tasks. Every batch then judges again the attributes it touched, since a late add can change who was third.
+    An attribute's row holds its number of holders and the first adds of its first three. A late add can only move
+    its user forward, so that row and the batch suffice to judge it again, however popular the attribute is.
     """
-    spark = feed.sparkSession
-    first_adds = additions(feed).groupBy("dst", "src").agg(F.expr("min(struct(event_at, event_id)) AS first_add"))
-    holders = KeyedTable(spark, f"{folder}/holders", _HOLDERS, ["dst", "src"])
-    alerts = KeyedTable(spark, f"{folder}/alerts", _SHARING_ALERTS, ["attr_id"])
+    spark, adds = feed.sparkSession, additions(feed)
+    sharing = KeyedTable(spark, f"{folder}/sharing", _SHARING, ["dst"], locality="dst")
 
-    def judge(changed: DataFrame, batch: int) -> None:
-        holders.merge(changed, batch)
-        touched = skew_join(holders.read(), changed.select("dst").distinct(), "dst", "semi")
-        thirds = top_per_group(touched, "dst", ["event_at", "event_id"], 3).where("place = 3")
-        counted = thirds.select("dst", "src", "event_at").join(touched.groupBy("dst").count(), "dst")
-        alerts.merge(counted.toDF("attr_id", "third_user", "reached_at", "holders"), batch)
+    def judge(arrived: DataFrame, batch: int) -> None:
+        stored = materialize(sharing.lookup(arrived))
+        contenders = arrived.where("holders = 0").select("dst", "add").union(stored.selectExpr("dst", "explode(firsts)"))
+        by_user = contenders.groupBy("dst", "add.src").agg(F.min("add").alias("add"))
+        firsts = top_per_group(by_user, "dst", ["add"], 3).groupBy("dst")
+        firsts = firsts.agg(F.expr("sort_array(collect_list(add)) AS firsts"))
+        counts = arrived.select("dst", "holders").union(stored.select("dst", "holders"))
+        sharing.merge(counts.groupBy("dst").agg(F.sum("holders").alias("holders")).join(firsts, "dst"), batch)
 
-    writer = fold_into(first_adds.select("dst", "src", "first_add.*"), alerts, judge)
-    return StreamJob(spark, folder, [writer], alerts.read)
+    def alerts() -> DataFrame:
+        third = "get(firsts, 2).src AS third_user", "get(firsts, 2).event_at AS reached_at"
+        return sharing.read().where("holders >= 3").selectExpr("dst AS attr_id", *third, "holders")
+
+    new_holders = adds.select("dst", "src").distinct().selectExpr("dst", "1L AS holders", "NULL AS add")
+    arrivals = new_holders.union(adds.selectExpr("dst", "0L", "struct(event_at, event_id, src)"))
+    return StreamJob(spark, folder, [fold_into(arrivals, sharing, judge)], alerts)
 
 
 def attribute_velocity(
@@ -50,6 +61,7 @@ def attribute_velocity(
     slide: timedelta = timedelta(hours=6),
     min_users: int = 3,
     max_delay: timedelta = DAY,
+    disorder: timedelta = DAY,
 ) -> StreamJob:
     """Keep ``(attr_id, window_start, users, adds)`` for sliding windows in which several users gave an attribute.
 
@@ -57,10 +69,9 @@ def attribute_velocity(
     distinct marks gives exact figures without holding an attribute's users in one place. Open windows are
     reported as they fill.
     """
-    adds = additions(feed)
+    intake = Intake.timely(additions(feed), max_delay, disorder)
     marks = (
-        timely(adds, max_delay)
-        .select("*", F.window("event_at", interval(window), interval(slide)))
+        intake.events.select("*", F.window("event_at", interval(window), interval(slide)))
         .selectExpr("window", "dst", "stack(2, event_id, NULL, NULL, src) AS (event_id, src)")
         .distinct()
     )
@@ -71,42 +82,57 @@ def attribute_velocity(
         .selectExpr("dst AS attr_id", "window.start AS window_start", "users", "adds")
     )
     table = KeyedTable(feed.sparkSession, f"{folder}/velocity", _BUSY_WINDOWS, ["attr_id", "window_start"])
-    writers = [upsert_into(busy, table), set_untimely_aside(adds, max_delay, folder)]
-    return StreamJob(feed.sparkSession, folder, writers, table.read)
+    return StreamJob(feed.sparkSession, folder, [intake.writer(busy, folder, table)], table.read)
+
+
+def watch_list(rings: DataFrame, path: str) -> KeyedTable:
+    """Store, for lookups by id, those ``(id, ring, fraud_users)`` rows whose ring has confirmed fraud."""
+    table = KeyedTable(rings.sparkSession, path, _WATCHED, ["id"], locality="id")
+    table.replace(rings.where("fraud_users > 0"))
+    return table
 
 
-def known_ring_hits(feed: DataFrame, folder: str, watched: DataFrame) -> StreamJob:
-    """Record each add by which an outsider gives an id of a ring with confirmed fraud.
+def known_ring_hits(feed: DataFrame, folder: str, watched: KeyedTable) -> StreamJob:
+    """Record each add by which an outsider gives an id of a ring on a ``watch_list``.
 
-    ``watched`` is a stored table ``(id, ring, fraud_users)`` of all ids in such rings; each batch reads it.
+    Alerts are keyed on the event, so replays need no state, and an add counts however late it is delivered.
     """
     alerts = KeyedTable(feed.sparkSession, f"{folder}/ring_hits", _RING_HITS, ["event_id"])
 
     def record(adds: DataFrame, batch: int) -> None:
-        hits = skew_join(adds, watched.withColumnRenamed("id", "dst"), "dst")
-        alerts.merge(skew_join(hits, watched.selectExpr("id AS src", "ring"), ["src", "ring"], "anti"), batch)
+        known = materialize(watched.lookup(link_ends(adds)))
+        hits = skew_join(adds.distinct(), known.withColumnRenamed("id", "dst"), "dst")
+        alerts.merge(skew_join(hits, known.selectExpr("id AS src", "ring"), ["src", "ring"], "anti"), batch)
 
-    adds = first_deliveries(additions(feed)).select("event_id", "src", "dst")
+    adds = additions(feed).select("event_id", "src", "dst")
     return StreamJob(feed.sparkSession, folder, [fold_into(adds, alerts, record)], alerts.read)
 
 
+def _lanes(spark: SparkSession, folder: str) -> int:
+    """A number that grows with the cluster. It is fixed at a job's first start, because its state depends on it."""
+    files = Folder(spark, folder)
+    if not files.has("lanes.json"):
+        files.publish_json("lanes.json", {"lanes": 2 * math.isqrt(shuffle_partitions(spark))})
+    return files.read_json("lanes.json")["lanes"]
+
+
 def attribute_handovers(
     feed: DataFrame,
     folder: str,
     ignored_ids: DataFrame,
     within: timedelta = DAY,
     max_delay: timedelta = DAY,
-    lanes: int = 8,
+    disorder: timedelta = DAY,
 ) -> StreamJob:
     """Record each pair of a remove and, at most ``within`` later, another user's add of the same attribute.
 
-    The adds of an attribute are dealt over ``lanes`` partitions and its removes, which are rarer, are copied
-    to each. ``lanes`` must stay the same for the life of a folder.
+    The adds of an attribute are dealt over several lanes, and its removes, which are rarer, are copied to each.
     """
-    events = timely(without_ids(usable_events(feed), ignored_ids), max_delay)
+    spark, lanes = feed.sparkSession, _lanes(feed.sparkSession, folder)
+    intake = Intake.timely(without_ids(usable_events(feed), ignored_ids), max_delay, disorder)
 
     def side(kind: str, user: str) -> DataFrame:
-        once = events.where(f"change_kind = '{kind}'").dropDuplicates(["event_id", "event_at"])
+        once = intake.events.where(f"change_kind = '{kind}'").dropDuplicates(["event_id", "event_at"])
         names = {"event_id": f"{kind}_event_id", "dst": f"{kind}_attr", "src": user, "event_at": f"{kind}_at"}
         return once.select(*names).withColumnsRenamed(names)
 
@@ -124,6 +150,5 @@ def attribute_handovers(
         "to_user",
         micros_between("remove_at", "add_at").alias("gap_micros"),
     )
-    stored = feed.sparkSession.read.schema(pairs.schema)
-    writer = append_to(pairs, folder, "handovers")
-    return StreamJob(feed.sparkSession, folder, [writer], lambda: stored.parquet(f"{folder}/handovers"))
+    table = KeyedTable(spark, f"{folder}/handovers", _HANDOVERS, ["remove_event_id", "add_event_id"])
+    return StreamJob(spark, folder, [intake.writer(pairs, folder, table).outputMode("append")], table.read)

@@ -1,34 +1,74 @@
-"""Dropping replays from the feed with bounded state.
+"""Keeping a stream's state bounded without losing events.
 
-The feed is expected in the order of ``received_at``, give or take ``DISORDER``.
+State can only expire if the feed comes roughly in the order of ``received_at``. How roughly is each job's ``disorder``.
+An event that is delivered later still, a *straggler*, can no longer be counted, nor told from a replay. It is set aside
+in the table ``stragglers``, from which it can be examined, or counted by a run with a wider ``disorder``.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ringtrace.functions.times import DAY, interval
-from ringtrace.sources.feed import is_timely
-from ringtrace.streaming.job import append_to
+from ringtrace.functions.times import interval
+from ringtrace.plans.concurrency import concurrently
+from ringtrace.sinks.table import KeyedTable
+from ringtrace.sources.feed import FEED_SCHEMA, is_timely
+from ringtrace.streaming.job import Fold, fold_into
 
-DISORDER = DAY
 
+def side_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
+    """A job's ``stragglers``, ``untimely`` events or ``quarantine``. Each holds an event once, however often it came."""
+    return KeyedTable(spark, f"{folder}/{name}", FEED_SCHEMA, ["event_id"])
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """Each event once, however late it happened. A replay keeps its ``received_at``, so state can expire on it."""
-    return events.withWatermark("received_at", interval(DISORDER)).dropDuplicates(["event_id", "received_at"])
 
+@dataclass(frozen=True)
+class Intake:
+    """The ``events`` that a job works on, watermarked on the column ``clock``, and those it sets ``aside`` by name."""
 
-def timely(events: DataFrame, max_delay: timedelta) -> DataFrame:
-    """The events received within ``max_delay``, under a watermark that none of them can fall behind.
+    events: DataFrame
+    clock: str
+    aside: dict[str, DataFrame]
 
-    Filtering comes first, so a sender's wrong clock cannot push the watermark ahead.
-    """
-    return events.where(is_timely(max_delay)).withWatermark("event_at", interval(max_delay + DISORDER))
+    @classmethod
+    def timely(cls, events: DataFrame, max_delay: timedelta, disorder: timedelta) -> Intake:
+        """The events received within ``max_delay``. Filtering comes first, so a wrong clock cannot move the watermark."""
+        timely = events.where(is_timely(max_delay)).withWatermark("event_at", interval(max_delay + disorder))
+        return cls(timely, "event_at", {"untimely": events.where(~is_timely(max_delay))})
 
+    @property
+    def first_deliveries(self) -> DataFrame:
+        return self.events.dropDuplicates(["event_id", self.clock])
 
-def set_untimely_aside(events: DataFrame, max_delay: timedelta, folder: str) -> DataStreamWriter:
-    return append_to(events.where(~is_timely(max_delay)), folder, "untimely")
+    def writer(self, results: DataFrame, folder: str, table: KeyedTable, fold: Fold | None = None) -> DataStreamWriter:
+        """Write the side tables, and ``fold`` the ``results`` into ``table``; by default they are merged.
+
+        Spark does not say which rows a watermark drops. So the same query also emits each batch's events twice, once
+        through a step that drops nothing but those rows; the difference is the stragglers.
+        """
+        stamped = self.events.withColumn("batch_at", F.current_timestamp())
+        in_time = stamped.dropDuplicates(["event_id", self.clock, "batch_at"]).drop("batch_at")
+        stream = results.selectExpr("'results' AS branch", "struct(*) AS result")
+        for name, events in {"arrived": self.events, "in_time": in_time, **self.aside}.items():
+            stream = stream.unionByName(events.selectExpr(f"'{name}' AS branch", "struct(*) AS event"), True)
+
+        def write(rows: DataFrame, batch: int) -> None:
+            def branch(name: str) -> DataFrame:
+                return rows.where(F.col("branch") == name).select("event.*")
+
+            def set_aside(name: str, events: DataFrame) -> None:
+                side = side_table(table.spark, folder, name)
+                if not side.has_batch(batch) and not events.isEmpty():
+                    side.merge(events.distinct(), batch)
+
+            sides = {name: branch(name) for name in self.aside}
+            sides["stragglers"] = branch("arrived").join(branch("in_time"), "event_id", "anti")
+            concurrently(table.spark, *(partial(set_aside, *side) for side in sides.items()))
+            (fold or table.merge)(rows.where("branch = 'results'").select("result.*"), batch)
+
+        return fold_into(stream, table, write)

@@ -7,15 +7,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtrace.functions.times import DAY, micros, utc_date
+from ringtrace.functions.times import DAY, interval, micros, utc_date
 from ringtrace.sinks.table import KeyedTable
 from ringtrace.sources.feed import delay_micros, is_usable
-from ringtrace.streaming.events import first_deliveries
-from ringtrace.streaming.job import StreamJob, append_to, upsert_into
+from ringtrace.streaming.events import Intake
+from ringtrace.streaming.job import StreamJob
 
 
-def feed_health(feed: DataFrame, folder: str, max_delay: timedelta = DAY) -> StreamJob:
+def feed_health(feed: DataFrame, folder: str, max_delay: timedelta = DAY, disorder: timedelta = DAY) -> StreamJob:
     """Keep daily counts of deliveries, and of distinct, unusable, late and early events; quarantine the unusable."""
+    # A replay keeps its ``received_at``, so state can expire on that, however late the event happened.
+    events = feed.withWatermark("received_at", interval(disorder))
+    intake = Intake(events, "received_at", {"quarantine": feed.where(~is_usable())})
 
     def facts(rows: DataFrame, is_event: bool) -> DataFrame:
         return rows.select(
@@ -27,7 +30,7 @@ def feed_health(feed: DataFrame, folder: str, max_delay: timedelta = DAY) -> Str
 
     daily = (
         facts(feed, is_event=False)
-        .union(facts(first_deliveries(feed), is_event=True))
+        .union(facts(intake.first_deliveries, is_event=True))
         .groupBy("received_on")
         .agg(
             F.expr("count_if(NOT is_event) AS deliveries"),
@@ -39,5 +42,4 @@ def feed_health(feed: DataFrame, folder: str, max_delay: timedelta = DAY) -> Str
     )
     schema = "received_on date, deliveries bigint, events bigint, unusable bigint, late bigint, early bigint"
     table = KeyedTable(feed.sparkSession, f"{folder}/health", schema, ["received_on"])
-    writers = [upsert_into(daily, table), append_to(feed.where(~is_usable()), folder, "quarantine")]
-    return StreamJob(feed.sparkSession, folder, writers, table.read)
+    return StreamJob(feed.sparkSession, folder, [intake.writer(daily, folder, table)], table.read)

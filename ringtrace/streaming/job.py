@@ -13,6 +13,8 @@ from ringtrace.plans.scratch import save, scratch_scope
 from ringtrace.plans.settings import defaults
 from ringtrace.sinks.table import KeyedTable
 
+Fold = Callable[[DataFrame, int], None]
+
 # No job waits for a watermark before it emits, so a batch without data would only expire state early.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -63,7 +65,7 @@ def upsert_into(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return _once_per_batch(stream, table, table.merge)
 
 
-def fold_into(stream: DataFrame, table: KeyedTable, fold: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def fold_into(stream: DataFrame, table: KeyedTable, fold: Fold) -> DataStreamWriter:
     """Call ``fold(rows, batch)`` for each batch; its last step must write ``table`` under that batch number.
 
     The rows are stored first. So ``fold`` may read them often, and does so in the table's own session,
@@ -77,7 +79,7 @@ def fold_into(stream: DataFrame, table: KeyedTable, fold: Callable[[DataFrame, i
     return _once_per_batch(stream, table, fold_stored)
 
 
-def _once_per_batch(stream: DataFrame, table: KeyedTable, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def _once_per_batch(stream: DataFrame, table: KeyedTable, write: Fold) -> DataStreamWriter:
     def on_batch(rows: DataFrame, batch: int) -> None:
         if table.has_batch(batch):
             # A batch replayed after a crash must still run, or the stream's own state would miss it.

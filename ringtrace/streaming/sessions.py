@@ -11,15 +11,20 @@ from ringtrace.functions.times import DAY, micros, time_slot
 from ringtrace.plans.skew import skew_join
 from ringtrace.sinks.table import KeyedTable
 from ringtrace.sources.feed import usable_events
-from ringtrace.streaming.events import DISORDER, set_untimely_aside, timely
-from ringtrace.streaming.job import StreamJob, fold_into
+from ringtrace.streaming.events import Intake
+from ringtrace.streaming.job import StreamJob
 
 _SESSION = "user_id string, first_at timestamp, last_at timestamp, adds bigint, removes bigint"
 _KEY = ["user_id", "first_at"]
+_WATERMARK_STEP = timedelta(milliseconds=1)
 
 
 def user_sessions(
-    feed: DataFrame, folder: str, gap: timedelta = timedelta(minutes=30), max_delay: timedelta = DAY
+    feed: DataFrame,
+    folder: str,
+    gap: timedelta = timedelta(minutes=30),
+    max_delay: timedelta = DAY,
+    disorder: timedelta = DAY,
 ) -> StreamJob:
     """Keep each user's sessions, open ones included: ``first_at``, ``last_at``, ``adds``, ``removes``, ``attributes``.
 
@@ -27,21 +32,21 @@ def user_sessions(
     Instead, sessions that can still change are kept as one row per attribute, and each batch is merged into
     them. Once no timely event can reach a session, it is summed up and never touched again.
     """
-    spark, events = feed.sparkSession, usable_events(feed)
+    spark, intake = feed.sparkSession, Intake.timely(usable_events(feed), max_delay, disorder)
     recent = KeyedTable(spark, f"{folder}/recent", f"{_SESSION}, dst string, is_final boolean", [*_KEY, "dst"])
     final = KeyedTable(spark, f"{folder}/sessions", f"{_SESSION}, attributes bigint", _KEY)
 
     def advance(arrived: DataFrame, batch: int) -> None:
         if not recent.has_batch(batch):
-            newest = arrived.selectExpr("unix_micros(max(last_at))").first()[0]
-            if newest is None:
-                return
-            merged = _merge_spans(recent.read().where("NOT is_final").drop("is_final").union(arrived), gap)
-            horizon = newest - micros(max_delay + DISORDER + gap)
-            recent.replace(merged.withColumn("is_final", F.unix_micros("last_at") < horizon), batch)
+            still_open = recent.read().where("NOT is_final").drop("is_final")
+            # The watermark that drops rows from the next batch does not yet reflect this one.
+            newest = F.lit(still_open.selectExpr("unix_micros(max(last_at))").first()[0]).cast("bigint")
+            is_final = F.unix_micros("last_at") < newest - micros(max_delay + disorder + gap + _WATERMARK_STEP)
+            merged = _merge_spans(still_open.union(arrived), gap)
+            recent.replace(merged.withColumn("is_final", is_final.eqNullSafe(True)), batch)
         final.merge(_summed_up(recent.read().where("is_final")), batch)
 
-    spans = timely(events, max_delay).dropDuplicates(["event_id", "event_at"]).selectExpr(
+    spans = intake.first_deliveries.selectExpr(
         "src AS user_id",
         "event_at AS first_at",
         "event_at AS last_at",
@@ -52,7 +57,7 @@ def user_sessions(
     return StreamJob(
         spark,
         folder,
-        [fold_into(spans, final, advance), set_untimely_aside(events, max_delay, folder)],
+        [intake.writer(spans, folder, final, advance)],
         lambda: final.read().union(_summed_up(recent.read().where("NOT is_final"))),
     )
 

@@ -2,9 +2,11 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
 from ringtrace.analytics.growth import ring_growth_monthly
+from ringtrace.maintenance import ring_table
 from ringtrace.maintenance.history import links_as_of, validity_periods
 from ringtrace.maintenance.link_table import LinkTable
 from ringtrace.maintenance.resume import BuildStopped, ForeignProgressError, build_rings
@@ -49,6 +51,39 @@ def test_new_links_join_stored_rings_and_can_be_added_again(spark, frame, tmp_pa
         assert keyed(table.read()) == brute.components(LINKS + added)
 
 
+def test_ten_new_links_read_a_small_share_of_a_large_table_and_rewrite_no_member(spark, frame, tmp_path, monkeypatch):
+    links = [(f"u{number}", "hub" if number % 2 else f"own{number}") for number in range(8000)]
+    added = [("a", "hub")] * 8 + [("u0", "u2"), ("u2", "hub")]
+    table, read, scan = RingTable(spark, str(tmp_path)), set(), RingTable._scan
+
+    def recording_scan(*arguments):
+        rows = scan(*arguments)
+        read.update(rows.inputFiles())
+        return rows
+
+    with settings(spark, {ROWS_PER_TASK: "200"}), monkeypatch.context() as patch:
+        table.replace(frame(brute.components(links).items(), "id string, ring string"))
+        files = len(list(tmp_path.rglob("*.parquet")))
+        patch.setattr(RingTable, "_scan", recording_scan)
+        table.add_links(frame(added))
+    assert len(read) < files / 10
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("data/1-*/*.parquet")) == 4
+    assert keyed(table.read()) == brute.components(links + added)
+
+
+@pytest.mark.parametrize("budget", [1, 1000])
+def test_renamed_rings_can_be_renamed_again_and_split(spark, frame, tmp_path, budget, monkeypatch):
+    table, links = RingTable(spark, str(tmp_path)), list(LINKS)
+    table.rebuild(frame(links))
+    monkeypatch.setattr(ring_table, "rows_per_task", lambda _: budget)
+    for link in [("e", "3"), ("d", "1"), ("a", "0")]:
+        table.add_links(frame([link]))
+        links.append(link)
+        assert keyed(table.read()) == brute.components(links)
+    table.apply_feed(frame(links), frame([event(1, "e", "3", "remove", 0)], FEED_SCHEMA))
+    assert keyed(table.read()) == brute.components([link for link in links if link != ("e", "3")])
+
+
 def test_removals_split_stored_rings_and_can_be_applied_again(spark, frame, tmp_path):
     table = RingTable(spark, str(tmp_path))
     table.rebuild(frame(LINKS))
