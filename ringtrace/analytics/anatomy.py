@@ -9,13 +9,13 @@ from ringtrace.analytics.rings import linking_components, ring_user_counts
 from ringtrace.analytics.variants import ties_within, user_rings
 from ringtrace.functions.ids import is_user
 from ringtrace.operators.betweenness import member_betweenness
-from ringtrace.operators.communities import commonest_labels
+from ringtrace.operators.communities import most_modular_labels
 from ringtrace.operators.components import with_component
 from ringtrace.operators.cuts import cut_vertices
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.links import link_ends, mirror
 from ringtrace.operators.paths import nearest_sources, source_paths
-from ringtrace.operators.programs import with_own_edges
+from ringtrace.operators.programs import Network
 from ringtrace.operators.skeleton import Skeleton
 from ringtrace.operators.views import from_users, user_vertices
 from ringtrace.plans.scratch import materialize, save
@@ -88,7 +88,7 @@ def user_reach(links: DataFrame, hops: int = 4, precision_bits: int = 12) -> Dat
     if hops < 1:
         raise ValueError("hops must be at least 1")
     skeleton = Skeleton(links)
-    with with_own_edges(Graph.from_links(skeleton.edges), "all") as adjacency:
+    with Network(Graph.from_links(skeleton.edges), "all") as adjacency:
         first = adjacency.follow(skeleton.users).groupBy(F.expr("dst AS id"))
         sketches = first.agg(F.hll_sketch_agg("src", precision_bits).alias("users"))
         for _ in range(hops - 1):
@@ -99,13 +99,13 @@ def user_reach(links: DataFrame, hops: int = 4, precision_bits: int = 12) -> Dat
     return users.selectExpr("id AS user_id", "coalesce(reach, 1) AS reach")
 
 
-def ring_communities(links: DataFrame, min_users: int = 20, rounds: int = 6, trusted_degree: int = 10) -> DataFrame:
+def ring_communities(links: DataFrame, min_users: int = 20, trusted_degree: int = 10) -> DataFrame:
     """Split the rings of at least ``min_users`` users into connected, closely linked communities.
 
-    Ids adopt the commonest label around them. The vote of an id with more than ``trusted_degree`` neighbours
-    is thinned out in proportion, so a shared account or a public place cannot overrule a household, yet
-    still gathers those who have no better tie. The rows are ``user_id``, ``ring``, ``community`` (its smallest
-    user) and ``community_users``.
+    Ids adopt the commonest label around them, for as long as that raises the modularity. The vote of an id with more
+    than ``trusted_degree`` neighbours is thinned out in proportion, so a shared account or a public place cannot
+    overrule a household. A user whose only tie is to a shared account stays alone. The rows are ``user_id``, ``ring``,
+    ``community`` (its smallest user) and ``community_users``.
     """
     skeleton = Skeleton(links)
     ids = materialize(_in_rings_of(skeleton.components, min_users))
@@ -113,7 +113,7 @@ def ring_communities(links: DataFrame, min_users: int = 20, rounds: int = 6, tru
     votes = f"ceil({_FULL_VOTE} * least(1, {trusted_degree} / degree)) AS votes"
     cast = with_totals(mirror(edges), "src", degree=F.count("*")).selectExpr("src", "dst", votes)
     own = cast.groupBy("dst").max("votes").select("dst", "*")
-    labels = user_vertices(commonest_labels(Graph(link_ends(edges).distinct(), cast.union(own)), rounds))
+    labels = user_vertices(most_modular_labels(Graph(link_ends(edges).distinct(), cast.union(own))))
 
     # Equal labels make a community only where their users are in contact.
     contacts = skew_join(from_users(edges), labels.toDF("src", "label"), "src").union(labels.select("id", "*"))

@@ -10,7 +10,7 @@ from ringtrace.analytics.rings import linking_components
 from ringtrace.functions.ids import id_type, is_user
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.paths import nearest_sources
-from ringtrace.operators.programs import exchange, run_rounds, with_own_edges
+from ringtrace.operators.programs import Network, run_rounds
 from ringtrace.operators.skeleton import Skeleton
 from ringtrace.operators.views import user_vertices
 from ringtrace.plans.scratch import materialize
@@ -51,10 +51,11 @@ def fraud_risk(links: DataFrame, reports: DataFrame, rounds: int = 10, damping:
     start = vertices.where(takes_part).selectExpr(
         "id", "base", "degree", f"{damping}D * leaves / greatest(degree, 1) AS echo", "base AS risk", "0D AS earlier"
     )
-    with with_own_edges(Graph(start, skeleton.edges), "all") as adjacency:
+    with Network(Graph(start, skeleton.edges), "all") as network:
 
-        def step(state: DataFrame, _: int) -> DataFrame:
-            inbox = exchange(adjacency, state, F.expr("if(risk > 0, try_divide(risk, degree), NULL)"), F.sum)
+        def step(state: DataFrame, round_no: int) -> DataFrame:
+            share = F.try_divide("risk", "degree")
+            inbox = network.exchange(state, round_no, "risk > 0", share, F.sum, carry=start.columns[1:])
             risk = f"(1 - {damping}) * base + {damping}D * (coalesce(combined, 0) + echo * earlier) AS risk"
             return inbox.selectExpr("id", "base", "degree", "echo", risk, "risk AS earlier", "idle")
 

@@ -19,21 +19,22 @@ class Adjacency:
     A hub's edges are dealt out over many partitions, and its value is copied to each of them. The cache
     is backed by a written table, so a lost executor costs only a reread. Use it in a ``with`` block,
     and save whatever must outlive the block. Set ``chained`` if several rounds will run as one query.
+    A sender that has the edge column ``kind`` follows only the edges of its own kind.
     """
 
-    def __init__(self, edges: DataFrame, chained: bool = False):
+    def __init__(self, edges: DataFrame, chained: bool = False, kind: str | None = None):
         spark = edges.sparkSession
         self._stored = save(edges)
         # Rounded up to a power of two, so that graphs of similar size share a session.
-        partitions = 1 << (tasks_for(spark, self._stored.count) - 1).bit_length()
+        self.partitions = partitions = 1 << (tasks_for(spark, self._stored.count) - 1).bit_length()
         if chained:
             self._stored = replace(self._stored, rows=self._stored.read_in(fixed_plan_session(spark, partitions)))
         rows, self._hubs = split_hot_keys(self._stored, "src", rows_per_task(spark))
-        self._keys = ["id", "part"]
+        self._keys, self._kinds = ["id", "part"], [kind] if kind else []
         if self._hubs is None:
             rows, self._keys = rows.drop("part"), ["id"]
         placed = rows.withColumnRenamed("src", "id").repartition(partitions, *self._keys)
-        self._cached = placed.sortWithinPartitions(*self._keys).persist()
+        self._cached = placed.sortWithinPartitions(*self._keys, *self._kinds).persist()
         if not chained:
             # Adaptive execution trusts a cache's partitioning only once the cache is filled.
             self._cached.count()
@@ -52,7 +53,7 @@ class Adjacency:
             part = F.expr("explode(sequence(0, coalesce(parts, 1) - 1))")
             hubs = self._hubs.lookup.toDF("id", "parts")
             senders = senders.join(hubs, "id", "left").withColumn("part", part).drop("parts")
-        return self._edges.join(senders, self._keys)
+        return self._edges.join(senders, [*self._keys, *(kind for kind in self._kinds if kind in senders.columns)])
 
     def waves(self, start: DataFrame, carry: Sequence[Column], by: Sequence[str] = ()) -> Iterator[Saved]:
         """Search mirrored edges breadth first, and yield the vertices first reached at each ``distance``.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +10,12 @@ from ringtrace.operators import kernels
 from ringtrace.operators.adjacency import Adjacency
 from ringtrace.operators.blocks import run_kernel, split_by_size, with_marks
 from ringtrace.operators.links import mirror, scoped_edges
-from ringtrace.plans.scratch import materialize, read_together, save
+from ringtrace.plans.scratch import Saved, materialize, read_together, save
 from ringtrace.plans.settings import tasks_for
 from ringtrace.plans.skew import skew_join, top_per_group, with_totals
 
 _SOURCES_PER_TASK = 32
+_SOURCES_PER_SWEEP = 32
 
 
 def member_betweenness(edges: DataFrame, members: DataFrame, sources: int, seed: int) -> DataFrame:
@@ -55,18 +54,27 @@ def _shares_in_tasks(edges: DataFrame, marks: DataFrame, tasks: int) -> DataFram
 
 
 def _shares_by_waves(edges: DataFrame) -> DataFrame:
-    """Count shortest paths outwards from all sources at once, then hand their shares back wave by wave."""
-    targets = edges.where("mark > 0").selectExpr("src AS id", "1 AS is_target")
-    start = edges.where("mark > 1").selectExpr("src AS id", "src AS source", "1D AS paths")
+    """Sweep from a few sources at a time, so that storage holds a small multiple of the vertices at any moment."""
+    targets = save(edges.where("mark > 0").selectExpr("src AS id", "mark"), last=F.max("mark"))
     with Adjacency(mirror(edges.where("mark = 0").select("src", "dst"))) as adjacency:
-        waves = list(adjacency.waves(start, [F.sum("paths").alias("paths")], by=["source"]))
-        handed = [save(waves[-1].rows.selectExpr("id", "source", "paths", "0D AS share"))]
-        for farther, nearer in pairwise(reversed(waves[1:])):
-            owed = skew_join(handed[-1].rows, targets, "id", "left").selectExpr(
-                "id", "source", "(coalesce(is_target, 0) + share) / paths AS per_path"
-            )
-            inflow = adjacency.follow(owed).groupBy(F.expr("dst AS id"), "source").agg(F.expr("sum(per_path) AS owed"))
-            shares = nearer.rows.join(inflow, ["id", "source"], "left")
-            handed.append(save(shares.selectExpr("id", "source", "paths", "paths * coalesce(owed, 0) AS share")))
-            farther.discard()
-    return read_together(handed).select("id", "share")
+        firsts = range(2, targets.totals["last"] + 1, _SOURCES_PER_SWEEP)
+        batches = (targets.rows.where(F.col("mark").between(first, first + _SOURCES_PER_SWEEP - 1)) for first in firsts)
+        return read_together([_sweep(adjacency, sources, targets.rows) for sources in batches])
+
+
+def _sweep(adjacency: Adjacency, sources: DataFrame, targets: DataFrame) -> Saved:
+    """Count shortest paths outwards from the sources, hand their shares back wave by wave, and keep only the sums."""
+    start = sources.selectExpr("id", "id AS source", "1D AS paths")
+    waves = list(adjacency.waves(start, [F.sum("paths").alias("paths")], by=["source"]))
+    handed = [save(waves[-1].rows.selectExpr("id", "source", "paths", "0D AS share"))]
+    for nearer in reversed(waves[1:-1]):
+        owed = skew_join(handed[-1].rows, targets, "id", "left").selectExpr(
+            "id", "source", "(int(mark IS NOT NULL) + share) / paths AS per_path"
+        )
+        inflow = adjacency.follow(owed).groupBy(F.expr("dst AS id"), "source").agg(F.expr("sum(per_path) AS owed"))
+        shares = nearer.rows.join(inflow, ["id", "source"], "left")
+        handed.append(save(shares.selectExpr("id", "source", "paths", "paths * coalesce(owed, 0) AS share")))
+    total = save(read_together(handed).where("share > 0").groupBy("id").agg(F.sum("share").alias("share")))
+    for table in (*waves, *handed):
+        table.discard()
+    return total

@@ -15,6 +15,9 @@ from ringtrace.plans.skew import skew_join
 
 Kernel = Callable[[Block], Columns]
 
+# A component of this many edges delays nobody, whatever its share of a small graph.
+_NEVER_OVERSIZED = 5000
+
 
 def run_kernel(edges: DataFrame, kernel: Kernel, columns: str) -> DataFrame:
     """Apply a kernel to each partition. In ``columns``, ``{id}`` stands for the type of the ids."""
@@ -30,8 +33,12 @@ def with_marks(edges: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def split_by_size(edges: Saved) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the edges of components that fit a task from those of oversized ones (None if there are none)."""
-    limit = rows_per_task(edges.rows.sparkSession)
+    """Separate the edges of components that fit a task from those of oversized ones (None if there are none).
+
+    A component is oversized if it exceeds the task budget, or if it dominates the graph: then its task would do most
+    of the work while the others wait.
+    """
+    limit = min(rows_per_task(edges.rows.sparkSession), max(edges.count // 4, _NEVER_OVERSIZED))
     if edges.count > limit:
         oversized = save(edges.rows.groupBy("component").count().where(f"count > {limit}").drop("count"))
         if oversized.count:
@@ -46,8 +53,8 @@ def solve_by_component(
     """Run an algorithm of many rounds on edges that carry their ``component``.
 
     Nearly all components of an identity graph are tiny, and paying a cluster-wide shuffle for each of
-    their rounds is waste. Components within the task budget are shuffled once, many to a task, and
-    finished by ``kernel``. Larger ones never meet in a task: ``with_joins`` gets their edges and computes
+    their rounds is waste. They are shuffled once, many to a task, and
+    finished by ``kernel``. Oversized ones never meet in a task: ``with_joins`` gets their edges and computes
     the same columns in distributed rounds.
     """
     saved = save(edges)

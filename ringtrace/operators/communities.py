@@ -9,25 +9,58 @@ from ringtrace.operators.adjacency import Adjacency
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.links import mirror, simple_edges
 from ringtrace.operators.programs import run_rounds
+from ringtrace.plans.scratch import save
 from ringtrace.plans.skew import with_totals
 
 
-def commonest_labels(ballots: Graph, rounds: int) -> DataFrame:
-    """``(id, label)`` after all vertices have adopted, ``rounds`` times, the label with the most votes.
+def _vote(ballots: Adjacency, labels: DataFrame) -> DataFrame:
+    """``(id, label)`` once every vertex has adopted the label with the most votes; ties go to the smallest label.
 
-    An edge of ``ballots`` casts its whole-numbered ``votes`` at ``dst`` for the label of ``src``; every vertex
-    needs an edge to itself. Labels start as the ids, and ties go to the smallest label.
+    An edge casts its whole-numbered ``votes`` at ``dst`` for the label of ``src``; every vertex needs an edge to itself.
     """
+    tally = ballots.follow(labels).groupBy("dst", "label").agg(F.expr("-sum(votes) AS behind"))
+    winners = tally.groupBy("dst").agg(F.expr("min(struct(behind, label)) AS winner"))
+    return winners.selectExpr("dst AS id", "winner.label")
+
+
+def commonest_labels(ballots: Graph, rounds: int) -> DataFrame:
+    """``(id, label)`` after exactly ``rounds`` votes. Labels start as the ids."""
     with Adjacency(ballots.edges, chained=True) as adjacency:
 
         def step(state: DataFrame, _: int) -> DataFrame:
-            tally = adjacency.follow(state).groupBy("dst", "label").agg(F.expr("-sum(votes) AS behind"))
-            winners = tally.groupBy("dst").agg(F.expr("min(struct(behind, label)) AS winner"))
-            return winners.selectExpr("dst AS id", "winner.label", "0 AS idle")
+            # Votes can swing back and forth for ever, so only the number of rounds ends this run.
+            return _vote(adjacency, state).withColumn("idle", F.lit(0))
 
         return run_rounds(ballots.vertices.selectExpr("id", "id AS label"), step, rounds).rows.select("id", "label")
 
 
+def most_modular_labels(ballots: Graph) -> DataFrame:
+    """``(id, label)`` from voting for as long as the modularity of the labels rises, without a limit on the rounds.
+
+    Labels are judged after every second vote, because on a bipartite graph they swing between the sides.
+    """
+    with Adjacency(ballots.edges, chained=True) as adjacency:
+        best, best_score = save(ballots.vertices.selectExpr("id", "id AS label")), -1.0
+        while True:
+            labels = save(_vote(adjacency, _vote(adjacency, best.rows)))
+            if (score := _modularity(adjacency, labels.rows)) <= best_score:
+                labels.discard()
+                return best.read_in(ballots.edges.sparkSession)
+            best.discard()
+            best, best_score = labels, score
+
+
+def _modularity(mirrored: Adjacency, labels: DataFrame) -> float:
+    """The share of edges that lie within a label, less the share that chance would put there."""
+    arcs = mirrored.follow(labels).where("src <> dst").groupBy(F.expr("dst AS id"), F.expr("label AS heard")).count()
+    groups = arcs.groupBy("heard").agg(F.sum("count").alias("ends"))
+    within = arcs.join(labels.toDF("id", "heard"), ["id", "heard"])
+    rows = groups.selectExpr("ends", "0L AS within").union(within.selectExpr("0L", "count"))
+    # Summed exactly, so that equal labellings get equal scores in any order of the rows.
+    squares = "sum(CAST(ends AS decimal(18, 0)) * ends)"
+    return rows.selectExpr(f"coalesce(sum(within) / sum(ends) - {squares} / pow(sum(ends), 2), 0)").first()[0]
+
+
 def label_communities(graph: Graph, rounds: int = 10) -> DataFrame:
     """``(id, community, community_size)``, with one vote for the vertex itself and for each neighbour."""
     voters = mirror(simple_edges(graph.edges)).union(graph.vertices.select("id", "id"))

@@ -18,7 +18,7 @@ from ringtrace.operators import kernels
 from ringtrace.operators.blocks import run_kernel
 from ringtrace.plans.scratch import BROADCAST_BYTES, Saved, materialize, save
 from ringtrace.plans.settings import rows_per_task
-from ringtrace.plans.skew import rebalance, skew_join, with_totals
+from ringtrace.plans.skew import gather_within_budget, rebalance, skew_join, with_totals
 
 _ROW_OVERHEAD_BYTES = 48
 
@@ -40,7 +40,7 @@ def measured_components(edges: DataFrame) -> DataFrame:
 
 
 def _contract_fully(edges: DataFrame, only: Column | None, keep: Callable[..., Saved]) -> list[Saved]:
-    levels = [_contract(rebalance(edges, "src"), "is_src DESC, piece", only, keep)]
+    levels = [_contract(gather_within_budget(edges, "src"), "is_src DESC, piece", only, keep)]
     while levels[-1].totals["bridges"] > rows_per_task(edges.sparkSession):
         levels.append(_contract(_scatter(_bridges(levels[-1]), seed=len(levels)), "piece", None, keep))
     return levels

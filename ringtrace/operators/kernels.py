@@ -7,10 +7,8 @@ the block, never on their order, so a retried task repeats it exactly.
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +41,6 @@ class Arcs:
         shift = np.repeat(self._end[vertices] - np.cumsum(degree), degree)
         return self._by_tail[np.arange(len(shift)) + shift]
 
-    def neighbours(self, vertex: int) -> Iterator[int]:
-        end = self._end[vertex]
-        return iter(self.heads[self._by_tail[end - self._degree[vertex] : end]].tolist())
-
 
 class Block:
     """One task's edges, with every id replaced by its rank, so that smaller numbers are smaller ids."""
@@ -274,35 +268,40 @@ def path_shares(block: Block) -> Columns:
     return {"id": block.ids.take(between), "share": total[between]}
 
 
+def _cycle_groups(block: Block, parent: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    """Group the vertices whose edges to their parents in a breadth-first tree lie on common cycles."""
+    crossing = (block.src != block.dst) & (parent[block.src] != block.dst) & (parent[block.dst] != block.src)
+    one, other = block.src[crossing], block.dst[crossing]
+    ties = [np.stack([one, other])]
+    # The two ends of an edge outside the tree climb until they meet.
+    while len(one):
+        above_one = np.where(depth[one] >= depth[other], parent[one], one)
+        above_other = np.where(depth[other] >= depth[one], parent[other], other)
+        apart = above_one != above_other
+        ties += [np.stack([one, above])[:, apart] for above in (above_one, above_other)]
+        one, other = np.divmod(_distinct(above_one[apart] * block.size + above_other[apart]), block.size)
+    return roots(block.size, *np.hstack(ties))
+
+
 def cut_vertices(block: Block) -> Columns:
-    """The vertices whose removal leaves several pieces with marked vertices, by depth-first search."""
-    neighbours, own = block.both_ways.neighbours, np.sign(block.marks()).tolist()
-    entered, lowest, below = [0] * block.size, [0] * block.size, list(own)
-    clock, cuts = count(1), []
-    for root in range(block.size):
-        if entered[root]:
-            continue
-        entered[root] = lowest[root] = next(clock)
-        trail, split_off = [(root, neighbours(root))], defaultdict(list)
-        while trail:
-            vertex, untried = trail[-1]
-            for other in untried:
-                if not entered[other]:
-                    entered[other] = lowest[other] = next(clock)
-                    trail.append((other, neighbours(other)))
-                    break
-                lowest[vertex] = min(lowest[vertex], entered[other])
-            else:
-                trail.pop()
-                if trail:
-                    parent = trail[-1][0]
-                    lowest[parent] = min(lowest[parent], lowest[vertex])
-                    below[parent] += below[vertex]
-                    if lowest[vertex] >= entered[parent]:
-                        split_off[parent].append(below[vertex])
-        for vertex, sizes in split_off.items():
-            sizes = [size for size in (*sizes, below[root] - sum(sizes) - own[vertex]) if size]
-            if len(sizes) > 1:
-                cuts.append((vertex, len(sizes), max(sizes)))
-    vertices, piece_counts, largest = np.array(cuts, dtype=np.int64).reshape(-1, 3).T
-    return {"id": block.ids.take(vertices), "pieces": piece_counts, "largest_piece": largest}
+    """The vertices whose removal leaves several pieces with marked vertices.
+
+    In a breadth-first tree, removing a vertex cuts off its children cycle group by cycle group, except for its own.
+    """
+    arcs, own, root = block.both_ways, np.sign(block.marks()), roots(block.size, block.src, block.dst)
+    depth = _distances(arcs, np.ones_like(arcs.tails), _distinct(root))
+    parent, downward = np.where(depth == 0, root, _UNREACHED), depth[arcs.tails] < depth[arcs.heads]
+    np.minimum.at(parent, arcs.heads[downward], arcs.tails[downward])
+    below = own.copy()
+    for level in np.split(np.argsort(depth), np.bincount(depth).cumsum())[:0:-1]:
+        np.add.at(below, parent[level], below[level])
+
+    group = _cycle_groups(block, parent, depth)
+    hanging = np.flatnonzero((group != group[parent]) & (below > 0))
+    _, first, piece = np.unique(group[hanging], return_index=True, return_inverse=True)
+    holder, members = parent[hanging[first]], np.bincount(piece, below[hanging]).astype(np.int64)
+    largest = below[root] - own - np.bincount(holder, members, block.size).astype(np.int64)
+    piece_counts = np.bincount(holder, minlength=block.size) + (largest > 0)
+    np.maximum.at(largest, holder, members)
+    cuts = np.flatnonzero(piece_counts > 1)
+    return {"id": block.ids.take(cuts), "pieces": piece_counts[cuts], "largest_piece": largest[cuts]}

@@ -13,7 +13,7 @@ from ringtrace.operators.components import sized_components, with_component
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.labels import smallest_value
 from ringtrace.operators.links import link_ends, simple_edges
-from ringtrace.operators.programs import exchange, run_program, run_rounds, with_own_edges
+from ringtrace.operators.programs import Network, run_program, run_rounds
 from ringtrace.plans.concurrency import concurrently
 from ringtrace.plans.scratch import materialize, save
 from ringtrace.plans.skew import skew_join, with_totals
@@ -68,26 +68,38 @@ def core_numbers(graph: Graph) -> DataFrame:
 
 
 def _cores_by_rounds(edges: DataFrame) -> DataFrame:
-    """Lower each estimate, from the degree, to the largest k that k of the neighbours' estimates reach."""
-    start = materialize(link_ends(edges).groupBy("id").agg(F.count("*").alias("core")))
-    with with_own_edges(Graph(start, edges.select("src", "dst")), "all") as adjacency:
-
-        def step(state: DataFrame, _: int) -> DataFrame:
-            # A hub's neighbours shrink to one row per distinct estimate before they meet in the window.
-            tally = adjacency.follow(state).groupBy(F.expr("dst AS id"), "core")
-            tally = tally.agg(F.expr("count_if(NOT is_own) AS voters"), F.expr("max(if(is_own, idle, NULL)) AS idle"))
+    """Lower each estimate, from the degree, to the largest k that k of the neighbours' estimates reach.
+
+    A vertex keeps a tally of its neighbours by estimate, so only one whose estimate fell has to speak: it withdraws its
+    vote and casts a new one. A tally has no more entries than there are different degrees.
+    """
+    counted = materialize(link_ends(edges).groupBy("id").count())
+    start = counted.selectExpr("id", "count AS core", "0L AS previous", "CAST(map() AS map<bigint, bigint>) AS tally")
+    own = [F.first(name, ignorenulls=True).alias(name) for name in ("core", "tally", "idle")]
+    votes = "if(is_own, map(0L, 0L), map(core, 1L, previous, -1L))"
+    summed = "map_zip_with(tally, news, (estimate, old, new) -> coalesce(old, 0) + coalesce(new, 0))"
+    reached = """aggregate(sort_array(map_entries(tally), false), (0L AS voters, 0L AS best), (so_far, next) ->
+        (so_far.voters + next.value, greatest(so_far.best, least(next.key, so_far.voters + next.value)))).best"""
+
+    with Network(Graph(counted, edges.select("src", "dst")), "all") as network:
+
+        def step(state: DataFrame, round_no: int) -> DataFrame:
+            sent = network.send(state, "idle = 0").selectExpr(
+                "dst AS id",
+                f"explode({votes}) AS (estimate, votes)",
+                *(f"if(is_own, {name}, NULL) AS {name}" for name in ("core", "tally", "idle")),
+            )
+            # A hub's neighbours shrink to one row per estimate before they meet.
+            tallied = sent.groupBy("id", "estimate").agg(F.sum("votes").alias("votes"), *own).groupBy("id")
+            inbox = tallied.agg(F.expr("map_from_entries(collect_list((estimate, votes))) AS news"), *own)
             return (
-                tally.selectExpr("*", "sum(voters) OVER (PARTITION BY id ORDER BY core DESC) AS at_least")
-                .groupBy("id")
-                .agg(
-                    F.expr("max(least(core, at_least)) AS lowered"),
-                    F.expr("max(if(idle IS NULL, NULL, core)) AS own"),
-                    F.expr("max(idle) AS idle"),
-                )
-                .selectExpr("id", "lowered AS core", "if(lowered = own, idle + 1, 0) AS idle")
+                network.wake(inbox, ["core", "tally"], round_no)
+                .selectExpr("id", "core AS previous", "idle", f"map_filter({summed}, (_, n) -> n > 0) AS tally")
+                .selectExpr("*", f"{reached} AS core")
+                .selectExpr("id", "core", "previous", "tally", "if(core = previous, idle + 1, 0) AS idle")
             )
 
-        return run_rounds(start, step, max_rounds=None).rows.selectExpr("id", "int(core)")
+        return run_rounds(start, step, None, resting=network.resting).rows.selectExpr("id", "int(core)")
 
 
 def strong_components(graph: Graph) -> DataFrame:
@@ -130,10 +142,11 @@ def vertex_rank(graph: Graph, rounds: int = 10, damping: float = 0.85) -> DataFr
     per vertex without stopping, and the top-ups are worked out and applied afterwards.
     """
     edges = with_totals(graph.edges.select("src", "dst"), "src", out_degree=F.count("*"))
-    with with_own_edges(Graph(graph.vertices, edges), "out") as adjacency:
+    with Network(Graph(graph.vertices, edges), "out") as network:
 
         def step(state: DataFrame, round_no: int) -> DataFrame:
-            inbox = exchange(adjacency, state, F.expr(f"flow_{round_no - 1} / out_degree"), F.sum)
+            earlier = [f"flow_{age}" for age in range(round_no)]
+            inbox = network.exchange(state, round_no, "true", F.expr(f"{earlier[-1]} / out_degree"), F.sum, earlier)
             return inbox.selectExpr(*state.columns, f"{damping}D * coalesce(combined, 0) AS flow_{round_no}")
 
         flows = run_rounds(graph.vertices.selectExpr("id", "1D AS flow_0"), step, rounds).rows.drop("last_change")

@@ -1,0 +1,80 @@
+"""Keyed state for loops in which ever fewer rows change."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from ringtrace.plans.scratch import Saved, save
+
+_SIZE_RATIO = 8
+_FEWEST_TO_MERGE = 3
+_FEWEST_ROWS_TO_CACHE = 1000
+
+
+def newest_rows(tables: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """For each key, its row in the last of the ``tables`` that has it."""
+
+    def overlay(older: DataFrame, newer: DataFrame) -> DataFrame:
+        return newer.unionByName(older.join(newer.select(*keys).hint("shuffle_hash"), list(keys), "anti"))
+
+    return reduce(overlay, tables)
+
+
+@dataclass(frozen=True)
+class _Layer:
+    stored: Saved
+    placed: DataFrame
+    is_own: bool
+
+
+class Layers:
+    """A table held as a stack of stored deltas, so that an update writes and shuffles only the rows that it changes.
+
+    All layers are partitioned alike by key, and the large ones are cached that way, so a join on the key does not move
+    them. The top layers are merged once they rival the one below, which keeps the stack logarithmic in the rows.
+    """
+
+    def __init__(self, keys: Sequence[str], partitions: int):
+        self._keys, self._partitions = keys, partitions
+        self._layers: list[_Layer] = []
+
+    def __bool__(self) -> bool:
+        return bool(self._layers)
+
+    @property
+    def rows(self) -> DataFrame:
+        rows = newest_rows((layer.placed for layer in self._layers), self._keys)
+        # A union forgets its partitioning if a join's null filter is pushed into it. No filter moves past this one.
+        return rows.where("spark_partition_id() >= 0")
+
+    @property
+    def stored(self) -> list[Saved]:
+        """The written layers, oldest first. They outlive ``close``."""
+        return [layer.stored for layer in self._layers]
+
+    def push(self, delta: Saved) -> None:
+        """Upsert one row per key. The ``delta`` stays readable."""
+        first, rows = len(self._layers), delta.count
+        while first and self._layers[first - 1].stored.count <= _SIZE_RATIO * rows:
+            first -= 1
+            rows += self._layers[first].stored.count
+        rivals = self._layers[first:]
+        if merging := len(rivals) + 1 >= _FEWEST_TO_MERGE:
+            delta = save(newest_rows([*(layer.placed for layer in rivals), delta.rows], self._keys))
+            del self._layers[first:]
+            for layer in rivals:
+                layer.placed.unpersist()
+                if layer.is_own:
+                    layer.stored.discard()
+        placed = delta.rows.repartition(self._partitions, *self._keys)
+        self._layers.append(_Layer(delta, placed, is_own=merging))
+        if delta.count >= _FEWEST_ROWS_TO_CACHE:
+            placed.persist().count()
+
+    def close(self) -> None:
+        for layer in self._layers:
+            layer.placed.unpersist()

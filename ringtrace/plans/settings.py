@@ -21,6 +21,8 @@ _FIXED_PLANS = {
     "spark.sql.adaptive.enabled": "false",
     # Inferring filters through a chain of joins is slow, and finds none that the rounds lack.
     "spark.sql.constraintPropagation.enabled": "false",
+    # Rows that are partitioned by vertex may stay where they are for a join on the vertex and a further column.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Without stage numbers in its class names, the code that every round generates is compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
 }

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringtrace.plans.scratch import Saved, save
-from ringtrace.plans.settings import rows_per_task, shuffle_partitions
+from ringtrace.plans.settings import DEFAULT_ROWS_PER_TASK, rows_per_task, shuffle_partitions, tasks_for
 
 Keys = str | Sequence[str]
 
@@ -18,11 +18,36 @@ def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _is_adaptive(rows: DataFrame) -> bool:
+    return rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+
+
 def rebalance(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring rows with equal keys together, except that an oversized partition is cut into several."""
-    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-        return rows.hint("rebalance", *keys)
-    return rows.repartition(*keys)
+    """Bring rows with equal keys together, except that adaptive execution cuts an oversized partition into several."""
+    return rows.hint("rebalance", *keys) if _is_adaptive(rows) else rows.repartition(*keys)
+
+
+def gather_within_budget(rows: DataFrame, key: str) -> DataFrame:
+    """Bring rows with equal keys together, except that a key with more different rows than a task's budget is cut.
+
+    Adaptive execution cuts by bytes at about the default budget, at no cost. Without it, or under a tighter budget,
+    the keys are counted first, which reads the rows a second time, and the hot ones are dealt over neighbouring tasks.
+    """
+    spark, limit = rows.sparkSession, rows_per_task(rows.sparkSession)
+    if _is_adaptive(rows) and limit >= DEFAULT_ROWS_PER_TASK:
+        return rebalance(rows, key)
+    hot = _hot_keys(rows, key, limit)
+    if not hot.count:
+        return rebalance(rows, key)
+    tasks = max(shuffle_partitions(spark), tasks_for(spark, hot.totals["parts"] * limit))
+    part = f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(parts, 1))"
+    task = F.expr(f"int(pmod(hash({key}) + {part}, {tasks}))")
+    return skew_join(rows, hot.lookup, key, "left").repartitionById(tasks, task).drop("parts")
+
+
+def _hot_keys(rows: DataFrame, key: str, limit: int) -> Saved:
+    sizes = rows.groupBy(key).count().where(f"count > {limit}")
+    return save(sizes.selectExpr(key, f"int(ceil(count / {limit})) AS parts"), parts=F.sum("parts"))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
@@ -74,8 +99,7 @@ def split_hot_keys(table: Saved, key: str, limit: int) -> tuple[DataFrame, Saved
     is the row's position in storage, so it parts identical rows and is the same when a task is retried.
     """
     if table.count > limit:
-        sizes = table.rows.groupBy(key).count().where(f"count > {limit}")
-        hot = save(sizes.selectExpr(key, f"int(ceil(count / {limit})) AS parts"))
+        hot = _hot_keys(table.rows, key, limit)
         if hot.count:
             salted = table.rows.selectExpr("*", "hash(_metadata.file_name, _metadata.row_index) AS part")
             salted = skew_join(salted, hot.lookup, key, "left")

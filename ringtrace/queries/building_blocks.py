@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtrace.operators import components, graph, labels, links, programs, views, words
+from ringtrace.operators.adjacency import Adjacency
 from ringtrace.operators.graph import BipartiteGraph, Graph
 from ringtrace.plans.scratch import materialize
 from ringtrace.plans.settings import label_secret
@@ -228,13 +229,15 @@ def _valued_graph(spark: SparkSession, folder: str) -> Graph:
 
 def delta_iterate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread the smallest id for ten rounds as a keyed fixpoint, in which only improved labels are sent on."""
-    edges, start = links.mirror(materialize(build_graph(spark, data_dir))), seed_id_labels(spark, data_dir)
+    start = seed_id_labels(spark, data_dir)
+    with Adjacency(links.mirror(build_graph(spark, data_dir))) as adjacency:
 
-    def step(solution: DataFrame, workset: DataFrame, _: int) -> tuple[DataFrame, DataFrame]:
-        improved = labels.improved_labels(labels.smallest_messages(labels.send_labels(workset, edges)), solution)
-        return improved, improved
+        def step(solution: DataFrame, workset: DataFrame, _: int) -> tuple[DataFrame, DataFrame]:
+            messages = adjacency.follow(workset).selectExpr("dst AS id", "label AS message")
+            improved = labels.improved_labels(labels.smallest_messages(messages), solution)
+            return improved, improved
 
-    return programs.delta_iterate(start, start, ["id"], step, ROUNDS).rows
+        return programs.delta_iterate(start, start, ["id"], step, ROUNDS).rows
 
 
 DELTA_ITERATE_SQL = _smallest_sql("neighbours", ROUNDS, "label")

@@ -101,3 +101,17 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(in_order(actual), in_order(expected.cast(actual.schema))):
         assert got == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a query, and return how many rows its exchanges moved."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(child)) for child in range(node.children().size()))
+
+    result.toArrow()
+    return below(result._jdf.queryExecution().executedPlan())

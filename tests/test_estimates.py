@@ -113,6 +113,24 @@ def test_communities_cover_the_large_rings_and_are_much_smaller(data, run):
     assert max(row[2] for row in rows.values()) < max(map(len, large.values())) / 2
 
 
+def test_communities_are_modular_and_few_closely_tied_users_stay_alone(spark, data_root):
+    data = Warehouse(spark, str(data_root / "sf0.01"))
+    community = keyed(anatomy.ring_communities(data.links).select("user_id", "community"))
+    # Every attribute gives each of its holders one unit of ties, shared out over the other holders.
+    strength, within, close = Counter(), 0.0, set()
+    around = brute.neighbours(tuples(data.links))
+    for holders in (others & community.keys() for vertex, others in around.items() if vertex not in community):
+        holders = [user for user in holders if len(around[user]) < 100]
+        if len(holders) > 1:
+            for name, members in Counter(map(community.get, holders)).items():
+                strength[name] += members
+                within += members * (members - 1) / (len(holders) - 1)
+            close.update(holders if len(holders) <= 4 else ())
+    assert within / strength.total() - sum((part / strength.total()) ** 2 for part in strength.values()) > 0.5
+    sizes = Counter(community.values())
+    assert sum(sizes[community[user]] == 1 for user in close) < 0.1 * len(close)
+
+
 def test_opaque_labels_name_the_same_rings(data, run):
     ring, labels = brute.components(tuples(data.links)), keyed(run("rings_opaque_labels"))
     smallest = {}

@@ -5,10 +5,12 @@ from itertools import pairwise
 import pytest
 
 from ringtrace.operators.betweenness import member_betweenness
+from ringtrace.operators.blocks import split_by_size
 from ringtrace.operators.cuts import cut_vertices
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.paths import nearest_sources, source_paths
 from ringtrace.operators.structure import core_numbers, strong_components, vertex_rank
+from ringtrace.plans.scratch import save
 from tests import brute
 from tests.support import NUMERIC_EDGES, keyed, tuples
 
@@ -22,6 +24,11 @@ def graph(frame):
     return Graph.from_lists(frame([(v,) for v in [*COMPONENT, 5]], "id bigint"), frame(EDGES, NUMERIC_EDGES))
 
 
+def test_a_dominant_component_is_oversized_even_within_the_task_budget(spark):
+    fitting, oversized = split_by_size(save(spark.range(30_000).selectExpr("if(id < 9000, -1, id % 3) AS component")))
+    assert (fitting.count(), oversized.count()) == (21_000, 9000)
+
+
 def test_core_numbers(graph, either_size):
     assert keyed(core_numbers(graph)) == brute.cores(EDGES) | {5: 0}
 

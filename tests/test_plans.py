@@ -10,7 +10,7 @@ from ringtrace.plans.files import Folder
 from ringtrace.plans.ordering import number_rows
 from ringtrace.plans.scratch import save, scratch_path, scratch_scope
 from ringtrace.plans.settings import ROWS_PER_TASK, defaults
-from ringtrace.plans.skew import split_hot_keys, tiled_join, top_per_group, with_totals
+from ringtrace.plans.skew import gather_within_budget, split_hot_keys, tiled_join, top_per_group, with_totals
 from tests.support import bag, keyed, settings, tuples
 
 
@@ -103,3 +103,11 @@ def test_numbers_run_on_across_slices(spark, frame):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbers = keyed(number_rows(frame([(text,) for text in ids], "id string"), "id", "number"))
     assert numbers == {text: number for number, text in enumerate(sorted(ids))}
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_hot_key_is_cut_to_the_task_budget_and_other_keys_stay_whole(spark, adaptive):
+    links = spark.range(40_000).selectExpr("if(id < 39000, -1, id % 100) AS src", "id AS dst")
+    with settings(spark, {ROWS_PER_TASK: "10000", "spark.sql.adaptive.enabled": adaptive}):
+        placed = bag(gather_within_budget(links, "src").select("src", F.spark_partition_id()))
+    assert placed.total() == 40_000 and max(placed.values()) <= 10_000 and len(placed) == 104

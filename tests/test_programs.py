@@ -3,10 +3,12 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from ringtrace.jobs.change_log import settle_with_log
 from ringtrace.operators import graph as graphs
+from ringtrace.operators import programs
 from ringtrace.operators.adjacency import Adjacency
 from ringtrace.operators.graph import BipartiteGraph, Graph
-from ringtrace.operators.labels import improved_labels, send_labels, smallest_messages, smallest_value
+from ringtrace.operators.labels import UnsettledWarning, improved_labels, send_labels, smallest_messages, smallest_value
 from ringtrace.operators.links import link_ends, mirror, orient
 from ringtrace.operators.programs import (
     GraphProgram,
@@ -17,8 +19,9 @@ from ringtrace.operators.programs import (
     vertex_centric,
 )
 from ringtrace.operators.views import edge_table, node_table, user_vertices
+from ringtrace.plans.scratch import save
 from tests import brute, samples
-from tests.support import NUMERIC_EDGES, bag, keyed, tuples
+from tests.support import NUMERIC_EDGES, bag, keyed, shuffled_rows, tuples
 
 
 @pytest.fixture
@@ -115,6 +118,58 @@ def test_a_round_shuffles_the_senders_but_not_the_edges(spark, chain, chained):
     assert "SortMergeJoin" in above_the_edges and "Exchange" not in above_the_edges
 
 
+@pytest.fixture
+def shuffles(monkeypatch):
+    """The number of rows that were shuffled for each table that the rounds have saved."""
+    moved = []
+
+    def measure_and_save(rows, **totals):
+        moved.append(shuffled_rows(rows))
+        return save(rows, **totals)
+
+    monkeypatch.setattr(programs, "save", measure_and_save)
+    return moved
+
+
+@pytest.fixture
+def pairs_and_a_tail(spark, frame):
+    """20,000 vertices that settle in one round, and a chain that takes nine."""
+    pairs = spark.range(100, 20_100, 2).selectExpr("id AS src", "id + 1 AS dst")
+    return pairs.union(frame(pairwise(range(10)), NUMERIC_EDGES))
+
+
+SETTLED_TAIL = dict.fromkeys(range(10), 0) | {vertex: vertex - vertex % 2 for vertex in range(100, 20_100)}
+
+
+def test_late_rounds_of_a_program_shuffle_only_the_frontier(pairs_and_a_tail, shuffles):
+    outcome = run_program(Graph.from_links(pairs_and_a_tail), smallest_value(F.col("id")), "all")
+    assert keyed(outcome.rows.select("id", "value")) == SETTLED_TAIL and outcome.rounds == 10
+    assert keyed(outcome.rows.where("id IN (3, 9, 100, 101)").select("id", "last_change")) == {3: 3, 9: 9, 100: 0, 101: 1}
+    assert shuffles[0] > 100_000 and shuffles[1] < 100
+
+
+def test_late_rounds_of_a_delta_iteration_shuffle_only_the_frontier(spark, pairs_and_a_tail, shuffles, tmp_path):
+    settle_with_log(pairs_and_a_tail, str(tmp_path))
+    assert keyed(spark.read.parquet(str(tmp_path / "labels"))) == SETTLED_TAIL
+    assert len(shuffles) == 11 and max(shuffles[3:]) < 200
+
+
+def test_a_resting_vertex_wakes_when_a_smaller_label_arrives_from_afar(frame, tiny_tasks):
+    edges = [*pairwise([0, *range(40, 54), 1]), *((1, leaf) for leaf in range(100, 160)), *pairwise([100, *range(2, 9)])]
+    outcome = run_program(Graph.from_links(frame(edges, NUMERIC_EDGES)), smallest_value(F.col("id")), "all", 19)
+    now, before = (brute.smallest_within(edges, rounds) for rounds in (19, 18))
+    assert keyed(outcome.rows.select("id", "value", "previous")) == {v: (now[v], before[v]) for v in now}
+
+
+def test_the_change_log_counts_repeated_links_and_warns_only_if_labels_would_still_fall(frame, tmp_path, recwarn):
+    links = frame([("a", "b"), ("a", "b"), ("b", "c"), ("c", "c")])
+    log = settle_with_log(links, str(tmp_path / "enough"), max_rounds=2)
+    assert sorted(tuples(log)) == [(1, "b", "a", 3), (1, "c", "b", 3), (2, "c", "a", 3)]
+    assert not any(warning.category is UnsettledWarning for warning in recwarn)
+    with pytest.warns(UnsettledWarning):
+        settle_with_log(links, str(tmp_path / "short"), max_rounds=1)
+
+
 def test_the_edges_of_a_hub_are_followed_by_several_tasks(frame, tiny_tasks):
     with Adjacency(frame([("hub", str(number)) for number in range(200)]), chained=True) as adjacency:
         tasks = bag(adjacency.follow(frame([("hub",)], "id string")).select(F.spark_partition_id()))
