@@ -8,12 +8,14 @@ import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from http import HTTPStatus
+from itertools import groupby
 from typing import ClassVar
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 # Ship the client with each task, so that executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,6 +24,12 @@ MERGE_STATEMENT = """UNWIND $rows AS row
 MERGE (holder:User {name: row.user_name, ringId: row.user_ring})
 MERGE (held:Property {name: row.attr_name, ringId: row.attr_ring})
 MERGE (holder)-[edge:has]->(held) ON CREATE SET edge.firstLoad = $load"""
+DELETE_STATEMENT = """UNWIND $rows AS row
+OPTIONAL MATCH (holder:User {name: row.user_name, ringId: row.user_ring})
+OPTIONAL MATCH (held:Property {name: row.attr_name, ringId: row.attr_ring})
+OPTIONAL MATCH (holder)-[edge:has]->(held)
+WITH edge, CASE row.kind WHEN 'User' THEN holder WHEN 'Property' THEN held END AS node
+DELETE edge, node"""
 
 # Without a uniqueness constraint, two writers that merge the same node at once would both create it.
 _CONSTRAINT = "CREATE CONSTRAINT IF NOT EXISTS FOR (node:{}) REQUIRE (node.name, node.ringId) IS UNIQUE"
@@ -51,13 +59,25 @@ class CypherGraphStore:
     backoff_seconds: float = 0.5
     transport: Callable[[urllib.request.Request, float], dict] = http_post
 
-    def merge(self, batches: DataFrame, load: int) -> None:
+    def merge(self, edges: DataFrame, load: int) -> None:
         for label in ("User", "Property"):
             self.run(_CONSTRAINT.format(label))
-        batches.foreach(lambda row: self.run(self.statement, rows=[key.asDict() for key in row.batch], load=load))
+        self._run_per_batch(self.statement, edges, load=load)
+
+    def delete(self, elements: DataFrame) -> None:
+        self._run_per_batch(DELETE_STATEMENT, elements)
+
+    def _run_per_batch(self, statement: str, rows: DataFrame, **parameters) -> None:
+        names = rows.drop("batch").columns
+
+        def send(partition: Iterator[Row]) -> None:
+            for _, batch in groupby(partition, lambda row: row.batch):
+                self.run(statement, rows=[{name: row[name] for name in names} for row in batch], **parameters)
+
+        rows.foreachPartition(send)
 
     def run(self, statement: str, **parameters) -> None:
-        """Run one statement, trying again after deadlocks, server errors and network failures."""
+        """Run one statement, trying again after deadlocks, rate limits, server errors and network failures."""
         body = json.dumps({"statements": [{"statement": statement, "parameters": parameters}]})
         request = urllib.request.Request(self.url, body.encode(), {"Content-Type": "application/json"})
         if self.user is not None:
@@ -74,7 +94,7 @@ class CypherGraphStore:
         try:
             errors = self.transport(request, self.timeout_seconds).get("errors", [])
         except urllib.error.HTTPError as error:
-            if error.code < 500:
+            if error.code < 500 and error.code not in (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS):
                 raise GraphStoreError(str(error)) from None
             return str(error)
         except OSError as error:

@@ -7,9 +7,9 @@ from xml.etree import ElementTree
 import pytest
 
 from ringtrace.jobs.exports import export_gexf
-from ringtrace.sinks.cypher import MERGE_STATEMENT, CypherGraphStore, GraphStoreError
+from ringtrace.sinks.cypher import DELETE_STATEMENT, MERGE_STATEMENT, CypherGraphStore, GraphStoreError
 from ringtrace.sinks.gexf import write_gexf
-from ringtrace.sinks.graph_store import EDGE_KEY, load_graph
+from ringtrace.sinks.graph_store import EDGE_KEY, ParquetGraphStore, graph_elements, load_graph, prune_graph
 from ringtrace.sinks.table import KeyedTable
 from ringtrace.sinks.text import write_delimited
 from ringtrace.sources.gexf import read_gexf
@@ -17,6 +17,7 @@ from tests.support import bag, keyed, text_lines
 
 # A made-up address; the tests replace the transport, so nothing is ever contacted.
 URL = "http://store.invalid/tx/commit"
+PAIRS = ", ".join(f"{name} string" for name in EDGE_KEY)
 
 
 def test_an_unquoted_separator_fails_the_job_unless_quoting_is_on(frame, tmp_path):
@@ -36,6 +37,13 @@ def test_awkward_ids_survive_gexf(spark, frame, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "quarantine"))) == Counter(rows[-2:])
 
 
+def test_an_edge_to_an_undeclared_node_fails_the_read(spark, tmp_path):
+    content = '<gexf><graph><nodes><node id="a"/></nodes><edges><edge source="a" target="b"/></edges></graph></gexf>'
+    (tmp_path / "graph-0.gexf").write_text(content)
+    with pytest.raises(Exception, match="graph-0.gexf has no node b"):
+        read_gexf(spark, str(tmp_path)).collect()
+
+
 def test_each_gexf_file_is_a_whole_graph_and_only_oversized_rings_are_cut(frame, tmp_path):
     links = [("hub:user", f"{n}:card", "giant") for n in range(300)]
     links += [(f"u{n}:user", f"{n}-{k}:mail", f"ring{n}") for n in range(10) for k in range(4)]
@@ -61,13 +69,39 @@ def test_a_cypher_store_gets_constraints_and_batches_of_at_most_a_hundred(frame,
         return {"errors": []}
 
     pairs = [(f"u{n}", "ring", "card", "ring") for n in range(250)]
-    load_graph(frame(pairs, ", ".join(f"{name} string" for name in EDGE_KEY)), CypherGraphStore(URL, transport=record))
+    load_graph(frame(pairs + pairs, PAIRS), CypherGraphStore(URL, transport=record))
     sent = [json.loads(path.read_bytes())["statements"][0] for path in tmp_path.iterdir()]
     batches = [call["parameters"]["rows"] for call in sent if call["statement"] == MERGE_STATEMENT]
     assert sorted(map(len, batches)) == [50, 100, 100] and len(sent) == 5
     assert sorted(tuple(row.values()) for batch in batches for row in batch) == sorted(pairs)
 
 
+def test_a_cypher_store_is_told_to_delete_stale_edges_before_their_nodes(frame, tmp_path):
+    def record(request, timeout):
+        with (tmp_path / "log").open("ab") as log:
+            log.write(request.data + b"\n")
+        return {}
+
+    before = graph_elements(frame([("a", "r", str(number), "r") for number in range(151)], PAIRS))
+    prune_graph(before, frame([("a", "r", "0", "r")], PAIRS), CypherGraphStore(URL, transport=record))
+    sent = [json.loads(line)["statements"][0] for line in (tmp_path / "log").read_text().splitlines()]
+    assert {call["statement"] for call in sent} == {DELETE_STATEMENT}
+    kinds = [Counter(row["kind"] for row in call["parameters"]["rows"]) for call in sent]
+    assert kinds == [{"has": 100}, {"has": 50}, {"Property": 100}, {"Property": 50}]
+
+
+def test_pruning_again_deletes_nothing_and_a_pruned_element_can_return(spark, frame, tmp_path):
+    store = ParquetGraphStore(spark, str(tmp_path))
+    old, new = (frame([("a", "r", attr, "r")], PAIRS) for attr in ("old", "new"))
+    load_graph(old, store, 1)
+    load_graph(new, store, 2)
+    for _ in range(2):
+        prune_graph(store.elements(), new, store)
+        assert bag(store.nodes()) == {("User", "a", "r", 1): 1, ("Property", "new", "r", 2): 1}
+    load_graph(old, store, 1)
+    assert keyed(store.edges().select("attr_name", "first_load")) == {"old": 1, "new": 2}
+
+
 def scripted_store(*answers):
     requests = []
 
@@ -94,6 +128,7 @@ def test_passing_trouble_is_retried():
     [
         ({"errors": [{"code": "ClientError.SyntaxError"}]}, 1),
         (urllib.error.HTTPError(URL, 401, "Unauthorized", None, None), 1),
+        (urllib.error.HTTPError(URL, 429, "Too Many Requests", None, None), 3),
         (urllib.error.HTTPError(URL, 503, "Unavailable", None, None), 3),
     ],
 )
