@@ -14,6 +14,7 @@ from ringtrace.plans.skew import skew_join, tiled_join, top_per_group, with_tota
 
 _SIMILARITY = "common / (size + other_size - common) AS similarity"
 _PAIR = ["user_id", "size", "other", "other_size"]
+_SMALLEST = ["other_size", "other"]
 
 # Added to counts in the early filters, so that rounding never drops a pair that lies exactly on the threshold.
 _ROUNDING_SLACK = 1e-6
@@ -84,42 +85,77 @@ def most_similar_users(links: DataFrame, top: int = 5, crowd: int = 32, subset_l
     also_crowded = _common_attributes(met.withColumn("common", F.lit(1)), crowded)
     exact = met.union(also_crowded).groupBy(*_PAIR).agg(F.sum("common").alias("common"))
 
-    offers = exact.union(_offers_through_crowds(crowded, top + 1, subset_limit))
+    crowds = _Crowds(crowded, top + 1, subset_limit)
+    best = _best(exact.union(crowds.offers_by_subset()), top)
+    if crowds.has_wide_profiles:
+        best = materialize(best)
+        floors = best.where(f"place = {top}").selectExpr("user_id", "similarity AS floor")
+        best = _best(best.select(*_PAIR, "common").union(crowds.offers_above(floors)), top)
+    return best.selectExpr("user_id", "place", "other AS other_user", "common AS common_attributes", "similarity")
+
+
+def _best(offers: DataFrame, top: int) -> DataFrame:
+    """Each user's ``top`` offers. An offer may understate ``common`` if another one for the same pair has it right."""
     scored = offers.groupBy(*_PAIR).agg(F.max("common").alias("common")).selectExpr("*", _SIMILARITY)
-    return top_per_group(scored, "user_id", [F.desc("similarity"), "other"], top).selectExpr(
-        "user_id", "place", "other AS other_user", "common AS common_attributes", "similarity"
-    )
+    return top_per_group(scored, "user_id", [F.desc("similarity"), "other"], top)
 
 
-def _offers_through_crowds(crowded: DataFrame, keep: int, subset_limit: int) -> DataFrame:
-    """For each user and each number of common crowded attributes, the ``keep`` smallest such other users.
+class _Crowds:
+    """Offers to each user, for each number of common crowded attributes, the ``keep`` smallest such other users.
 
-    Users with the same crowded attributes share a *profile*, and are dealt with once. A narrow profile finds
-    its partners under each subset of its attributes. A wide one has too many subsets, and is compared with
-    the profiles that it overlaps instead.
+    Users with the same crowded attributes share a *profile*, and are dealt with once. Narrow profiles find each
+    other under every subset of their attributes. A wide one has too many subsets, and is filed under single attributes
+    only; what it has in common with others beyond that is looked for only where it could still make a user's list.
     """
-    profiles = crowded.groupBy("user_id", "size").agg(set_fingerprint("attr").alias("profile"))
-    profiles = save(profiles, wide=F.expr(f"count_if(profile.size > {subset_limit})"))
-    smallest = ["other_size", "other"]
-    leaders = top_per_group(profiles.rows.toDF("other", "other_size", "profile"), "profile", smallest, keep)
-    contents = skew_join(crowded, leaders.where("place = 1").selectExpr("other AS user_id", "profile"), "user_id")
-    contents, leaders = materialize(contents.select("profile", "attr")), leaders.drop("place")
-
-    subsets = (
-        contents.where(f"profile.size <= {subset_limit}")
-        .groupBy("profile")
-        .agg(F.expr("array_sort(collect_list(attr)) AS attrs"))
-        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(attrs)) - 1)) AS mask")
-        .selectExpr("profile", "filter(attrs, (attr, position) -> bit_get(mask, position) = 1) AS subset")
-    )
-    best = top_per_group(subsets.join(leaders, "profile").drop("profile"), "subset", smallest, keep)
-    offers = skew_join(subsets, best, "subset")
-    offers = offers.selectExpr("profile", "other", "other_size", "bigint(size(subset)) AS common")
-    if profiles.totals["wide"]:
-        wide = contents.where(f"profile.size > {subset_limit}").toDF("wide", "attr")
-        overlaps = tiled_join(wide, contents, "attr").groupBy("wide", "profile").count()
-        overlaps = overlaps.selectExpr("stack(2, wide, profile, profile, wide) AS (own, partner)", "count")
-        partners = skew_join(overlaps, leaders.withColumnRenamed("profile", "partner"), "partner")
-        offers = offers.union(partners.select("own", "other", "other_size", "count")).distinct()
-        offers = top_per_group(offers, ["profile", "common"], smallest, keep)
-    return skew_join(profiles.rows, offers, "profile").where("user_id <> other").select(*_PAIR, "common")
+
+    def __init__(self, crowded: DataFrame, keep: int, subset_limit: int):
+        self._keep, self._is_wide = keep, f"profile.size > {subset_limit}"
+        users = crowded.groupBy("user_id", "size").agg(set_fingerprint("attr").alias("profile"))
+        users = save(users, wide=F.expr(f"count_if({self._is_wide})"))
+        self._users, self.has_wide_profiles = users.rows, users.totals["wide"] > 0
+        leaders = top_per_group(users.rows.toDF("other", "other_size", "profile"), "profile", _SMALLEST, keep)
+        contents = skew_join(crowded, leaders.where("place = 1").selectExpr("other AS user_id", "profile"), "user_id")
+        self._contents, self._leaders = materialize(contents.drop("user_id")), leaders.drop("place")
+
+    def offers_by_subset(self) -> DataFrame:
+        subsets = (
+            self._contents.where(f"NOT {self._is_wide}")
+            .groupBy("profile")
+            .agg(F.expr("array_sort(collect_list(attr)) AS attrs"))
+            .selectExpr("*", "explode(sequence(1, shiftleft(1, size(attrs)) - 1)) AS mask")
+            .selectExpr("profile", "filter(attrs, (attr, position) -> bit_get(mask, position) = 1) AS subset")
+            .union(self._contents.where(self._is_wide).selectExpr("profile", "array(attr)"))
+        )
+        best = top_per_group(subsets.join(self._leaders, "profile").drop("profile"), "subset", _SMALLEST, self._keep)
+        return self._to_users(skew_join(subsets, best, "subset").selectExpr("*", "bigint(size(subset)) AS common"))
+
+    def offers_above(self, floors: DataFrame) -> DataFrame:
+        pairs = self.promising_pairs(floors).selectExpr("profile", "profile.size", "partner", "partner.size")
+        holdings = self._contents.selectExpr("profile AS user_id", "attr")
+        overlaps = _common_attributes(pairs.toDF(*_PAIR), holdings).groupBy("user_id", "other").count()
+        leaders = self._leaders.withColumnRenamed("profile", "partner")
+        offers = skew_join(overlaps.toDF("profile", "partner", "common"), leaders, "partner")
+        return self._to_users(top_per_group(offers, ["profile", "common"], _SMALLEST, self._keep))
+
+    def promising_pairs(self, floors: DataFrame) -> DataFrame:
+        """``(profile, partner)``, one of them wide, wherever a user of the profile might reach their ``floor``.
+
+        A pair is looked for at its rarest common attribute. It can have no more in common than the profile has
+        ``remaining`` from there on, which must be at least two, and which limits the size of a useful partner.
+        """
+        remaining = "row_number() OVER (PARTITION BY profile ORDER BY holders DESC, attr) AS remaining"
+        ranked = materialize(self._contents.selectExpr("*", remaining).where("remaining > 1"))
+        shelf = f"struct(attr, {self._is_wide} AS is_wide, floor(log2(size)) AS band) AS shelf"
+        partners = ranked.selectExpr(shelf, "profile AS partner", "size AS smallest")
+
+        needs = self._users.join(floors, "user_id", "left").groupBy("profile", "size")
+        needs = needs.agg(F.expr("min(coalesce(floor, 1e-18)) AS floor"))
+        largest = F.expr(f"max(remaining * (1 + 1 / floor) - size) + {_ROUNDING_SLACK} AS largest")
+        asks = needs.join(ranked.drop("size"), "profile").where(f"remaining + {_ROUNDING_SLACK} >= floor * size")
+        asks = asks.groupBy("profile", "attr").agg(largest)
+        asks = skew_join(asks, partners.select("shelf.attr", "shelf").distinct(), "attr")
+        asks = materialize(asks.where(f"(shelf.is_wide OR {self._is_wide}) AND pow(2, shelf.band) <= largest"))
+        return tiled_join(asks, partners, "shelf").where("smallest <= largest").select("profile", "partner").distinct()
+
+    def _to_users(self, offers: DataFrame) -> DataFrame:
+        return skew_join(self._users, offers, "profile").where("user_id <> other").select(*_PAIR, "common")

@@ -26,17 +26,14 @@ def near_duplicate_attributes(links: DataFrame, attr_type: str = "mail") -> Data
     tasks = tasks_for(links.sparkSession, names.totals["characters"])
     deletions = (
         names.rows.repartition(tasks, "id")
-        .selectExpr("id", "name", "explode(sequence(0, length(name))) AS deleted")
-        .selectExpr("xxhash64(if(deleted = 0, name, overlay(name, '', deleted, 1))) AS variant", "id", "deleted")
-        .repartition(tasks, "variant")
-    )
-    candidates = (
-        deletions.toDF("variant", "src", "src_deleted")
-        .join(deletions.toDF("variant", "dst", "dst_deleted").hint("shuffle_hash"), "variant")
-        .where("if(src_deleted = dst_deleted, src < dst, src_deleted = 0)")
-        .select("src", "dst")
-        .distinct()
+        .selectExpr("id", "name", "explode(sequence(1, length(name))) AS deleted")
+        .selectExpr("xxhash64(overlay(name, '', deleted, 1)) AS variant", "deleted", "id AS src")
+        .repartition(tasks, "variant", "deleted")
     )
+    # The position is part of this join's key, because all deletions within a run of one character look alike.
+    replaced = deletions.join(deletions.withColumnRenamed("src", "dst").hint("shuffle_hash"), ["variant", "deleted"])
+    shortened = deletions.join(names.rows.selectExpr("xxhash64(name) AS variant", "id AS dst"), "variant")
+    candidates = replaced.where("src < dst").unionByName(shortened).select("src", "dst").distinct()
     pairs = Graph(names.rows, candidates).triplets().where("levenshtein(src_name, dst_name, 1) = 1")
     return pairs.selectExpr(
         "least(src_attr, dst_attr) AS attr_a",

@@ -7,6 +7,7 @@ import pytest
 
 from ringtrace.analytics.overlap import reused_attribute_pairs
 from ringtrace.analytics.similarity import most_similar_users, similar_user_pairs
+from ringtrace.analytics.spelling import near_duplicate_attributes
 from ringtrace.analytics.variants import rings_with_strong_evidence
 from tests import brute
 from tests.support import keyed, tuples
@@ -65,3 +66,19 @@ def test_hubs_on_both_sides_are_not_paired_up(spark, search, rows):
         "stack(3, 'u' || id, 'placeholder', 'u' || id, 'own' || id, 'guest', 'own' || id) AS (src, dst)"
     )
     assert search(links).count() == rows
+
+
+def test_wide_profiles_that_meet_at_a_hub_are_not_paired_up(spark):
+    # Each of 30,000 users has a profile of their own, so pairing them at the hub would take 900 million rows.
+    links = spark.range(30_000).selectExpr("string(id) AS src", "explode(array(-1, id, id + 1, id + 2)) AS dst")
+    found = most_similar_users(links.selectExpr("src", "string(dst)"), top=3, crowd=1, subset_limit=2)
+    assert sorted(tuples(found.where("user_id = '50'").drop("user_id"))) == [
+        (1, "49", 3, 3 / 5),
+        (2, "51", 3, 3 / 5),
+        (3, "48", 2, 2 / 6),
+    ]
+
+
+def test_a_long_run_of_one_character_is_not_paired_with_itself(frame):
+    run = "a" * 20_000
+    assert near_duplicate_attributes(frame([("u", f"{run}:mail"), ("u", f"{run}a:mail")])).count() == 1
