@@ -27,7 +27,8 @@ def user_embeddings(links: DataFrame, role_size: int = 8, place_size: int = 16,
 
     The first ``role_size`` numbers are the principal components of what the user shares and of what their
     partners share, so members of similarly built rings come out alike. The other ``place_size`` numbers are a
-    random signature averaged with those of the partners and their partners, so close users come out alike.
+    random signature averaged with those of the partners and their partners, so close users come out alike; they are
+    zero for a user without partners, whose vector therefore does not depend on their id.
     No vocabulary or model of the graph's size exists: the vectors are computed by joins and sums.
     """
     held = materialize(with_totals(shared_links(links), "src", weight=F.expr("1 / count(1)")))
@@ -42,8 +43,7 @@ def user_embeddings(links: DataFrame, role_size: int = 8, place_size: int = 16,
     described = own.join(near_traits, "src", "left").fillna(0.0)
     roles = _principal_components(save(described, **{name: F.avg(name) for name in described.columns[1:]}), role_size)
 
-    users = roles.join(_around(near.select("src", *signature), held), "src", "left")
-    users = users.withColumns({name: F.expr(f"coalesce({name}, {alone})") for name, alone in signature.items()})
+    users = roles.join(_around(near.select("src", *signature), held), "src", "left").fillna(0.0)
     axes = users.columns[1:]
     for part in (axes[:role_size], axes[role_size:], axes):
         measured = users.withColumn("length", F.expr(f"greatest(sqrt({squared_length(part)}), 1e-9)"))
@@ -77,13 +77,19 @@ def _principal_components(users: Saved, size: int) -> DataFrame:
 def fraud_lookalikes(embeddings: DataFrame, reports: DataFrame) -> DataFrame:
     """``(user_id, likeness)`` for users without a fraud verdict, from -1 to 1.
 
-    Likeness is the cosine between a user's vector and the direction from the mean user to the mean fraud user.
+    Likeness is the cosine between a user's vector and the direction that best tells the fraud users' vectors from the
+    others (Fisher's discriminant), so a difference counts for less along axes on which all users vary widely.
     """
     fraud = fraud_ids(reports).selectExpr("id AS user_id", "true AS is_fraud")
-    users = materialize(embeddings.join(fraud, "user_id", "left"))
-    shift = F.expr("coalesce(avg(if(is_fraud, col, NULL)) - avg(col), 0)")
-    axes = users.selectExpr("is_fraud", "posexplode(embedding)").groupBy("pos").agg(shift).collect()
-    direction = np.array([value for _, value in sorted(axes)])
-    direction /= np.linalg.norm(direction) or 1
-    likeness = weighted_sum(direction, [f"embedding[{n}]" for n in range(len(direction))])
-    return users.where("is_fraud IS NULL").selectExpr("user_id", f"{likeness} AS likeness")
+    users = embeddings.join(fraud, "user_id", "left")
+    users = save(users, size=F.expr("coalesce(max(size(embedding)), 0)"), frauds=F.count("is_fraud"))
+    axes = [f"embedding[{n}]" for n in range(users.totals["size"])]
+    shift = "coalesce(avg(if(is_fraud, col, NULL)) - avg(col), 0)"
+    moments = map(F.expr, [shift, "avg(col)", *(f"avg(double(col) * {axis})" for axis in axes)])
+    by_axis = users.rows.selectExpr("*", "posexplode(embedding)").groupBy("pos").agg(*moments).collect()
+    _, shifts, means, *products = np.array(sorted(by_axis)).reshape(len(axes), len(axes) + 3).T
+    covariance = np.array(products).reshape(len(axes), len(axes)) - np.outer(means, means)
+    # The fewer fraud users there are, the more of their shift along a narrow axis is chance.
+    direction = np.linalg.solve(covariance + np.eye(len(axes)) / max(users.totals["frauds"], 1), shifts)
+    likeness = weighted_sum(direction / (np.linalg.norm(direction) or 1), axes)
+    return users.rows.where("is_fraud IS NULL").selectExpr("user_id", f"{likeness} AS likeness")

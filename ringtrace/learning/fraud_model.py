@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ringtrace.analytics.fraud import verdicts
 from ringtrace.functions.ids import ATTRIBUTE_TYPES, id_type
 from ringtrace.learning import logistic
-from ringtrace.operators.links import link_ends, shared_links
+from ringtrace.operators.links import shared_links
 from ringtrace.plans.files import Folder
 from ringtrace.plans.scratch import materialize
 from ringtrace.plans.skew import skew_join, with_totals
@@ -78,7 +78,7 @@ def score_users(links: DataFrame, reports: DataFrame, cutoff: datetime, output_p
 def attribute_type_weights(links: DataFrame, reports: DataFrame, attribute_types: DataFrame) -> DataFrame:
     """``(feature, odds_ratio)``: by what factor sharing each type of attribute raises the odds of fraud.
 
-    The examples are the users who have both links and a verdict. The model is a logistic regression with half
+    Every user with a verdict is an example, even one without links. The model is a logistic regression with half
     the sum of all squared weights as its penalty. Features are yes or no, so Spark reduces the examples to one
     count per combination of types, whose number does not depend on the data's size, and the weights are solved
     exactly on those counts.
@@ -86,8 +86,7 @@ def attribute_type_weights(links: DataFrame, reports: DataFrame, attribute_types
     types = sorted(row.attr_type for row in attribute_types.select("attr_type").collect())
     shared = shared_links(links).withColumn("attr_type", id_type("dst")).where(F.col("attr_type").isin(types))
     shared = shared.groupBy(F.expr("src AS id")).agg(F.sort_array(F.collect_set("attr_type")).alias("types"))
-    examples = verdicts(reports).join(link_ends(links, dst=False).distinct(), "id")
-    patterns = examples.join(shared, "id", "left").groupBy("types")
+    patterns = verdicts(reports).join(shared, "id", "left").groupBy("types")
     patterns = patterns.agg(F.count("*").alias("users"), F.count_if("is_fraud").alias("frauds")).collect()
 
     design = np.array([[1, *(kind in (row.types or ()) for kind in types)] for row in patterns], dtype=float)

@@ -1,25 +1,28 @@
 """Predicting which users will share an attribute next.
 
-Two users are *acquainted* through a third who shares an attribute with each. The route's strength is the chance
-that a walk through the first attribute, never turning back, ends at the other user. The model learns from the
-feed how often, and in which circumstances, such pairs went on to share an attribute themselves.
+A new tie arises when a user *adopts* an attribute that another already holds. From the feed, a model learns how likely
+each user is to adopt one. Whose it will be is judged by the walks of ``learning.routes``. A pair's score is the chance
+of its best route times the larger of the two users' chances to adopt.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.functions.times import DAY, micros
 from ringtrace.learning import logistic
+from ringtrace.learning.routes import COST_STEPS, cheapest_routes
+from ringtrace.maintenance.link_table import links_after
+from ringtrace.operators.links import shared_links
 from ringtrace.plans.scratch import materialize, save
 from ringtrace.plans.skew import skew_join, top_per_group, with_totals
 from ringtrace.sources.feed import additions
 
-FEATURES = ("log_strength", "just_acquainted", "newcomers", "go_between_is_new", "signed_up_in_feed")
+FEATURES = ("is_new", "has_adopted", "signed_up_in_feed", "first_attributes", "first_shared")
 
 # The time, in microseconds, given to the links that are older than the feed.
 _LONG_AGO = -(1 << 62)
@@ -27,26 +30,55 @@ _LONG_AGO = -(1 << 62)
 
 @dataclass(frozen=True)
 class Prediction:
-    """``pairs`` is ``(user_id, place, other_user, go_between, score)``; the area is None without test cases."""
+    """``pairs`` is ``(user_id, place, other_user, go_between, score)``.
+
+    The area under the ROC curve is that of the chances to adopt, over all users; None without test cases.
+    """
 
     pairs: DataFrame
     held_out_auc: float | None
 
 
 def predict_links(
-    links: DataFrame,
-    feed: DataFrame,
-    top: int = 5,
-    min_strength: float = 0.005,
-    fresh: timedelta = DAY,
-    held_out_share: float = 0.25,
+    links: DataFrame, feed: DataFrame, top: int = 5, fresh: timedelta = DAY, held_out_share: float = 0.25
 ) -> Prediction:
-    """Each user's ``top`` likeliest next partners among those they share nothing with at the end of the feed.
+    """Each user's ``top`` likeliest next partners among those they share nothing with once the feed is applied.
+
+    Every route counts, however popular its attributes are. An account is new for the span ``fresh``. The last
+    ``held_out_share`` of the feed's time is kept out of training and used to test the model.
+    """
+    chances, auc = _adoption_chances(links, feed, micros(fresh), held_out_share)
+    # In one lane the asking user adopts, and in the other the user at the end of the route.
+    ends = chances.selectExpr("src", f"stack(2, 'own', 0L, 'other', bigint(-{COST_STEPS} * ln(chance))) AS (lane, cost)")
+    routes = cheapest_routes(shared_links(materialize(links_after(links, feed))), ends, top)
+    doubt = f"-exp(-cost / {COST_STEPS}) * if(lane = 'own', chance, 1) AS doubt"
+    offers = routes.join(chances, "src").groupBy("src", "other").agg(F.expr(f"min(struct({doubt}, go_between)) AS best"))
+    pairs = top_per_group(offers, "src", ["best.doubt", "other"], top).selectExpr(
+        "src AS user_id", "place", "other AS other_user", "best.go_between", "-best.doubt AS score"
+    )
+    return Prediction(pairs, auc)
+
 
-    All pairs with a route of at least ``min_strength`` are acquainted; meeting the same parcel locker is not.
-    An account or an acquaintance is new for the span ``fresh``. Pairs acquainted in the last ``held_out_share``
-    of the feed's time are kept out of training and used to test the model.
+def later_tie_recall(links: DataFrame, feed: DataFrame, cutoff: datetime, top: int = 5) -> tuple[int, int]:
+    """Predict from the events before ``cutoff``, and return how many of all later ties were foreseen, and of how many.
+
+    A tie is a user of that time adding an attribute that only others held then. It is foreseen if one of these is on
+    the user's list, or has the user on theirs. Ties without any route count too.
     """
+    earlier = feed.where(F.col("event_at") < cutoff)
+    held = materialize(links_after(links, earlier).distinct())
+    ties = additions(feed).where(F.col("event_at") >= cutoff).select("src", "dst").subtract(held)
+    for end in ("src", "dst"):
+        ties = skew_join(ties, held.select(end).distinct(), end, "semi")
+    ties = save(ties)
+    listed = predict_links(links, earlier, top).pairs
+    listed = listed.selectExpr("stack(2, user_id, other_user, other_user, user_id) AS (src, other)")
+    offered = skew_join(held, ties.rows.select("dst"), "dst", "semi").toDF("other", "dst").join(listed, "other")
+    return ties.rows.join(offered, ["src", "dst"], "semi").count(), ties.count
+
+
+def _adoption_chances(links: DataFrame, feed: DataFrame, fresh: int, held_out: float) -> tuple[DataFrame, float | None]:
+    """``(src, chance)`` at the end of the feed, and the held-out area under the ROC curve."""
     dated = additions(feed).selectExpr("src", "dst", "unix_micros(event_at) AS since")
     undated = links.selectExpr("src", "dst", f"{_LONG_AGO}L")
     holdings = save(
@@ -55,77 +87,35 @@ def predict_links(
         end=F.expr("greatest(max(since), 0)"),
     )
     start, end = holdings.totals["start"], holdings.totals["end"]
-    cutoff = end - int(held_out_share * (end - start))
-    pairs = materialize(_acquaintances(holdings.rows, min_strength))
-
-    # A pair is one example when it becomes acquainted, and another if it is still apart once that is stale.
-    span = micros(fresh)
-    moments = pairs.selectExpr(
-        "*", f"stack(2, met_at, met_at + {span}, greatest(met_at + {span}, {start}), {end}L) AS (as_of, until)"
-    ).where(f"as_of >= {start} AND (tied_at IS NULL OR tied_at > as_of)")
-    moments = _with_features(moments, span)
-    tied_by_cutoff = F.expr(f"(tied_at <= least(until, {cutoff})) IS TRUE")
-    earlier = moments.where(f"as_of < {cutoff}").withColumn("label", tied_by_cutoff)
-    model = logistic.fit(earlier, FEATURES, regularization=0.001)
-    later = moments.where(f"met_at >= {cutoff}").selectExpr("*", "(tied_at <= until) IS TRUE AS label")
-    auc = logistic.area_under_roc(logistic.with_score(later, FEATURES, model))
-
-    apart = _with_features(pairs.where("tied_at IS NULL").selectExpr("*", f"{end}L AS as_of"), span)
-    offers = logistic.with_score(apart, FEATURES, model).selectExpr(
-        "stack(2, a.id, b.id, b.id, a.id) AS (user_id, other_user)", "go_between.id AS go_between", "score"
+    cutoff = end - int(held_out * (end - start))
+    rows = with_totals(holdings.rows, "dst", first_given=F.min("since"), old=F.count_if(F.col("since") == _LONG_AGO))
+    rows = skew_join(rows, holdings.rows.groupBy("src").agg(F.min("since").alias("joined_at")), "src")
+    adopts = "since > greatest(joined_at, first_given)"
+    users = materialize(
+        rows.groupBy("src", "joined_at").agg(
+            F.expr("ln(count_if(since = joined_at)) AS first_attributes"),
+            F.expr("log1p(count_if(since = joined_at AND (since > first_given OR old > 1))) AS first_shared"),
+            F.expr(f"any({adopts} AND since <= joined_at + {fresh}) AS while_new"),
+            F.expr(f"count_if({adopts} AND since > joined_at + {fresh} AND since <= {cutoff}) AS until_cutoff"),
+            F.expr(f"any({adopts} AND since > greatest(joined_at + {fresh}, {cutoff})) AS after_cutoff"),
+        )
     )
-    best = top_per_group(offers, "user_id", [F.desc("score"), "other_user"], top)
-    return Prediction(best.select("user_id", "place", "other_user", "go_between", "score"), auc)
-
-
-def _acquaintances(holdings: DataFrame, min_strength: float) -> DataFrame:
-    """Each acquainted pair with its earliest route, and ``tied_at``, when the two first shared an attribute."""
-    account = F.expr("struct(count(1) AS size, src AS id, min(since) AS joined_at) AS account")
-    shared = with_totals(holdings, "dst", others=F.expr("count(1) - 1")).where("others > 0")
-    shared = materialize(skew_join(shared, holdings.groupBy("src").agg(account), "src"))
-
-    earliest = F.expr("min(struct(met_at, ways, go_between)) AS route")
-    pairs = _routes(shared, min_strength).groupBy(F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b"))
-    pairs = materialize(pairs.agg(earliest).selectExpr("a.id AS a_id", "b.id AS b_id", "a", "b", "route.*"))
-
-    # ``a`` is the user with fewer attributes, so those are the ones to try.
-    tried = skew_join(pairs.select("a_id", "b_id"), shared.selectExpr("src AS a_id", "dst", "since AS a_since"), "a_id")
-    common = skew_join(tried, shared.selectExpr("src AS b_id", "dst", "since AS b_since"), ["b_id", "dst"])
-    ties = common.groupBy("a_id", "b_id").agg(F.expr("min(greatest(a_since, b_since)) AS tied_at"))
-    return pairs.join(ties, ["a_id", "b_id"], "left")
-
-
-def _routes(shared: DataFrame, min_strength: float) -> DataFrame:
-    """``(a, go_between, b, met_at, ways)`` for every route whose strength, one in ``ways``, is enough."""
-    # Each further factor only weakens a route, so the early filters drop nothing that would qualify.
-    widest = 1 / min_strength
-    spokes = with_totals(shared, "src", choices=F.expr("count(1) - 1"))
-    spokes = spokes.where(f"double(choices) * others BETWEEN 1 AND {widest}")
-    second = spokes.selectExpr("src", "dst AS b_attr", "since AS second_since", "others AS second_others")
-    routes = spokes.join(second, "src").selectExpr(
-        "account AS go_between",
-        "dst AS a_attr",
-        "b_attr",
-        "greatest(since, second_since) AS bridged_at",
-        "choices * others * second_others AS ways",
-    )
-    routes = routes.where(f"a_attr < b_attr AND ways <= {widest}")
-    for end in ("a", "b"):
-        holders = shared.selectExpr(f"dst AS {end}_attr", f"account AS {end}", f"since AS {end}_since")
-        routes = skew_join(routes, holders, f"{end}_attr").where(f"{end}.id <> go_between.id")
-    met_at = "greatest(bridged_at, a_since, b_since) AS met_at"
-    return routes.where("a.id <> b.id").selectExpr("a", "go_between", "b", met_at, "ways")
-
-
-def _with_features(pairs: DataFrame, span: int) -> DataFrame:
-    def is_new(time: str) -> str:
-        return f"int({time} > as_of - {span})"
-
-    return pairs.selectExpr(
-        "*",
-        "-ln(ways) AS log_strength",
-        f"{is_new('met_at')} AS just_acquainted",
-        f"{is_new('a.joined_at')} + {is_new('b.joined_at')} AS newcomers",
-        f"{is_new('go_between.joined_at')} AS go_between_is_new",
-        f"int(a.joined_at > {_LONG_AGO}) + int(b.joined_at > {_LONG_AGO}) AS signed_up_in_feed",
+
+    def examples(who: str, label: str, is_new: str = "false", has_adopted: str = "false") -> DataFrame:
+        flags = {"is_new": is_new, "has_adopted": has_adopted, "signed_up_in_feed": f"joined_at > {_LONG_AGO}"}
+        features = (f"int({condition}) AS {name}" for name, condition in flags.items())
+        return users.where(who).selectExpr("*", *features, f"{label} AS label")
+
+    # A user is one example while new, another for the time after, and a third once they have adopted in that time.
+    is_early = f"joined_at + {fresh} <= {cutoff}"
+    earlier = (
+        examples(f"{is_early} AND joined_at > {_LONG_AGO}", "while_new", is_new="true")
+        .union(examples(is_early, "until_cutoff > 0"))
+        .union(examples("until_cutoff > 0", "until_cutoff > 1", has_adopted="true"))
     )
+    model = logistic.fit(earlier, FEATURES, regularization=0.001)
+    later = examples(f"joined_at > {cutoff}", "while_new", is_new="true")
+    later = later.union(examples("true", "after_cutoff", has_adopted="until_cutoff > 0"))
+    now = examples("true", "NULL", f"joined_at + {fresh} > {end}", "until_cutoff > 0 OR after_cutoff")
+    chances = logistic.with_score(now, FEATURES, model).selectExpr("src", "score AS chance")
+    return chances, logistic.area_under_roc(logistic.with_score(later, FEATURES, model))

@@ -21,6 +21,7 @@ AXES = ["log_users", "log_attributes", "log_shared"]
 
 # A variance this far below the largest one, or below one, is rounding noise.
 _NO_VARIANCE = 1e-12
+_MOST_STARTS = 10
 
 
 def ring_shapes(links: DataFrame) -> DataFrame:
@@ -56,17 +57,19 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 5, seed: int = 0) -> Shape
     """Group the rings by k-means, with the clusters numbered from the fewest users to the most.
 
     Far fewer shapes occur than rings, so the means are fitted on the distinct shapes, weighted by their rings.
+    There are fewer groups if there are fewer shapes, or if every start leaves a group empty.
     """
     shapes = materialize(shapes)
     distinct = materialize(shapes.groupBy(*AXES).count())
     points = VectorAssembler(inputCols=AXES, outputCol="features").transform(distinct)
     centres = distinct.select(*AXES).limit(clusters + 1).collect()
-    while len(centres) > clusters:
-        model = KMeans(k=clusters, weightCol="count", maxIter=300, tol=0.0, seed=seed).fit(points)
+    if len(centres) > clusters:
         # An unlucky start can leave a cluster empty; the next seed starts elsewhere.
-        if np.count_nonzero(model.summary.clusterSizes) == clusters:
-            centres = model.clusterCenters()
-        seed += 1
+        for attempt in range(_MOST_STARTS):
+            model = KMeans(k=clusters, weightCol="count", maxIter=300, tol=0.0, seed=seed + attempt).fit(points)
+            centres = [centre for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
+            if len(centres) == clusters:
+                break
 
     gaps = [squared_length(centred(AXES, centre)) for centre in sorted(map(tuple, centres))]
     measured = shapes.selectExpr("*", f"CAST(array({', '.join(gaps)}) AS array<double>) AS gaps")

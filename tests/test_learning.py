@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from ringtrace.learning import embeddings, fraud_model, logistic, ring_shapes
-from ringtrace.learning.link_prediction import predict_links
+from ringtrace.learning.link_prediction import later_tie_recall, predict_links
+from ringtrace.learning.routes import COST_STEPS, cheapest_routes
+from ringtrace.operators.links import shared_links
 from ringtrace.sources.feed import FEED_SCHEMA
 from ringtrace.sources.warehouse import SCHEMAS, Warehouse
 from tests import brute, samples
@@ -63,7 +65,7 @@ def test_type_weights_zero_the_gradient_of_the_penalized_loss(frame):
     odds = keyed(fraud_model.attribute_type_weights(frame(links), frame(reports, SCHEMAS["fraud_reports"]), types))
 
     gradient = {feature: math.log(ratio) for feature, ratio in odds.items()}
-    for user in brute.holdings(links):
+    for user in is_fraud:
         active = {"intercept"} | {attr.split(":")[1] for attr in held[user] if holders[attr] > 1} & odds.keys()
         chance = 1 - 1 / (1 + math.prod(odds[feature] for feature in active))
         for feature in active:
@@ -129,6 +131,67 @@ def test_embeddings_tell_rings_apart_and_find_users_placed_like_fraud(frame):
     assert auc(likeness, {user for user in likeness if user.startswith("pool")}) > 0.95
 
 
+def test_users_who_share_nothing_get_one_vector_whatever_their_names(frame):
+    lone = [(f"{name}:user", f"{name}:{kind}") for name in ("ann", "bob", "cy") for kind in ("card", "post")]
+    vectors = keyed(embeddings.user_embeddings(frame([*samples.LINKS, *lone])))
+    assert len({vectors[user] for user, _ in lone}) == 1
+
+
+def test_likeness_ranks_later_verdicts_at_least_as_well_as_counting_shared_attributes(spark, data_root):
+    data = Warehouse(spark, str(data_root / "sf0.01"))
+    reports = data.table("fraud_reports").where("verdict IS NOT NULL")
+    earlier, later = reports.where(reports.reported_at < CUTOFF), tuples(reports.where(reports.reported_at >= CUTOFF))
+    likeness = keyed(embeddings.fraud_lookalikes(embeddings.user_embeddings(data.links), earlier))
+    held_out = {row[1] for row in later} - {row[1] for row in tuples(earlier)} & likeness.keys()
+    fraud = {row[1] for row in later if row[2] == "fraud"} & held_out
+
+    held = brute.holdings(tuples(data.links))
+    holders = Counter(attr for attrs in held.values() for attr in attrs)
+    simple = {user: sum(holders[attr] > 1 for attr in held[user]) for user in held_out}
+    assert auc({user: likeness[user] for user in held_out}, fraud) >= auc(simple, fraud)
+
+
+def test_the_cheapest_routes_are_those_that_listing_all_routes_gives(frame):
+    links = brute.crowded_links(2)
+    holders = Counter(attr for _, attr in set(links))
+    held = {user: {attr for attr in attrs if holders[attr] > 1} for user, attrs in brute.holdings(links).items()}
+    end_cost = {user: number % 3 * COST_STEPS for number, user in enumerate(sorted(held))}
+
+    def cheapest(user: str, other: str) -> list[tuple]:
+        return sorted(
+            (sum(int(COST_STEPS * math.log(ways - 1)) for ways in (holders[a], len(via), holders[b])) + end_cost[other],)
+            + (other, middle)
+            for middle, via in held.items()
+            for a in held[user] & via
+            for b in held[other] & via
+        )[:1]
+
+    expected = [
+        (user, "only", other, middle, cost)
+        for user in held
+        for cost, other, middle in sorted(
+            route for other in held if not held[user] & held[other] for route in cheapest(user, other)
+        )[:2]
+    ]
+    ends = frame([(user, "only", cost) for user, cost in end_cost.items()], "src string, lane string, cost bigint")
+    assert sorted(tuples(cheapest_routes(shared_links(frame(links)), ends, top=2))) == sorted(expected) != []
+
+
+def test_routes_through_hubs_count_without_pairing_their_holders(spark):
+    links = spark.range(20_000).selectExpr("string(id) AS src", "string(id % 2) AS dst")
+    links = links.union(spark.sql("SELECT 'both', explode(array('0', '1'))"))
+    ends = links.selectExpr("src", "'only' AS lane", "0L AS cost").distinct()
+    partners = keyed(cheapest_routes(shared_links(links), ends, top=1).select("src", "other"))
+    assert partners == {str(number): str(1 - number % 2) for number in range(20_000)}
+
+
+def test_recall_counts_all_later_ties_and_removed_links_lead_nowhere(frame):
+    links = [("a", "1"), ("m", "1"), ("m", "2"), ("b", "2"), ("c", "2"), *((user, f"own-{user}") for user in "bcz")]
+    later = [event(2 + number, "a", f"own-{user}", "add", 20) for number, user in enumerate("bcz")]
+    feed = frame([event(1, "c", "2", "remove", 0), *later, event(9, "a", "fresh", "add", 20)], FEED_SCHEMA)
+    assert later_tie_recall(frame(links), feed, at(10)) == (1, 3)
+
+
 def test_link_prediction_learns_that_new_accounts_close_their_triangles(frame):
     draw, links, feed = random.Random(0), [], []
     for group in range(81):
