@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ringtrace.operators.graph import Graph
@@ -15,6 +17,10 @@ from ringtrace.sources.numeric_files import GraphLines
 ITERATIONS = 10
 
 
+class RejectedLinesWarning(UserWarning):
+    """Some input lines were unusable, and there was no quarantine to keep them in."""
+
+
 def label_components(
     spark: SparkSession,
     vertices_path: str,
@@ -27,7 +33,8 @@ def label_components(
 
     With ``output_path``, which must be empty or new, ``id component`` lines are written to its folder
     ``components`` and ``(id, component)`` rows are returned. Without it, the result is a column of text
-    lines ``(id,component)``. Rejected lines go to ``quarantine_path``, by default inside the output.
+    lines ``(id,component)``. Rejected lines go to ``quarantine_path``, by default inside the output. With neither
+    path, a warning gives their number.
     """
     if output_path is not None:
         if Folder(spark, output_path).names():
@@ -35,9 +42,13 @@ def label_components(
         quarantine_path = quarantine_path or f"{output_path}/quarantine"
     lines = GraphLines.read(spark, vertices_path, edges_path)
 
-    side_work = [] if quarantine_path is None else [lambda: quarantine(lines.rejected, quarantine_path)]
-    with meanwhile(spark, *side_work):
+    def set_aside() -> int | None:
+        return lines.rejected.count() if quarantine_path is None else quarantine(lines.rejected, quarantine_path)
+
+    with meanwhile(spark, set_aside) as (lost,):
         labels = label_rounds(Graph(lines.vertices.distinct(), lines.edges), iterations)
+    if lost.result():
+        warnings.warn(f"{lost.result()} lines were rejected and not kept", RejectedLinesWarning, stacklevel=2)
     if not labels.where("would_change").isEmpty():
         warn_unsettled()
 

@@ -7,7 +7,7 @@ import pytest
 
 from ringtrace import cli
 from ringtrace.jobs import rings
-from ringtrace.jobs.numeric import label_components
+from ringtrace.jobs.numeric import RejectedLinesWarning, label_components
 from ringtrace.jobs.validation import validate_graph_lines, validate_link_lines
 from ringtrace.maintenance.ring_table import RingTable
 from ringtrace.operators.labels import UnsettledWarning
@@ -101,6 +101,18 @@ def test_replayed_lines_come_back_unchanged(spark, frame):
     assert sorted(tuples(read_lines(spark, folder).select("raw_line"))) == sorted(lines)
 
 
+def test_replayed_lines_keep_the_name_of_their_file(spark, frame):
+    lines = [(name, f"line of {name}") for name in ("plain.csv", "_a b+%41:ü/=.gz")]
+    folder = as_text_files(frame(lines, "file_name string, raw_line string"))
+    assert sorted(tuples(read_lines(spark, folder))) == sorted(lines)
+
+
+def test_rejected_numeric_lines_are_reported_if_there_is_no_quarantine(spark, tmp_path):
+    vertices, edges = write_lines(tmp_path / "v.txt", "12x"), write_lines(tmp_path / "e.txt", ["1 2", "1"])
+    with pytest.warns(RejectedLinesWarning, match="2 lines"):
+        label_components(spark, vertices, edges, iterations=1)
+
+
 def test_word_count(run, tmp_path):
     run("count-words", write_lines(tmp_path / "verses.txt", samples.VERSES), tmp_path / "out")
     lines = text_lines(tmp_path / "out")
