@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ringtrace.llm.batches import per_row, utf8
 from ringtrace.llm.rows import bounded_sample, uniform
-from ringtrace.llm.text_signals import FEATURES, MEASURES, hashed_features, measures
+from ringtrace.llm.text_signals import FEATURES, HASHED_FEATURES, MEASURES, hashed_features, measures
 from ringtrace.plans.scratch import materialize
 from ringtrace.plans.skew import use_all_cores
 
@@ -97,15 +97,17 @@ class LabelModel:
 
 @dataclass(frozen=True)
 class QualityModel:
+    """A text's log-odds are the ``prior``, plus the trusted part of its weighted features' excess over the ``usual``."""
+
     labels: LabelModel
     weights: np.ndarray
-    bias: float
+    prior: float
+    usual: float
 
     def score(self, text: bytes) -> float:
         features = hashed_features(text)
-        if not len(features["index"]):
-            return 0.0
-        return float(_sigmoid(self.weights[features["index"]] @ features["value"] + self.bias))
+        excess = self.weights[features["index"]] @ features["value"] - self.usual
+        return float(_sigmoid(self.prior + features["trust"] * excess)) if features["trust"] else 0.0
 
 
 def train_quality_model(
@@ -131,31 +133,31 @@ def train_quality_model(
     labels = LabelModel.fit(matrix(patterns), counts)
 
     sample = use_all_cores(materialize(bounded_sample(texts, int(counts.sum()), training_docs, F.col("draw"))))
-    features = per_row(spark, hashed_features, "index array<int>, value array<float>")("text").alias("features")
+    features = per_row(spark, hashed_features, HASHED_FEATURES)("text").alias("features")
     examples = with_votes(sample).select(F.xxhash64("text").alias("order"), "votes", features).toArrow().sort_by("order")
     return QualityModel(labels, *_fit_scorer(examples["features"].combine_chunks(), labels.posterior(matrix(examples))))
 
 
-def _fit_scorer(features: pa.StructArray, targets: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_scorer(features: pa.StructArray, targets: np.ndarray) -> tuple[np.ndarray, float, float]:
     """Logistic regression on soft targets, by gradient descent with Nesterov's momentum."""
     lengths = features.field("index").value_lengths().to_numpy()
-    targets, lengths = targets[lengths > 0], lengths[lengths > 0]
+    targets, trust, lengths = (column[lengths > 0] for column in (targets, features.field("trust").to_numpy(), lengths))
     prior = float(np.log((targets.sum() + 1) / ((1 - targets).sum() + 1)))
     weights = ahead = np.zeros(FEATURES)
     if not len(targets):
-        return weights, prior
+        return weights, prior, 0.0
     index = features.field("index").flatten().to_numpy().astype(np.intp)
     value = features.field("value").flatten().to_numpy()
     # Centred features leave the bias at the prior, and vary little, which allows long steps.
     mean = np.bincount(index, value, FEATURES) / len(targets)
     step = 4 / max(1 - mean @ mean, 0.1)
     for done in range(_TRAINING_STEPS):
-        log_odds = np.add.reduceat(ahead[index] * value, lengths.cumsum() - lengths) + prior - ahead @ mean
-        errors = (_sigmoid(log_odds) - targets) / len(targets)
+        excess = np.add.reduceat(ahead[index] * value, lengths.cumsum() - lengths) - ahead @ mean
+        errors = trust * (_sigmoid(prior + trust * excess) - targets) / len(targets)
         gradient = np.bincount(index, errors.repeat(lengths) * value, FEATURES) - errors.sum() * mean
         before, weights = weights, ahead - step * (gradient + _WEIGHT_DECAY * ahead)
         ahead = weights + done / (done + 3) * (weights - before)
-    return weights, prior - float(weights @ mean)
+    return weights, prior, float(weights @ mean)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

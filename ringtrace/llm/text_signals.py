@@ -10,6 +10,7 @@ from zlib import crc32
 import numpy as np
 
 FEATURES = 1 << 16
+HASHED_FEATURES = "index array<int>, value array<float>, trust double"
 MEASURES = """words bigint, letters double, capitals double, symbols double, plain_words double, short_words double,
     stutters double, echoes double, top_word double, repeated_pairs double"""
 
@@ -20,6 +21,7 @@ _SHAPE_OF = {mark: mark for mark in _PUNCTUATION} | {char: kind for kind, chars
 _SHAPES = "".join(_SHAPE_OF.get(chr(byte), "#" if byte < 0x80 else "a") for byte in range(256)).encode()
 _PLAIN_WORD = re.compile(rb"""["'(]?([Aa]a*(?:['-][Aa]a*)*)[.,;:!?]?["')]?[.,;:]?""")
 _SHORT_WORD_BYTES = 3
+_WORDS_FOR_HALF_TRUST = 20
 
 
 def _word_hashes(text: bytes) -> np.ndarray:
@@ -60,10 +62,13 @@ def measures(text: bytes) -> dict:
 
 
 def hashed_features(text: bytes) -> dict:
-    """A sparse vector of length about 1 over the text's words, their shapes, and how soon each word comes again."""
+    """A sparse vector of length about 1 over the text's words, their shapes, and how soon each word comes again.
+
+    Its ``trust`` rises from 0 to 1 with the number of words: a short text lacks most features merely by being short.
+    """
     words = _word_hashes(text)
     if not len(words):
-        return {"index": np.zeros(0, np.int32), "value": np.zeros(0, np.float32)}
+        return {"index": np.zeros(0, np.int32), "value": np.zeros(0, np.float32), "trust": 0.0}
     # Sorted by word and then by position, the step to the next entry is the distance to the word's next use.
     uses = np.sort(words << 32 | np.arange(len(words), dtype=np.uint64))
     distances = np.where(uses[1:] >> 32 == uses[:-1] >> 32, np.diff(uses), 0)
@@ -71,4 +76,5 @@ def hashed_features(text: bytes) -> dict:
     tokens.update({b"again %d" % bits: n for bits, n in enumerate(np.bincount(np.frexp(distances)[1]).tolist()) if n})
     others = np.fromiter(map(crc32, tokens), np.uint64).repeat(list(tokens.values()))
     index, counts = np.unique(np.concatenate([words, others]).astype(np.int32) & (FEATURES - 1), return_counts=True)
-    return {"index": index, "value": np.sqrt(counts / counts.sum(), dtype=np.float32)}
+    trust = len(words) / (len(words) + _WORDS_FOR_HALF_TRUST)
+    return {"index": index, "value": np.sqrt(counts / counts.sum(), dtype=np.float32), "trust": trust}
