@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ringtrace.llm.batches import per_partition, per_row, rows_of, utf8
 from ringtrace.llm.rows import identity, key_lookup, packed, uniform, unpacked
 from ringtrace.llm.web import domain_of, suffix_of
-from ringtrace.plans.scratch import save
+from ringtrace.plans.scratch import materialize, save
 from ringtrace.plans.skew import skew_join
 
 UNDETERMINED = "und"
@@ -137,7 +137,9 @@ class LanguageIdentifier:
     def filter(self, docs: DataFrame) -> DataFrame:
         """The rows that are kept, with their columns unchanged."""
         key = F.struct(identity(), F.xxhash64(F.array(*self._context()).cast("string")).alias("context"))
-        rejected = save(self._decide(docs, key).where("NOT kept").selectExpr("row AS key").distinct())
+        # Stored first, or Spark would copy the whole chain of priors into the filter in order to push it down.
+        decided = materialize(self._decide(docs, key))
+        rejected = save(decided.where("NOT kept").selectExpr("row AS key").distinct())
         return unpacked(skew_join(packed(docs, key.alias("key")), key_lookup(rejected), "key", "anti"))
 
     def _context(self) -> list[Column]:
