@@ -131,11 +131,13 @@ class Tries:
             # Below two nodes that lie wholly in one group there is nothing left to connect.
             alive = (errors <= max_bits) & (node_group[left] != node_group[right])
             left, right = left[alive], right[alive]
+            # Comparing the first keys of all nodes, not only of leaves, connects a dense cluster on the way down.
+            close = np.bitwise_count(self.bits[left] ^ self.bits[right]) <= max_bits
+            links.append(self.low[np.stack([left[close], right[close]])])
+            unmerged += links[-1].shape[1]
             larger = np.where(self.high[left] - self.low[left] > self.high[right] - self.low[right], left, right)
             smaller, child = left + right - larger, self.child[larger]
             inner = child > 0
-            links.append(self.low[np.stack([larger[~inner], smaller[~inner]])])
-            unmerged += links[-1].shape[1]
             if inner.any():
                 waiting.append(((child[inner, None] + [0, 1]).ravel(), smaller[inner].repeat(2)))
             if 4 * unmerged >= len(group) or not waiting:
