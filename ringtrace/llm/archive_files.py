@@ -1,27 +1,18 @@
-"""Streaming archive files from and to shared storage inside tasks.
-
-Spark lists the files and deals them out. Tasks open them through Arrow's file systems (mounted disks, HDFS, S3, GCS and
-Azure), so that no file is ever held in memory as a whole.
-"""
+"""Streaming archive files inside tasks. Spark lists the files and deals them out; none is held in memory whole."""
 
 from __future__ import annotations
 
 import io
-import re
-import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from ringtrace.llm.archive_records import ArchiveError
-from ringtrace.plans.files import Folder
+from ringtrace.plans.task_files import BUFFER_BYTES, create_file, open_file
 
-_BUFFER_BYTES = 1 << 20
 _GZIP_FRAME = 16 + zlib.MAX_WBITS
 
 
@@ -30,24 +21,10 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path, recursiveFileLookup=True).selectExpr("path AS file")
 
 
-def new_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder for tasks to write to, and return its full address. It must not hold anything yet."""
-    folder = Folder(spark, path)
-    if folder.names():
-        raise FileExistsError(f"{path} is not empty")
-    folder.create()
-    return folder.uri
-
-
-def _locate(address: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", address), safe=":/@"))
-
-
 @contextmanager
 def reading(address: str) -> Iterator[BinaryIO]:
     """The bytes of a file, decompressed if its name ends in ``.gz``. Errors of format name the file."""
-    files, path = _locate(address)
-    with io.BufferedReader(files.open_input_stream(path), _BUFFER_BYTES) as stream:
+    with io.BufferedReader(open_file(address), BUFFER_BYTES) as stream:
         try:
             yield stream
         except ArchiveError as error:
@@ -56,12 +33,6 @@ def reading(address: str) -> Iterator[BinaryIO]:
 
 @contextmanager
 def writing(address: str, level: int) -> Iterator[Callable[[bytes], object]]:
-    """A function that appends a record to a file as a gzip member of its own, so that readers can seek to it.
-
-    The file takes its name only when it is complete. A lost task leaves a hidden draft, which readers pass over.
-    """
-    files, path = _locate(address)
-    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
-    with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+    """A function that appends a record to a new file as a gzip member of its own, so that readers can seek to it."""
+    with create_file(address) as stream:
         yield lambda record: stream.write(zlib.compress(record, level, _GZIP_FRAME))
-    files.move(draft, path)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtrace.llm.archive_files import list_files, new_folder, reading, writing
+from ringtrace.llm.archive_files import list_files, reading, writing
 from ringtrace.llm.archive_records import (
     ArcReader,
     ArcRecord,
@@ -32,6 +32,7 @@ from ringtrace.llm.archive_records import (
 from ringtrace.llm.batches import batches_of, per_partition, rows_of
 from ringtrace.plans.scratch import materialize
 from ringtrace.plans.skew import with_totals
+from ringtrace.plans.task_files import new_folder
 
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # What ARC writers put into a field that has no value.
