@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtrace.functions.ids import is_user
+from ringtrace.functions.ids import is_user, scoped, unscoped
 from ringtrace.operators.components import connected_components
 from ringtrace.operators.links import link_ends
 from ringtrace.plans.scratch import materialize, save, scratch_scope
@@ -18,18 +18,28 @@ from ringtrace.sources.feed import deciding_events
 class RingTable(KeyedTable):
     """``(id, ring)`` for every linked id. After each update it equals a full rebuild.
 
-    When rings join, their members are not rewritten. Instead a *rename*, a row with the empty id, leads from the
-    ``former`` name to the ring's present one. Renames are worked into the members once they would fill a task.
+    Members are stored under a *handle*: their ring's name and the version that gave it, since a name may come back
+    after a split. When rings join, members are not rewritten. Instead a *rename*, a row with the empty id, leads from
+    the ``former`` handle to the present one. Renames are worked into the members once they would fill a task.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "id string, former string, ring string", ["id", "former"], locality="id")
 
     def read(self, version: int | None = None) -> DataFrame:
-        return _renamed(super().read(version))
+        return _members(super().read(version)).drop("handle")
+
+    def rings_of(self, ids: DataFrame) -> DataFrame:
+        """The rows of some ids, read from only the parts that hold them."""
+        return _members(materialize(self._with_renames(ids))).drop("handle")
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        super().replace(rows.withColumn("former", F.lit("")), batch)
+        super().replace(rows.withColumns({"former": F.lit(""), "ring": self._new_handle("ring")}), batch)
+
+    def reassign(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Store all ``(id, ring)`` rows of some new rings. An id with a null ring is removed."""
+        stored = {"former": F.lit(""), "deleted": F.col("ring").isNull(), "ring": self._new_handle("ring")}
+        self.merge(rows.withColumns(stored), batch)
 
     @scratch_scope()
     def rebuild(self, links: DataFrame, batch: int | None = None) -> None:
@@ -40,48 +50,51 @@ class RingTable(KeyedTable):
         """Fold new links in. Only the rows of their ends are read, since a stored ring stands for all its links."""
         if not self.version:
             return self.rebuild(links, batch)
-        stored = save(self.lookup(link_ends(links).union(self._rename_id())), renames=F.expr("count_if(id = '')"))
-        self.merge(_joined_rings(stored.rows, links.select("src", "dst")), batch)
+        stored = save(self._with_renames(link_ends(links)), renames=F.expr("count_if(id = '')"))
+        self.merge(_joined_rings(stored.rows, links.select("src", "dst"), self._new_handle("component")), batch)
         if stored.totals["renames"] > rows_per_task(self.spark):
             self.replace(self.read())
 
     def apply_feed(self, links: DataFrame, feed: DataFrame) -> DataFrame:
-        """Apply adds and removes to the rings of ``links``, and return what changed, as ``ring_changes`` does."""
+        """Apply adds and removes to the rings of ``links``; return ``(id, old_ring, new_ring, change_kind)`` rows."""
         return self.apply_changes(links, materialize(deciding_events(feed).select("src", "dst", "active")))
 
     def apply_changes(self, links: DataFrame, decided: DataFrame, batch: int | None = None) -> DataFrame:
-        # A split may bring a former name back into use, so no rename may outlive it.
-        if self.version and not self.lookup(self._rename_id()).isEmpty():
-            self.replace(self.read())
-        changes = materialize(ring_changes(self.read(), links, decided))
-        self.merge(changes.selectExpr("id", "'' AS former", "new_ring AS ring", "new_ring IS NULL AS deleted"), batch)
-        return changes
+        searched = materialize(_search_again(self.read(), links, decided))
+        self.reassign(searched.selectExpr("id", "new_ring AS ring"), batch)
+        kind = "CASE WHEN old_ring IS NULL THEN 'insert' WHEN new_ring IS NULL THEN 'delete' ELSE 'update' END"
+        return searched.where("NOT old_ring <=> new_ring").selectExpr("*", f"{kind} AS change_kind")
 
-    def _rename_id(self) -> DataFrame:
-        return self.spark.sql("SELECT '' AS id")
+    def _with_renames(self, ids: DataFrame) -> DataFrame:
+        return self.lookup(ids.select("id").union(self.spark.sql("SELECT ''")))
 
+    def _new_handle(self, name: str) -> Column:
+        return scoped(F.lit(self.version + 1), name)
 
-def _renamed(stored: DataFrame) -> DataFrame:
-    """The ``(id, ring)`` of stored members, under the present names of their rings."""
+
+def _members(stored: DataFrame) -> DataFrame:
+    """The ``id``, ``ring`` and ``handle`` that stored members have at present."""
     renames = stored.where("id = ''").selectExpr("former AS ring", "ring AS present")
     members = skew_join(stored.where("id <> ''"), renames, "ring", "left")
-    return members.selectExpr("id", "coalesce(present, ring) AS ring")
+    handled = members.selectExpr("id", "coalesce(present, ring) AS handle")
+    return handled.select("id", unscoped("handle").alias("ring"), "handle")
 
 
-def _joined_rings(stored: DataFrame, links: DataFrame) -> DataFrame:
+def _joined_rings(stored: DataFrame, links: DataFrame, new_handle: Column) -> DataFrame:
     """The members and renames to write for new ``links``, given the ``stored`` rows of their ends and all renames."""
-    memberships = _renamed(stored)
-    known = memberships.selectExpr("stack(2, id, false, ring, true) AS (id, is_name)")
-    known = known.groupBy("id").agg(F.max("is_name").alias("is_name"))
-    found = materialize(connected_components(links.union(memberships)).join(known, "id", "left"))
-    renames = found.where("is_name AND id <> component").selectExpr("id AS ring", "component")
-    outdated = skew_join(stored.where("id = ''"), renames, "ring").drop("ring")
-    newcomers = found.where("is_name IS NULL").selectExpr("id", "'' AS former", "component AS ring")
-    return newcomers.union(renames.selectExpr("''", "*")).union(outdated)
+    members = _members(stored)
+    found = materialize(connected_components(links.union(members.drop("handle"))))
+    names = members.select("ring", "handle").distinct()
+    placed = skew_join(found, names.toDF("component", "kept"), "component", "left")
+    placed = placed.select("id", F.coalesce("kept", new_handle).alias("ring"))
+    renames = names.toDF("id", "former").join(placed, "id").where("former <> ring").drop("id")
+    outdated = skew_join(stored.where("id = ''"), renames.toDF("ring", "present"), "ring").drop("ring")
+    newcomers = placed.join(members.select("id").union(names.select("ring")), "id", "anti")
+    return newcomers.selectExpr("id", "'' AS former", "ring").union(renames.selectExpr("''", "*")).union(outdated)
 
 
-def ring_changes(rings: DataFrame, links: DataFrame, decided: DataFrame) -> DataFrame:
-    """``(id, old_ring, new_ring, change_kind)`` for the ids whose ring changes.
+def _search_again(rings: DataFrame, links: DataFrame, decided: DataFrame) -> DataFrame:
+    """``(id, old_ring, new_ring)`` for all ids of the rings that some changes touch.
 
     ``decided`` is a stored table that says of some links whether they are now ``active``. ``rings`` is from before
     that; ``links`` may be from before or after. A removal may split a ring, so a ring that loses a link is searched
@@ -95,10 +108,7 @@ def ring_changes(rings: DataFrame, links: DataFrame, decided: DataFrame) -> Data
     remaining = skew_join(weakened, decided.where("NOT active"), ["src", "dst"], "anti").select("src", "dst")
     stars = affected.where("is_intact").select("ring", "id")
     found = connected_components(remaining.union(decided.where("active").select("src", "dst")).union(stars))
-
-    kind = "CASE WHEN ring IS NULL THEN 'insert' WHEN component IS NULL THEN 'delete' ELSE 'update' END"
-    changed = found.join(affected, "id", "full").where("NOT ring <=> component")
-    return changed.selectExpr("id", "ring AS old_ring", "component AS new_ring", f"{kind} AS change_kind")
+    return found.join(affected, "id", "full").selectExpr("id", "ring AS old_ring", "component AS new_ring")
 
 
 def ring_lineage(before: DataFrame, after: DataFrame) -> DataFrame:

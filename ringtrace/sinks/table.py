@@ -73,10 +73,14 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The latest rows whose ``locality`` column has a value that it has in ``wanted``, which is read twice."""
         state, wanted = self._state(), wanted.select(self._locality)
-        finest = max(map(_parts_in, filter(None, [state["base"], *state["changes"]])), default=1)
-        touched = [part for (part,) in wanted.select(self._part(finest)).distinct().collect()] if finest > 1 else None
+        touched, _ = self._touched(state, wanted)
         return self._rows(state, touched).join(wanted.distinct(), self._locality).select(*self._columns)
 
+    def share_touched(self, wanted: DataFrame) -> float:
+        """The share of the table's parts that a ``lookup`` would read."""
+        touched, parts = self._touched(self._state(), wanted)
+        return len(touched) / parts
+
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         version = self.version
@@ -120,6 +124,11 @@ class KeyedTable:
     def _part(self, parts: int) -> Column:
         return F.pmod(F.xxhash64(self._locality), F.lit(parts))
 
+    def _touched(self, state: dict, wanted: DataFrame) -> tuple[list[int], int]:
+        """The parts that hold the wanted values in the most finely cut folder, and its number of parts."""
+        parts = max(map(_parts_in, filter(None, [state["base"], *state["changes"]])), default=1)
+        return [part for (part,) in wanted.select(self._part(parts)).distinct().collect()] if parts > 1 else [0], parts
+
     def _write(self, rows: DataFrame) -> str:
         """Write a new data folder, whose name begins with its number of parts, a power of two."""
         folder = TemporaryFolder(self.spark, f"{self.path}/data", "1")

@@ -38,7 +38,7 @@ def shared_attribute_alerts(feed: DataFrame, folder: str) -> StreamJob:
 
     def judge(arrived: DataFrame, batch: int) -> None:
         stored = materialize(sharing.lookup(arrived))
-        contenders = arrived.where("holders = 0").select("dst", "add").union(stored.selectExpr("dst", "explode(firsts)"))
+        contenders = arrived.where("holders = 0").drop("holders").union(stored.selectExpr("dst", "explode(firsts)"))
         by_user = contenders.groupBy("dst", "add.src").agg(F.min("add").alias("add"))
         firsts = top_per_group(by_user, "dst", ["add"], 3).groupBy("dst")
         firsts = firsts.agg(F.expr("sort_array(collect_list(add)) AS firsts"))

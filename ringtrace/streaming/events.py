@@ -23,7 +23,7 @@ from ringtrace.streaming.job import Fold, fold_into
 
 
 def side_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
-    """A job's ``stragglers``, ``untimely`` events or ``quarantine``. Each holds an event once, however often it came."""
+    """A job's ``stragglers``, ``untimely`` events or ``quarantine``. Each holds a replayed event only once."""
     return KeyedTable(spark, f"{folder}/{name}", FEED_SCHEMA, ["event_id"])
 
 
@@ -37,7 +37,7 @@ class Intake:
 
     @classmethod
     def timely(cls, events: DataFrame, max_delay: timedelta, disorder: timedelta) -> Intake:
-        """The events received within ``max_delay``. Filtering comes first, so a wrong clock cannot move the watermark."""
+        """The events received within ``max_delay``. They are filtered first, so wrong clocks move no watermark."""
         timely = events.where(is_timely(max_delay)).withWatermark("event_at", interval(max_delay + disorder))
         return cls(timely, "event_at", {"untimely": events.where(~is_timely(max_delay))})
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ringtrace.maintenance.link_table import LINK_KEY
 from ringtrace.maintenance.ring_table import RingTable
+from ringtrace.maintenance.splits import ChangingRings
 from ringtrace.sinks.table import KeyedTable
 from ringtrace.sources.feed import additions, deciding_events
 from ringtrace.sources.link_files import LinkLines
@@ -39,11 +40,6 @@ def live_rings(feed: DataFrame, folder: str) -> StreamJob:
 
 def current_rings(feed: DataFrame, folder: str) -> StreamJob:
     """Keep ``(id, ring)`` right for the links that are active now, so that removals split rings."""
-    state = KeyedTable(feed.sparkSession, f"{folder}/link_state", _LINK_STATE, LINK_KEY)
-    rings = RingTable(feed.sparkSession, f"{folder}/rings")
-
-    def update(decided: DataFrame, batch: int) -> None:
-        state.merge(decided, batch)
-        rings.apply_changes(state.read().where("active"), decided, batch)
-
-    return StreamJob(feed.sparkSession, folder, [fold_into(deciding_events(feed), rings, update)], rings.read)
+    stored = ChangingRings(feed.sparkSession, folder)
+    writer = fold_into(deciding_events(feed), stored.rings, stored.apply)
+    return StreamJob(feed.sparkSession, folder, [writer], stored.rings.read)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringtrace.plans.settings import ROWS_PER_TASK
 from ringtrace.session import build_session
+from ringtrace.sinks import table
 from ringtrace.sources.warehouse import SCHEMAS
 from tests.odd_rows import ODD_ROWS
 from tests.support import arrow_table, settings
@@ -82,3 +83,25 @@ def either_size(request) -> None:
     """Runs a test once with the default task budget and once with ``tiny_tasks``."""
     if request.param == "oversized":
         request.getfixturevalue("tiny_tasks")
+
+
+@pytest.fixture
+def share_read(monkeypatch) -> Callable[[Path, Callable], float]:
+    """Cuts keyed tables into small parts, and measures what share of the rows stored in a folder an action reads."""
+    scanned, scan = set(), table.KeyedTable._scan
+
+    def recording_scan(*arguments) -> DataFrame:
+        rows = scan(*arguments)
+        scanned.update(Path(name.removeprefix("file://")) for name in rows.inputFiles())
+        return rows
+
+    def measure(folder: Path, action: Callable) -> float:
+        stored = {path: pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")}
+        scanned.clear()
+        action()
+        assert scanned & stored.keys()
+        return sum(stored.get(path, 0) for path in scanned) / sum(stored.values())
+
+    monkeypatch.setattr(table, "rows_per_task", lambda _: 100)
+    monkeypatch.setattr(table.KeyedTable, "_scan", recording_scan)
+    return measure

@@ -11,6 +11,7 @@ from ringtrace.maintenance.history import links_as_of, validity_periods
 from ringtrace.maintenance.link_table import LinkTable
 from ringtrace.maintenance.resume import BuildStopped, ForeignProgressError, build_rings
 from ringtrace.maintenance.ring_table import RingTable
+from ringtrace.maintenance.splits import ChangingRings
 from ringtrace.plans.settings import ROWS_PER_TASK
 from ringtrace.sources.feed import FEED_SCHEMA
 from ringtrace.sources.link_files import LinkLines
@@ -51,26 +52,31 @@ def test_new_links_join_stored_rings_and_can_be_added_again(spark, frame, tmp_pa
         assert keyed(table.read()) == brute.components(LINKS + added)
 
 
-def test_ten_new_links_read_a_small_share_of_a_large_table_and_rewrite_no_member(spark, frame, tmp_path, monkeypatch):
+def test_ten_new_links_read_a_small_share_of_a_large_table_and_rewrite_no_member(spark, frame, tmp_path, share_read):
     links = [(f"u{number}", "hub" if number % 2 else f"own{number}") for number in range(8000)]
     added = [("a", "hub")] * 8 + [("u0", "u2"), ("u2", "hub")]
-    table, read, scan = RingTable(spark, str(tmp_path)), set(), RingTable._scan
-
-    def recording_scan(*arguments):
-        rows = scan(*arguments)
-        read.update(rows.inputFiles())
-        return rows
-
-    with settings(spark, {ROWS_PER_TASK: "200"}), monkeypatch.context() as patch:
-        table.replace(frame(brute.components(links).items(), "id string, ring string"))
-        files = len(list(tmp_path.rglob("*.parquet")))
-        patch.setattr(RingTable, "_scan", recording_scan)
-        table.add_links(frame(added))
-    assert len(read) < files / 10
+    table = RingTable(spark, str(tmp_path))
+    table.rebuild(frame(links))
+    assert share_read(tmp_path, lambda: table.add_links(frame(added))) < 0.1
     assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("data/1-*/*.parquet")) == 4
     assert keyed(table.read()) == brute.components(links + added)
 
 
+def test_removals_from_a_giant_ring_read_a_small_share_of_it(spark, frame, tmp_path, share_read):
+    links = [("guest", f"k{number}") for number in range(8000)]
+    links += [("u", "k1"), ("u", "own"), ("v", "k2"), ("v", "k3"), ("p", "a"), ("p", "z"), ("q", "z"), ("k8", "k8")]
+    # A branch, a leaf and a self-link break off the giant, a loop holds, and a small ring loses the id that named it.
+    removed, added = [*(("guest", f"k{number}") for number in (1, 7, 8, 2)), ("p", "a"), ("no", "link")], [("q", "y")]
+    stored = ChangingRings(spark, str(tmp_path))
+
+    def apply(changes: list[tuple], batch: int) -> None:
+        stored.apply(frame(changes, "src string, dst string, active boolean"), batch)
+
+    apply([(*link, True) for link in links], 0)
+    assert share_read(tmp_path, lambda: apply([(*link, link in added) for link in removed + added], 1)) < 0.2
+    assert keyed(stored.rings.read()) == brute.components(list({*links, *added} - {*removed}))
+
+
 @pytest.mark.parametrize("budget", [1, 1000])
 def test_renamed_rings_can_be_renamed_again_and_split(spark, frame, tmp_path, budget, monkeypatch):
     table, links = RingTable(spark, str(tmp_path)), list(LINKS)
