@@ -104,8 +104,8 @@ def ring_communities(links: DataFrame, min_users: int = 20, trusted_degree: int
 
     Ids adopt the commonest label around them, for as long as that raises the modularity. The vote of an id with more
     than ``trusted_degree`` neighbours is thinned out in proportion, so a shared account or a public place cannot
-    overrule a household. A user whose only tie is to a shared account stays alone. The rows are ``user_id``, ``ring``,
-    ``community`` (its smallest user) and ``community_users``.
+    overrule a household. Whoever is then left alone joins their closest partner, unless their only ties are to shared
+    accounts. The rows are ``user_id``, ``ring``, ``community`` (its smallest user) and ``community_users``.
     """
     skeleton = Skeleton(links)
     ids = materialize(_in_rings_of(skeleton.components, min_users))
@@ -118,5 +118,16 @@ def ring_communities(links: DataFrame, min_users: int = 20, trusted_degree: int
     # Equal labels make a community only where their users are in contact.
     contacts = skew_join(from_users(edges), labels.toDF("src", "label"), "src").union(labels.select("id", "*"))
     users = user_vertices(ids)
-    communities = user_rings(users.select("id"), ties_within(contacts, ["dst", "label"]))
+    voted = user_rings(users.select("id"), ties_within(contacts, ["dst", "label"]))
+    voted = materialize(voted.toDF("src", "dst", "size"))
+    partners = _closest_partners(from_users(edges), voted.where("size = 1").select("src"), trusted_degree)
+    communities = user_rings(users.select("id"), voted.drop("size").union(partners))
     return users.toDF("user_id", "ring").join(communities.toDF("user_id", "community", "community_users"), "user_id")
+
+
+def _closest_partners(held: DataFrame, users: DataFrame, trusted_degree: int) -> DataFrame:
+    """``(src, dst)``: for each of the ``users``, another holder of their rarest attribute that a trusted user holds."""
+    trusted = with_totals(held, "src", degree=F.count("*")).where(f"degree <= {trusted_degree}")
+    hosts = trusted.groupBy("dst").agg(F.count("*").alias("holders"), F.expr("array(min(src), max(src)) AS hosts"))
+    offers = skew_join(skew_join(held, users, "src", "semi"), hosts, "dst").selectExpr("*", "explode(hosts) AS host")
+    return offers.where("host <> src").groupBy("src").agg(F.expr("min(struct(holders, host)).host AS dst"))
