@@ -93,4 +93,5 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The result is binary, because a slice of a text's ids may end inside a character.
     """
-    return encoded.withColumn("decoded", per_batch(encoded.sparkSession, vocabulary.decode, "binary")(F.col("token_ids")))
+    spell = per_batch(encoded.sparkSession, vocabulary.decode, "binary")
+    return encoded.withColumn("decoded", spell(F.col("token_ids")))

@@ -195,7 +195,8 @@ class LanguageIdentifier:
         corpus_votes = hosts.agg(summed("host_votes")).first()[0]
         table = hosts
         for level in places:
-            table = skew_join(table, hosts.groupBy(level).agg(summed("host_votes").alias(f"{level}_votes")), level, "left")
+            level_votes = hosts.groupBy(level).agg(summed("host_votes").alias(f"{level}_votes"))
+            table = skew_join(table, level_votes, level, "left")
         rows = skew_join(voted, save(table).rows, "host", "left").withColumn("corpus_votes", F.lit(corpus_votes))
 
         rows = self._refined(rows.withColumn("prior", F.lit([1 / size] * size)), "corpus_votes")

@@ -47,7 +47,8 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 
     # Equal lines collapse, without their text, before anything else: a line may occur in a third of all documents.
     hashed = lines.select(F.unhex(F.md5("line")).alias("digest"), "place", _segment_keys(max_edits).alias("segments"))
-    firsts = materialize(hashed.groupBy("digest").agg(F.expr("min(struct(place, segments)) AS first")).select("first.*"))
+    firsts = hashed.groupBy("digest").agg(F.expr("min(struct(place, segments)) AS first"))
+    firsts = materialize(firsts.select("first.*"))
     staying = firsts.select("place")
     if max_edits:
         suspects = lines.join(_places_with_shared_segment(firsts), "place", "semi")

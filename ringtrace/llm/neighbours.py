@@ -74,7 +74,7 @@ def build_index(
     rows = _usable(vectors)
     sample = bounded_sample(rows, rows.count(), sample_size, uniform(F.lit(seed), "vec_id", "vector")).toArrow()
     tree = KMeansTree(_matrix(sample["vector"]) if len(sample) else np.zeros((1, 1)), branching, leaf_size, seed)
-    leaf_of = per_batch(rows.sparkSession, lambda batch: pa.array(tree.leaves_of(_matrix(batch, tree.dimensions))), "int")
+    leaf_of = per_batch(rows.sparkSession, lambda some: pa.array(tree.leaves_of(_matrix(some, tree.dimensions))), "int")
     placed = save(rows.withColumn("leaf", leaf_of("vector"))).rows
     leaf_rows = np.zeros(len(tree.children), np.int64)
     # The sample bounds the number of leaves.

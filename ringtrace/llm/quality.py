@@ -50,7 +50,9 @@ LABELLERS = (
     Labeller("echoes", "words >= 10 AND echoes > 0.3", "echoes < 0.15"),
     Labeller("stutters", "words >= 10 AND stutters > 0.3", "stutters < 0.1"),
     Labeller("top_word", "words >= 30 AND top_word > 0.3", "top_word < 0.2"),
-    Labeller("varied", "words >= 10 AND plain_words * (1 - repeated_pairs) < 0.4", "plain_words - repeated_pairs > 0.6"),
+    Labeller(
+        "varied", "words >= 10 AND plain_words * (1 - repeated_pairs) < 0.4", "plain_words - repeated_pairs > 0.6"
+    ),
 )
 
 
@@ -97,7 +99,7 @@ class LabelModel:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A text's log-odds are the ``prior``, plus the trusted part of its weighted features' excess over the ``usual``."""
+    """A text's log-odds are the ``prior``, plus the trusted part of what its features weigh beyond the ``usual``."""
 
     labels: LabelModel
     weights: np.ndarray
@@ -134,7 +136,7 @@ def train_quality_model(
 
     sample = use_all_cores(materialize(bounded_sample(texts, int(counts.sum()), training_docs, F.col("draw"))))
     features = per_row(spark, hashed_features, HASHED_FEATURES)("text").alias("features")
-    examples = with_votes(sample).select(F.xxhash64("text").alias("order"), "votes", features).toArrow().sort_by("order")
+    examples = with_votes(sample).select(F.xxhash64("text").alias("hash"), "votes", features).toArrow().sort_by("hash")
     return QualityModel(labels, *_fit_scorer(examples["features"].combine_chunks(), labels.posterior(matrix(examples))))
 
 

@@ -87,7 +87,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document and of every page; a row has either a ``doc_id`` or a ``page_id``.
 
-    The documents' labels train the text model. A page adds its markup and its address as evidence, a document its source.
+    The documents' labels train the text model. A page adds its markup and address as evidence, a document its source.
     """
     docs, html = read_table(spark, data_dir, "documents"), F.col("html")
     pages = read_table(spark, data_dir, "pages").select(

@@ -41,7 +41,8 @@ def measures(text: bytes) -> dict:
     shapes = text.translate(_SHAPES)
     visible, capitals = len(shapes) - shapes.count(b" "), shapes.count(b"A")
     letters = capitals + shapes.count(b"a")
-    plain = [(len(found[1]), n) for shape, n in Counter(shapes.split()).items() if (found := _PLAIN_WORD.fullmatch(shape))]
+    spellings = ((_PLAIN_WORD.fullmatch(shape), count) for shape, count in Counter(shapes.split()).items())
+    plain = [(len(match[1]), count) for match, count in spellings if match]
     stutters = words[1:] == words[:-1]
     pairs = np.sort(words[1:] << 32 | words[:-1])
     counts = {

@@ -125,7 +125,8 @@ def _responses(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def _revisits(responses: DataFrame, prefer: Column | None) -> DataFrame:
     """``(file, offset, original)`` of each response that repeats a payload; the original is its id, URL and date."""
     prefer = F.lit(0) if prefer is None else prefer
-    record = F.struct(prefer.isNull().alias("last"), prefer.alias("value"), "date", "file", "offset", "record_id", "url")
+    rank = prefer.isNull().alias("last"), prefer.alias("value"), "date", "file", "offset"
+    record = F.struct(*rank, "record_id", "url")
     listed = materialize(responses.select("payload_sha256", record.alias("record")))
     repeats = with_totals(listed, "payload_sha256", first=F.min("record")).where("record.record_id <> first.record_id")
     return repeats.selectExpr("record.file", "record.offset", "array(first.record_id, first.url, first.date)")

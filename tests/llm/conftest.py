@@ -26,7 +26,7 @@ def documents(frame) -> Callable[..., DataFrame]:
 
 @pytest.fixture(scope="session")
 def cluttered(spark) -> Callable[[DataFrame], DataFrame]:
-    """Adds a column for each clashing name, which holds that name, and a map, which can be neither hashed nor sorted."""
+    """Adds a column for each clashing name, which holds that name, and a map, which cannot be hashed or sorted."""
     extra = {name: F.lit(name) for name in CLASHING_NAMES}
     return lambda table: table.withColumns(extra | {"tags": F.create_map(F.lit("k"), F.lit("v"))})
 

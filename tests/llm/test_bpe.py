@@ -39,7 +39,8 @@ def expected_ids():
 
 def test_the_lowest_rank_merges_first_and_the_leftmost_on_a_tie():
     tiny = Vocabulary(SINGLE_BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"abc": 259, b"xyz": 260})
-    assert ids_of(tiny, ["aaa", "abcb", "aab", "xyz", "xyzx"]) == [[258, 97], [259, 98], [97, 257], [260], list(b"xyzx")]
+    expected = {"aaa": [258, 97], "abcb": [259, 98], "aab": [97, 257], "xyz": [260], "xyzx": list(b"xyzx")}
+    assert ids_of(tiny, list(expected)) == list(expected.values())
 
 
 @settings(max_examples=150, deadline=None, derandomize=True)

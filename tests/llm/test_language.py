@@ -14,7 +14,7 @@ GERMAN, FRENCH, EITHER = "und ich und ich taxi", "les mot les mot taxi", "taxi"
 
 @pytest.fixture(scope="module")
 def identifier(frame):
-    model = train_language_model(frame([("de", GERMAN), ("fr", FRENCH), (None, "unlabelled")], "lang string, text string"))
+    model = train_language_model(frame([("de", GERMAN), ("fr", FRENCH), (None, "other")], "lang string, text string"))
     return LanguageIdentifier(model, declared=F.col("declared"), host=F.col("host"))
 
 

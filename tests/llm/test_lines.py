@@ -33,7 +33,8 @@ def tangled_texts(seed: int) -> dict[int, str]:
 
 
 def test_the_earliest_line_stays_and_blank_lines_always_do(documents):
-    docs = documents([(2, "Terms of use\n\nTerm of use\nHello world"), (1, "Hello, world\n\nTerms of use\n \nTerms of use")])
+    first, second = "Hello, world\n\nTerms of use\n \nTerms of use", "Terms of use\n\nTerm of use\nHello world"
+    docs = documents([(2, second), (1, first)])
     assert keyed(drop_repeated_lines(docs)) == {1: ("Hello, world\n\nTerms of use\n ", 5, 1), 2: ("", 4, 3)}
 
 

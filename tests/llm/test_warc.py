@@ -90,12 +90,14 @@ def test_large_repeated_payloads_revisit_the_preferred_capture_across_files(conv
 
 def test_identical_records_get_ids_of_their_own_and_the_first_keeps_the_payload(convert):
     _, records = convert({"a.arc": version_block() + 3 * record("http://a.example/", HEAD + b"x" * 1000)})
-    assert list(keyed(records.select("record_id", "record_type")).values()) == ["warcinfo", "response", *["revisit"] * 2]
+    types = keyed(records.select("record_id", "record_type"))
+    assert list(types.values()) == ["warcinfo", "response", "revisit", "revisit"]
 
 
 def test_damage_is_skipped_or_marked_and_reported(convert):
     cut_off = record("http://b.example/", HEAD + b"0123456789")[:-6]
-    report, records = convert({"a.arc": version_block() + b"stray line\n" + record("http://a.example/", HEAD) + cut_off})
+    damaged = version_block() + b"stray line\n" + record("http://a.example/", HEAD) + cut_off
+    report, records = convert({"a.arc": damaged})
     assert tuples(report.select("responses", "truncated", "skipped_bytes")) == [(2, 1, 11)]
     assert tuples(records.where("headers['warc-truncated'] IS NOT NULL").select("payload")) == [(b"01234",)]
 
