@@ -49,10 +49,12 @@ def predict_links(
     """
     chances, auc = _adoption_chances(links, feed, micros(fresh), held_out_share)
     # In one lane the asking user adopts, and in the other the user at the end of the route.
-    ends = chances.selectExpr("src", f"stack(2, 'own', 0L, 'other', bigint(-{COST_STEPS} * ln(chance))) AS (lane, cost)")
+    lanes = f"stack(2, 'own', 0L, 'other', bigint(-{COST_STEPS} * ln(chance))) AS (lane, cost)"
+    ends = chances.selectExpr("src", lanes)
     routes = cheapest_routes(shared_links(materialize(links_after(links, feed))), ends, top)
     doubt = f"-exp(-cost / {COST_STEPS}) * if(lane = 'own', chance, 1) AS doubt"
-    offers = routes.join(chances, "src").groupBy("src", "other").agg(F.expr(f"min(struct({doubt}, go_between)) AS best"))
+    best = F.expr(f"min(struct({doubt}, go_between)) AS best")
+    offers = routes.join(chances, "src").groupBy("src", "other").agg(best)
     pairs = top_per_group(offers, "src", ["best.doubt", "other"], top).selectExpr(
         "src AS user_id", "place", "other AS other_user", "best.go_between", "-best.doubt AS score"
     )

@@ -59,7 +59,8 @@ def _best(offers: DataFrame, at: str, keep: int) -> DataFrame:
 def _search(links: DataFrame, offers: DataFrame, asking: DataFrame, keep: int, top: int) -> DataFrame:
     near = skew_join(links.where("profile.size > 1"), asking.select("dst").distinct(), "dst", "semi")
     far = skew_join(links, near.select("src").distinct(), "src", "semi")
-    at_go_between = _best(skew_join(far, _best(offers, "dst", keep), "dst").where("is_bound OR other <> src"), "src", keep)
+    arriving = skew_join(far, _best(offers, "dst", keep), "dst")
+    at_go_between = _best(arriving.where("is_bound OR other <> src"), "src", keep)
     handed = skew_join(near, at_go_between, "src").selectExpr(
         "dst", "lane", "other", "src AS go_between", _plus_choice("profile.size"), "is_bound"
     )
@@ -76,6 +77,7 @@ def _tied(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """The ``(src, other)`` pairs that share an attribute. Those of the user who has fewer are tried."""
     sizes = links.select("src", "profile.size").distinct()
     sized = skew_join(skew_join(pairs, sizes, "src"), sizes.toDF("other", "other_size"), "other")
-    probes = sized.selectExpr("*", "if(size < other_size, src, other) AS few", "if(size < other_size, other, src) AS many")
+    in_order = "size < other_size"
+    probes = sized.selectExpr("*", f"if({in_order}, src, other) AS few", f"if({in_order}, other, src) AS many")
     tried = skew_join(probes, links.selectExpr("src AS few", "dst"), "few")
     return skew_join(tried, links.selectExpr("src AS many", "dst"), ["many", "dst"], "semi").select(*pairs.columns)

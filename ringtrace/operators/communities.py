@@ -16,7 +16,7 @@ from ringtrace.plans.skew import with_totals
 def _vote(ballots: Adjacency, labels: DataFrame) -> DataFrame:
     """``(id, label)`` once every vertex has adopted the label with the most votes; ties go to the smallest label.
 
-    An edge casts its whole-numbered ``votes`` at ``dst`` for the label of ``src``; every vertex needs an edge to itself.
+    An edge casts its whole-numbered ``votes`` at ``dst`` for the label of ``src``; each vertex needs one to itself.
     """
     tally = ballots.follow(labels).groupBy("dst", "label").agg(F.expr("-sum(votes) AS behind"))
     winners = tally.groupBy("dst").agg(F.expr("min(struct(behind, label)) AS winner"))

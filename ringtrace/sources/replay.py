@@ -29,7 +29,7 @@ def as_text_files(lines: DataFrame, folder: str | None = None) -> str:
 
 
 def delivered_name() -> Column:
-    """The name of the file that a scanned row is from; for a played-back delivery, the name that it first came under."""
+    """The name of the file that a scanned row is from; for a played-back delivery, the name it first came under."""
     name = F.nullif(F.regexp_extract("_metadata.file_path", "/delivered_as=([^/]+)/", 1), F.lit(""))
     # The name is escaped as a value, again as a folder, and once more as part of an address.
     return F.coalesce(F.try_url_decode(F.try_url_decode(F.try_url_decode(name))), F.col("_metadata.file_name"))

@@ -3,6 +3,7 @@ import math
 import random
 from collections import Counter
 from datetime import UTC, datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -157,22 +158,16 @@ def test_the_cheapest_routes_are_those_that_listing_all_routes_gives(frame):
     held = {user: {attr for attr in attrs if holders[attr] > 1} for user, attrs in brute.holdings(links).items()}
     end_cost = {user: number % 3 * COST_STEPS for number, user in enumerate(sorted(held))}
 
-    def cheapest(user: str, other: str) -> list[tuple]:
-        return sorted(
-            (sum(int(COST_STEPS * math.log(ways - 1)) for ways in (holders[a], len(via), holders[b])) + end_cost[other],)
-            + (other, middle)
-            for middle, via in held.items()
-            for a in held[user] & via
-            for b in held[other] & via
-        )[:1]
-
-    expected = [
-        (user, "only", other, middle, cost)
-        for user in held
-        for cost, other, middle in sorted(
-            route for other in held if not held[user] & held[other] for route in cheapest(user, other)
-        )[:2]
-    ]
+    def routes(user: str, other: str):
+        for middle, attrs in held.items():
+            for first, second in product(held[user] & attrs, held[other] & attrs):
+                choices = holders[first] - 1, len(attrs) - 1, holders[second] - 1
+                yield sum(int(COST_STEPS * math.log(ways)) for ways in choices) + end_cost[other], other, middle
+
+    expected = []
+    for user in held:
+        best = (min(routes(user, other), default=None) for other in held if not held[user] & held[other])
+        expected += [(user, "only", other, middle, cost) for cost, other, middle in sorted(filter(None, best))[:2]]
     ends = frame([(user, "only", cost) for user, cost in end_cost.items()], "src string, lane string, cost bigint")
     assert sorted(tuples(cheapest_routes(shared_links(frame(links)), ends, top=2))) == sorted(expected) != []
 

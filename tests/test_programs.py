@@ -144,7 +144,8 @@ SETTLED_TAIL = dict.fromkeys(range(10), 0) | {vertex: vertex - vertex % 2 for ve
 def test_late_rounds_of_a_program_shuffle_only_the_frontier(pairs_and_a_tail, shuffles):
     outcome = run_program(Graph.from_links(pairs_and_a_tail), smallest_value(F.col("id")), "all")
     assert keyed(outcome.rows.select("id", "value")) == SETTLED_TAIL and outcome.rounds == 10
-    assert keyed(outcome.rows.where("id IN (3, 9, 100, 101)").select("id", "last_change")) == {3: 3, 9: 9, 100: 0, 101: 1}
+    last_changes = keyed(outcome.rows.where("id IN (3, 9, 100, 101)").select("id", "last_change"))
+    assert last_changes == {3: 3, 9: 9, 100: 0, 101: 1}
     assert shuffles[0] > 100_000 and shuffles[1] < 100
 
 
@@ -155,7 +156,8 @@ def test_late_rounds_of_a_delta_iteration_shuffle_only_the_frontier(spark, pairs
 
 
 def test_a_resting_vertex_wakes_when_a_smaller_label_arrives_from_afar(frame, tiny_tasks):
-    edges = [*pairwise([0, *range(40, 54), 1]), *((1, leaf) for leaf in range(100, 160)), *pairwise([100, *range(2, 9)])]
+    star = [(1, leaf) for leaf in range(100, 160)]
+    edges = [*pairwise([0, *range(40, 54), 1]), *star, *pairwise([100, *range(2, 9)])]
     outcome = run_program(Graph.from_links(frame(edges, NUMERIC_EDGES)), smallest_value(F.col("id")), "all", 19)
     now, before = (brute.smallest_within(edges, rounds) for rounds in (19, 18))
     assert keyed(outcome.rows.select("id", "value", "previous")) == {v: (now[v], before[v]) for v in now}
