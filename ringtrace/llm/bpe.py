@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtrace.llm.batches import per_batch, utf8
@@ -88,10 +88,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.withColumn("token_ids", per_batch(docs.sparkSession, vocabulary.encode, "array<int>")(utf8("text")))
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the ``decoded`` bytes of every row's ``token_ids``; null if they are null or hold a null or unknown id.
+def decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Column], Column]:
+    """A column function from lists of ids to their bytes; null for a null list, or one with a null or unknown id.
 
     The result is binary, because a slice of a text's ids may end inside a character.
     """
-    spell = per_batch(encoded.sparkSession, vocabulary.decode, "binary")
-    return encoded.withColumn("decoded", spell(F.col("token_ids")))
+    return per_batch(spark, vocabulary.decode, "binary")
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the ``decoded`` bytes of every row's ``token_ids``, as ``decoder`` gives them."""
+    return encoded.withColumn("decoded", decoder(encoded.sparkSession, vocabulary)(F.col("token_ids")))

@@ -46,6 +46,7 @@ def test_the_mix_repeats_survivors_and_all_its_rows_are_encoded(planted):
     mixed = bag(planted["source_mixing"].selectExpr("doc_id", "binary(text)"))
     assert max(mixed.values()) > 1 and {doc_id for doc_id, _ in mixed} < set(ids(planted["simhash_near_dedup"]))
     assert bag(bpe.decode(planted["bpe_encoding"], standard_vocabulary()).select("doc_id", "decoded")) == mixed
+    assert bag(planted["bpe_encoding"].select("lossless")) == {(True,): mixed.total()}
 
 
 def test_all_stages_but_the_last_keep_the_columns(planted):
