@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtrace.llm import bpe
+from ringtrace.llm.batches import utf8
 from ringtrace.llm.exact import drop_exact_copies, longest_first, without_whitespace
 from ringtrace.llm.language import LanguageIdentifier, train_language_model
 from ringtrace.llm.mixing import mix_sources, repetition_rates
@@ -39,9 +40,11 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number."""
-    encoded = bpe.encode(docs, standard_vocabulary())
-    return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Replace each text by its ``token_ids``, their number, and whether they decode to exactly that text."""
+    vocabulary = standard_vocabulary()
+    encoded = bpe.encode(docs, vocabulary)
+    is_lossless = bpe.decoder(spark, vocabulary)(F.col("token_ids")) == utf8("text")
+    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "lossless": is_lossless}).drop("text")
 
 
 STAGES = [
