@@ -19,6 +19,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ringtrace.llm.batches import batches_of, per_batch, per_partition
 from ringtrace.llm.kmeans_tree import KMeansTree
@@ -74,8 +76,11 @@ def build_index(
     rows = _usable(vectors)
     sample = bounded_sample(rows, rows.count(), sample_size, uniform(F.lit(seed), "vec_id", "vector")).toArrow()
     tree = KMeansTree(_matrix(sample["vector"]) if len(sample) else np.zeros((1, 1)), branching, leaf_size, seed)
-    leaf_of = per_batch(rows.sparkSession, lambda some: pa.array(tree.leaves_of(_matrix(some, tree.dimensions))), "int")
-    placed = save(rows.withColumn("leaf", leaf_of("vector"))).rows
+
+    def leaf_of(batch: pa.ListArray) -> pa.Array:
+        return pa.array(tree.leaves_of(_matrix(batch, tree.dimensions)))
+
+    placed = save(rows.withColumn("leaf", per_batch(rows.sparkSession, leaf_of, "int")("vector"))).rows
     leaf_rows = np.zeros(len(tree.children), np.int64)
     # The sample bounds the number of leaves.
     for leaf, count in placed.groupBy("leaf").count().collect():
@@ -138,10 +143,10 @@ def search(index: VectorIndex, queries: DataFrame, k: int, leaf_visits: int, blo
     def blocks(table: DataFrame):
         return table.drop("lanes").repartition(lanes.totals["blocks"] or 1, "shard", "lane").groupBy("shard", "lane")
 
-    dimensions = index.tree.dimensions
+    dimensions, nothing = index.tree.dimensions, to_arrow_schema(StructType.fromDDL(_FOUND)).empty_table()
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
-        return pa.concat_tables(map(pa.table, _compare(asked, held, dimensions, k)))
+        return pa.concat_tables(map(pa.table, _compare(asked, held, dimensions, k))) if asked and held else nothing
 
     found = blocks(asking).cogroup(blocks(rows)).applyInArrow(compare, _FOUND)
     return _ranked(found, k).selectExpr("query_id", "place AS rank", "vec_id", "score")

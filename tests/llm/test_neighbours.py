@@ -70,6 +70,12 @@ def test_visiting_all_leaves_is_exact_even_with_a_mass_of_copies_over_many_block
     assert lists(found) == {query: true_neighbours(vectors, query, 7) for query in range(0, 450, 4)}
 
 
+def test_blocks_that_get_no_rows_or_no_queries_are_harmless(table):
+    rows = table((number, [1.0]) for number in range(6))
+    found = search(build_index(rows), rows, 1, leaf_visits=1, block_rows=1)
+    assert lists(found) == {0: [1]} | dict.fromkeys(range(1, 6), [0])
+
+
 def test_a_query_widens_until_it_has_enough_candidates(table):
     rows = table(enumerate(clustered(200).tolist()))
     found = lists(search(build_index(rows, leaf_size=2), rows, 15, leaf_visits=1))
