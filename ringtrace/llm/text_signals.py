@@ -73,7 +73,10 @@ def hashed_features(text: bytes) -> dict:
     # Sorted by word and then by position, the step to the next entry is the distance to the word's next use.
     uses = np.sort(words << 32 | np.arange(len(words), dtype=np.uint64))
     distances = np.where(uses[1:] >> 32 == uses[:-1] >> 32, np.diff(uses), 0)
-    tokens = Counter({b"shape " + shape: n for shape, n in Counter(text.translate(_SHAPES).split()).items()})
+    # With runs shortened to one character, a shape says how a word is spelt whatever its length and language.
+    shapes = np.frombuffer(text.translate(_SHAPES), np.uint8)
+    outlines = shapes[np.append(True, shapes[1:] != shapes[:-1])].tobytes().split()
+    tokens = Counter({b"shape " + outline: n for outline, n in Counter(outlines).items()})
     tokens.update({b"again %d" % bits: n for bits, n in enumerate(np.bincount(np.frexp(distances)[1]).tolist()) if n})
     others = np.fromiter(map(crc32, tokens), np.uint64).repeat(list(tokens.values()))
     index, counts = np.unique(np.concatenate([words, others]).astype(np.int32) & (FEATURES - 1), return_counts=True)
