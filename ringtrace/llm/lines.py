@@ -116,7 +116,9 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
 
 def _rebuild(texts: DataFrame, staying: DataFrame) -> DataFrame:
     numbers = staying.groupBy("place.identity").agg(F.collect_list("place.line_no").alias("numbers"))
-    joined = texts.dropDuplicates(["identity"]).join(numbers, "identity", "left")
+    # Storing a key makes its fields nullable. With one type on both sides, the texts are shuffled once for both steps.
+    keyed = texts.withColumn("identity", F.col("identity").cast(numbers.schema["identity"].dataType))
+    joined = keyed.dropDuplicates(["identity"]).join(numbers, "identity", "left")
     split = joined.selectExpr("identity", "numbers", r"if(text = '', array(), split(text, '\n')) AS lines")
     blanks = f"array_compact(transform(lines, (line, number) -> if(line {_HAS_CONTENT}, NULL, number)))"
     return split.withColumn("numbers", F.expr(f"sort_array(concat(coalesce(numbers, array()), {blanks}))")).selectExpr(

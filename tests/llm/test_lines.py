@@ -7,7 +7,7 @@ import pytest
 from ringtrace.llm import lines, queries
 from ringtrace.llm.lines import drop_repeated_lines, within_edits
 from tests.llm.brute import edit_distance, misspelt
-from tests.support import bag, keyed
+from tests.support import bag, keyed, settings, shuffled_rows
 
 
 def by_comparing_all(texts: dict[int, str], is_near) -> dict:
@@ -79,6 +79,11 @@ def test_odd_rows_have_defined_results(documents, cluttered):
     assert drop_repeated_lines(documents([])).isEmpty()
 
 
+def test_the_texts_are_shuffled_only_once(spark, documents):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(drop_repeated_lines(documents((number, "same") for number in range(100)), 0)) == 100 + 1
+
+
 def test_the_query_matches_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
 
