@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.llm.batches import per_row, utf8
-from ringtrace.llm.rows import identity, last_resort, packed, unpacked
+from ringtrace.llm.rows import identity, key_lookup, last_resort, packed, unpacked
 from ringtrace.llm.trie_join import hamming_links
 from ringtrace.operators.components import connected_components
 from ringtrace.plans.scratch import materialize, save
@@ -44,10 +44,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     Documents are linked if their fingerprints differ in at most ``max_bits`` bits, and ``component_id`` is the smallest
     id that a chain of links reaches; null only if the whole group has no id. Texts without words link like any other.
     """
-    prints = _fingerprints(docs, shingle_words)
-    groups = with_totals(materialize(_groups(prints, max_bits)), "component", leader=F.min("first"))
-    leaders = groups.selectExpr("fingerprint", "leader.doc_id AS component_id")
-    return skew_join(prints.select("identity.doc_id", "fingerprint"), leaders, "fingerprint")
+    led = _with_leaders(docs, shingle_words, max_bits)
+    return led.selectExpr("identity.doc_id", "fingerprint", "leader.doc_id AS component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -55,23 +53,26 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 
     A tie between different texts is settled by their hashes, and one between equal texts by the other columns.
     """
-    groups = _groups(_fingerprints(docs, shingle_words), max_bits)
-    leaders = materialize(groups.groupBy("component").agg(F.min("first").alias("identity")).select("identity"))
-    once = top_per_group(packed(docs, identity()).withColumn("tie", last_resort()), "identity", ["tie"], 1)
-    return unpacked(once.join(leaders, "identity"))
-
-
-def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    by_row = _with_leaders(docs, shingle_words, max_bits).groupBy("identity", F.expr("identity = leader AS leads"))
+    # Most documents lead their group and occur once. Only the others are looked up, so few texts have to move.
+    affected = save(by_row.count().where("NOT leads OR count > 1"), repeated_leaders=F.count_if("leads"))
+    rows = packed(docs, identity())
+    kept = skew_join(rows, key_lookup(affected), "identity", "anti")
+    if affected.totals["repeated_leaders"]:
+        repeats = skew_join(rows, key_lookup(affected).where("leads"), "identity", "semi")
+        kept = kept.union(top_per_group(repeats, "identity", [last_resort()], 1).drop("place"))
+    return unpacked(kept)
+
+
+def _with_leaders(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """Each row's ``identity`` and ``fingerprint``, and its group's smallest identity as ``leader``."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     of_text = per_row(docs.sparkSession, partial(fingerprint, shingle_words=shingle_words), "bigint")
-    return materialize(docs.select(identity(), of_text(utf8("text")).alias("fingerprint")))
-
-
-def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Each distinct fingerprint with its ``first`` document and its ``component``. Copies take part only once."""
+    prints = materialize(docs.select(identity(), of_text(utf8("text")).alias("fingerprint")))
+    # Documents with one fingerprint take part in the join only once.
     distinct = save(prints.groupBy("fingerprint").agg(F.min("identity").alias("first")))
     linked = connected_components(hamming_links(distinct, max_bits)).toDF("fingerprint", "component")
-    return distinct.rows.join(linked, "fingerprint", "left").selectExpr(
-        "fingerprint", "first", "coalesce(component, fingerprint) AS component"
-    )
+    linked = with_totals(materialize(linked.join(distinct.rows, "fingerprint")), "component", leader=F.min("first"))
+    leaders = distinct.rows.join(linked.select("fingerprint", "leader"), "fingerprint", "left")
+    return skew_join(prints, leaders.selectExpr("fingerprint", "coalesce(leader, first) AS leader"), "fingerprint")
