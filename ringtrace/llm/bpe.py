@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ringtrace.llm.batches import per_batch, utf8
 from ringtrace.llm.pair_tree import NO_TOKEN, PairRanks, merge_pairs
+from ringtrace.llm.rows import packed, unpacked
 
 # The pattern that cuts a text into pieces for the common vocabularies of 50,000 byte-level tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -88,14 +88,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.withColumn("token_ids", per_batch(docs.sparkSession, vocabulary.encode, "array<int>")(utf8("text")))
 
 
-def decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Column], Column]:
-    """A column function from lists of ids to their bytes; null for a null list, or one with a null or unknown id.
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the ``decoded`` bytes of every row's ``token_ids``; null if they are null or hold a null or unknown id.
 
     The result is binary, because a slice of a text's ids may end inside a character.
     """
-    return per_batch(spark, vocabulary.decode, "binary")
+    return encoded.withColumn("decoded", per_batch(encoded.sparkSession, vocabulary.decode, "binary")("token_ids"))
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the ``decoded`` bytes of every row's ``token_ids``, as ``decoder`` gives them."""
-    return encoded.withColumn("decoded", decoder(encoded.sparkSession, vocabulary)(F.col("token_ids")))
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``decode`` after ``encode``, in one step. Given the two in a row, Spark would run the encoder twice."""
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
+
+    both = per_batch(docs.sparkSession, there_and_back, "token_ids array<int>, decoded binary")
+    return unpacked(packed(docs, both(utf8("text")).alias("both")).select("row", "both.*"), "token_ids", "decoded")

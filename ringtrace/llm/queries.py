@@ -62,9 +62,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = standard_vocabulary()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.round_trip(docs, standard_vocabulary()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",

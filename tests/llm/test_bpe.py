@@ -11,7 +11,7 @@ from hypothesis import given as for_all
 from hypothesis import settings, strategies
 
 from ringtrace.llm import queries
-from ringtrace.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode
+from ringtrace.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode, round_trip
 from tests.support import keyed
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -71,9 +71,15 @@ def test_odd_rows_survive_the_round_trip(documents, cluttered, vocabulary, expec
     assert [(row.doc_id, row.token_ids, row.decoded) for row in result.collect()] == [
         (doc_id, expected_ids(text or ""), (text or "").encode()) for doc_id, text in rows
     ]
+    assert round_trip(docs, vocabulary).toArrow().equals(result.toArrow())
     assert decode(encode(documents([]), vocabulary), vocabulary).collect() == []
 
 
+def test_a_round_trip_encodes_only_once(spark, corpus_dir):
+    plan = queries.token_round_trip(spark, corpus_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("<lambda>(") == 1
+
+
 def test_null_and_unknown_ids_decode_to_null(spark, vocabulary):
     lists = [[64], None, [64, None], [-1], [50_256], []]
     encoded = spark.createDataFrame([(ids,) for ids in lists], "token_ids array<int>")
