@@ -41,10 +41,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, their number, and whether they decode to exactly that text."""
-    vocabulary = standard_vocabulary()
-    encoded = bpe.encode(docs, vocabulary)
-    is_lossless = bpe.decoder(spark, vocabulary)(F.col("token_ids")) == utf8("text")
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "lossless": is_lossless}).drop("text")
+    summary = {"n_tokens": F.size("token_ids").cast("bigint"), "lossless": F.col("decoded") == utf8("text")}
+    return bpe.round_trip(docs, standard_vocabulary()).withColumns(summary).drop("text", "decoded")
 
 
 STAGES = [
