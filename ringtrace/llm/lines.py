@@ -12,6 +12,7 @@ provably has no neighbour, because it shares none of its k + 1 segments with ano
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ringtrace.llm.batches import per_partition, per_row, rows_of, utf8
 from ringtrace.llm.rows import identity, key_lookup
-from ringtrace.plans.scratch import materialize, save
+from ringtrace.plans.scratch import Saved, materialize, save
 from ringtrace.plans.settings import tasks_for
 from ringtrace.plans.skew import skew_join, with_totals
 
@@ -51,7 +52,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     firsts = materialize(firsts.select("first.*"))
     staying = firsts.select("place")
     if max_edits:
-        suspects = lines.join(_places_with_shared_segment(firsts), "place", "semi")
+        suspects = _lines_at(texts, _places_with_shared_segment(firsts))
         staying = staying.join(key_lookup(save(_near_an_earlier_line(suspects, max_edits))), "place", "anti")
     return _rebuild(texts, staying)
 
@@ -79,9 +80,21 @@ def _with_shared_key(keyed: DataFrame) -> DataFrame:
     return skew_join(keyed, key_lookup(shared), "key", "semi")
 
 
-def _places_with_shared_segment(firsts: DataFrame) -> DataFrame:
+def _places_with_shared_segment(firsts: DataFrame) -> Saved:
     sharing = _with_shared_key(firsts.selectExpr("place", "explode(segments) AS key"))
-    return key_lookup(save(sharing.select("place").distinct()))
+    return save(sharing.select("place").distinct())
+
+
+def _numbers_by_text(places: DataFrame) -> DataFrame:
+    return places.groupBy("place.identity").agg(F.collect_list("place.line_no").alias("numbers"))
+
+
+def _lines_at(texts: DataFrame, places: Saved) -> DataFrame:
+    """The ``line`` at each ``place``, only once: the line of a repeated row must not meet itself as a neighbour."""
+    wanted = key_lookup(replace(places, rows=_numbers_by_text(places.rows)))
+    split = texts.join(wanted, "identity").selectExpr("identity", "numbers", r"split(text, '\n') AS lines")
+    picked = split.selectExpr("identity", "inline(transform(numbers, at -> struct(at, lines[at]))) AS (line_no, line)")
+    return picked.selectExpr("struct(identity, line_no) AS place", "line").distinct()
 
 
 def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -115,7 +128,7 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _rebuild(texts: DataFrame, staying: DataFrame) -> DataFrame:
-    numbers = staying.groupBy("place.identity").agg(F.collect_list("place.line_no").alias("numbers"))
+    numbers = _numbers_by_text(staying)
     # Storing a key makes its fields nullable. With one type on both sides, the texts are shuffled once for both steps.
     keyed = texts.withColumn("identity", F.col("identity").cast(numbers.schema["identity"].dataType))
     joined = keyed.dropDuplicates(["identity"]).join(numbers, "identity", "left")

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support import settings
+
 DOCUMENTS = "doc_id bigint, text string"
 
 # Names that the operators use for columns of their own, and some that need quoting.
@@ -31,6 +33,15 @@ def cluttered(spark) -> Callable[[DataFrame], DataFrame]:
     return lambda table: table.withColumns(extra | {"tags": F.create_map(F.lit("k"), F.lit("v"))})
 
 
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch) -> Iterator[None]:
+    """Makes every table of keys too large to broadcast, so that small inputs take the joins meant for huge ones."""
+    monkeypatch.setattr("ringtrace.llm.rows.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("ringtrace.llm.mixing.BROADCAST_BYTES", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def corpus_dir(data_root) -> str:
     return str(data_root / "sf0.01")

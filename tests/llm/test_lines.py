@@ -79,6 +79,17 @@ def test_odd_rows_have_defined_results(documents, cluttered):
     assert drop_repeated_lines(documents([])).isEmpty()
 
 
+def test_a_repeated_row_is_not_earlier_than_itself(documents):
+    rows = [(1, "page 1 of 9")] * 3 + [(2, "page 2 of 9")] * 2
+    assert keyed(drop_repeated_lines(documents(rows))) == {1: ("page 1 of 9", 1, 0), 2: ("", 1, 1)}
+
+
+def test_repeated_rows_change_nothing_when_keys_are_too_many_to_broadcast(documents, no_broadcasts):
+    texts = tangled_texts(5)
+    expected = by_comparing_all(texts, lambda one, other: edit_distance(one, other) <= 1)
+    assert keyed(drop_repeated_lines(documents([*texts.items()] * 2))) == expected
+
+
 def test_the_texts_are_shuffled_only_once(spark, documents):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert shuffled_rows(drop_repeated_lines(documents((number, "same") for number in range(100)), 0)) == 100 + 1
