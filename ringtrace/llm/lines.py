@@ -77,7 +77,8 @@ def _segment_keys(max_edits: int) -> Column:
 def _with_shared_key(keyed: DataFrame) -> DataFrame:
     """The rows whose ``key`` occurs again. Nearly all keys are unique, so they are first counted on their own."""
     shared = save(keyed.groupBy("key").count().where("count > 1").select("key"))
-    return skew_join(keyed, key_lookup(shared), "key", "semi")
+    # The next shuffle is on other columns, so a plain join's hot keys can be split, and it moves no second hash.
+    return keyed.join(key_lookup(shared), "key", "semi")
 
 
 def _places_with_shared_segment(firsts: DataFrame) -> Saved:
