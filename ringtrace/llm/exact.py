@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ringtrace.llm.batches import utf8
 from ringtrace.llm.rows import identity, key_lookup, last_resort, packed, unpacked
 from ringtrace.plans.scratch import materialize, save
-from ringtrace.plans.skew import skew_join, with_totals
+from ringtrace.plans.skew import skew_join, top_per_group, with_totals
 
 Normaliser = Callable[[Column], Column]
 
@@ -28,33 +28,42 @@ def longest_first() -> Column:
 def mark_exact_copies(docs: DataFrame, normalise: Normaliser | None = None, prefer: Column | None = None) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept`` to every row; rows are copies if their normalised texts are equal.
 
-    Exactly one row of each group is kept, even if rows repeat: that with the smallest value of ``prefer``, then with
-    the smallest id. Nulls come last in both. Null and empty texts form one group.
+    Exactly one row of each group is kept, even if rows repeat: that with the smallest value of ``prefer``, an
+    expression on column names, then with the smallest id. Nulls come last in both. Null and empty texts form one group.
     """
-    return unpacked(_marked(docs, normalise, prefer), "keep_id", "group_size", "kept")
+    alone, alike = _part_by_hash(docs, normalise, prefer)
+    # Once written, the serial number tells identical rows apart, also when tasks are retried.
+    alike = materialize(alike.withColumn("serial", F.monotonically_increasing_id()))
+    first = F.min(F.struct("rank", "identity", last_resort(), "serial"))
+    groups = with_totals(_hashed(alike, normalise), ["digest", "content"], first=first, size=F.count("*"))
+    marked = alone.selectExpr("row", "row.doc_id AS keep_id", "1L AS group_size", "true AS kept").union(
+        groups.selectExpr("row", "first.identity.doc_id", "size", "serial = first.serial")
+    )
+    return unpacked(marked, "keep_id", "group_size", "kept")
 
 
 def drop_exact_copies(docs: DataFrame, normalise: Normaliser | None = None, prefer: Column | None = None) -> DataFrame:
     """The rows that ``mark_exact_copies`` keeps, with their columns unchanged."""
-    return unpacked(_marked(docs, normalise, prefer).where("kept"))
+    alone, alike = _part_by_hash(docs, normalise, prefer)
+    best = top_per_group(_hashed(alike, normalise), ["digest", "content"], ["rank", "identity", last_resort()], 1)
+    return unpacked(alone.union(best.select("row")))
 
 
-def _marked(docs: DataFrame, normalise: Normaliser | None, prefer: Column | None) -> DataFrame:
+def _hashed(rows: DataFrame, normalise: Normaliser | None) -> DataFrame:
+    """Add to packed rows the normalised bytes of their text as ``content``, and its 128-bit ``digest``."""
     text = F.coalesce("row.text", F.lit(""))
-    content = utf8(normalise(text) if normalise else text)
-    prefer = F.lit(0) if prefer is None else prefer
-    hashed = packed(docs, F.struct(prefer.isNull().alias("last"), prefer.alias("value")).alias("rank"), identity())
+    rows = rows.withColumn("content", utf8(normalise(text) if normalise else text))
     # A hash that is known not to be null spares the joins a filter that would compute it a second time.
-    hashed = hashed.withColumn("digest", F.coalesce(F.unhex(F.md5(content)), F.lit(b"")))
+    return rows.withColumn("digest", F.coalesce(F.unhex(F.md5("content")), F.lit(b"")))
+
 
+def _part_by_hash(docs: DataFrame, normalise: Normaliser | None, prefer: Column | None) -> tuple[DataFrame, DataFrame]:
+    """The packed rows whose hash occurs once, and the others with their ``rank`` and ``identity``."""
+    hashed = _hashed(packed(docs), normalise).drop("content")
     # Only hashes are grouped. The bytes of a text are compared only if its hash occurs again.
     repeated = key_lookup(save(hashed.groupBy("digest").count().where("count > 1").select("digest")))
-    alone = skew_join(hashed, repeated, "digest", "anti")
-    alike = skew_join(hashed, repeated, "digest", "semi")
-    # Once written, the serial number tells identical rows apart, also when tasks are retried.
-    alike = materialize(alike.withColumn("serial", F.monotonically_increasing_id()))
-    first = F.min(F.struct("rank", "identity", last_resort(), "serial"))
-    groups = with_totals(alike.withColumn("content", content), ["digest", "content"], first=first, size=F.count("*"))
-    return alone.selectExpr("row", "identity.doc_id AS keep_id", "1L AS group_size", "true AS kept").union(
-        groups.selectExpr("row", "first.identity.doc_id", "size", "serial = first.serial")
-    )
+    # Ranks are added afterwards, so that both joins move the same columns and can share one shuffle.
+    alone, alike = (skew_join(hashed, repeated, "digest", how).select("row") for how in ("anti", "semi"))
+    prefer = F.lit(0) if prefer is None else prefer
+    rank = F.struct(prefer.isNull().alias("last"), prefer.alias("value")).alias("rank")
+    return alone, packed(unpacked(alike), rank, identity())

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 
 from ringtrace.llm import queries, rows
 from ringtrace.llm.exact import drop_exact_copies, longest_first, mark_exact_copies, without_whitespace
-from tests.support import assert_same_rows, bag, run_sql, tuples
+from tests.support import assert_same_rows, bag, run_sql, shuffled_rows, tuples
 
 
 def marks(docs, *rules) -> Counter:
@@ -62,6 +62,17 @@ def test_the_result_is_the_same_when_the_repeated_hashes_are_too_many_to_broadca
     assert marks(docs) == broadcast and broadcast[57, 0, 20, False] == 1
 
 
+def test_dropping_keeps_the_marked_rows(spark, corpus_dir):
+    docs, rules = queries.read_table(spark, corpus_dir, "documents"), (without_whitespace, longest_first())
+    marked = mark_exact_copies(docs, *rules).where("kept").select(*docs.columns)
+    assert bag(drop_exact_copies(docs, *rules)) == bag(marked) != bag(docs)
+
+
+def test_dropping_shuffles_all_texts_only_once(documents, no_broadcasts):
+    docs = documents((number, str(number % 3 and number)) for number in range(300))
+    assert 300 < shuffled_rows(drop_exact_copies(docs)) < 310
+
+
 def test_the_query_matches_its_sql(spark, corpus_dir, warehouses):
     for folder in (corpus_dir, warehouses["odd"]):
         result = queries.exact_copies(spark, folder).toArrow()
