@@ -2,17 +2,22 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. Its result is
 written as Parquet and read again as the next stage's ``docs``, so a lost executor costs part of one stage at most.
+
+Every stage reads texts whole, however long, and turns an empty table into an empty one. Further columns pass through
+unchanged whatever their names, except those that the last stage names in its own description.
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtrace.llm import bpe
 from ringtrace.llm.batches import utf8
 from ringtrace.llm.exact import drop_exact_copies, longest_first, without_whitespace
-from ringtrace.llm.language import LanguageIdentifier, train_language_model
+from ringtrace.llm.language import UNDETERMINED, LanguageIdentifier, train_language_model
 from ringtrace.llm.mixing import mix_sources, repetition_rates
 from ringtrace.llm.queries import read_table, standard_vocabulary
 from ringtrace.llm.simhash import drop_near_copies
@@ -20,27 +25,50 @@ from ringtrace.plans.scratch import save
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or are not clearly in one of the languages that the labels name."""
-    return LanguageIdentifier(train_language_model(docs), declared=F.col("lang"), host=F.col("source")).filter(docs)
+    """Drop the documents that have no letters, or are not clearly in one of the languages that the labels name.
+
+    Null and empty texts go. A null ``lang`` or ``source`` is no evidence, and repeated rows stay or go together.
+    If no row has a label, there is nothing to judge by: all rows stay, with a warning.
+    """
+    model = train_language_model(docs)
+    if model.languages == (UNDETERMINED,):
+        warnings.warn("no document has a language label, so none is rejected", stacklevel=2)
+        return docs
+    return LanguageIdentifier(model, declared=F.col("lang"), host=F.col("source")).filter(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are equal but for white space, keep the longest."""
+    """Of documents that are equal but for white space, keep the longest.
+
+    Ties go to the smallest id, with null last. Null, empty and blank texts form one group. A repeated row stays once.
+    """
     return drop_exact_copies(docs, without_whitespace, longest_first())
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose fingerprints are linked by steps of at most four bits, keep that with the smallest id."""
+    """Of documents whose fingerprints are linked by steps of at most four bits, keep that with the smallest id.
+
+    A null id comes last, and different texts of one id are ordered by their hashes. Null, empty and blank texts share
+    the fingerprint 0. A repeated row stays once.
+    """
     return drop_near_copies(docs, shingle_words=4, max_bits=4)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out documents until each source's share follows the square root of its size, and shuffle them."""
+    """Repeat and thin out documents until each source's share follows the square root of its size, and shuffle them.
+
+    The null source is a source like any other, and a null text weighs as much as an empty one. Copies keep their id,
+    and each of a repeated row's occurrences gets the same number of them.
+    """
     return mix_sources(docs, repetition_rates(docs, temperature=2.0))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, their number, and whether they decode to exactly that text."""
+    """Replace each text by its ``token_ids``, their number ``n_tokens``, and whether decoding them is ``lossless``.
+
+    Null and empty texts have no tokens, and repeated rows are all encoded. Given columns of these three names are
+    replaced, and one named ``decoded`` is dropped.
+    """
     summary = {"n_tokens": F.size("token_ids").cast("bigint"), "lossless": F.col("decoded") == utf8("text")}
     return bpe.round_trip(docs, standard_vocabulary()).withColumns(summary).drop("text", "decoded")
 

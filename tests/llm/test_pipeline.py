@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -59,6 +61,48 @@ def test_run_applies_the_stages_to_the_documents(spark, data_root):
     assert bag(corpus_pipeline.run(spark, folder)) == bag(expected) != {}
 
 
+@pytest.fixture
+def on_odd_rows(spark, frame, cluttered, corpus_dir, no_broadcasts):
+    """Runs one stage on rows that earlier stages would have spared it, and checks that other columns survive."""
+    long_text = "the river runs past the mill " * 20_000
+    rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (3, " ", "en", None, 1)]
+    rows += [(doc_id, "the mill runs", "en", "a", 13) for doc_id in (None, 5, 4, 4)]
+    rows += [(6, long_text, "en", "b", None), (7, long_text + "again", None, "b", None)]
+    docs = cluttered(frame(rows, DOCUMENTS))
+
+    def run(name: str):
+        result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir))
+        assert set(tuples(result.select("row", "identity", "`a.b`"))) == {("row", "identity", "a.b")}
+        return result
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("stage", "staying"),
+    [("language_id", [None, 4, 4, 5, 6, 7]), ("exact_dedup", [3, 4, 6, 7]), ("simhash_near_dedup", [1, 4, 6])],
+)
+def test_each_filter_has_a_defined_result_on_odd_rows(on_odd_rows, stage, staying):
+    assert Counter(ids(on_odd_rows(stage))) == Counter(staying)
+
+
+def test_the_mix_takes_odd_rows_like_any_others(on_odd_rows):
+    copies = Counter(ids(on_odd_rows("source_mixing")))
+    assert {None, 1, 2, 3, 4, 5} <= set(copies) and copies[4] % 2 == 0
+
+
+def test_odd_rows_are_all_encoded(on_odd_rows):
+    encoded = on_odd_rows("bpe_encoding")
+    assert bag(encoded.selectExpr("n_tokens = 0", "lossless")) == {(True, True): 2, (False, True): 7}
+
+
+def test_a_corpus_without_labels_is_not_rejected_wholesale(spark, frame, corpus_dir):
+    docs = frame([(1, "the mill runs", None, "a", 13), (2, None, None, None, None)], DOCUMENTS)
+    with pytest.warns(UserWarning, match="no document has a language label"):
+        assert bag(corpus_pipeline.keep_known_languages(spark, docs, corpus_dir)) == bag(docs)
+
+
+@pytest.mark.filterwarnings("ignore:no document has a language label")
 def test_an_empty_corpus_stays_empty(spark, frame, tmp_path):
     frame([], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
