@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -84,6 +86,29 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def losing_workers(spark: SparkSession) -> Iterator[None]:
+    """Tell the scheduler again and again that the machine with all shuffle output is gone, but only once per job."""
+    context, done = spark.sparkContext, threading.Event()
+    scheduler, host = context._jsc.sc().dagScheduler(), context._jsc.sc().env().blockManager().blockManagerId().host()
+
+    def strike() -> set[int]:
+        struck, status = set(), context.statusTracker()
+        while not done.wait(0.02):
+            if (running := set(status.getActiveJobsIds())) and struck.isdisjoint(running):
+                scheduler.workerRemoved("worker", host, "made up for the test")
+                struck |= running
+        return struck
+
+    with ThreadPoolExecutor(1) as pool:
+        strikes = pool.submit(strike)
+        try:
+            yield
+        finally:
+            done.set()
+    assert strikes.result()
+
+
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     connection = duckdb.connect()
     for name in SCHEMAS:
