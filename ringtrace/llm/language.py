@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.llm.batches import per_partition, per_row, rows_of, utf8
-from ringtrace.llm.rows import identity, key_lookup, packed, uniform, unpacked
+from ringtrace.llm.rows import carried, identity, key_lookup, packed, uniform, unpacked
 from ringtrace.llm.web import domain_of, suffix_of
 from ringtrace.plans.scratch import materialize, save
 from ringtrace.plans.skew import skew_join
@@ -132,7 +132,7 @@ class LanguageIdentifier:
 
     def identify(self, docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
         """The columns ``carry`` with ``language``, ``confidence`` and ``kept``, for every row, repeated ones too."""
-        return unpacked(self._decide(docs, F.struct(*carry)), "language", "confidence", "kept")
+        return unpacked(self._decide(docs, carried(carry)), "language", "confidence", "kept")
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """The rows that are kept, with their columns unchanged."""

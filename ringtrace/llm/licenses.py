@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from ringtrace.llm.batches import per_row, utf8
+from ringtrace.llm.rows import carried, unpacked
 
 # Lower-cases A-Z and turns all other ASCII characters but letters and digits into spaces.
 _FOLD = re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower())
@@ -157,8 +158,10 @@ def _locate(found: list[tuple[_Phrase, _Match]], words: str, text: str) -> list[
     return sorted(notices, key=lambda notice: (notice["start"], notice["label"], notice["phrase"]))
 
 
-def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = COMMON_NOTICES) -> DataFrame:
-    """``(doc_id, n_words, notices)`` for every row, repeated ones too, without a shuffle.
+def scan_licenses(
+    docs: DataFrame, notices: Sequence[Notice] = COMMON_NOTICES, carry: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The columns ``carry`` with ``n_words`` and ``notices``, for every row, repeated ones too, without a shuffle.
 
     Words are runs of ASCII letters, digits and non-ASCII characters. A notice matches whole words, whatever their
     ASCII case and whatever stands between them, within its number of character edits. Numbers must match exactly,
@@ -168,4 +171,5 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = COMMON_NOTICES) -
     text has no words and no matches.
     """
     scan = per_row(docs.sparkSession, NoticeScanner(notices), _SCAN)
-    return docs.select("doc_id", scan(utf8("text")).alias("scan")).select("doc_id", "scan.*")
+    scanned = docs.select(carried(carry), scan(utf8("text")).alias("scan"))
+    return unpacked(scanned.select("row", "scan.*"), "n_words", "notices")

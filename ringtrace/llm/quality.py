@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.llm.batches import per_row, utf8
-from ringtrace.llm.rows import bounded_sample, uniform
+from ringtrace.llm.rows import bounded_sample, carried, uniform, unpacked
 from ringtrace.llm.text_signals import FEATURES, HASHED_FEATURES, MEASURES, hashed_features, measures
 from ringtrace.plans.scratch import materialize
 from ringtrace.plans.skew import use_all_cores
@@ -162,10 +162,13 @@ def _fit_scorer(features: pa.StructArray, targets: np.ndarray) -> tuple[np.ndarr
     return weights, prior, float(weights @ mean)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """``(doc_id, quality_score, kept)`` for every row, repeated ones too, without a shuffle.
+def score_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = 0.5, carry: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The columns ``carry`` with ``quality_score`` and ``kept``, for every row, repeated ones too, without a shuffle.
 
     The score is the chance that the text is good, and 0 for a text without words. Rows are kept from ``threshold`` up.
     """
     score = per_row(docs.sparkSession, model.score, "double")(utf8("text"))
-    return docs.select("doc_id", score.alias("quality_score")).withColumn("kept", F.col("quality_score") >= threshold)
+    scored = docs.select(carried(carry), score.alias("quality_score"))
+    return unpacked(scored.withColumn("kept", F.col("quality_score") >= threshold), "quality_score", "kept")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def packed(docs: DataFrame, *working: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *working)
 
 
+def carried(names: Sequence[str]) -> Column:
+    """A struct ``row`` like that of ``packed``, but of only the named columns. Dots are part of a name."""
+    return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in names)).alias("row")
+
+
 def unpacked(rows: DataFrame, *results: str) -> DataFrame:
     """The caller's columns again, followed by the ``results``, which replace any columns of the same names."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
