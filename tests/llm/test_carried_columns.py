@@ -22,18 +22,18 @@ def languages(docs, **options):
 
 
 @pytest.mark.parametrize(
-    ("annotate", "results"),
+    ("annotate", "added"),
     [
         (licence_scan, ["n_words", "notices"]),
         (quality_scores, ["quality_score", "kept"]),
         (languages, ["language", "confidence", "kept"]),
     ],
 )
-def test_chosen_columns_come_through_unchanged(documents, cluttered, annotate, results):
+def test_chosen_columns_come_through_unchanged(documents, cluttered, annotate, added):
     docs = cluttered(documents([(1, "All rights reserved."), (1, "Another text of that id."), (None, None)] * 2))
     annotated = annotate(docs, carry=CARRIED)
-    assert annotated.columns == [*CARRIED, *results]
-    assert bag(annotated.drop(*results)) == bag(docs.select(*(f"`{name}`" for name in CARRIED)))
+    assert annotated.columns == [*CARRIED, *added]
+    assert bag(annotated.drop(*added)) == bag(docs.select(*(f"`{name}`" for name in CARRIED)))
 
 
 def test_a_result_replaces_a_carried_column_of_its_name(documents):
