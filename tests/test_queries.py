@@ -26,7 +26,8 @@ def results(request, spark, warehouses, tmp_path_factory):
     def compute(name: str, warehouse: str):
         return QUERIES[name](spark, folders[warehouse]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    own = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in own if "results" in item.fixturenames]
     cases = [(params["name"], params.get("warehouse", "empty")) for params in selected]
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(compute, *case) for case in cases}
