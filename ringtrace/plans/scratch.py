@@ -21,11 +21,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ringtrace.plans.files import TemporaryFolder
+from ringtrace.plans.settings import defaults
 
 BROADCAST_BYTES = 64 << 20
 # This many rows stay within the byte limit even if their ids are several kilobytes long.
 BROADCAST_ROWS = 10_000
 
+# Spark otherwise keeps shuffle files until their plan is garbage collected, so those of many steps would pile up.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[tuple[str, str | None], TemporaryFolder] = {}
 _lock = threading.Lock()
 _scoped_tables: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_tables")
@@ -94,10 +98,14 @@ class Saved:
 
 
 def write_measured(rows: DataFrame, path: str, **totals: Column) -> dict[str, Any]:
-    """Write a new Parquet table, and return its row count and ``totals`` without a second pass."""
+    """Write a new Parquet table, and return its row count and ``totals`` without a second pass.
+
+    The table takes the place of the shuffles that led to it, so Spark frees their files as soon as it is written.
+    """
     observation = Observation()
     measures = [F.expr("count(1) AS count"), *(total.alias(name) for name, total in totals.items())]
-    rows.observe(observation, *measures).write.parquet(path)
+    with defaults(rows.sparkSession, _FREE_SHUFFLES):
+        rows.observe(observation, *measures).write.parquet(path)
     return observation.get
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import threading
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
@@ -27,6 +28,7 @@ _FIXED_PLANS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 _twins: WeakKeyDictionary[SparkSession, dict[int, SparkSession]] = WeakKeyDictionary()
+_open_blocks: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
 _lock = threading.RLock()
 
 
@@ -56,16 +58,25 @@ def label_secret(spark: SparkSession) -> str | None:
 
 @contextmanager
 def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, within a short block, those of the SQL ``settings`` that the user has not set."""
+    """Apply, within a block, those of the SQL ``settings`` that the user has not set.
+
+    Blocks of several threads may overlap. A setting then keeps its first value until the last of them ends.
+    """
     with _lock:
-        unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-        for key, value in unset.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+        blocks = _open_blocks.setdefault(spark, Counter())
+        applied = [key for key in settings if blocks[key] or spark.conf.get(key, None) is None]
+        for key in applied:
+            if not blocks[key]:
+                spark.conf.set(key, settings[key])
+        blocks.update(applied)
+    try:
+        yield
+    finally:
+        with _lock:
+            blocks.subtract(applied)
+            for key in applied:
+                if not blocks[key]:
+                    spark.conf.unset(key)
 
 
 def fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
