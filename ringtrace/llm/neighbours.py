@@ -74,8 +74,9 @@ def build_index(
 ) -> VectorIndex:
     """Fit a tree on at most ``sample_size`` vectors, with up to ``leaf_size`` of them per leaf, and place every row."""
     rows = _usable(vectors)
-    sample = bounded_sample(rows, rows.count(), sample_size, uniform(F.lit(seed), "vec_id", "vector")).toArrow()
-    tree = KMeansTree(_matrix(sample["vector"]) if len(sample) else np.zeros((1, 1)), branching, leaf_size, seed)
+    count, width = rows.selectExpr("count(1)", "max(size(vector))").first()
+    sample = bounded_sample(rows, count, sample_size, uniform(F.lit(seed), "vec_id", "vector")).toArrow()
+    tree = KMeansTree(_matrix(sample["vector"], width) if len(sample) else np.zeros((1, 1)), branching, leaf_size, seed)
 
     def leaf_of(batch: pa.ListArray) -> pa.Array:
         return pa.array(tree.leaves_of(_matrix(batch, tree.dimensions)))

@@ -90,6 +90,13 @@ def test_odd_rows_have_defined_results(table, cluttered):
     assert sorted(row[:4] for row in tuples(found)) == [(1, 1, 2, 2), (1, 2, 3, 2), (1, 3, 4, -1), (1, 4, 4, -1)]
 
 
+def test_long_vectors_that_the_sample_missed_are_scored_whole(table):
+    rows = table([*((number, [1.0 + number / 500]) for number in range(500)), (500, [1.0, 5.0]), (501, [0.5, 7.0])])
+    index = build_index(rows, sample_size=4)
+    assert not index.tree.centres[:, 1:].any()
+    assert list(tuples(search(index, rows.where("vec_id = 500"), 1, leaf_visits=1))) == [(500, 1, 501, 35.5)]
+
+
 def test_empty_tables_and_lone_rows_give_no_neighbours(table):
     nothing, lone = table([]), table([(1, [1.0])])
     for vectors, asked in ((nothing, nothing), (nothing, lone), (lone, nothing), (lone, lone)):
