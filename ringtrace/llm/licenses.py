@@ -33,11 +33,16 @@ _SCAN = """n_words bigint, notices array<struct<
 
 @dataclass(frozen=True)
 class Notice:
-    """A phrase that signals the licence ``label``. By default it may hold one edit per ten characters, up to three."""
+    """A phrase that signals the licence ``label``. By default it may hold one edit per ten characters, up to three.
+
+    ``ending`` is the end of a short phrase that alone decides the licence, and must be spelt exactly. Letters added
+    in front of the ending or of the whole phrase make another word, not a misspelling: "cc by and" is not "cc by nd".
+    """
 
     label: str
     phrase: str
     max_edits: int | None = None
+    ending: str = ""
 
 
 # The usual wording by which common licences are named or begin.
@@ -46,11 +51,11 @@ COMMON_NOTICES = (
     Notice("all-rights-reserved", "all rights reserved"),
     Notice("apache-2", "apache license version 2"),
     Notice("bsd", "redistribution and use in source and binary forms"),
-    Notice("cc-by", "cc by 4 0"),
-    Notice("cc-by-nc", "cc by nc"),
+    Notice("cc-by", "cc by 4 0", max_edits=1, ending="4 0"),
+    Notice("cc-by-nc", "cc by nc", max_edits=1, ending="nc"),
     Notice("cc-by-nc", "creative commons attribution noncommercial"),
-    Notice("cc-by-nd", "cc by nd"),
-    Notice("cc-by-sa", "cc by sa"),
+    Notice("cc-by-nd", "cc by nd", max_edits=1, ending="nd"),
+    Notice("cc-by-sa", "cc by sa", max_edits=1, ending="sa"),
     Notice("cc-by-sa", "creative commons attribution sharealike"),
     Notice("cc0", "cc0 1 0 universal"),
     Notice("epl", "eclipse public license"),
@@ -73,12 +78,18 @@ def _numbers(words: str) -> list[str]:
     return [word for word in words.split(" ") if word.isdigit()]
 
 
+def _folded(phrase: str) -> str:
+    return b" ".join(phrase.encode().translate(_FOLD).split()).decode()
+
+
 class _Phrase:
     """A notice made ready for searching text that has one space on each side of every word."""
 
     def __init__(self, notice: Notice):
         self.label = notice.label
-        self.text = b" ".join(notice.phrase.encode().translate(_FOLD).split()).decode()
+        self.text, self._ending = _folded(notice.phrase), _folded(notice.ending)
+        if not self.text.endswith(self._ending):
+            raise ValueError(f"{notice.phrase!r} does not end in {notice.ending!r}")
         usual = min(len(self.text) // _CHARACTERS_PER_EDIT, _MOST_DEFAULT_EDITS)
         self.max_edits = usual if notice.max_edits is None else notice.max_edits
         if not 0 <= self.max_edits < len(self.text):
@@ -108,10 +119,17 @@ class _Phrase:
     def _match_at(self, words: str, start: int) -> _Match | None:
         window = words[start - 1 : start + len(self.text) + self.max_edits + 1]
         for edits, pattern in enumerate(self._patterns):
-            if (match := pattern.match(window)) and _numbers(match[0]) == _numbers(self.text):
+            if (match := pattern.match(window)) and self._means_the_same(match[0][1:-1]):
                 return _Match(edits, start, start + match.end() - 2)
         return None
 
+    def _means_the_same(self, found: str) -> bool:
+        head, expected = found.removesuffix(self._ending), self.text.removesuffix(self._ending)
+        if self._ending and found != self.text:
+            if not found.endswith(self._ending) or expected in head or head[-1:].isdigit():
+                return False
+        return _numbers(head) == _numbers(expected)
+
 
 class NoticeScanner:
     """Searches one text for all notices at once."""
@@ -165,8 +183,10 @@ def scan_licenses(
 
     Words are runs of ASCII letters, digits and non-ASCII characters. A notice matches whole words, whatever their
     ASCII case and whatever stands between them, within its number of character edits. Numbers must match exactly,
-    since "version 1" is no misspelling of "version 2". Each match gives its ``label``, ``phrase``, ``edits``, first
-    ``word`` (from 0), and the ``found`` text with its ``start`` and ``end`` in code points, in the order of the text.
+    since "version 1" is no misspelling of "version 2", and so must a notice's ``ending``.
+
+    Each match gives its ``label``, ``phrase``, ``edits``, first ``word`` (from 0), and the ``found`` text with its
+    ``start`` and ``end`` in code points, in the order of the text.
     Of overlapping inexact matches of a phrase, that with the fewest edits counts, then the leftmost. A null or empty
     text has no words and no matches.
     """

@@ -33,6 +33,16 @@ def test_other_numbers_other_licences_and_parts_of_words_do_not_match():
     assert found("acc by nc, cc by ncx, CC BY-ND") == [("cc-by-nd", 0, 6, "CC BY-ND")]
 
 
+def test_short_phrases_allow_an_edit_outside_their_deciding_letters():
+    # The misspellings are made up for the test.
+    assert found("Licensed under CC BYNC 4.0") == [("cc-by-nc", 1, 2, "CC BYNC")]
+    labels = {"CCBY-ND": "cc-by-nd", "CC BI-SA": "cc-by-sa", "CX BY-NC": "cc-by-nc", "CC BY4.0": "cc-by"}
+    for text, label in labels.items():
+        assert found(text) == [(label, 1, 0, text)]
+    for text in ("CC BY-NA", "CC BY-N", "CC BY and more", "cc by USA", "CC BY 3.0", "CC BY 14.0", "CC BY14.0"):
+        assert found(text) == []
+
+
 def test_every_exact_occurrence_counts_even_if_they_overlap():
     assert [word for _, _, word, _ in found("la la la la", [Notice("song", "la la", 1)])] == [0, 1, 2]
 
