@@ -1,9 +1,10 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or within a few character or word edits.
 
 Two lines are within k edits exactly if deleting characters from either, at k places in all, leaves them equal. So each
 line emits its *deletion neighbourhood* as hashed keys, and lines that share a key are joined. A key covers both what is
 left of the line and where its k gaps are; at a gap the line has lost one character, or none if the other line is to
 lose one. All lines under one key are therefore near each other, and each need only be compared with the earliest.
+The same holds with words in the place of characters, and the keys of both kinds go through one join.
 
 A neighbourhood is many times as large as its line. It is emitted once per distinct line, and not at all for a line that
 provably has no neighbour, because it shares none of its k + 1 segments with another line.
@@ -11,12 +12,13 @@ provably has no neighbour, because it shares none of its k + 1 segments with ano
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import replace
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,46 +34,102 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _KEYS_PER_BATCH = 1 << 18
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
-    """``(doc_id, text, n_lines, n_removed)``: each text without the lines within ``max_edits`` of an earlier line.
+def _symbols(line: bytes) -> np.ndarray:
+    """The code points of a line, each raised by one so that none hashes like nothing."""
+    return np.frombuffer(line.decode(errors="replace").encode("utf-32-le"), "<u4") + np.uint64(1)
+
+
+def _words(line: bytes) -> np.ndarray:
+    return np.array(line.split(), object)
+
+
+def _word_hashes(line: bytes) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, line.split()), np.uint64)
+
+
+@dataclass(frozen=True)
+class _Unit:
+    """What an edit changes: the columns of a line's units and their count, and ways to cut, list and hash them."""
+
+    column: str
+    size: str
+    cut: str
+    exact: Callable[[bytes], np.ndarray]
+    numeric: Callable[[bytes], np.ndarray]
+
+
+_CHARACTERS = _Unit("line", "n_chars", "substr", _symbols, _symbols)
+_WORDS = _Unit("words", "n_words", "slice", _words, _word_hashes)
+
+
+@dataclass(frozen=True)
+class _Bound:
+    """Two lines are near if both have at least ``shortest`` units and they are within ``edits`` of each other."""
+
+    unit: _Unit
+    edits: int
+    shortest: int
+
+
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, min_chars: int = 0, max_word_edits: int = 0, min_words: int = 5
+) -> DataFrame:
+    """``(doc_id, text, n_lines, n_removed)``: each text without the lines that equal or are near an earlier line.
 
-    Lines end at a line feed, and are ordered by id and then by position. An edit inserts, deletes or replaces one code
-    point. A line goes even if the earlier one goes too. Blank lines always stay. A null text stays null, and like an
-    empty one has no lines. Rows that repeat both id and text give one row; different texts of one id are ordered by
-    their hashes. A line of n characters that may have a neighbour costs about (2n)^k / k! keys, so keep k small.
+    Two lines are near if both have ``min_chars`` code points and are within ``max_edits`` edits of code points, or if
+    both have ``min_words`` words and are within ``max_word_edits`` edits of whole words. An edit inserts, deletes or
+    replaces one of them, and ASCII white space parts words. The least lengths spare short lines, which are near each
+    other by chance. Character edits also reach scripts without spaces, and words that were split or run together.
+
+    Lines end at a line feed, and are ordered by id and then by position. A line goes even if the earlier one goes too.
+    Blank lines always stay. A null text stays null, and like an empty one has no lines. Rows that repeat both id and
+    text give one row; different texts of one id are ordered by their hashes. With k edits, a line of n characters or
+    words that may have a neighbour costs about (2n)^k / k! keys.
     """
-    if max_edits < 0:
-        raise ValueError("max_edits must not be negative")
+    if min(max_edits, max_word_edits) < 0:
+        raise ValueError("max_edits and max_word_edits must not be negative")
+    bounds = [_Bound(_CHARACTERS, max_edits, min_chars), _Bound(_WORDS, max_word_edits, min_words)]
+    bounds = [bound for bound in bounds if bound.edits]
     texts = docs.select(identity(), "text")
     lines = texts.selectExpr("identity", r"posexplode(split(text, '\n')) AS (line_no, line)")
     lines = lines.where(f"line {_HAS_CONTENT}").selectExpr("struct(identity, line_no) AS place", "line")
+    lines = lines.withColumn("words", _split_words()).selectExpr("*", "length(line) n_chars", "size(words) n_words")
+    segments = F.array(*map(_segment_keys, bounds)).cast("array<array<bigint>>")
 
     # Equal lines collapse, without their text, before anything else: a line may occur in a third of all documents.
-    hashed = lines.select(F.unhex(F.md5("line")).alias("digest"), "place", _segment_keys(max_edits).alias("segments"))
+    hashed = lines.select(F.unhex(F.md5("line")).alias("digest"), "place", segments.alias("segments"))
     firsts = hashed.groupBy("digest").agg(F.expr("min(struct(place, segments)) AS first"))
     firsts = materialize(firsts.select("first.*"))
     staying = firsts.select("place")
-    if max_edits:
-        suspects = _lines_at(texts, _places_with_shared_segment(firsts))
-        staying = staying.join(key_lookup(save(_near_an_earlier_line(suspects, max_edits))), "place", "anti")
+    if bounds:
+        places = _places_with_shared_segment(firsts)
+        suspects = _lines_at(texts, places).join(key_lookup(places), "place")
+        staying = staying.join(key_lookup(save(_near_an_earlier_line(suspects, bounds))), "place", "anti")
     return _rebuild(texts, staying)
 
 
-def _segment_keys(max_edits: int) -> Column:
-    """Hashes of parts of a ``line``, one of which it shares with every line within the bound.
+def _split_words() -> Column:
+    """The words of a ``line``. Splitting at one plain character is much faster than matching a pattern."""
+    spaced = reduce(lambda line, space: F.replace(line, F.lit(space), F.lit(" ")), "\t\v\f\r", F.col("line"))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def _segment_keys(bound: _Bound) -> Column:
+    """Hashes of parts of a line, one of which it shares with every line within the bound.
 
     The shorter of two such lines is cut into k + 1 segments. One of them is untouched, has at most as many edits before
     it as segments, and likewise after it, which limits how far it can have moved in the longer line.
     """
-    keys, parts = [], max_edits + 1
+    keys, parts, unit = [], bound.edits + 1, bound.unit
     for surplus in range(parts):
-        shorter = f"(length(line) - {surplus}L)"
+        shorter = f"({unit.size} - {surplus}L)"
         for part in range(parts):
-            start, end = f"({shorter} * {part} DIV {parts})", f"({shorter} * {part + 1} DIV {parts})"
-            behind = max_edits - part
+            start, end = (f"(greatest({shorter}, 0) * {edge} DIV {parts})" for edge in (part, part + 1))
+            behind = bound.edits - part
             for moved in range(max(-part, surplus - behind), min(part, surplus + behind) + 1):
-                keys.append(f"xxhash64({shorter}, {part}, substr(line, {start} + {moved + 1}, {end} - {start}))")
-    return F.expr(f"array_distinct(array({', '.join(keys)}))")
+                segment = f"{unit.cut}({unit.column}, greatest({start} + {moved + 1}, 1), {end} - {start})"
+                keys.append(f"xxhash64({shorter}, {part}, {segment})")
+    return F.expr(f"if({unit.size} < {bound.shortest}, array(), array_distinct(array({', '.join(keys)})))")
 
 
 def _with_shared_key(keyed: DataFrame) -> DataFrame:
@@ -82,8 +140,10 @@ def _with_shared_key(keyed: DataFrame) -> DataFrame:
 
 
 def _places_with_shared_segment(firsts: DataFrame) -> Saved:
-    sharing = _with_shared_key(firsts.selectExpr("place", "explode(segments) AS key"))
-    return save(sharing.select("place").distinct())
+    """Each ``place`` whose line may have a neighbour, with the numbers of the ``bounds`` under which it may."""
+    by_bound = firsts.selectExpr("place", "posexplode(segments) AS (bound, keys)")
+    sharing = _with_shared_key(by_bound.selectExpr("place", "bound", "explode(keys) AS key"))
+    return save(sharing.groupBy("place").agg(F.collect_set("bound").alias("bounds")))
 
 
 def _numbers_by_text(places: DataFrame) -> DataFrame:
@@ -98,18 +158,19 @@ def _lines_at(texts: DataFrame, places: Saved) -> DataFrame:
     return picked.selectExpr("struct(identity, line_no) AS place", "line").distinct()
 
 
-def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The places of those of the distinct ``lines`` that are within the bound of an earlier one."""
-    spark = lines.sparkSession
+def _near_an_earlier_line(lines: DataFrame, bounds: Sequence[_Bound]) -> DataFrame:
+    """The places of those of the distinct ``lines`` that are within a bound of an earlier one."""
+    spark, most = lines.sparkSession, max(bound.edits for bound in bounds)
     stored = save(
-        lines.select(F.monotonically_increasing_id().alias("number"), "place", utf8("line").alias("line")),
-        keys=F.expr(f"sum(pow(2 * length(line) + {max_edits}, {max_edits})) / factorial({max_edits})"),
+        lines.select(F.monotonically_increasing_id().alias("number"), "place", utf8("line").alias("line"), "bounds"),
+        keys=F.expr(f"sum(pow(2 * length(line) + {most}, {most})) / factorial({most})"),
     )
     texts, places = stored.rows.select("number", "line"), stored.rows.select("number", "place")
-    spread = texts.repartition(min(tasks_for(spark, int(stored.totals["keys"] or 0)), stored.count + 1), "number")
-    variants = per_partition(spread, partial(_emit_variants, gaps=max_edits), "number bigint, key bigint")
+    tasks = min(tasks_for(spark, int(stored.totals["keys"] or 0)), stored.count + 1)
+    spread = stored.rows.select("number", "line", "bounds").repartition(tasks, "number")
+    variants = per_partition(spread, partial(_emit_variants, bounds=bounds), "number bigint, key bigint")
     holders = materialize(skew_join(_with_shared_key(variants), places, "number"))
-    is_near = per_row(spark, partial(within_edits, max_edits=max_edits), "boolean")
+    is_near = per_row(spark, partial(_within_a_bound, bounds=bounds), "boolean")
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = skew_join(pairs.select("number", "place", "earlier").distinct(), texts, "number")
@@ -143,11 +204,6 @@ def _rebuild(texts: DataFrame, staying: DataFrame) -> DataFrame:
     )
 
 
-def _symbols(line: bytes) -> np.ndarray:
-    """The code points of a line, each raised by one so that none hashes like nothing."""
-    return np.frombuffer(line.decode(errors="replace").encode("utf-32-le"), "<u4") + np.uint64(1)
-
-
 def _variant_keys(symbols: np.ndarray, gaps: int, start: int = 0) -> Iterator[np.ndarray]:
     """The polynomial hashes of all variants with ``gaps`` gaps from ``start`` on, in constant time for each."""
     if gaps > 1:
@@ -161,10 +217,16 @@ def _variant_keys(symbols: np.ndarray, gaps: int, start: int = 0) -> Iterator[np
     yield np.concatenate([up_to_gap[:-1] + tails[1:], up_to_gap + tails * _BASE])
 
 
-def _emit_variants(batches: Iterator[pa.RecordBatch], gaps: int) -> Iterator[dict]:
+def _neighbourhood(line: bytes, bounds: Sequence[_Bound]) -> Iterator[np.ndarray]:
+    for bound in bounds:
+        if len(symbols := bound.unit.numeric(line)) >= bound.shortest:
+            yield from _variant_keys(symbols, bound.edits)
+
+
+def _emit_variants(batches: Iterator[pa.RecordBatch], bounds: Sequence[_Bound]) -> Iterator[dict]:
     numbers, keys, held = [], [], 0
-    for number, line in rows_of(batches):
-        for some in _variant_keys(_symbols(line), gaps):
+    for number, line, possible in rows_of(batches):
+        for some in _neighbourhood(line, [bounds[at] for at in possible]):
             numbers.append(np.full(len(some), number))
             keys.append(some.view(np.int64))
             if (held := held + len(some)) >= _KEYS_PER_BATCH:
@@ -174,16 +236,24 @@ def _emit_variants(batches: Iterator[pa.RecordBatch], gaps: int) -> Iterator[dic
         yield {"number": np.concatenate(numbers), "key": np.concatenate(keys)}
 
 
-def within_edits(left: bytes, right: bytes, max_edits: int) -> bool:
-    """Whether the Levenshtein distance of two UTF-8 lines is at most ``max_edits``, in time linear in their length."""
+def _near(one: np.ndarray, other: np.ndarray, budget: int) -> bool:
+    shared = min(len(one), len(other))
+    differing = np.flatnonzero(one[:shared] != other[:shared])
+    if not len(differing):
+        return abs(len(one) - len(other)) <= budget
+    one, other = one[differing[0] :], other[differing[0] :]
+    edited = ((one[1:], other[1:]), (one[1:], other), (one, other[1:]))
+    return budget > 0 and any(_near(*rests, budget - 1) for rests in edited)
 
-    def near(one: np.ndarray, other: np.ndarray, budget: int) -> bool:
-        shared = min(len(one), len(other))
-        differing = np.flatnonzero(one[:shared] != other[:shared])
-        if not len(differing):
-            return abs(len(one) - len(other)) <= budget
-        one, other = one[differing[0] :], other[differing[0] :]
-        edited = ((one[1:], other[1:]), (one[1:], other), (one, other[1:]))
-        return budget > 0 and any(near(*rests, budget - 1) for rests in edited)
 
-    return near(_symbols(left), _symbols(right), max_edits)
+def _within_a_bound(left: bytes, right: bytes, bounds: Sequence[_Bound]) -> bool:
+    for bound in bounds:
+        one, other = bound.unit.exact(left), bound.unit.exact(right)
+        if min(len(one), len(other)) >= bound.shortest and _near(one, other, bound.edits):
+            return True
+    return False
+
+
+def within_edits(left: bytes, right: bytes, max_edits: int) -> bool:
+    """Whether the Levenshtein distance of two UTF-8 lines is at most ``max_edits``, in time linear in their length."""
+    return _near(_symbols(left), _symbols(right), max_edits)

@@ -101,8 +101,12 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are within one edit of an earlier line of the corpus."""
-    return drop_repeated_lines(read_table(spark, data_dir, "documents"), max_edits=1)
+    """Each document without the lines that are within one word or one character of an earlier line of the corpus.
+
+    Short lines differ that little by chance, so a word may differ from five words on, a character from 11 characters.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return drop_repeated_lines(docs, max_edits=1, min_chars=11, max_word_edits=1, min_words=5)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
 from collections import Counter
+from functools import cache
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -23,6 +25,14 @@ def by_comparing_all(texts: dict[int, str], is_near) -> dict:
     return cleaned
 
 
+def one_edit_apart(one, other) -> bool:
+    if abs(len(one) - len(other)) > 1:
+        return False
+    same = len(commonprefix([one, other]))
+    one, other = one[same:], other[same:]
+    return one[1:] == other[1:] or one[1:] == other or one == other[1:]
+
+
 def tangled_texts(seed: int) -> dict[int, str]:
     dice = random.Random(seed)
     pool = ["".join(dice.choices("abé😀", k=length)) for length in (1, 2, 3, 5, 8, 9, 12, 13, 20, 21)]
@@ -49,6 +59,38 @@ def test_the_join_removes_what_comparing_all_lines_does(documents, max_edits):
     assert keyed(drop_repeated_lines(documents(texts.items()), max_edits)) == expected
 
 
+@pytest.mark.parametrize("max_word_edits, min_words", [(1, 5), (2, 1)])
+def test_word_edits_remove_what_comparing_all_lines_does(documents, max_word_edits, min_words):
+    # Each character of the tangled lines becomes a word.
+    def spelt_out(line: str) -> str:
+        return (" " if len(line) % 2 else "\t ").join(letter * 3 for letter in line)
+
+    def is_near(one: str, other: str) -> bool:
+        words = one.split(), other.split()
+        return one == other or (min(map(len, words)) >= min_words and edit_distance(*words) <= max_word_edits)
+
+    texts = {doc_id: "\n".join(map(spelt_out, text.split("\n"))) for doc_id, text in tangled_texts(4).items()}
+    cleaned = drop_repeated_lines(documents(texts.items()), 0, max_word_edits=max_word_edits, min_words=min_words)
+    assert keyed(cleaned) == by_comparing_all(texts, is_near)
+
+
+def test_the_query_drops_lines_that_differ_by_a_word_and_spares_short_ones(spark, documents, tmp_path):
+    # The lines and their misspellings are made up for the test.
+    first = ["the quick fox jumps over the dog", "And.", "See you soon", "春眠不覚暁処処聞啼鳥夜来風雨声"]
+    copies = [
+        "the nimble fox jumps over the dog",
+        "the quick fox jumps over the lazy dog",
+        "quick fox jumps over the dog",
+        "the quick foxjumps over the dog",
+        "春眠不覚暁処処聞啼鳥夜来風雨音",
+        "And.",
+    ]
+    others = ["Und.", "See you later", "the slow fox walks over the dog"]
+    documents([(1, "\n".join(first)), (2, "\n".join(copies + others))]).write.parquet(f"{tmp_path}/documents.parquet")
+    cleaned = queries.documents_without_repeated_lines(spark, str(tmp_path))
+    assert keyed(cleaned) == {1: ("\n".join(first), 4, 0), 2: ("\n".join(others), 9, 6)}
+
+
 def test_colliding_keys_neither_remove_nor_hide_a_line(documents, monkeypatch):
     # With base 1, all variants made of the same characters collide.
     monkeypatch.setattr(lines, "_BASE", np.uint64(1))
@@ -96,10 +138,11 @@ def test_the_texts_are_shuffled_only_once(spark, documents):
 
 
 def test_the_query_matches_brute_force(spark, data_root):
-    folder = str(data_root / "sf0.001")
+    folder, words = str(data_root / "sf0.001"), cache(lambda line: line.encode().split())
 
     def is_near(one: str, other: str) -> bool:
-        return abs(len(one) - len(other)) <= 1 and within_edits(one.encode(), other.encode(), 1)
+        views = ((one, other), 11), ((words(one), words(other)), 5)
+        return one == other or any(min(map(len, pair)) >= least and one_edit_apart(*pair) for pair, least in views)
 
     expected = by_comparing_all(keyed(queries.read_table(spark, folder, "documents").select("doc_id", "text")), is_near)
     assert any(removed for _, _, removed in expected.values())
