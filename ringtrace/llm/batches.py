@@ -47,6 +47,19 @@ def per_row(spark: SparkSession, function: Callable[..., Any], returns: str) ->
     return per_batch(spark, apply, returns)
 
 
+def per_task(
+    spark: SparkSession, function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], returns: str
+) -> Callable[[Column], Column]:
+    """A column function that streams a task's batches through ``function``, which may yield them in other sizes."""
+    _bound_batches(spark)
+    kind = to_arrow_type(DataType.fromDDL(returns), prefers_large_types=_uses_large_types(spark))
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (result.cast(kind) for result in function(batches))
+
+    return F.arrow_udf(apply, returns)
+
+
 def per_partition(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], returns: str
 ) -> DataFrame:

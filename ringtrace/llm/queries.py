@@ -12,18 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtrace.llm import bpe, web
+from ringtrace.llm.alignment import align_tokens, rate_links
 from ringtrace.llm.batches import utf8
 from ringtrace.llm.exact import longest_first, mark_exact_copies, without_whitespace
+from ringtrace.llm.jaccard import JaccardJoin
 from ringtrace.llm.language import LanguageIdentifier, train_language_model
 from ringtrace.llm.licenses import scan_licenses
 from ringtrace.llm.lines import drop_repeated_lines
 from ringtrace.llm.mixing import mix_sources, repetition_rates
 from ringtrace.llm.neighbours import nearest_neighbours
 from ringtrace.llm.quality import score_quality, train_quality_model
+from ringtrace.llm.runs import collapse_runs
 from ringtrace.llm.simhash import near_copy_groups
+from ringtrace.llm.token_models import ByteLevelModel, PieceModel
 from ringtrace.plans.skew import use_all_cores
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 # The phrases whose exact occurrences the licence report counts.
 BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
@@ -37,6 +43,12 @@ def standard_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_rank_file(Path(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def standard_token_models(folder: str | None = None) -> tuple[ByteLevelModel, PieceModel]:
+    """The byte-level and the SentencePiece tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
+    folder = Path(folder or os.environ["TOKENIZER_DIR"])
+    return ByteLevelModel.from_file(folder / BYTE_LEVEL_FILE), PieceModel.from_file(folder / PIECE_FILE)
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence labels, the exact places of the base phrases, and how well its best notice matches."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
@@ -133,3 +145,37 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", digest)
     marked = mark_exact_copies(docs, without_whitespace, longest_first())
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    docs = read_table(spark, data_dir, "documents")
+    aligned = align_tokens(docs, *standard_token_models(), fields=[*counts, "groups", "id_pairs"])
+    digest = "if(n_groups > 0, sha2(groups, 256), '') AS groups_sha256"
+    rated = rate_links(aligned.selectExpr("doc_id", *counts, digest, "id_pairs"))
+    return rated.select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of three-word shingles, and the smallest id that Jaccard links of 0.9 or more lead to."""
+    return JaccardJoin(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9).groups()
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each row's number of periodic runs of 12 words or more, its longest, and digests of all and of what is left.
+
+    Of equally long runs the first counts, and then that of the shorter period. Without a run its figures are null.
+    """
+    ranked = "transform(runs, run -> struct(-run.length AS order, run.start, run.period, run.length))"
+    listed = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return collapse_runs(docs, min_words=12).withColumn("longest", F.expr(f"array_min({ranked})")).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import xxhash
 
 
@@ -50,3 +52,39 @@ def smallest_connected(nodes: Iterable, links: Iterable[tuple]) -> dict:
         low, high = sorted([root(one), root(other)])
         parent[high] = low
     return {node: root(node) for node in parent}
+
+
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def shingle_set(text: str | None, width: int) -> frozenset[tuple[str, ...]]:
+    words = words_of(ascii_lower(text))
+    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+
+
+def runs(words: Sequence, min_words: int) -> list[tuple[int, int, int]]:
+    """``(start, length, period)``, by trying every period; a stretch keeps the first that it is found with."""
+    numbers = {}
+    coded, periods = np.array([numbers.setdefault(word, len(numbers)) for word in words]), {}
+    for period in range(1, len(words) // 2 + 1):
+        matches = np.flatnonzero(np.diff(coded[period:] == coded[:-period], prepend=False, append=False)).reshape(-1, 2)
+        for start, end in matches[matches[:, 1] - matches[:, 0] >= max(min_words - period, period)].tolist():
+            periods.setdefault((start, end + period - start), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def run_report(words: list[str]) -> tuple:
+    found = runs(words, 12)
+    dropped = {at for start, length, period in found for at in range(start + period, start + length)}
+    longest = min(found, key=lambda run: (-run[1], run[0], run[2]), default=None)
+    return (
+        len(found),
+        *((*longest, 1000 * longest[1] // longest[2]) if longest else [None] * 4),
+        sha256("".join(f"{start},{length},{period}\n" for start, length, period in found)),
+        sha256(" ".join(word for at, word in enumerate(words) if at not in dropped)),
+    )
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
