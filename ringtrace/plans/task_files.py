@@ -36,13 +36,13 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return folder.uri
 
 
-def _locate(address: str) -> tuple[FileSystem, str]:
+def locate(address: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", address), safe=":/@"))
 
 
 def open_file(address: str) -> pa.NativeFile:
     """The bytes of a file, decompressed if its name ends in ``.gz``."""
-    files, path = _locate(address)
+    files, path = locate(address)
     return files.open_input_stream(path)
 
 
@@ -52,7 +52,7 @@ def create_file(address: str) -> Iterator[pa.NativeFile]:
 
     A lost task leaves a hidden draft, which readers pass over.
     """
-    files, path = _locate(address)
+    files, path = locate(address)
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     with files.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as stream:
         yield stream

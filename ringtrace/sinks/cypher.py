@@ -11,11 +11,13 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from http import HTTPStatus
-from itertools import groupby
 from typing import ClassVar
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+
+from ringtrace.sinks.batch_writer import Destination, write_in_batches
 
 # Ship the client with each task, so that executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -59,22 +61,13 @@ class CypherGraphStore:
     backoff_seconds: float = 0.5
     transport: Callable[[urllib.request.Request, float], dict] = http_post
 
-    def merge(self, edges: DataFrame, load: int) -> None:
+    def merge(self, edges: DataFrame, load: int, batch_rows: int) -> None:
         for label in ("User", "Property"):
             self.run(_CONSTRAINT.format(label))
-        self._run_per_batch(self.statement, edges, load=load)
-
-    def delete(self, elements: DataFrame) -> None:
-        self._run_per_batch(DELETE_STATEMENT, elements)
-
-    def _run_per_batch(self, statement: str, rows: DataFrame, **parameters) -> None:
-        names = rows.drop("batch").columns
+        write_in_batches(edges, _Transactions(self, self.statement, {"load": load}), batch_rows)
 
-        def send(partition: Iterator[Row]) -> None:
-            for _, batch in groupby(partition, lambda row: row.batch):
-                self.run(statement, rows=[{name: row[name] for name in names} for row in batch], **parameters)
-
-        rows.foreachPartition(send)
+    def delete(self, elements: DataFrame, batch_rows: int) -> None:
+        write_in_batches(elements, _Transactions(self, DELETE_STATEMENT, {}), batch_rows)
 
     def run(self, statement: str, **parameters) -> None:
         """Run one statement, trying again after deadlocks, rate limits, server errors and network failures."""
@@ -102,3 +95,16 @@ class CypherGraphStore:
         if not all("TransientError" in error.get("code", "") for error in errors):
             raise GraphStoreError(str(errors))
         return str(errors) if errors else None
+
+
+@dataclass(frozen=True)
+class _Transactions(Destination):
+    """Runs a statement on each batch. A retried task sends its batches again, so the statement must be idempotent."""
+
+    store: CypherGraphStore
+    statement: str
+    parameters: dict
+
+    def take(self, batches: Iterator[pa.Table]) -> None:
+        for batch in batches:
+            self.store.run(self.statement, rows=batch.to_pylist(), **self.parameters)
