@@ -10,12 +10,12 @@ from ringtrace.analytics.variants import ties_within, user_rings
 from ringtrace.functions.ids import is_user
 from ringtrace.operators.betweenness import member_betweenness
 from ringtrace.operators.communities import most_modular_labels
-from ringtrace.operators.components import with_component
+from ringtrace.operators.components import edges_around, with_component
 from ringtrace.operators.cuts import cut_vertices
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.links import link_ends, mirror
+from ringtrace.operators.network import Network
 from ringtrace.operators.paths import nearest_sources, source_paths
-from ringtrace.operators.programs import Network
 from ringtrace.operators.skeleton import Skeleton
 from ringtrace.operators.views import from_users, user_vertices
 from ringtrace.plans.scratch import materialize, save
@@ -35,7 +35,7 @@ def evidence_paths(links: DataFrame) -> DataFrame:
     components = linking_components(edges)
     anchors = user_vertices(components).groupBy("component")
     anchors = anchors.agg(F.min("id").alias("id"), F.count("*").alias("users")).where("users > 1")
-    paths = source_paths(nearest_sources(edges, components, anchors))
+    paths = source_paths(nearest_sources(edges, materialize(anchors)))
     return user_vertices(paths.where("distance > 0")).selectExpr(
         "id AS user_id", "source AS anchor", "int(distance) AS hops", "path"
     )
@@ -68,8 +68,8 @@ def diameter_bounds(links: DataFrame) -> DataFrame:
     that label spreading needs. No two ids are farther apart than the two farthest from the name together.
     """
     components = linking_components(links)
-    rings = ring_user_counts(components).where("ring_users > 1")
-    routes = nearest_sources(links, components, rings.selectExpr("component AS id", "component"))
+    rings = materialize(ring_user_counts(components).where("ring_users > 1"))
+    routes = nearest_sources(materialize(edges_around(links, components, rings)), rings.selectExpr("component AS id"))
     depths = routes.groupBy(F.expr("source AS component"), "distance").count()
     farthest = depths.groupBy("component").agg(
         F.expr("int(max(distance)) AS depth"), F.expr("max_by(count, distance) AS ids")

@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtrace.analytics.fraud import fraud_ids, fraud_members
-from ringtrace.analytics.rings import linking_components
+from ringtrace.analytics.fraud import fraud_ids
 from ringtrace.functions.ids import id_type, is_user
 from ringtrace.operators.graph import Graph
+from ringtrace.operators.links import link_ends, simple_edges
+from ringtrace.operators.network import Network
 from ringtrace.operators.paths import nearest_sources
-from ringtrace.operators.programs import Network, run_rounds
+from ringtrace.operators.programs import GraphProgram, run_program
+from ringtrace.operators.reducers import best_per_key
+from ringtrace.operators.rounds import run_rounds
 from ringtrace.operators.skeleton import Skeleton
 from ringtrace.operators.views import user_vertices
+from ringtrace.plans.progress import Progress
 from ringtrace.plans.scratch import materialize
 from ringtrace.plans.skew import skew_join
 
 
 def _routes_to_fraud(edges: DataFrame, reports: DataFrame) -> DataFrame:
-    components = linking_components(edges)
-    return nearest_sources(edges, components, fraud_members(components, reports))
+    return nearest_sources(edges, user_vertices(fraud_ids(reports)))
 
 
 def fraud_hop_distance(links: DataFrame, reports: DataFrame) -> DataFrame:
@@ -38,6 +41,33 @@ def fraud_weighted_distance(links: DataFrame, reports: DataFrame, attribute_type
     return routes.selectExpr("id AS user_id", "distance", "source AS nearest_fraud")
 
 
+def nearest_fraud_users(
+    links: DataFrame,
+    reports: DataFrame,
+    count: int = 3,
+    max_hops: int = 100,
+    parallelism: int | None = None,
+    progress: Progress | None = None,
+) -> DataFrame:
+    """``(id, place, fraud_user, hops)``: each linked id's ``count`` nearest fraud users; ties go to the smaller id.
+
+    One confirmed neighbour may be chance, but several point to a ring. Every id keeps a list of its nearest, and passes
+    it on, one hop longer, whenever it changes.
+    """
+    vertices = link_ends(links).distinct().join(fraud_ids(reports).withColumn("is_fraud", is_user("id")), "id", "left")
+    nearest = best_per_key(count, key="fraud_user")
+    program = GraphProgram(
+        start=F.expr("if(is_fraud, array(struct(0 AS hops, id AS fraud_user)), NULL)"),
+        message=lambda known, _: F.transform(known, lambda entry: entry.withField("hops", entry["hops"] + 1)),
+        combine=nearest,
+        update=nearest.update,
+        only_changes_send=True,
+    )
+    graph = Graph(materialize(vertices), simple_edges(links))
+    lists = run_program(graph, program, "all", max_hops, parallelism, progress).rows
+    return lists.select("id", F.posexplode("value")).selectExpr("id", "pos + 1 AS place", "col.fraud_user", "col.hops")
+
+
 def fraud_risk(links: DataFrame, reports: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:
     """``(user_id, risk)`` after ``rounds`` rounds of a random walk that restarts at the fraud users.
 

@@ -15,9 +15,10 @@ from ringtrace.jobs import exports, rings
 from ringtrace.jobs.numeric import ITERATIONS, label_components
 from ringtrace.jobs.words import write_word_counts
 from ringtrace.maintenance.link_table import LinkTable
-from ringtrace.maintenance.resume import BuildStopped, build_rings
+from ringtrace.maintenance.resume import build_rings
 from ringtrace.maintenance.ring_table import RingTable
 from ringtrace.operators.links import usable_links
+from ringtrace.plans.progress import Stopped
 from ringtrace.plans.scratch import scratch_path
 from ringtrace.queries import catalog
 from ringtrace.session import build_session
@@ -202,7 +203,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ringtrace").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except BuildStopped as stop:
+    except Stopped as stop:
         logging.getLogger(__name__).warning("%s; run the same command again to continue", stop)
         return STOPPED_EARLY
     return 0

@@ -2,23 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 
 from ringtrace.maintenance.ring_table import RingTable
 from ringtrace.operators.components import connected_components
-from ringtrace.plans.files import Folder
-from ringtrace.plans.scratch import Saved, write_measured
-
-
-class BuildStopped(Exception):
-    """The build was asked to stop. Its progress is saved, and nothing has been published."""
-
-
-class ForeignProgressError(ValueError):
-    """The progress folder belongs to a build of other links."""
+from ringtrace.plans.progress import Progress
+from ringtrace.plans.scratch import Saved
 
 
 def build_rings(
@@ -30,31 +22,14 @@ def build_rings(
     the last finished one. ``should_stop(steps_done)`` is asked after every new step, for example to keep
     to a time window; a crash has the same effect.
     """
-    progress = _Progress(links, progress_path, should_stop)
-    table.replace(connected_components(links, keep=progress.keep).toDF("id", "ring"))
-
-
-class _Progress:
-    """A step counts only once a receipt names its folder, so a half-written one is never read."""
-
-    def __init__(self, links: DataFrame, path: str, should_stop: Callable[[int], bool] | None):
-        self._folder, self._should_stop, self._steps = Folder(links.sparkSession, path), should_stop, 0
-        checksum = "string(sum(CAST(xxhash64(src, dst) AS decimal(28, 0)))) AS checksum"
-        identity = links.selectExpr("count(1) AS links", checksum).first().asDict()
-        if not self._folder.has("input.json"):
-            self._folder.publish_json("input.json", identity)
-        elif self._folder.read_json("input.json") != identity:
-            raise ForeignProgressError(f"{path} holds the progress of other input")
-
-    def keep(self, rows: DataFrame, **totals: Column) -> Saved:
-        self._steps += 1
-        receipt_name = f"step-{self._steps}.json"
-        if not self._folder.has(receipt_name):
-            name = f"step-{self._steps}-{uuid.uuid4().hex}"
-            measured = write_measured(rows, f"{self._folder.path}/{name}", **totals)
-            self._folder.publish_json(receipt_name, {"folder": name, "totals": measured})
-            if self._should_stop is not None and self._should_stop(self._steps):
-                raise BuildStopped(f"stopped after step {self._steps}")
-        receipt = self._folder.read_json(receipt_name)
-        stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{self._folder.path}/{receipt['folder']}")
-        return Saved(stored, receipt["totals"])
+    progress, steps = Progress(links.sparkSession, progress_path, should_stop), count(1)
+    progress.claim(links.select("src", "dst"))
+    finished = progress.last_step or 0
+
+    def keep(rows: DataFrame, **totals: Column) -> Saved:
+        if (step := next(steps)) > finished:
+            progress.record(step, {"level": progress.save(rows, **totals)})
+            progress.stop_if_asked(step)
+        return progress.recall(step)["level"]
+
+    table.replace(connected_components(links, keep=keep).toDF("id", "ring"))

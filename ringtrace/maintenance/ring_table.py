@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringtrace.functions.ids import is_user, scoped, unscoped
 from ringtrace.operators.components import connected_components
 from ringtrace.operators.links import link_ends
-from ringtrace.plans.scratch import materialize, save, scratch_scope
+from ringtrace.plans.scratch import materialize, scratch_scope
 from ringtrace.plans.settings import rows_per_task
 from ringtrace.plans.skew import skew_join, top_per_group, with_totals
 from ringtrace.sinks.table import KeyedTable
@@ -19,27 +19,30 @@ class RingTable(KeyedTable):
     """``(id, ring)`` for every linked id. After each update it equals a full rebuild.
 
     Members are stored under a *handle*: their ring's name and the version that gave it, since a name may come back
-    after a split. When rings join, members are not rewritten. Instead a *rename*, a row with the empty id, leads from
+    after a split. When rings join, members are not rewritten. Instead a row in the table ``renames`` leads from
     the ``former`` handle to the present one. Renames are worked into the members once they would fill a task.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "id string, former string, ring string", ["id", "former"], locality="id")
+        super().__init__(spark, path, "id string, ring string", ["id"], locality="id")
+        self.renames = KeyedTable(spark, f"{path}/renames", "former string, ring string", ["former"])
 
-    def read(self, version: int | None = None) -> DataFrame:
-        return _members(super().read(version)).drop("handle")
+    def read(self) -> DataFrame:
+        return _members(super().read(), self.renames.read()).drop("handle")
 
     def rings_of(self, ids: DataFrame) -> DataFrame:
-        """The rows of some ids, read from only the parts that hold them."""
-        return _members(materialize(self._with_renames(ids))).drop("handle")
+        """The rows of some ids, read from only the buckets that hold them."""
+        return _members(self.lookup(ids), self.renames.read()).drop("handle")
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        super().replace(rows.withColumns({"former": F.lit(""), "ring": self._new_handle("ring")}), batch)
+        super().replace(rows.withColumn("ring", self._new_handle("ring")), batch)
+        # No member has a former handle any more, so it does no harm if the job stops before this.
+        if self.renames.stored_rows:
+            self.renames.replace(self.renames.read().limit(0))
 
     def reassign(self, rows: DataFrame, batch: int | None = None) -> None:
         """Store all ``(id, ring)`` rows of some new rings. An id with a null ring is removed."""
-        stored = {"former": F.lit(""), "deleted": F.col("ring").isNull(), "ring": self._new_handle("ring")}
-        self.merge(rows.withColumns(stored), batch)
+        self.merge(rows.withColumns({"deleted": F.col("ring").isNull(), "ring": self._new_handle("ring")}), batch)
 
     @scratch_scope()
     def rebuild(self, links: DataFrame, batch: int | None = None) -> None:
@@ -50,9 +53,19 @@ class RingTable(KeyedTable):
         """Fold new links in. Only the rows of their ends are read, since a stored ring stands for all its links."""
         if not self.version:
             return self.rebuild(links, batch)
-        stored = save(self._with_renames(link_ends(links)), renames=F.expr("count_if(id = '')"))
-        self.merge(_joined_rings(stored.rows, links.select("src", "dst"), self._new_handle("component")), batch)
-        if stored.totals["renames"] > rows_per_task(self.spark):
+        links, earlier = materialize(links.select("src", "dst")), self.renames.read()
+        members = materialize(_members(self.lookup(link_ends(links)), earlier))
+        names = members.select("ring", "handle").distinct()
+        found = connected_components(links.union(members.drop("handle")))
+        placed = skew_join(found, names.toDF("component", "kept"), "component", "left")
+        placed = materialize(placed.select("id", F.coalesce("kept", self._new_handle("component")).alias("ring")))
+
+        renames = names.toDF("id", "former").join(placed, "id").where("former <> ring").drop("id")
+        outdated = skew_join(earlier, renames.toDF("ring", "present"), "ring").drop("ring")
+        # Renames go first. If the job stops after them, a rerun finds the rings joined and adds their new members.
+        self.renames.merge(renames.union(outdated))
+        self.merge(placed.join(link_ends(links).distinct(), "id", "semi").join(members, "id", "anti"), batch)
+        if self.renames.stored_rows > rows_per_task(self.spark):
             self.replace(self.read())
 
     def apply_feed(self, links: DataFrame, feed: DataFrame) -> DataFrame:
@@ -65,34 +78,17 @@ class RingTable(KeyedTable):
         kind = "CASE WHEN old_ring IS NULL THEN 'insert' WHEN new_ring IS NULL THEN 'delete' ELSE 'update' END"
         return searched.where("NOT old_ring <=> new_ring").selectExpr("*", f"{kind} AS change_kind")
 
-    def _with_renames(self, ids: DataFrame) -> DataFrame:
-        return self.lookup(ids.select("id").union(self.spark.sql("SELECT ''")))
-
     def _new_handle(self, name: str) -> Column:
-        return scoped(F.lit(self.version + 1), name)
+        return scoped(F.lit(self.version + self.renames.version + 1), name)
 
 
-def _members(stored: DataFrame) -> DataFrame:
+def _members(stored: DataFrame, renames: DataFrame) -> DataFrame:
     """The ``id``, ``ring`` and ``handle`` that stored members have at present."""
-    renames = stored.where("id = ''").selectExpr("former AS ring", "ring AS present")
-    members = skew_join(stored.where("id <> ''"), renames, "ring", "left")
+    members = skew_join(stored, renames.toDF("ring", "present"), "ring", "left")
     handled = members.selectExpr("id", "coalesce(present, ring) AS handle")
     return handled.select("id", unscoped("handle").alias("ring"), "handle")
 
 
-def _joined_rings(stored: DataFrame, links: DataFrame, new_handle: Column) -> DataFrame:
-    """The members and renames to write for new ``links``, given the ``stored`` rows of their ends and all renames."""
-    members = _members(stored)
-    found = materialize(connected_components(links.union(members.drop("handle"))))
-    names = members.select("ring", "handle").distinct()
-    placed = skew_join(found, names.toDF("component", "kept"), "component", "left")
-    placed = placed.select("id", F.coalesce("kept", new_handle).alias("ring"))
-    renames = names.toDF("id", "former").join(placed, "id").where("former <> ring").drop("id")
-    outdated = skew_join(stored.where("id = ''"), renames.toDF("ring", "present"), "ring").drop("ring")
-    newcomers = placed.join(members.select("id").union(names.select("ring")), "id", "anti")
-    return newcomers.selectExpr("id", "'' AS former", "ring").union(renames.selectExpr("''", "*")).union(outdated)
-
-
 def _search_again(rings: DataFrame, links: DataFrame, decided: DataFrame) -> DataFrame:
     """``(id, old_ring, new_ring)`` for all ids of the rings that some changes touch.
 

@@ -17,8 +17,6 @@ from ringtrace.sinks.table import KeyedTable
 
 _ARC_KEY = ["src", "dst", "is_reverse"]
 _FIRST_DEGREE_LIMIT = 32
-# Once a step reads this share of the stored links, one scan of them all is cheaper than further steps.
-_SCAN_FROM_SHARE = 0.5
 
 
 class ChangingRings:
@@ -42,14 +40,13 @@ class ChangingRings:
         pending = (partial(table.merge, rows, batch) for table, rows in updates.items() if not table.has_batch(batch))
         concurrently(self.rings.spark, *pending)
 
-        if self._arcs.share_touched(arcs) < _SCAN_FROM_SHARE:
-            self.rings.add_links(added)
-            if (broken_off := self._broken_off(link_ends(decided.where("NOT active")))) is not None:
-                return self.rings.reassign(broken_off, batch)
-        self.rings.apply_changes(self._arcs.read().where("NOT is_reverse"), decided, batch)
+        self.rings.add_links(added)
+        self.rings.reassign(self._broken_off(link_ends(decided.where("NOT active"))), batch)
+        for table in updates:
+            table.tidy()
 
-    def _broken_off(self, ends: DataFrame) -> DataFrame | None:
-        """``(id, ring)`` of whatever the removals at these ``ends`` broke off; None if finding out needs a scan.
+    def _broken_off(self, ends: DataFrame) -> DataFrame:
+        """``(id, ring)`` of whatever the removals at these ``ends`` broke off.
 
         Pieces grow hop by hop from the ends and from their rings' names. A piece that cannot grow is a whole new ring.
         A ring is settled once only the piece of its name can still grow, so most of a giant ring is never read. Hubs
@@ -65,8 +62,6 @@ class ChangingRings:
                 break
             heavy = self._degrees.lookup(frontier.rows).where(F.col("count") > float(limit))
             opened = materialize(frontier.rows.join(heavy, "id", "anti").toDF("src", "ring"))
-            if self._arcs.share_touched(opened) >= _SCAN_FROM_SHARE:
-                return None
             seen, limit = _grown(seen, opened, materialize(self._arcs.lookup(opened).select("src", "dst"))), 2 * limit
         pieces = with_totals(seen, "component", can_grow=F.max("is_open"), has_links=F.max("is_linked"))
         return pieces.where("NOT can_grow").selectExpr("id", "if(has_links, component, NULL) AS ring")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtrace.plans.scratch import Saved, read_together, save
+from ringtrace.plans.scratch import save
 from ringtrace.plans.settings import fixed_plan_session, rows_per_task, tasks_for
 from ringtrace.plans.skew import split_hot_keys
 
@@ -18,29 +18,27 @@ class Adjacency:
 
     A hub's edges are dealt out over many partitions, and its value is copied to each of them. The cache
     is backed by a written table, so a lost executor costs only a reread. Use it in a ``with`` block,
-    and save whatever must outlive the block. Set ``chained`` if several rounds will run as one query.
+    and save whatever must outlive the block. Rounds run in ``session``, which suits long chains of them.
     A sender that has the edge column ``kind`` follows only the edges of its own kind.
     """
 
-    def __init__(self, edges: DataFrame, chained: bool = False, kind: str | None = None):
-        spark = edges.sparkSession
-        self._stored = save(edges)
+    def __init__(self, edges: DataFrame, kind: str | None = None, parallelism: int | None = None):
+        if parallelism is not None and parallelism < 1:
+            raise ValueError(f"parallelism must be positive, not {parallelism}")
+        spark, stored = edges.sparkSession, save(edges)
         # Rounded up to a power of two, so that graphs of similar size share a session.
-        self.partitions = partitions = 1 << (tasks_for(spark, self._stored.count) - 1).bit_length()
-        if chained:
-            self._stored = replace(self._stored, rows=self._stored.read_in(fixed_plan_session(spark, partitions)))
+        self.partitions = partitions = parallelism or 1 << (tasks_for(spark, stored.count) - 1).bit_length()
+        self.session = fixed_plan_session(spark, partitions)
+        self._stored = replace(stored, rows=stored.read_in(self.session))
         rows, self._hubs = split_hot_keys(self._stored, "src", rows_per_task(spark))
         self._keys, self._kinds = ["id", "part"], [kind] if kind else []
         if self._hubs is None:
             rows, self._keys = rows.drop("part"), ["id"]
         placed = rows.withColumnRenamed("src", "id").repartition(partitions, *self._keys)
         self._cached = placed.sortWithinPartitions(*self._keys, *self._kinds).persist()
-        if not chained:
-            # Adaptive execution trusts a cache's partitioning only once the cache is filled.
-            self._cached.count()
         self._edges = self._cached.selectExpr("*", "id AS src").hint("merge")
 
-    def __enter__(self) -> Adjacency:
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
@@ -54,19 +52,3 @@ class Adjacency:
             hubs = self._hubs.lookup.toDF("id", "parts")
             senders = senders.join(hubs, "id", "left").withColumn("part", part).drop("parts")
         return self._edges.join(senders, [*self._keys, *(kind for kind in self._kinds if kind in senders.columns)])
-
-    def waves(self, start: DataFrame, carry: Sequence[Column], by: Sequence[str] = ()) -> Iterator[Saved]:
-        """Search mirrored edges breadth first, and yield the vertices first reached at each ``distance``.
-
-        ``carry`` holds the aggregates that make a vertex's other columns from the edges that reach it.
-        Rows that differ in the columns ``by`` belong to independent searches. In an undirected graph a
-        step can only lead back into the last two waves, so the older ones are never read again.
-        """
-        keys = ["id", *by]
-        recent = [save(start.withColumn("distance", F.lit(0).cast("bigint")))]
-        while recent[-1].count:
-            yield recent[-1]
-            arrivals = self.follow(recent[-1].rows).groupBy(F.expr("dst AS id"), *by)
-            reached = arrivals.agg(*carry, F.expr("min(distance) + 1 AS distance"))
-            fresh = reached.join(read_together(recent), keys, "anti")
-            recent = [recent[-1], save(fresh.select(*recent[-1].rows.columns))]

@@ -5,76 +5,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtrace.functions.ids import unscoped
-from ringtrace.operators import kernels
-from ringtrace.operators.adjacency import Adjacency
-from ringtrace.operators.blocks import run_kernel, split_by_size, with_marks
-from ringtrace.operators.links import mirror, scoped_edges
+from ringtrace.operators.graph import Graph
+from ringtrace.operators.links import link_ends, mirror
+from ringtrace.operators.network import Network
+from ringtrace.operators.numbering import Numbering
+from ringtrace.operators.rounds import ROUNDS_PER_SAVE
+from ringtrace.operators.waves import breadth_first
 from ringtrace.plans.scratch import Saved, materialize, read_together, save
-from ringtrace.plans.settings import tasks_for
+from ringtrace.plans.settings import rows_per_task, shuffle_partitions, tasks_for
 from ringtrace.plans.skew import skew_join, top_per_group, with_totals
 
-_SOURCES_PER_TASK = 32
-_SOURCES_PER_SWEEP = 32
+_FEWEST_SOURCES_PER_SWEEP = 32
 
 
 def member_betweenness(edges: DataFrame, members: DataFrame, sources: int, seed: int) -> DataFrame:
     """``(id, component, score)``: each member's mean share of the shortest paths between two other members.
 
-    ``edges`` is a simple graph over text ids with a column ``component``; ``members`` is ``(id, component)``
+    ``edges`` is a simple graph, and ``members`` is ``(id, component)`` for some of its vertices,
     with at least three rows per component. Components of up to ``sources`` members are scored exactly.
     In larger ones the mean is taken from that many random start members to all others, which is unbiased
     and has a standard error below ``0.5 / sqrt(sources)``.
     """
+    spark, edges = edges.sparkSession, materialize(edges.select("src", "dst"))
+    numbering = Numbering(link_ends(edges))
     drawn = top_per_group(members, "component", [F.xxhash64(F.lit(seed), "id"), "id"], sources)
     marks = with_totals(members, "component", size=F.count("*")).join(drawn.select("id", "place"), "id", "left")
-    marks = materialize(marks.selectExpr("id", "component", "size", "coalesce(place, 0) + 1 AS mark"))
+    marks = save(numbering.encode(marks.selectExpr("*", "id AS member"), "id"), last=F.expr("coalesce(max(place), 1)"))
+    arcs = mirror(numbering.encode(edges, "src", "dst"))
+    arcs = skew_join(arcs, marks.rows.selectExpr("id AS src", "1 AS is_target"), "src", "left")
 
-    marked = save(with_marks(edges, marks.drop("size")))
-    fitting, oversized = split_by_size(marked)
-    shares = _shares_in_tasks(fitting, marks, tasks_for(edges.sparkSession, marked.count * 4))
-    if oversized is not None:
-        shares = shares.unionByName(_shares_by_waves(oversized))
+    # A sweep holds a row for each vertex and source, so it takes only as many sources as the cluster has room for.
+    room = shuffle_partitions(spark) * rows_per_task(spark) // max(numbering.size, 1)
+    width = min(max(room, _FEWEST_SOURCES_PER_SWEEP), marks.totals["last"])
+    with Network(Graph(numbering.vertices, arcs), "out", tasks_for(spark, width * numbering.size)) as network:
+        firsts = range(1, marks.totals["last"] + 1, width)
+        swept = [_sweep(network, marks.rows.where(f"place BETWEEN {n} AND {n + width - 1}")) for n in firsts]
 
-    other_sources = f"least(size, {sources}) - int(mark > 1)"
+    other_sources = f"least(size, {sources}) - int(place IS NOT NULL)"
     score = f"least(1, coalesce(share / (({other_sources}) * (size - 2)), 0)) AS score"
-    totals = shares.groupBy("id").agg(F.sum("share").alias("share"))
-    return marks.join(totals, "id", "left").selectExpr("id", "component", score)
+    totals = read_together(swept, spark).groupBy("id").agg(F.sum("share").alias("share"))
+    return marks.rows.join(totals, "id", "left").selectExpr("member AS id", "component", score)
 
 
-def _shares_in_tasks(edges: DataFrame, marks: DataFrame, tasks: int) -> DataFrame:
-    """Copy each component once per batch of its sources, so that a costly one is shared among tasks."""
-    batch_of_mark = f"(mark - 2) div {_SOURCES_PER_TASK}"
-    batches = marks.where("mark > 1").selectExpr("component", f"{batch_of_mark} AS batch").distinct()
-    copies = skew_join(edges, batches, "component").repartition(tasks, "component", "batch")
-    turn = F.expr(f"if(mark > 1 AND {batch_of_mark} = batch, 2 + mark % {_SOURCES_PER_TASK}, least(mark, 1))")
-    copies = scoped_edges(copies, "batch").select("src", "dst", turn.alias("mark"))
-    shares = run_kernel(copies, kernels.path_shares, "id {id}, share double")
-    return shares.withColumn("id", unscoped("id"))
+def _sweep(network: Network, sources: DataFrame) -> Saved:
+    """Count shortest paths outwards from the sources, then hand their shares back wave by wave.
 
-
-def _shares_by_waves(edges: DataFrame) -> DataFrame:
-    """Sweep from a few sources at a time, so that storage holds a small multiple of the vertices at any moment."""
-    targets = save(edges.where("mark > 0").selectExpr("src AS id", "mark"), last=F.max("mark"))
-    with Adjacency(mirror(edges.where("mark = 0").select("src", "dst"))) as adjacency:
-        firsts = range(2, targets.totals["last"] + 1, _SOURCES_PER_SWEEP)
-        batches = (targets.rows.where(F.col("mark").between(first, first + _SOURCES_PER_SWEEP - 1)) for first in firsts)
-        return read_together([_sweep(adjacency, sources, targets.rows) for sources in batches])
-
-
-def _sweep(adjacency: Adjacency, sources: DataFrame, targets: DataFrame) -> Saved:
-    """Count shortest paths outwards from the sources, hand their shares back wave by wave, and keep only the sums."""
-    start = sources.selectExpr("id", "id AS source", "1D AS paths")
-    waves = list(adjacency.waves(start, [F.sum("paths").alias("paths")], by=["source"]))
-    handed = [save(waves[-1].rows.selectExpr("id", "source", "paths", "0D AS share"))]
-    for nearer in reversed(waves[1:-1]):
-        owed = skew_join(handed[-1].rows, targets, "id", "left").selectExpr(
-            "id", "source", "(int(mark IS NOT NULL) + share) / paths AS per_path"
+    A source's ``place`` in its component names its search. Once a row has handed its share on, it moves to place 0,
+    where a vertex's shares of all searches add up.
+    """
+    start = sources.selectExpr("id", "place", "1D AS paths")
+    waves = breadth_first(network, start, {"paths": "sum(paths)"}, by=["place"])
+    state, saves = waves.at(waves.depth).selectExpr("id", "place", "paths", "0D AS share"), []
+    for distance in reversed(range(max(waves.depth, 1))):
+        handed = network.send(state, "place > 0").selectExpr(
+            "dst AS id",
+            "if(is_own, 0, place) AS place",
+            "if(is_own, 1D, NULL) AS paths",
+            "if(is_own, share, (coalesce(is_target, 0) + share) / paths) AS owed",
         )
-        inflow = adjacency.follow(owed).groupBy(F.expr("dst AS id"), "source").agg(F.expr("sum(per_path) AS owed"))
-        shares = nearer.rows.join(inflow, ["id", "source"], "left")
-        handed.append(save(shares.selectExpr("id", "source", "paths", "paths * coalesce(owed, 0) AS share")))
-    total = save(read_together(handed).where("share > 0").groupBy("id").agg(F.sum("share").alias("share")))
-    for table in (*waves, *handed):
+        nearer = waves.at(distance).where("distance > 0").selectExpr("id", "place", "paths", "0D")
+        sums = F.expr("max(paths) AS paths"), F.expr("max(paths) * sum(owed) AS share")
+        state = handed.union(nearer).groupBy("id", "place").agg(*sums).where("paths IS NOT NULL")
+        if distance % ROUNDS_PER_SAVE == 0:
+            saves.append(save(state))
+            state = saves[-1].rows
+    for table in (waves, *saves[:-1]):
         table.discard()
-    return total
+    return saves[-1]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringtrace.operators.adjacency import Adjacency
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.links import mirror, simple_edges
-from ringtrace.operators.programs import run_rounds
+from ringtrace.operators.rounds import run_rounds
 from ringtrace.plans.scratch import save
 from ringtrace.plans.skew import with_totals
 
@@ -25,7 +25,7 @@ def _vote(ballots: Adjacency, labels: DataFrame) -> DataFrame:
 
 def commonest_labels(ballots: Graph, rounds: int) -> DataFrame:
     """``(id, label)`` after exactly ``rounds`` votes. Labels start as the ids."""
-    with Adjacency(ballots.edges, chained=True) as adjacency:
+    with Adjacency(ballots.edges) as adjacency:
 
         def step(state: DataFrame, _: int) -> DataFrame:
             # Votes can swing back and forth for ever, so only the number of rounds ends this run.
@@ -39,7 +39,7 @@ def most_modular_labels(ballots: Graph) -> DataFrame:
 
     Labels are judged after every second vote, because on a bipartite graph they swing between the sides.
     """
-    with Adjacency(ballots.edges, chained=True) as adjacency:
+    with Adjacency(ballots.edges) as adjacency:
         best, best_score = save(ballots.vertices.selectExpr("id", "id AS label")), -1.0
         while True:
             labels = save(_vote(adjacency, _vote(adjacency, best.rows)))

@@ -13,9 +13,10 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ringtrace.operators import kernels
-from ringtrace.operators.blocks import run_kernel
 from ringtrace.plans.scratch import BROADCAST_BYTES, Saved, materialize, save
 from ringtrace.plans.settings import rows_per_task
 from ringtrace.plans.skew import gather_within_budget, rebalance, skew_join, with_totals
@@ -82,10 +83,11 @@ def _expand(levels: list[Saved]) -> DataFrame:
 
 
 def _pieces(edges: DataFrame) -> DataFrame:
-    columns = "id {id}, piece {id}, is_src boolean"
-    if "cost" in edges.columns:
-        return run_kernel(edges, partial(kernels.pieces, measure=True), f"{columns}, cost bigint")
-    return run_kernel(edges, kernels.pieces, columns)
+    kind, measure = edges.schema["src"].dataType.simpleString(), "cost" in edges.columns
+    schema = StructType.fromDDL(f"id {kind}, piece {kind}, is_src boolean" + ", cost bigint" * measure)
+    large = edges.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes").lower() == "true"
+    task = kernels.as_task(partial(kernels.pieces, measure=measure), to_arrow_schema(schema, prefers_large_types=large))
+    return edges.mapInArrow(task, schema)
 
 
 def _bridges(level: Saved) -> DataFrame:

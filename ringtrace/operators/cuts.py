@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtrace.operators import kernels
-from ringtrace.operators.adjacency import Adjacency
-from ringtrace.operators.blocks import solve_by_component, with_marks
 from ringtrace.operators.components import connected_components
 from ringtrace.operators.graph import Graph
-from ringtrace.operators.links import mirror, simple_edges
-from ringtrace.plans.scratch import Saved, materialize, read_together, save
+from ringtrace.operators.paths import nearest_sources, source_paths
+from ringtrace.plans.scratch import materialize
 from ringtrace.plans.skew import skew_join
 
 
@@ -19,30 +16,21 @@ def cut_vertices(edges: DataFrame, members: DataFrame) -> DataFrame:
     """``(id, pieces, largest_piece)`` for each vertex whose removal separates members from each other.
 
     ``pieces`` counts the remaining pieces that hold a member, and ``largest_piece`` the most members in
-    one. ``edges`` has a column ``component``, and ``members`` is ``(id, component)``.
-    """
-    marked = with_marks(edges, members.selectExpr("id", "component", "1 AS mark"))
-    columns = "id {id}, pieces bigint, largest_piece bigint"
-    return solve_by_component(marked, kernels.cut_vertices, columns, _by_spanning_tree)
-
+    one. ``members`` is ``(id, component)``.
 
-def _by_spanning_tree(marked: DataFrame) -> DataFrame:
-    """Hang each component from a breadth-first tree, and see which subtrees still touch without their parent.
-
-    Each vertex stands for the tree edge to its parent, and tree edges on a common cycle form a *block*.
-    Removing a vertex cuts off its children block by block, except for those in its own block.
+    Each component hangs from a breadth-first tree. A vertex stands for the tree edge to its parent, and tree edges on a
+    common cycle form a *block*. Removing a vertex cuts off its children block by block, except for its own block.
     """
-    edges = marked.where("mark = 0").select("src", "dst")
-    members = marked.where("mark > 0").selectExpr("src AS id", "component")
-    roots = members.groupBy("component").agg(F.min("id").alias("id"), F.count("*").alias("total"))
-    with Adjacency(mirror(edges)) as adjacency:
-        carry = [F.min("src").alias("parent"), F.min("total").alias("total")]
-        waves = list(adjacency.waves(roots.selectExpr("id", "id AS parent", "total"), carry))
-
-    blocks = connected_components(_edges_on_common_cycles(edges, waves))
-    tree = _with_members_below(waves, members).join(blocks, "id", "left")
+    edges = materialize(edges.select("src", "dst"))
+    roots = materialize(members.groupBy("component").agg(F.min("id").alias("id"), F.count("*").alias("total")))
+    tree = source_paths(nearest_sources(edges, roots)).join(members.selectExpr("id", "1L AS own"), "id", "left")
+    tree = materialize(skew_join(tree, roots.selectExpr("id AS source", "total"), "source").fillna({"own": 0}))
+    below = tree.where("own = 1").selectExpr("explode(path) AS id").groupBy("id").count()
+    blocks = connected_components(_on_common_cycles(edges, tree))
+    tree = tree.drop("path").join(below, "id", "left").join(blocks, "id", "left")
     tree = materialize(tree.withColumn("block", F.coalesce("component", "id")))
-    hanging = tree.where("distance > 0").groupBy(F.expr("parent AS id"), "block").agg(F.sum("below").alias("size"))
+
+    hanging = tree.where("distance > 0").groupBy(F.expr("via AS id"), "block").agg(F.sum("count").alias("size"))
     removed = tree.selectExpr("id", "block AS own_block", "total - own AS others")
     return (
         skew_join(hanging.where("size > 0"), removed, "id")
@@ -54,36 +42,9 @@ def _by_spanning_tree(marked: DataFrame) -> DataFrame:
     )
 
 
-def _with_members_below(waves: list[Saved], members: DataFrame) -> DataFrame:
-    """The tree with ``own`` (1 for a member) and ``below``, the members in each vertex's subtree."""
-    levels: list[Saved] = []
-    for wave in reversed(waves):
-        level = wave.rows.join(members.selectExpr("id", "1L AS own"), "id", "left").fillna({"own": 0})
-        if levels:
-            children = levels[-1].rows.groupBy(F.expr("parent AS id")).agg(F.sum("below").alias("below"))
-            level = level.join(children, "id", "left").withColumn("below", F.expr("own + coalesce(below, 0)"))
-        else:
-            level = level.withColumn("below", F.col("own"))
-        levels.append(save(level))
-    return read_together(levels)
-
-
-def _edges_on_common_cycles(edges: DataFrame, waves: list[Saved]) -> DataFrame:
-    """Follow each non-tree edge's two ends up the tree until they meet, tying the tree edges on the way."""
-    ends = Graph(read_together(waves).select("id", "parent", "distance"), edges).triplets()
-    crossing = materialize(
-        ends.where("src_parent <> dst AND dst_parent <> src").selectExpr(
-            "src AS from_src",
-            "dst AS from_dst",
-            "if(src_distance > dst_distance, src_parent, src) AS src",
-            "if(dst_distance > src_distance, dst_parent, dst) AS dst",
-            "least(src_distance, dst_distance) AS distance",
-        )
-    )
-    climbs = [save(crossing.drop("distance").limit(0))]
-    for distance in range(len(waves) - 1, 1, -1):
-        level = crossing.where(f"distance = {distance}").drop("distance").unionByName(climbs[-1].rows)
-        pairs = Graph(waves[distance].rows.select("id", "parent"), simple_edges(level)).triplets()
-        climbs.append(save(pairs.where("src_parent <> dst_parent").toDF("from_src", "from_dst", "src", "dst")))
-    steps = read_together(climbs).unionByName(crossing.drop("distance"))
-    return steps.selectExpr("from_src AS src", "explode(array(from_dst, src, dst)) AS dst")
+def _on_common_cycles(edges: DataFrame, tree: DataFrame) -> DataFrame:
+    """Tie the tree edges of each cycle that another edge closes: those on the path to just one of its two ends."""
+    ends = Graph(tree.select("id", "via"), edges).triplets().where("src_via <> dst AND dst_via <> src")
+    closing = Graph(tree.select("id", "path"), ends.select("src", "dst")).triplets()
+    cycle = "array_except(src_path, dst_path) || array_except(dst_path, src_path)"
+    return closing.selectExpr("src", f"explode({cycle}) AS dst")

@@ -1,7 +1,6 @@
-"""Vectorized steps that run inside one task, on the edges that Spark has shuffled to it.
+"""The combiner of the component search: it merges what the edges of one task connect, before the next shuffle.
 
-Each kernel takes a ``Block`` and returns named columns. Its result depends only on the set of rows in
-the block, never on their order, so a retried task repeats it exactly.
+Its result depends only on the set of rows in the task, never on their order, so a retried task repeats it exactly.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-# Ship the kernels with each task, so that executors need no installed copy of the library.
+# Ship this code with each task, so that executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Columns = dict[str, pa.Array | np.ndarray]
@@ -61,21 +60,10 @@ class Block:
     def column(self, name: str) -> np.ndarray:
         return self._table[name].to_numpy()
 
-    def marks(self) -> np.ndarray:
-        """Each vertex's ``mark``, or 0. Marks arrive on self-loops, so that one table holds everything."""
-        marks = np.zeros(self.size, dtype=np.int64)
-        np.maximum.at(marks, self.src, self.column("mark"))
-        return marks
-
     @cached_property
     def both_ways(self) -> Arcs:
         return Arcs(self.size, np.concatenate([self.src, self.dst]), np.concatenate([self.dst, self.src]))
 
-    def arcs(self, direction: str) -> Arcs:
-        if direction == "all":
-            return self.both_ways
-        return Arcs(self.size, *((self.src, self.dst) if direction == "out" else (self.dst, self.src)))
-
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
     """A task's rows. Copies take almost no room in a shuffle, so a long run of rows is thinned as it arrives."""
@@ -119,27 +107,6 @@ def roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return root
 
 
-def _spread(arcs: Arcs, label: np.ndarray, rounds: int) -> Iterator[np.ndarray]:
-    """Lower ``label`` in place, one hop per round, and yield the vertices that each round changed."""
-    changed = np.arange(arcs.size)
-    for _ in range(rounds):
-        sent = arcs.leaving(changed)
-        target, offer = arcs.heads[sent], label[arcs.tails[sent]]
-        better = offer < label[target]
-        if not better.any():
-            return
-        np.minimum.at(label, target[better], offer[better])
-        changed = _distinct(target[better])
-        yield changed
-
-
-def _smallest(arcs: Arcs, start: np.ndarray, rounds: int) -> np.ndarray:
-    label = start.copy()
-    for _ in _spread(arcs, label, rounds):
-        pass
-    return label
-
-
 def _distances(arcs: Arcs, cost: np.ndarray, sources: np.ndarray) -> np.ndarray:
     distance, changed = np.full(arcs.size, _UNREACHED), sources
     distance[sources] = 0
@@ -162,146 +129,3 @@ def pieces(block: Block, measure: bool = False) -> Columns:
     if measure:
         found["cost"] = _distances(block.both_ways, np.tile(block.column("cost"), 2), _distinct(root))
     return found
-
-
-def smallest_labels(block: Block, directions: tuple[str, ...], rounds: int) -> Columns:
-    """For each direction, the smallest id that reaches each vertex within ``rounds`` hops."""
-    own = np.arange(block.size)
-    labels = {f"label_{way}": block.ids.take(_smallest(block.arcs(way), own, rounds)) for way in directions}
-    return {"id": block.ids, **labels}
-
-
-def cut_short_labels(block: Block, rounds: int) -> Columns:
-    """The vertices whose smallest id within ``rounds`` hops is not yet the smallest of their component."""
-    label = _smallest(block.both_ways, np.arange(block.size), rounds)
-    short = np.flatnonzero(label != roots(block.size, block.src, block.dst))
-    return {"id": block.ids.take(short), "label": block.ids.take(label[short])}
-
-
-def label_changes(block: Block) -> Columns:
-    """Every label that a vertex takes while the smallest ids spread, with the round; its own in round 0."""
-    label = np.arange(block.size)
-    steps = [(label.copy(), label.copy())]
-    steps += [(changed, label[changed]) for changed in _spread(block.both_ways, label, block.size)]
-    vertices, labels = zip(*steps)
-    return {
-        "id": block.ids.take(np.concatenate(vertices)),
-        "label": block.ids.take(np.concatenate(labels)),
-        "round_no": np.repeat(np.arange(len(steps)), [len(step) for step in vertices]),
-    }
-
-
-def nearest_sources(block: Block) -> Columns:
-    """Each vertex's least cost to a marked vertex, the smallest such source, and the step towards it."""
-    arcs, cost = block.both_ways, np.tile(block.column("cost"), 2)
-    distance = _distances(arcs, cost, np.flatnonzero(block.marks()))
-    on_a_cheapest_path = distance[arcs.tails] + cost == distance[arcs.heads]
-    near, far = arcs.tails[on_a_cheapest_path], arcs.heads[on_a_cheapest_path]
-    via = np.where(distance == 0, np.arange(block.size), _UNREACHED)
-    source = _smallest(Arcs(block.size, near, far), via, block.size)
-    same_source = source[near] == source[far]
-    np.minimum.at(via, far[same_source], near[same_source])
-    reached = np.flatnonzero(distance != _UNREACHED)
-    return {
-        "id": block.ids.take(reached),
-        "distance": distance[reached],
-        "source": block.ids.take(source[reached]),
-        "via": block.ids.take(via[reached]),
-    }
-
-
-def core_numbers(block: Block) -> Columns:
-    """Peel the vertices of least degree, wave by wave. The edges must be those of a simple graph."""
-    arcs = block.both_ways
-    degree = np.bincount(arcs.tails, minlength=block.size)
-    core = np.zeros(block.size, dtype=np.int64)
-    while len(left := np.flatnonzero(core == 0)):
-        level = degree[left].min()
-        wave = left[degree[left] == level]
-        while len(wave):
-            core[wave] = level
-            touched, lost = np.unique(arcs.heads[arcs.leaving(wave)], return_counts=True)
-            degree[touched] -= lost
-            wave = touched[(core[touched] == 0) & (degree[touched] <= level)]
-    return {"id": block.ids, "core": core}
-
-
-def strong_components(block: Block) -> Columns:
-    """Name each vertex by the smallest id that it both reaches and is reached from."""
-    src, dst = block.src, block.dst
-    priority = np.random.default_rng(0).permutation(block.size)
-    on_cycles = []
-    while len(src):
-        ancestor = _smallest(Arcs(block.size, src, dst), priority, block.size)
-        descendant = _smallest(Arcs(block.size, dst, src), priority, block.size)
-        alike = (ancestor[src] == ancestor[dst]) & (descendant[src] == descendant[dst])
-        closed = alike & (ancestor[src] == descendant[src])
-        on_cycles.append(np.stack([src[closed], dst[closed]]))
-        src, dst = src[alike & ~closed], dst[alike & ~closed]
-    return {"id": block.ids, "component": block.ids.take(roots(block.size, *np.hstack(on_cycles)))}
-
-
-def path_shares(block: Block) -> Columns:
-    """Sum, over pairs of a source and a target, the share of shortest paths that pass through each vertex.
-
-    Marked vertices are targets. A mark above 1 also makes the vertex a source and is unique within its
-    component, so one sweep serves one source of every component. Path counts are kept as logarithms,
-    because they grow exponentially along chains.
-    """
-    arcs, marks = block.both_ways, block.marks()
-    total = np.zeros(block.size)
-    for turn in np.unique(marks[marks > 1]):
-        log_paths, passing = np.where(marks == turn, 0, -np.inf), np.zeros(block.size)
-        wave, steps = np.flatnonzero(marks == turn), []
-        while len(wave):
-            sent = arcs.leaving(wave)
-            sent = sent[log_paths[arcs.heads[sent]] < 0]
-            near, far = arcs.tails[sent], arcs.heads[sent]
-            np.logaddexp.at(log_paths, far, log_paths[near])
-            steps.append((near, far))
-            wave = _distinct(far)
-        for near, far in reversed(steps[1:]):
-            share = np.exp(log_paths[near] - log_paths[far])
-            np.add.at(passing, near, share * ((marks[far] > 0) + passing[far]))
-        total += passing
-    between = np.flatnonzero(total)
-    return {"id": block.ids.take(between), "share": total[between]}
-
-
-def _cycle_groups(block: Block, parent: np.ndarray, depth: np.ndarray) -> np.ndarray:
-    """Group the vertices whose edges to their parents in a breadth-first tree lie on common cycles."""
-    crossing = (block.src != block.dst) & (parent[block.src] != block.dst) & (parent[block.dst] != block.src)
-    one, other = block.src[crossing], block.dst[crossing]
-    ties = [np.stack([one, other])]
-    # The two ends of an edge outside the tree climb until they meet.
-    while len(one):
-        above_one = np.where(depth[one] >= depth[other], parent[one], one)
-        above_other = np.where(depth[other] >= depth[one], parent[other], other)
-        apart = above_one != above_other
-        ties += [np.stack([one, above])[:, apart] for above in (above_one, above_other)]
-        one, other = np.divmod(_distinct(above_one[apart] * block.size + above_other[apart]), block.size)
-    return roots(block.size, *np.hstack(ties))
-
-
-def cut_vertices(block: Block) -> Columns:
-    """The vertices whose removal leaves several pieces with marked vertices.
-
-    In a breadth-first tree, removing a vertex cuts off its children cycle group by cycle group, except for its own.
-    """
-    arcs, own, root = block.both_ways, np.sign(block.marks()), roots(block.size, block.src, block.dst)
-    depth = _distances(arcs, np.ones_like(arcs.tails), _distinct(root))
-    parent, downward = np.where(depth == 0, root, _UNREACHED), depth[arcs.tails] < depth[arcs.heads]
-    np.minimum.at(parent, arcs.heads[downward], arcs.tails[downward])
-    below = own.copy()
-    for level in np.split(np.argsort(depth), np.bincount(depth).cumsum())[:0:-1]:
-        np.add.at(below, parent[level], below[level])
-
-    group = _cycle_groups(block, parent, depth)
-    hanging = np.flatnonzero((group != group[parent]) & (below > 0))
-    _, first, piece = np.unique(group[hanging], return_index=True, return_inverse=True)
-    holder, members = parent[hanging[first]], np.bincount(piece, below[hanging]).astype(np.int64)
-    largest = below[root] - own - np.bincount(holder, members, block.size).astype(np.int64)
-    piece_counts = np.bincount(holder, minlength=block.size) + (largest > 0)
-    np.maximum.at(largest, holder, members)
-    cuts = np.flatnonzero(piece_counts > 1)
-    return {"id": block.ids.take(cuts), "pieces": piece_counts[cuts], "largest_piece": largest[cuts]}

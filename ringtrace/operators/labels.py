@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringtrace.operators import kernels
-from ringtrace.operators.adjacency import Adjacency
-from ringtrace.operators.blocks import solve_by_component
-from ringtrace.operators.components import edges_around, measured_components, with_component
+from ringtrace.operators.components import edges_around, measured_components
 from ringtrace.operators.graph import Graph
-from ringtrace.operators.links import DIRECTIONS, mirror
+from ringtrace.operators.links import DIRECTIONS
+from ringtrace.operators.network import Network
 from ringtrace.operators.programs import GraphProgram, run_program
-from ringtrace.plans.concurrency import concurrently
+from ringtrace.operators.waves import breadth_first
+from ringtrace.plans.progress import Progress
 from ringtrace.plans.scratch import materialize, save
 from ringtrace.plans.skew import skew_join
 
+# Which copies of an edge carry the labels of each direction.
+_CARRIES = {"out": "is_along", "in": "NOT is_along", "all": "true"}
+
 
 class UnsettledWarning(UserWarning):
     """A round limit ended a run early, so some connected ids still carry different labels."""
@@ -84,9 +84,9 @@ def smallest_value(start: Column) -> GraphProgram:
     )
 
 
-def label_rounds(graph: Graph, rounds: int, direction: str = "all") -> DataFrame:
+def label_rounds(graph: Graph, rounds: int, direction: str = "all", progress: Progress | None = None) -> DataFrame:
     """``(id, label, would_change)`` after a few rounds; ``would_change`` looks one round further."""
-    outcome = run_program(graph, smallest_value(F.col("id")), direction, rounds + 1)
+    outcome = run_program(graph, smallest_value(F.col("id")), direction, rounds + 1, progress=progress)
     return outcome.rows.selectExpr("id", "previous AS label", "value < previous AS would_change")
 
 
@@ -103,14 +103,8 @@ def smallest_within(edges: DataFrame, hops: int) -> Labelling:
     saved = save(measured_components(edges), doubtful=F.expr(f"count_if({doubtful})"))
     components = saved.rows
     if saved.totals["doubtful"]:
-        cut_short = save(
-            solve_by_component(
-                edges_around(edges.select("src", "dst"), components, components.where(doubtful)),
-                partial(kernels.cut_short_labels, rounds=hops),
-                "id {id}, label {id}",
-                partial(_cut_short_by_rounds, hops=hops),
-            )
-        )
+        stretched = materialize(edges_around(edges.select("src", "dst"), components, components.where(doubtful)))
+        cut_short = save(_cut_short_labels(stretched, hops))
         if cut_short.count:
             labels = components.join(cut_short.lookup, "id", "left")
             return Labelling(labels.selectExpr("id", "coalesce(label, component) AS label"), settled=False)
@@ -118,49 +112,50 @@ def smallest_within(edges: DataFrame, hops: int) -> Labelling:
     return Labelling(components.selectExpr(*named), True, components.where("is_src").selectExpr(*named))
 
 
-def _cut_short_by_rounds(edges: DataFrame, hops: int) -> DataFrame:
+def _cut_short_labels(edges: DataFrame, hops: int) -> DataFrame:
+    """``(id, label)`` wherever the smallest id within ``hops`` is not yet the edge's ``component``."""
     # One search from each smallest id touches every edge once, and usually proves that spreading would settle.
-    with Adjacency(mirror(edges.select("src", "dst"))) as adjacency:
+    with Network(Graph.from_links(edges.select("src", "dst")), "all") as network:
         roots = edges.select("component").distinct().selectExpr("component AS id", "component")
-        waves = adjacency.waves(roots, [F.min("component").alias("component")])
-        too_far = next(islice(waves, hops + 1, None), None)
-    if too_far is None:
+        waves = breadth_first(network, roots, {"component": "min(component)"}, enough=hops + 1)
+    if waves.depth <= hops:
         return edges.selectExpr("src AS id", "component AS label").limit(0)
-    stretched = too_far.rows.select("component").distinct()
+    stretched = waves.rows(edges.sparkSession).where(f"distance > {hops}").select("component").distinct()
     graph = Graph.from_links(skew_join(edges, stretched, "component", "semi").select("src", "dst"))
     labels = run_program(graph, smallest_value(F.col("id")), "all", hops).rows.selectExpr("id", "value AS label")
     return skew_join(labels, stretched.toDF("label"), "label", "anti")
 
 
-def directed_labels(graph: Graph, directions: Sequence[str] = DIRECTIONS, max_rounds: int = 100) -> DataFrame:
-    """A column ``label_<direction>`` per direction: the smallest id that reaches the vertex that way."""
-    ways = tuple(directions)
-    if not set(ways) <= set(DIRECTIONS):
+def directed_labels(
+    graph: Graph, directions: Sequence[str] = DIRECTIONS, max_rounds: int | None = 100, start: Column | None = None
+) -> DataFrame:
+    """A column ``label_<direction>`` per direction: the smallest id, or ``start``, that reaches the vertex that way.
+
+    All directions share one loop. Each edge is laid out once in either orientation with a tag, and a vertex holds a
+    vector of labels, of which it sends along an edge those that the tag allows.
+    """
+    if not directions or not set(directions) <= set(DIRECTIONS):
         raise ValueError(f"directions must be among {DIRECTIONS}, not {directions!r}")
+    carries = {f"label_{way}": _CARRIES[way] for way in directions}
 
-    def with_joins(edges: DataFrame) -> DataFrame:
-        part, program = Graph.from_links(edges.select("src", "dst")), smallest_value(F.col("id"))
-        runs = concurrently(edges.sparkSession, *(partial(run_program, part, program, way, max_rounds) for way in ways))
-        labels = (run.rows.selectExpr("id", f"value AS label_{way}") for way, run in zip(ways, runs))
-        return reduce(lambda left, right: left.join(right, "id"), labels)
-
-    labels = solve_by_component(
-        with_component(materialize(graph.edges.select("src", "dst"))),
-        partial(kernels.smallest_labels, directions=ways, rounds=max_rounds),
-        ", ".join(["id {id}", *(f"label_{way} {{id}}" for way in ways)]),
-        with_joins,
+    def vector(entry: Callable[[str], Column]) -> Column:
+        return F.struct(*(entry(name).alias(name) for name in carries))
+
+    program = GraphProgram(
+        start=vector(lambda _: F.col("id") if start is None else start),
+        message=lambda labels, _: vector(lambda name: F.when(F.expr(carries[name]), labels[name])),
+        combine=lambda offers: vector(lambda name: F.min(offers[name])),
+        update=lambda labels, offers, _: vector(lambda name: F.least(labels[name], offers[name])),
+        only_changes_send=True,
     )
-    columns = [f"coalesce(label_{way}, id) AS label_{way}" for way in ways]
-    return graph.vertices.join(labels, "id", "left").selectExpr("id", *columns)
+    tagged = graph.edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, is_along)")
+    both_ways = Graph(graph.vertices, tagged.where(" OR ".join(carries.values())))
+    return run_program(both_ways, program, "out", max_rounds).rows.select("id", "value.*")
 
 
 def label_changes(edges: DataFrame) -> DataFrame:
     """``(id, label, round_no)`` for every label that an id takes on until all settle; its own in round 0."""
-    columns = "id {id}, label {id}, round_no int"
-    return solve_by_component(with_component(edges), kernels.label_changes, columns, _changes_by_rounds)
-
 
-def _changes_by_rounds(edges: DataFrame) -> DataFrame:
     def change(label: Column, round_no: int) -> Column:
         return F.struct(label.alias("label"), F.lit(round_no).alias("round_no"))
 

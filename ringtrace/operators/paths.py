@@ -7,55 +7,41 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringtrace.operators import kernels
-from ringtrace.operators.adjacency import Adjacency
-from ringtrace.operators.blocks import solve_by_component, with_marks
-from ringtrace.operators.components import edges_around
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.labels import smallest_value
-from ringtrace.operators.links import mirror
+from ringtrace.operators.network import Network
 from ringtrace.operators.programs import run_program
-from ringtrace.plans.scratch import read_together, save
+from ringtrace.operators.waves import breadth_first
+from ringtrace.plans.scratch import materialize, read_together, save
 from ringtrace.plans.skew import skew_join
 
 
-def nearest_sources(edges: DataFrame, components: DataFrame, sources: DataFrame) -> DataFrame:
-    """``(id, distance, source, via)`` for every id that is connected to a source.
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """``(id, distance, source, via)`` for every end of an edge that is connected to a distinct ``id`` of ``sources``.
 
     ``source`` is the smallest source at the least distance, and ``via`` the neighbour that leads there
-    (a source itself for a source). Edges count 1 each, or their positive ``cost`` if they have that
-    column. ``components`` is the graph's stored ``(id, component)``, and ``sources`` some of its rows.
+    (a source itself for a source). Edges count 1 each, or their positive ``cost`` if they have that column.
     """
-    weighted = "cost" in edges.columns
-    costed = edges.selectExpr("src", "dst", "bigint(cost)" if weighted else "1L AS cost")
-    marks = sources.selectExpr("id", "component", "1 AS mark", "1L AS cost")
-    return solve_by_component(
-        with_marks(edges_around(costed, components, sources), marks),
-        kernels.nearest_sources,
-        "id {id}, distance bigint, source {id}, via {id}",
-        _by_relaxation if weighted else _by_waves,
-    )
+    if "cost" in edges.columns:
+        return _cheapest_routes(materialize(edges.selectExpr("src", "dst", "bigint(cost)")), sources)
+    with Network(Graph.from_links(edges.select("src", "dst")), "all") as network:
+        start = sources.selectExpr("id", "struct(id AS source, id AS via) AS step")
+        waves = breadth_first(network, start, {"step": "min(struct(step.source, src AS via))"})
+    return waves.rows(edges.sparkSession).select("id", "distance", "step.*")
 
 
-def _by_waves(edges: DataFrame) -> DataFrame:
-    start = edges.where("mark > 0").selectExpr("src AS id", "struct(src AS source, src AS via) AS step")
-    with Adjacency(mirror(edges.where("mark = 0").select("src", "dst"))) as adjacency:
-        waves = list(adjacency.waves(start, [F.expr("min(struct(step.source, src AS via)) AS step")]))
-    return read_together(waves).select("id", "distance", "step.*")
-
-
-def _by_relaxation(edges: DataFrame) -> DataFrame:
+def _cheapest_routes(edges: DataFrame, sources: DataFrame) -> DataFrame:
     def route(distance: Column, source: Column, via: Column) -> Column:
         return F.struct(distance.alias("distance"), source.alias("source"), via.alias("via"))
 
     def offer(best: Column, _: int) -> Column:
         return F.when(best.isNotNull(), route(best["distance"] + F.col("cost"), best["source"], F.col("src")))
 
-    vertices = mirror(edges).groupBy(F.expr("src AS id")).agg(F.expr("max(mark) > 0 AS is_source"))
+    vertices = Graph.from_links(edges).vertices.join(sources.selectExpr("id", "true AS is_source"), "id", "left")
     start = F.when(F.col("is_source"), route(F.lit(0).cast("bigint"), F.col("id"), F.col("id")))
     program = replace(smallest_value(start), message=offer)
-    graph = Graph(vertices, edges.where("mark = 0").select("src", "dst", "cost"))
-    return run_program(graph, program, "all", max_rounds=None).rows.select("id", "value.*")
+    routes = run_program(Graph(materialize(vertices), edges), program, "all", max_rounds=None).rows
+    return routes.where("value IS NOT NULL").select("id", "value.*")
 
 
 def source_paths(routes: DataFrame) -> DataFrame:

@@ -1,48 +1,27 @@
 """Round-by-round graph programs whose rules come from the caller.
 
 Rules are functions from Columns to Columns. They are called while the plan is built and never see a row,
-so every round is a join and a map-side-combined aggregation inside the JVM. Vertices that have settled are put to
+so every round is a join and an aggregation inside the JVM. Vertices that have settled are put to
 rest, so what a late round shuffles follows the few that still change and their edges, not the size of the graph.
+
+All programs take two settings that never change their result. ``parallelism`` is the number of partitions of a round.
+With ``progress``, a run that was stopped continues from its last saved round. That folder is refused for another graph,
+other start values or another direction; the caller must keep to the same rules.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import closing
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringtrace.operators.adjacency import Adjacency
 from ringtrace.operators.graph import Graph
-from ringtrace.operators.links import orient
-from ringtrace.plans.layers import Layers, newest_rows
-from ringtrace.plans.scratch import Saved, save
-from ringtrace.plans.settings import rows_per_task, shuffle_partitions, tasks_for
-
-Aggregate = Callable[[Column], Column]
-
-ROUNDS_PER_SAVE = 6
-
-# Idle vertices are put to rest once they are this share of those awake, and not just a handful.
-_RESTING_SHARE = 0.75
-_FEWEST_TO_REST = 1000
-
-_STATE_COLUMNS = {"id", "value", "previous", "outbox", "idle", "is_own", "part"}
-
-
-@dataclass(frozen=True)
-class Outcome:
-    """The final rows, the number of rounds run, and whether the last of them changed nothing.
-
-    A delta iteration also gives what it stored in each round.
-    """
-
-    rows: DataFrame
-    rounds: int
-    settled: bool
-    deltas: Sequence[Saved] = ()
+from ringtrace.operators.network import Aggregate, Network
+from ringtrace.operators.reducers import Reducer
+from ringtrace.operators.rounds import Outcome, run_rounds
+from ringtrace.plans.progress import Progress
 
 
 @dataclass(frozen=True)
@@ -51,7 +30,7 @@ class GraphProgram:
 
     ``start`` is a vertex's first value, an expression over the vertex columns.
     ``message(value, round_no)`` is what a vertex sends along an edge; it may use edge columns. Null is silence.
-    ``combine(message)`` is the aggregate that folds a vertex's messages.
+    ``combine(message)`` folds a vertex's messages: built-in aggregates, or a ``Reducer`` with a rule for two messages.
     ``update(value, combined, round_no)`` is the next value of a vertex that got any message.
 
     In each round all vertices send. For rules such as minimum and maximum, where a repeated message has no
@@ -65,96 +44,13 @@ class GraphProgram:
     only_changes_send: bool = False
 
 
-def run_rounds(
-    state: DataFrame,
-    step: Callable[[DataFrame, int], DataFrame],
-    max_rounds: int | None,
-    rounds_per_save: int = ROUNDS_PER_SAVE,
-    resting: Layers | None = None,
-) -> Outcome:
-    """Apply ``step(state, round_no)`` until a round changes nothing or ``max_rounds`` is reached.
-
-    The step keeps a column ``idle``, the number of rounds since the row last changed; the result has
-    ``last_change`` in its place. Several rounds run as one Spark query between saves, so the step should
-    read its input once, and must leave a settled state as it is. With ``resting``, idle rows are moved
-    there from time to time, and the step has to fetch back those that it needs.
-    """
-    if max_rounds is not None and max_rounds < 0:
-        raise ValueError(f"max_rounds must not be negative, not {max_rounds}")
-    spark = state.sparkSession
-    fewest_to_rest = min(_FEWEST_TO_REST, rows_per_task(spark))
-    state, done, earlier = state.withColumn("idle", F.lit(0)), 0, None
-    while True:
-        until = done + rounds_per_save if max_rounds is None else min(done + rounds_per_save, max_rounds)
-        for round_no in range(done + 1, until + 1):
-            state = step(state, round_no)
-        saved = save(
-            state.withColumn("last_change", until - F.col("idle")).drop("idle"),
-            latest=F.expr("coalesce(max(last_change), 0)"),
-            idle=F.expr(f"count_if(last_change < {until})"),
-        )
-        if earlier is not None:
-            earlier.discard()
-        done, earlier, settled = until, saved, saved.totals["latest"] < until
-        if settled or done == max_rounds:
-            tables = [*(resting.stored if resting else ()), saved]
-            rows = newest_rows((table.read_in(spark) for table in tables), ["id"])
-            return Outcome(rows, min(saved.totals["latest"] + 1, done), settled)
-        state = saved.rows.withColumn("idle", done - F.col("last_change")).drop("last_change")
-        if resting is not None and saved.totals["idle"] >= max(fewest_to_rest, _RESTING_SHARE * saved.count):
-            resting.push(saved)
-            state, earlier = state.where("idle = 0"), None
-
-
-class Network(Adjacency):
-    """The oriented edges of a graph, plus an edge flagged ``is_own`` from every vertex to itself.
-
-    A vertex's state rides its own edge into the same aggregation as its messages, which lets rounds follow one
-    another in one linear plan. ``resting`` holds the state of the vertices that no longer take part.
-    """
-
-    def __init__(self, graph: Graph, direction: str):
-        if taken := _STATE_COLUMNS.intersection(graph.edges.columns):
-            raise ValueError(f"rename the edge columns {sorted(taken)}; programs use these names for vertex state")
-        edges = orient(graph.edges, direction).selectExpr("*", "false AS is_own")
-        own = graph.vertices.selectExpr("id AS src", "id AS dst", "true AS is_own")
-        super().__init__(edges.unionByName(own, allowMissingColumns=True), chained=True, kind="is_own")
-        self.resting = Layers(["id"], self.partitions)
-
-    def __exit__(self, *_) -> None:
-        self.resting.close()
-        super().__exit__()
-
-    def send(self, state: DataFrame, sends: str) -> DataFrame:
-        """The own edge of each vertex in ``state``, and the other edges of only those that meet the condition."""
-        return self.follow(state.selectExpr("*", f"explode(if({sends}, array(false, true), array(true))) AS is_own"))
-
-    def wake(self, inbox: DataFrame, carry: Sequence[str], round_no: int) -> DataFrame:
-        """Fill in ``idle`` and ``carry`` for the receivers that were at rest, and drop those that are no vertices."""
-        if self.resting:
-            state = f"struct({', '.join(carry)}, {round_no - 1} - last_change AS idle) AS rested"
-            found = inbox.hint("shuffle_hash").join(self.resting.rows.selectExpr("id", state), "id", "left")
-            filled = {name: F.expr(f"if(idle IS NULL, rested.{name}, {name})") for name in (*carry, "idle")}
-            inbox = found.withColumns(filled).drop("rested")
-        return inbox.where("idle IS NOT NULL")
-
-    def exchange(
-        self, state: DataFrame, round_no: int, sends: str, message: Column, combine: Aggregate, carry: Sequence[str]
-    ) -> DataFrame:
-        """The state columns ``carry``, with each vertex's ``combined`` messages and whether it ``received`` any."""
-        kept = [F.expr(f"first(if(is_own, {name}, NULL), true) AS {name}") for name in (*carry, "idle")]
-        sent = F.when(F.expr("NOT is_own"), message)
-        inbox = (
-            self.send(state, sends)
-            .where(F.expr("is_own") | sent.isNotNull())
-            .groupBy(F.expr("dst AS id"))
-            .agg(*kept, combine(sent).alias("combined"), F.expr("any(NOT is_own) AS received"))
-        )
-        return self.wake(inbox, carry, round_no)
-
-
 def run_program(
-    graph: Graph, program: GraphProgram, direction: str = "out", max_rounds: int | None = 100
+    graph: Graph,
+    program: GraphProgram,
+    direction: str = "out",
+    max_rounds: int | None = 100,
+    parallelism: int | None = None,
+    progress: Progress | None = None,
 ) -> Outcome:
     """Run a program until a round changes nothing, or for ``max_rounds`` (None for no limit).
 
@@ -163,22 +59,24 @@ def run_program(
     """
     start = graph.vertices.select("id", program.start.alias("value")).selectExpr("*", "value AS previous")
     value, combined, received = F.col("value"), F.col("combined"), F.col("received")
-    previous, one_more = value.alias("previous"), F.expr("idle + 1")
     sends = "idle = 0" if program.only_changes_send else "true"
+    if progress:
+        progress.claim(start, graph.edges, direction=direction, sends=sends)
 
-    with Network(graph, direction) as network:
+    with Network(graph, direction, parallelism, in_lanes=isinstance(program.combine, Reducer)) as network:
 
         def step(state: DataFrame, round_no: int) -> DataFrame:
             message = program.message(value, round_no)
             updated = F.when(received, program.update(value, combined, round_no)).otherwise(value)
-            idle = F.when(updated.eqNullSafe(value), one_more).otherwise(0)
             inbox = network.exchange(state, round_no, sends, message, program.combine, ["value"])
-            return inbox.select("id", updated.alias("value"), previous, idle.alias("idle"))
+            return inbox.withColumn("updated", updated).selectExpr(
+                "id", "updated AS value", "value AS previous", "if(updated <=> value, idle + 1, 0) AS idle"
+            )
 
         if program.only_changes_send:
-            return run_rounds(start, step, max_rounds, resting=network.resting)
+            return run_rounds(start, step, max_rounds, rest=network.rest, progress=progress)
         # When everyone sends, a rule that reads the round number could wake a settled graph again.
-        return run_rounds(start, step, max_rounds, rounds_per_save=1)
+        return run_rounds(start, step, max_rounds, rounds_per_save=1, progress=progress)
 
 
 def scatter_gather(
@@ -188,6 +86,8 @@ def scatter_gather(
     update: Callable[[Column, Column], Column],
     direction: str = "out",
     max_rounds: int | None = 100,
+    parallelism: int | None = None,
+    progress: Progress | None = None,
 ) -> Outcome:
     """Changed vertices ``scatter(value)``; receivers ``gather`` their inbox and ``update(value, gathered)``.
 
@@ -200,7 +100,7 @@ def scatter_gather(
         update=lambda value, gathered, _: update(value, gathered),
         only_changes_send=True,
     )
-    return run_program(graph, program, direction, max_rounds)
+    return run_program(graph, program, direction, max_rounds, parallelism, progress)
 
 
 def gather_sum_apply(
@@ -210,6 +110,8 @@ def gather_sum_apply(
     apply: Callable[[Column, Column], Column],
     direction: str = "out",
     max_rounds: int | None = 100,
+    parallelism: int | None = None,
+    progress: Progress | None = None,
 ) -> Outcome:
     """``gather(value)`` from each changed neighbour, reduce with ``total``, then ``apply(summed, value)``.
 
@@ -219,7 +121,7 @@ def gather_sum_apply(
     def update(value: Column, summed: Column) -> Column:
         return F.coalesce(apply(summed, value), value)
 
-    return scatter_gather(graph, gather, total, update, direction, max_rounds)
+    return scatter_gather(graph, gather, total, update, direction, max_rounds, parallelism, progress)
 
 
 def vertex_centric(
@@ -227,6 +129,8 @@ def vertex_centric(
     compute: Callable[[Column, Column, int], tuple[Column, Column]],
     combine: Aggregate,
     max_supersteps: int = 100,
+    parallelism: int | None = None,
+    progress: Progress | None = None,
 ) -> Outcome:
     """Run ``compute(value, combined, superstep)``, which gives the new value and what to send along out-edges.
 
@@ -236,8 +140,10 @@ def vertex_centric(
     value, combined, received = F.col("value"), F.col("combined"), F.col("received")
     first_value, first_outbox = compute(value, F.lit(None), 1)
     start = graph.vertices.select("id", first_value.alias("value"), first_outbox.alias("outbox"))
+    if progress:
+        progress.claim(start, graph.edges)
 
-    with Network(graph, "out") as network:
+    with Network(graph, "out", parallelism, in_lanes=isinstance(combine, Reducer)) as network:
 
         def step(state: DataFrame, round_no: int) -> DataFrame:
             new_value, outbox = compute(value, combined, round_no + 1)
@@ -246,35 +152,5 @@ def vertex_centric(
             idle = "if(outbox IS NULL, idle + 1, 0) AS idle"
             return inbox.withColumns(computed).selectExpr("id", "value", "outbox", idle)
 
-        outcome = run_rounds(start, step, max_supersteps - 1, resting=network.resting)
+        outcome = run_rounds(start, step, max_supersteps - 1, rest=network.rest, progress=progress)
     return Outcome(outcome.rows.select("id", "value"), outcome.rounds + 1, outcome.settled)
-
-
-def delta_iterate(
-    solution: DataFrame,
-    workset: DataFrame,
-    keys: Sequence[str],
-    step: Callable[[DataFrame, DataFrame, int], tuple[DataFrame, DataFrame]],
-    max_rounds: int = 100,
-) -> Outcome:
-    """A keyed fixpoint for steps that are not plain message passing.
-
-    ``step(solution, workset, round_no)`` gives the rows to upsert into the solution, one per key, and
-    the next workset. The run ends when the workset is empty. Returning the same DataFrame for both
-    computes and stores it once. A round stores only these rows, and the solution that the step gets is
-    partitioned by key, so joining it on the key shuffles only the other side.
-    """
-    columns, start = solution.columns, save(solution)
-    workset, settled, deltas = start.rows if workset is solution else workset, False, []
-    # Of two partitioned sides of a join, Spark moves the one with fewer partitions.
-    partitions = max(tasks_for(solution.sparkSession, start.count), shuffle_partitions(solution.sparkSession))
-    with closing(Layers(keys, partitions)) as layers:
-        layers.push(start)
-        while not settled and len(deltas) < max_rounds:
-            delta, next_workset = step(layers.rows, workset, len(deltas) + 1)
-            deltas.append(changed := save(delta))
-            waiting = changed if next_workset is delta else save(next_workset)
-            if changed.count:
-                layers.push(replace(changed, rows=changed.rows.select(*columns)))
-            workset, settled = waiting.rows, not waiting.count
-        return Outcome(newest_rows((table.rows for table in layers.stored), keys), len(deltas), settled, deltas)

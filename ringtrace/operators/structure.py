@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtrace.operators import kernels
-from ringtrace.operators.blocks import solve_by_component
-from ringtrace.operators.components import sized_components, with_component
+from ringtrace.operators.components import sized_components
 from ringtrace.operators.graph import Graph
-from ringtrace.operators.labels import smallest_value
-from ringtrace.operators.links import link_ends, simple_edges
-from ringtrace.operators.programs import Network, run_program, run_rounds
-from ringtrace.plans.concurrency import concurrently
+from ringtrace.operators.labels import directed_labels
+from ringtrace.operators.links import among_ids, link_ends, simple_edges
+from ringtrace.operators.network import Network
+from ringtrace.operators.rounds import run_rounds
 from ringtrace.plans.scratch import materialize, save
 from ringtrace.plans.skew import skew_join, with_totals
 
@@ -62,8 +61,7 @@ def triangle_counts(graph: Graph) -> DataFrame:
 
 def core_numbers(graph: Graph) -> DataFrame:
     """``(id, core)``: the largest k such that the vertex lies in a set where all have k neighbours."""
-    edges = with_component(materialize(simple_edges(graph.edges)))
-    cores = solve_by_component(edges, kernels.core_numbers, "id {id}, core int", _cores_by_rounds)
+    cores = _cores_by_rounds(materialize(simple_edges(graph.edges)))
     return graph.vertices.join(cores, "id", "left").selectExpr("id", "coalesce(core, 0) AS core")
 
 
@@ -99,39 +97,35 @@ def _cores_by_rounds(edges: DataFrame) -> DataFrame:
                 .selectExpr("id", "core", "previous", "tally", "if(core = previous, idle + 1, 0) AS idle")
             )
 
-        return run_rounds(start, step, None, resting=network.resting).rows.selectExpr("id", "int(core)")
+        return run_rounds(start, step, None, rest=network.rest).rows.selectExpr("id", "int(core)")
 
 
 def strong_components(graph: Graph) -> DataFrame:
-    """``(id, component, component_size)`` for the groups whose vertices all reach each other."""
-    return sized_components(graph.vertices, _loops(materialize(graph.edges.select("src", "dst")), phase=0))
+    """``(id, component, component_size)`` for the groups whose vertices all reach each other.
 
-
-def _loops(edges: DataFrame, phase: int) -> DataFrame:
-    with_joins = partial(_loops_by_colouring, phase=phase)
-    return solve_by_component(with_component(edges), kernels.strong_components, "id {id}, component {id}", with_joins)
-
-
-def _loops_by_colouring(edges: DataFrame, phase: int) -> DataFrame:
-    """Colour each vertex by the first-ranked vertex that reaches it and the first that it reaches.
-
-    Where the two are the same, the vertex is on a loop with it. An edge between different colours is on no loop.
-    Ranks are drawn at random, so whatever the order of ids, the undecided edges fall into much smaller components.
+    Each phase colours a vertex by the first-ranked vertex that reaches it and the first that it reaches. Where the two
+    are the same, the vertex is on a loop with it. An edge between different colours is on no loop. Ranks are drawn at
+    random, so whatever the order of ids, the undecided edges fall into much smaller components.
     """
-    part = Graph.from_links(edges.select("src", "dst"))
-    program = smallest_value(F.expr(f"struct(xxhash64({phase}, id) AS draw, id)"))
-    ancestors, descendants = concurrently(
-        edges.sparkSession, *(partial(run_program, part, program, way, max_rounds=None) for way in ("out", "in"))
-    )
-    colours = ancestors.rows.selectExpr("id", "value.id AS ancestor")
-    colours = materialize(colours.join(descendants.rows.selectExpr("id", "value.id AS descendant"), "id"))
-    found = with_totals(colours.where("ancestor = descendant"), "ancestor", component=F.min("id"))
-    found = found.select("id", "component")
-
-    unfinished = Graph(colours.where("ancestor <> descendant"), part.edges).triplets()
-    alike = unfinished.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")
-    undecided = save(alike.select("src", "dst"))
-    return found.union(_loops(undecided.rows, phase + 1)) if undecided.count else found
+    undecided, on_loops = graph.edges.select("src", "dst").where("src <> dst"), []
+    for phase in count():
+        edges = save(_without_dead_ends(materialize(undecided)))
+        if not edges.count:
+            break
+        rank = F.expr(f"struct(xxhash64({phase}, id) AS draw, id)")
+        colours = directed_labels(Graph.from_links(edges.rows), ("out", "in"), max_rounds=None, start=rank)
+        colours = materialize(colours.selectExpr("id", "label_out.id AS ancestor", "label_in.id AS descendant"))
+        on_loops.append(colours.where("ancestor = descendant").select("id", "ancestor"))
+        unfinished = Graph(colours.where("ancestor <> descendant"), edges.rows).triplets()
+        undecided = unfinished.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")
+        undecided = undecided.select("src", "dst")
+    members = reduce(lambda some, more: some.union(more), on_loops, undecided.toDF("id", "ancestor").limit(0))
+    named = with_totals(members, "ancestor", component=F.min("id"))
+    return sized_components(graph.vertices, named.select("id", "component"))
+
+
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    return among_ids(edges, link_ends(edges, dst=False).intersect(link_ends(edges, src=False)))
 
 
 def vertex_rank(graph: Graph, rounds: int = 10, damping: float = 0.85) -> DataFrame:

@@ -20,6 +20,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def is_posix(self) -> bool:
         """Whether the folder is on a local or mounted disk."""
@@ -43,10 +47,6 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def size(self) -> int:
-        """The bytes of all files in and below the folder."""
-        return self._fs.getContentSummary(self._root).getLength()
-
     def rename(self, old: str, new: str) -> None:
         if self.has(new):
             raise FileExistsError(f"{self.path}/{new}")
@@ -71,6 +71,31 @@ class Folder:
         self.rename(draft, name)
 
 
+class Markers:
+    """Small JSON files, numbered from 1 without gaps, each of which marks a finished piece of work."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder, self._known = Folder(spark, path), 0
+
+    def count(self) -> int:
+        """The highest number, found without listing the others."""
+        found, stride = self._known, 1
+        while stride:
+            if self._folder.has(f"{found + stride:010d}.json"):
+                found, stride = found + stride, 2 * stride
+            else:
+                stride //= 2
+        self._known = found
+        return found
+
+    def last(self) -> dict | None:
+        return self._folder.read_json(f"{number:010d}.json") if (number := self.count()) else None
+
+    def publish(self, number: int, content: dict) -> None:
+        """Fails if another writer has taken the number."""
+        self._folder.publish_json(f"{number:010d}.json", content)
+
+
 class TemporaryFolder(Folder):
     """A new, uniquely named folder. It is the only kind of folder that the library ever removes."""
 

@@ -20,7 +20,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ringtrace.plans.files import TemporaryFolder
+from ringtrace.plans.files import Folder, TemporaryFolder
 from ringtrace.plans.settings import defaults
 
 BROADCAST_BYTES = 64 << 20
@@ -76,7 +76,7 @@ class Saved:
 
     rows: DataFrame
     totals: dict[str, Any]
-    folder: TemporaryFolder | None = None
+    folder: Folder
 
     @property
     def count(self) -> int:
@@ -93,27 +93,35 @@ class Saved:
 
     def discard(self) -> None:
         """Free the storage of a scratch table that nothing reads any more."""
-        if self.folder is not None:
+        if isinstance(self.folder, TemporaryFolder):
             self.folder.remove()
 
 
-def write_measured(rows: DataFrame, path: str, **totals: Column) -> dict[str, Any]:
+def write_measured(rows: DataFrame, path: str, append_by: str | None = None, **totals: Column) -> dict[str, Any]:
     """Write a new Parquet table, and return its row count and ``totals`` without a second pass.
 
+    With ``append_by``, the rows are added to a table that is partitioned by this column.
     The table takes the place of the shuffles that led to it, so Spark frees their files as soon as it is written.
     """
     observation = Observation()
     measures = [F.expr("count(1) AS count"), *(total.alias(name) for name, total in totals.items())]
     with defaults(rows.sparkSession, _FREE_SHUFFLES):
-        rows.observe(observation, *measures).write.parquet(path)
+        writer = rows.observe(observation, *measures).write
+        (writer.partitionBy(append_by).mode("append") if append_by else writer).parquet(path)
     return observation.get
 
 
+def scratch_folder(spark: SparkSession, prefix: str) -> TemporaryFolder:
+    """A new folder on shared storage that lasts as long as the ``scratch_scope``, or else the application."""
+    folder = TemporaryFolder(spark, _application_folder(spark), prefix)
+    _scoped_tables.get([]).append(folder)
+    return folder
+
+
 def save(rows: DataFrame, **totals: Column) -> Saved:
     """Write ``rows`` to scratch storage and read them back without lineage."""
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, _application_folder(spark), "table")
-    _scoped_tables.get([]).append(folder)
+    folder = scratch_folder(spark, "table")
     measured = write_measured(rows, folder.path, **totals)
     return Saved(spark.read.schema(rows.schema).parquet(folder.path), measured, folder)
 
@@ -123,7 +131,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows).rows
 
 
-def read_together(tables: Sequence[Saved]) -> DataFrame:
+def read_together(tables: Sequence[Saved], spark: SparkSession | None = None) -> DataFrame:
     """The union of scratch tables of one schema, as a single scan however many there are."""
     first = tables[0].rows
-    return first.sparkSession.read.schema(first.schema).parquet(*(table.folder.path for table in tables))
+    return (spark or first.sparkSession).read.schema(first.schema).parquet(*(table.folder.path for table in tables))

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.ringtrace.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
+TABLE_BUCKETS = "spark.ringtrace.tableBuckets"
 LABEL_SECRET = "spark.ringtrace.labelSecret"
 
 # Below this many rows, starting a further task costs more than it saves.
@@ -44,6 +45,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def table_buckets(spark: SparkSession) -> int:
+    """Into how many folders a new table is cut if rows are to be looked up in it."""
+    return int(spark.conf.get(TABLE_BUCKETS, str(shuffle_partitions(spark))))
+
+
 def tasks_for(spark: SparkSession, rows: int, per_task: int | None = None) -> int:
     """Enough tasks to keep each one within its row budget and, given enough rows, the cluster busy."""
     needed = math.ceil(rows / max(per_task or rows_per_task(spark), _SMALLEST_USEFUL_TASK))

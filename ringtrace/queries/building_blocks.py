@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtrace.operators import components, graph, labels, links, programs, views, words
-from ringtrace.operators.adjacency import Adjacency
+from ringtrace.operators import components, delta, graph, labels, links, programs, views, words
 from ringtrace.operators.graph import BipartiteGraph, Graph
 from ringtrace.plans.scratch import materialize
 from ringtrace.plans.settings import label_secret
@@ -230,14 +229,16 @@ def _valued_graph(spark: SparkSession, folder: str) -> Graph:
 def delta_iterate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread the smallest id for ten rounds as a keyed fixpoint, in which only improved labels are sent on."""
     start = seed_id_labels(spark, data_dir)
-    with Adjacency(links.mirror(build_graph(spark, data_dir))) as adjacency:
+    edges = delta.IndexedEdges(links.mirror(build_graph(spark, data_dir)))
 
-        def step(solution: DataFrame, workset: DataFrame, _: int) -> tuple[DataFrame, DataFrame]:
-            messages = adjacency.follow(workset).selectExpr("dst AS id", "label AS message")
-            improved = labels.improved_labels(labels.smallest_messages(messages), solution)
-            return improved, improved
+    def propose(workset: DataFrame, _: int) -> DataFrame:
+        return labels.smallest_messages(edges.follow(workset).selectExpr("dst AS id", "label AS message"))
 
-        return programs.delta_iterate(start, start, ["id"], step, ROUNDS).rows
+    def accept(candidates: DataFrame, current: DataFrame, _: int) -> tuple[DataFrame, DataFrame]:
+        improved = labels.improved_labels(candidates, current)
+        return improved, improved
+
+    return delta.delta_iterate(start, start, ["id"], propose, accept, ROUNDS).rows
 
 
 DELTA_ITERATE_SQL = _smallest_sql("neighbours", ROUNDS, "label")

@@ -12,10 +12,11 @@ from ringtrace.analytics.rings import user_components
 from ringtrace.maintenance import ring_table
 from ringtrace.maintenance.history import links_as_of, validity_periods
 from ringtrace.maintenance.link_table import LinkTable, links_after
-from ringtrace.maintenance.resume import BuildStopped, build_rings
+from ringtrace.maintenance.resume import build_rings
 from ringtrace.maintenance.ring_table import RingTable
 from ringtrace.operators.components import connected_components
 from ringtrace.plans.concurrency import concurrently
+from ringtrace.plans.progress import Stopped
 from ringtrace.plans.scratch import scratch_path
 from ringtrace.queries import sql
 from ringtrace.sinks.table import store
@@ -102,7 +103,7 @@ def rings_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the full ring table in two runs: the first stops after one step, the second continues from it."""
     links, folder = Warehouse(spark, data_dir).links, scratch_path(spark, "build")
     table = RingTable(spark, f"{folder}/rings")
-    with suppress(BuildStopped):
+    with suppress(Stopped):
         build_rings(links, f"{folder}/progress", table, should_stop=lambda steps_done: True)
     build_rings(links, f"{folder}/progress", table)
     return table.read()

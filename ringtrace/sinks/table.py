@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringtrace.plans.files import Folder, TemporaryFolder
-from ringtrace.plans.scratch import write_measured
-from ringtrace.plans.settings import rows_per_task
-from ringtrace.plans.skew import rebalance, top_per_group
-
-_EMPTY = {"base": None, "changes": [], "batch": None}
-_REWRITE_SHARE = 0.1
-_MOST_PARTS = 1 << 16
+from ringtrace.plans.buckets import Buckets
+from ringtrace.plans.files import Folder, Markers, TemporaryFolder
+from ringtrace.plans.settings import table_buckets
+from ringtrace.plans.skew import top_per_group
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -26,14 +22,11 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 class KeyedTable:
-    """A table with non-null unique keys, for one writer at a time.
-
-    Every write goes to a new folder and counts only once a small version file names it, so readers never
-    see a stopped write. A merge stores just its changed rows; they are applied on reading, and
-    compacted once there are more than ``max_pending`` merges. No written version is ever deleted.
+    """A partitioned Parquet folder to which changed rows are appended; the last row of each key counts.
 
-    With ``locality``, one of the keys, a write that exceeds a task's rows is cut into parts by that column's hash,
-    so that ``lookup`` can leave most of them unread.
+    Keys must not be null, and there is one writer at a time. A write counts once its marker is published, so a stopped
+    one is never read and a stream can tell which batch it wrote last. With ``locality``, one of the keys, rows are
+    spread over a number of ``buckets`` that is fixed at the first write, and ``lookup`` lets Spark prune them.
     """
 
     def __init__(
@@ -42,137 +35,84 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        max_pending: int = 8,
         locality: str | None = None,
+        buckets: int | None = None,
     ):
         self.spark, self.path, self.keys = spark, str(path), list(keys)
-        self._schema, self._max_pending, self._locality = schema, max_pending, locality
-        self._columns = StructType.fromDDL(schema).names
-        self._versions = Folder(spark, f"{path}/versions")
+        self._schema, self._columns, self._locality = schema, StructType.fromDDL(schema).names, locality or keys[0]
+        self._markers, self._own_folders = Markers(spark, f"{path}/markers"), []
+        count = buckets or (table_buckets(spark) if locality else 1)
+        self._unwritten = {"folder": None, "writes": [], "rows": 0, "batch": None, "buckets": count}
 
     @property
     def version(self) -> int:
-        """The number of completed writes. They are numbered without gaps, so the last is found without a listing."""
-        found, stride = 0, 1
-        while stride:
-            if self._versions.has(f"{found + stride:010d}.json"):
-                found, stride = found + stride, 2 * stride
-            else:
-                stride //= 2
-        return found
+        """The number of completed writes."""
+        return self._markers.count()
+
+    @property
+    def stored_rows(self) -> int:
+        """How many rows were written since the last ``replace``, outdated ones included."""
+        return self._marker()["rows"]
 
     def has_batch(self, batch: int) -> bool:
         """Whether the stream batch with this number has already been written."""
-        last = self._state()["batch"]
+        last = self._marker()["batch"]
         return last is not None and batch <= last
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest. Later writes do not affect the result."""
-        return self._rows(self._state(version))
+    def read(self) -> DataFrame:
+        """The present rows. Later merges do not affect the result, and it stays readable through one ``replace``."""
+        return self._rows(None)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The latest rows whose ``locality`` column has a value that it has in ``wanted``, which is read twice."""
-        state, wanted = self._state(), wanted.select(self._locality)
-        touched, _ = self._touched(state, wanted)
-        return self._rows(state, touched).join(wanted.distinct(), self._locality).select(*self._columns)
+        """The rows whose ``locality`` column has a value that it has in ``wanted``, which is read twice."""
+        return self._rows(wanted.select(self._locality))
 
-    def share_touched(self, wanted: DataFrame) -> float:
-        """The share of the table's parts that a ``lookup`` would read."""
-        touched, parts = self._touched(self._state(), wanted)
-        return len(touched) / parts
+    def merge(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Upsert one row per key; a row whose optional column ``deleted`` is true removes its key."""
+        self._append(changes, batch, anew=False)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Make ``rows`` the whole content of the table."""
-        version = self.version
-        self._commit(version, {**_EMPTY, "base": self._write(rows.select(*self._columns))}, batch)
+        """Make ``rows`` the whole content, in a new folder. Of the folders that this object made, two are kept."""
+        self._append(rows.select(*self._columns), batch, anew=True)
+        while len(self._own_folders) > 2:
+            self._own_folders.pop(0).remove()
 
-    def merge(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Upsert one row per key; a row whose optional column ``deleted`` is true removes its key."""
-        version = self.version
-        state = self._state(version)
-        deleted = "deleted" if "deleted" in changes.columns else "false AS deleted"
-        folder = self._write(changes.selectExpr(*self._columns, deleted))
-        state = {**state, "changes": [*state["changes"], folder]}
-        if len(state["changes"]) > self._max_pending:
-            state = self._compacted(state)
-        self._commit(version, state, batch)
+    def tidy(self, after_writes: int = 64) -> None:
+        """Shed outdated rows and small files, if that many writes have piled them up."""
+        if len(self._marker()["writes"]) >= after_writes:
+            self.replace(self.read())
 
     def obsolete_folders(self) -> list[str]:
-        """Data folders that the latest version does not use, for a retention job to expire."""
-        state = self._state()
-        live = {state["base"], *state["changes"]}
-        return [self._data(name) for name in Folder(self.spark, f"{self.path}/data").names() if name not in live]
-
-    def _compacted(self, state: dict) -> dict:
-        """Combine the pending merges. The base is rewritten only once they have grown to a fair share of it."""
-        pending = sum(Folder(self.spark, self._data(name)).size() for name in state["changes"])
-        if state["base"] and pending < _REWRITE_SHARE * Folder(self.spark, self._data(state["base"])).size():
-            return {**state, "changes": [self._write(self._newest(state["changes"]))]}
-        return {**state, "base": self._write(self._rows(state)), "changes": []}
-
-    def _state(self, version: int | None = None) -> dict:
-        version = self.version if version is None else version
-        return self._versions.read_json(f"{version:010d}.json") if version else _EMPTY
-
-    def _commit(self, after: int, state: dict, batch: int | None) -> None:
-        batch = self._state(after)["batch"] if batch is None else batch
-        self._versions.publish_json(f"{after + 1:010d}.json", {**state, "batch": batch})
-
-    def _data(self, name: str) -> str:
-        return f"{self.path}/data/{name}"
-
-    def _part(self, parts: int) -> Column:
-        return F.pmod(F.xxhash64(self._locality), F.lit(parts))
-
-    def _touched(self, state: dict, wanted: DataFrame) -> tuple[list[int], int]:
-        """The parts that hold the wanted values in the most finely cut folder, and its number of parts."""
-        parts = max(map(_parts_in, filter(None, [state["base"], *state["changes"]])), default=1)
-        return [part for (part,) in wanted.select(self._part(parts)).distinct().collect()] if parts > 1 else [0], parts
-
-    def _write(self, rows: DataFrame) -> str:
-        """Write a new data folder, whose name begins with its number of parts, a power of two."""
-        folder = TemporaryFolder(self.spark, f"{self.path}/data", "1")
-        count = write_measured(rows, folder.path)["count"]
-        if self._locality and count > rows_per_task(self.spark):
-            parts = min(1 << (count // rows_per_task(self.spark)).bit_length(), _MOST_PARTS)
-            draft, folder = folder, TemporaryFolder(self.spark, f"{self.path}/data", str(parts))
-            parted = self.spark.read.schema(rows.schema).parquet(draft.path).withColumn("part", self._part(parts))
-            rebalance(parted, "part").write.partitionBy("part").parquet(folder.path)
-            draft.remove()
-        return folder.path.rpartition("/")[2]
-
-    def _scan(self, schema: str, names: Sequence[str], touched: Sequence[int] | None) -> DataFrame:
-        """The data folders, or at least those of their parts that hold the ``touched`` hash remainders."""
-        paths = []
-        for name in names:
-            folder, parts = Folder(self.spark, self._data(name)), _parts_in(name)
-            if touched is None or parts == 1:
-                paths.append(folder.path)
-            else:
-                present = filter(folder.has, {f"part={remainder % parts}" for remainder in touched})
-                paths += [f"{folder.path}/{part}" for part in present]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _changes(self, names: Sequence[str], touched: Sequence[int] | None) -> DataFrame:
-        return self._scan(f"{self._schema}, deleted boolean", names, touched)
-
-    def _newest(self, names: list[str], touched: Sequence[int] | None = None) -> DataFrame:
-        """The last change of each key among the given merges."""
-        if len(names) == 1:
-            return self._changes(names, touched)
-        merges = (self._changes([name], touched).withColumn("merge_no", F.lit(no)) for no, name in enumerate(names))
-        changes = reduce(lambda earlier, later: earlier.union(later), merges)
-        return top_per_group(changes, self.keys, [F.desc("merge_no")], 1).select(*self._columns, "deleted")
-
-    def _rows(self, state: dict, touched: Sequence[int] | None = None) -> DataFrame:
-        base = self._scan(self._schema, [state["base"]] if state["base"] else [], touched)
-        if not state["changes"]:
-            return base
-        untouched = base.join(self._changes(state["changes"], touched), self.keys, "anti").select(*self._columns)
-        return untouched.union(self._newest(state["changes"], touched).where("NOT deleted").drop("deleted"))
-
-
-def _parts_in(folder_name: str) -> int:
-    return int(folder_name.rpartition("-")[0] or 1)
+        """Replaced folders, for a retention job to expire: the library removes nothing that an earlier run wrote."""
+        names = Folder(self.spark, f"{self.path}/data").names()
+        return [f"{self.path}/data/{name}" for name in set(names) - {self._marker()["folder"]}]
+
+    def _marker(self) -> dict:
+        return self._markers.last() or self._unwritten
+
+    def _append(self, rows: DataFrame, batch: int | None, anew: bool) -> None:
+        version, marker, made = self.version + 1, dict(self._marker()), []
+        if anew or not marker["folder"]:
+            made.append(TemporaryFolder(self.spark, f"{self.path}/data", "rows"))
+            marker |= {"folder": made[0].name, "writes": [], "rows": 0}
+        # The random part keeps what a stopped attempt left behind from passing for this write.
+        write_no = version << 32 | secrets.randbits(32)
+        deleted = "deleted" if "deleted" in rows.columns else "false AS deleted"
+        rows = rows.selectExpr(*self._columns, deleted, f"{write_no}L AS write_no")
+        added = Buckets(self._locality, marker["buckets"]).append(rows, f"{self.path}/data/{marker['folder']}")
+        marker |= {"writes": [*marker["writes"], write_no], "rows": marker["rows"] + added}
+        self._markers.publish(version, marker if batch is None else marker | {"batch": batch})
+        self._own_folders += made
+
+    def _rows(self, wanted: DataFrame | None) -> DataFrame:
+        marker = self._marker()
+        if not marker["rows"]:
+            return self.spark.createDataFrame([], self._schema).limit(0)
+        buckets, path = Buckets(self._locality, marker["buckets"]), f"{self.path}/data/{marker['folder']}"
+        rows = buckets.scan(self.spark, f"{self._schema}, deleted boolean, write_no bigint", path)
+        rows = rows.where(f"write_no IN ({', '.join(map(str, marker['writes']))})")
+        if wanted is not None:
+            rows = buckets.join(rows, wanted.distinct(), "semi")
+        if len(marker["writes"]) > 1:
+            rows = top_per_group(rows, self.keys, [F.desc("write_no")], 1)
+        return rows.where("NOT deleted").select(*self._columns)

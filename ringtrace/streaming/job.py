@@ -86,6 +86,7 @@ def _once_per_batch(stream: DataFrame, table: KeyedTable, write: Fold) -> DataSt
             rows.write.format("noop").mode("append").save()
         else:
             write(rows, batch)
+            table.tidy()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     return writer.option("checkpointLocation", f"{table.path}/checkpoint")

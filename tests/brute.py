@@ -126,3 +126,10 @@ def crowded_links(seed: int) -> list[tuple[str, str]]:
     links += [(f"u{user}:user", f"own{user}:bank") for user in range(0, 60, 2)]
     links += [("guest:user", attr) for attr in pool[:35]]
     return links + [(f"clone{user}:user", attr) for user in range(8) for attr in pool[3:12]] + links[:9]
+
+
+def many_small_graphs(seed: int, count: int = 150) -> list[tuple[int, int]]:
+    """Arbitrary graphs of up to 18 vertices and 28 edges, side by side."""
+    draw = random.Random(seed)
+    ranges = [range(100 * number, 100 * number + draw.randint(2, 18)) for number in range(1, count + 1)]
+    return [tuple(draw.choices(ids, k=2)) for ids in ranges for _ in range(draw.randint(1, 28))]

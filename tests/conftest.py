@@ -9,12 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from ringtrace.plans.settings import ROWS_PER_TASK
+from ringtrace.plans.settings import ROWS_PER_TASK, TABLE_BUCKETS
 from ringtrace.session import build_session
-from ringtrace.sinks import table
+from ringtrace.sinks.table import KeyedTable
 from ringtrace.sources.warehouse import SCHEMAS
 from tests.odd_rows import ODD_ROWS
-from tests.support import arrow_table, settings
+from tests.support import arrow_table, executed_steps, rows_read, settings
 from tests.tangled_rows import tangled_rows
 
 
@@ -86,22 +86,21 @@ def either_size(request) -> None:
 
 
 @pytest.fixture
-def share_read(monkeypatch) -> Callable[[Path, Callable], float]:
-    """Cuts keyed tables into small parts, and measures what share of the rows stored in a folder an action reads."""
-    scanned, scan = set(), table.KeyedTable._scan
+def share_read(spark, monkeypatch) -> Iterator[Callable[[Path, Callable], float]]:
+    """Gives keyed tables many buckets, and measures what share of the rows stored in a folder an action reads."""
+    counts, rows_of = [], KeyedTable._rows
 
-    def recording_scan(*arguments) -> DataFrame:
-        rows = scan(*arguments)
-        scanned.update(Path(name.removeprefix("file://")) for name in rows.inputFiles())
+    def counted_rows(*arguments) -> DataFrame:
+        counts.append(rows_read(executed_steps(rows := rows_of(*arguments))))
         return rows
 
     def measure(folder: Path, action: Callable) -> float:
-        stored = {path: pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")}
-        scanned.clear()
-        action()
-        assert scanned & stored.keys()
-        return sum(stored.get(path, 0) for path in scanned) / sum(stored.values())
-
-    monkeypatch.setattr(table, "rows_per_task", lambda _: 100)
-    monkeypatch.setattr(table.KeyedTable, "_scan", recording_scan)
-    return measure
+        stored = sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+        with monkeypatch.context() as patched:
+            patched.setattr(KeyedTable, "_rows", counted_rows)
+            action()
+        assert any(counts)
+        return sum(counts) / stored
+
+    with settings(spark, {TABLE_BUCKETS: "128"}):
+        yield measure

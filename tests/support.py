@@ -20,6 +20,11 @@ from ringtrace.sources.warehouse import SCHEMAS
 NUMERIC_EDGES = "src bigint, dst bigint"
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
+_ROW_METRICS = {
+    "ShuffleExchangeExec": "shuffleRecordsWritten",
+    "FileSourceScanExec": "numOutputRows",
+    "InMemoryTableScanExec": "numOutputRows",
+}
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -128,15 +133,30 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert got == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
 
 
-def shuffled_rows(result: DataFrame) -> int:
-    """Run a query, and return how many rows its exchanges moved."""
+def executed_steps(result: DataFrame) -> list[tuple[str, int]]:
+    """Run a query, and return the kind of each step of its plan, with the rows that it read or shuffled."""
 
-    def below(node) -> int:
+    def below(node) -> list[tuple[str, int]]:
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
             return below(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
-        return own + sum(below(node.children().apply(child)) for child in range(node.children().size()))
+        own = node.metrics().apply(_ROW_METRICS[kind]).value() if kind in _ROW_METRICS else 0
+        children = map(node.children().apply, range(node.children().size()))
+        return [(kind, own), *(step for child in children for step in below(child))]
 
     result.toArrow()
     return below(result._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a query, and return how many rows its exchanges moved."""
+    return rows_moved(executed_steps(result))
+
+
+def rows_moved(steps: list[tuple[str, int]]) -> int:
+    return sum(rows for kind, rows in steps if kind == "ShuffleExchangeExec")
+
+
+def rows_read(steps: list[tuple[str, int]]) -> int:
+    """The rows that came from files or caches."""
+    return sum(rows for kind, rows in steps if kind.endswith("ScanExec"))

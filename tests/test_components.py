@@ -4,9 +4,11 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from ringtrace.operators import labels
 from ringtrace.operators.components import connected_components, measured_components
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.labels import directed_labels, label_changes, label_rounds, smallest_within
+from ringtrace.operators.programs import run_program
 from ringtrace.operators.skeleton import Skeleton
 from ringtrace.plans.scratch import save
 from ringtrace.plans.settings import ROWS_PER_TASK
@@ -90,8 +92,19 @@ def test_labels_by_direction(spark, sample_graph, budget):
     assert either == (1, 1, 1, 1, 1, 6, 6, 8, 8, 8, 1, 1, 8, 8, 1, 1)
 
 
-def test_label_changes_of_an_oversized_component(frame, tiny_tasks):
-    edges = brute.mixed_graph(3)
+@pytest.mark.parametrize("hops", [0, 3])
+def test_one_loop_gives_the_labels_of_all_directions_within_a_round_limit(frame, hops, monkeypatch):
+    edges, runs = brute.many_small_graphs(hops), []
+    monkeypatch.setattr(labels, "run_program", lambda *arguments: runs.append(1) or run_program(*arguments))
+    along, against = (brute.smallest_within([edge[::way] for edge in edges], hops, directed=True) for way in (1, -1))
+    either = brute.smallest_within(edges, hops)
+    found = keyed(directed_labels(Graph.from_links(frame(edges, NUMERIC_EDGES)), max_rounds=hops))
+    assert (found, len(runs)) == ({v: (along[v], against[v], either[v]) for v in either}, 1)
+    assert keyed(smallest_within(frame(edges, NUMERIC_EDGES), hops).labels) == either
+
+
+def test_label_changes_replay_to_the_labels_of_any_round(frame, tiny_tasks):
+    edges = brute.mixed_graph(3) + brute.many_small_graphs(3)
     changes = sorted(tuples(label_changes(frame(edges, NUMERIC_EDGES))), key=lambda change: change[2])
     for rounds in range(9):
         assert {v: label for v, label, when in changes if when <= rounds} == brute.smallest_within(edges, rounds)

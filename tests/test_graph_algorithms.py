@@ -1,22 +1,20 @@
-"""Algorithms give the same results whether a component fits a task or is solved in distributed rounds."""
+"""The graph algorithms agree with brute force on many components at once, whether or not hubs are split."""
 
 from itertools import pairwise
 
 import pytest
 
 from ringtrace.operators.betweenness import member_betweenness
-from ringtrace.operators.blocks import split_by_size
 from ringtrace.operators.cuts import cut_vertices
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.paths import nearest_sources, source_paths
 from ringtrace.operators.structure import core_numbers, strong_components, vertex_rank
-from ringtrace.plans.scratch import save
 from tests import brute
 from tests.support import NUMERIC_EDGES, keyed, tuples
 
-EDGES = brute.mixed_graph(4)
+LONG_LOOP = [*pairwise([*range(-30, 0), -30]), (-8, -40)]
+EDGES = brute.mixed_graph(4) + brute.many_small_graphs(4) + LONG_LOOP
 COMPONENT = brute.components(EDGES)
-MEMBERSHIP = "id bigint, component bigint"
 
 
 @pytest.fixture
@@ -24,11 +22,6 @@ def graph(frame):
     return Graph.from_lists(frame([(v,) for v in [*COMPONENT, 5]], "id bigint"), frame(EDGES, NUMERIC_EDGES))
 
 
-def test_a_dominant_component_is_oversized_even_within_the_task_budget(spark):
-    fitting, oversized = split_by_size(save(spark.range(30_000).selectExpr("if(id < 9000, -1, id % 3) AS component")))
-    assert (fitting.count(), oversized.count()) == (21_000, 9000)
-
-
 def test_core_numbers(graph, either_size):
     assert keyed(core_numbers(graph)) == brute.cores(EDGES) | {5: 0}
 
@@ -48,8 +41,7 @@ def test_rank_with_a_split_hub(graph, tiny_tasks):
 
 
 def routes(frame, edges, sources):
-    components = frame(COMPONENT.items(), MEMBERSHIP)
-    return nearest_sources(edges, components, frame([(v, COMPONENT[v]) for v in sources], MEMBERSHIP))
+    return nearest_sources(edges, frame([(v,) for v in sources], "id bigint"))
 
 
 def test_cheapest_routes(frame, either_size):

@@ -1,15 +1,12 @@
-"""The in-task kernels agree with brute force on arbitrary small graphs."""
-
-from itertools import pairwise
+"""The combiner of the component search agrees with brute force on arbitrary small graphs."""
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ringtrace.operators import kernels
 from tests import brute
-from tests.support import arrow_table, keyed, tuples
+from tests.support import arrow_table, keyed
 
 settings.register_profile("kernels", deadline=None, database=None, derandomize=True)
 settings.load_profile("kernels")
@@ -18,19 +15,18 @@ vertex = st.integers(-3, 14)
 graphs = st.lists(st.tuples(vertex, vertex), min_size=1, max_size=28)
 
 
-def block(edges, marks=None, costs=None) -> kernels.Block:
-    rows = [(*edge, 0, cost) for edge, cost in zip(edges, costs or [1] * len(edges))]
-    rows += [(member, member, mark, 1) for member, mark in (marks or {}).items()]
-    return kernels.Block(arrow_table(rows, "src bigint, dst bigint, mark int, cost bigint"))
-
-
-def simple(edges) -> list:
-    return sorted({(min(edge), max(edge)) for edge in edges if edge[0] != edge[1]} | {(20, 21)})
-
-
 @given(graphs)
 def test_pieces(edges):
-    assert keyed(pa.table(kernels.pieces(block(edges))).drop("is_src")) == brute.components(edges)
+    found = kernels.pieces(kernels.Block(arrow_table(edges, "src bigint, dst bigint")))
+    assert keyed(pa.table(found).drop("is_src")) == brute.components(edges)
+
+
+@given(graphs, st.randoms(use_true_random=False))
+def test_measured_pieces_have_the_cheapest_paths_to_their_names(edges, draw):
+    costed = [(*edge, draw.randint(1, 4)) for edge in edges]
+    found = kernels.pieces(kernels.Block(arrow_table(costed, "src bigint, dst bigint, cost bigint")), measure=True)
+    names = set(brute.components(edges).values())
+    assert keyed(pa.table(found).select(["id", "cost", "piece"])) == brute.nearest(costed, names)
 
 
 def test_text_ids_compare_by_their_utf8_bytes():
@@ -50,65 +46,3 @@ def test_copies_are_thinned_before_they_pile_up_in_a_task(monkeypatch):
     task = kernels.as_task(kernel, pa.schema({"id": pa.string(), "piece": pa.string()}))
     assert keyed(pa.Table.from_batches(task(iter(edges.to_batches(50))))) == dict.fromkeys("abc", "a")
     assert seen[0] <= 100
-
-
-@given(graphs, st.integers(0, 6))
-def test_smallest_labels(edges, rounds):
-    along = brute.smallest_within(edges, rounds, directed=True)
-    against = brute.smallest_within([edge[::-1] for edge in edges], rounds, directed=True)
-    either = brute.smallest_within(edges, rounds)
-    found = keyed(pa.table(kernels.smallest_labels(block(edges), ("out", "in", "all"), rounds)))
-    assert found == {v: (along[v], against[v], either[v]) for v in either}
-
-    short = either.items() - brute.components(edges).items()
-    assert keyed(pa.table(kernels.cut_short_labels(block(edges), rounds))) == dict(short)
-
-
-@given(graphs, st.integers(0, 6))
-def test_label_changes_replay_to_the_labels_of_any_round(edges, rounds):
-    changes = tuples(pa.table(kernels.label_changes(block(edges))))
-    assert {v: label for v, label, round_no in changes if round_no <= rounds} == brute.smallest_within(edges, rounds)
-
-
-@given(graphs, st.sets(vertex, min_size=1, max_size=4), st.randoms(use_true_random=False))
-def test_nearest_sources_whatever_the_row_order(edges, sources, draw):
-    costed = [(*edge, draw.randint(1, 4)) for edge in edges]
-
-    def run(rows):
-        marked = block([row[:2] for row in rows], dict.fromkeys(sources, 1), [row[2] for row in rows])
-        return keyed(pa.table(kernels.nearest_sources(marked)))
-
-    assert {v: route[:2] for v, route in run(costed).items()} == brute.nearest(costed, sources)
-    assert run(costed) == run(costed[::-1])
-
-
-@given(graphs.map(simple))
-def test_core_numbers(edges):
-    assert keyed(pa.table(kernels.core_numbers(block(edges)))) == brute.cores(edges)
-
-
-@given(graphs)
-def test_strong_components(edges):
-    assert keyed(pa.table(kernels.strong_components(block(edges)))) == brute.strong_components(edges)
-
-
-@given(graphs, st.sets(vertex))
-def test_cut_vertices(edges, members):
-    assert keyed(pa.table(kernels.cut_vertices(block(edges, dict.fromkeys(members, 1))))) == brute.cuts(edges, members)
-
-
-@given(graphs.map(simple), st.sets(vertex))
-def test_path_shares(edges, members):
-    component = brute.components(edges)
-    members &= component.keys()
-    shares = keyed(pa.table(kernels.path_shares(block(edges, {v: n for n, v in enumerate(members, 2)}))))
-    for member, score in brute.betweenness(edges, members).items():
-        others = sum(component[v] == component[member] for v in members) - 1
-        assert shares.get(member, 0) == pytest.approx(score * others * (others - 1))
-
-
-def test_path_counts_do_not_overflow_on_a_long_ladder():
-    joints = range(0, 3600, 3)
-    edges = [(end, low + side) for low, high in pairwise(joints) for side in (1, 2) for end in (low, high)]
-    shares = keyed(pa.table(kernels.path_shares(block(edges, {joints[0]: 2, joints[-1]: 1}))))
-    assert (shares[1800], shares[1801]) == pytest.approx((1, 0.5))

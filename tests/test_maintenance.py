@@ -2,16 +2,16 @@ import random
 from collections import Counter
 from itertools import pairwise
 
-import pyarrow.parquet as pq
 import pytest
 
 from ringtrace.analytics.growth import ring_growth_monthly
 from ringtrace.maintenance import ring_table
 from ringtrace.maintenance.history import links_as_of, validity_periods
 from ringtrace.maintenance.link_table import LinkTable
-from ringtrace.maintenance.resume import BuildStopped, ForeignProgressError, build_rings
+from ringtrace.maintenance.resume import build_rings
 from ringtrace.maintenance.ring_table import RingTable
 from ringtrace.maintenance.splits import ChangingRings
+from ringtrace.plans.progress import ForeignProgressError, Stopped
 from ringtrace.plans.settings import ROWS_PER_TASK
 from ringtrace.sources.feed import FEED_SCHEMA
 from ringtrace.sources.link_files import LinkLines
@@ -52,13 +52,25 @@ def test_new_links_join_stored_rings_and_can_be_added_again(spark, frame, tmp_pa
         assert keyed(table.read()) == brute.components(LINKS + added)
 
 
+def test_a_stop_between_renames_and_new_members_is_mended_by_the_rerun(spark, frame, tmp_path):
+    stopping, added = RingTable(spark, str(tmp_path)), [("c", "0"), ("d", "0")]
+    stopping.rebuild(frame(LINKS))
+    stopping.merge = None
+    with pytest.raises(TypeError):
+        stopping.add_links(frame(added))
+    table = RingTable(spark, str(tmp_path))
+    assert table.renames.stored_rows == 2
+    table.add_links(frame(added))
+    assert keyed(table.read()) == brute.components(LINKS + added)
+
+
 def test_ten_new_links_read_a_small_share_of_a_large_table_and_rewrite_no_member(spark, frame, tmp_path, share_read):
     links = [(f"u{number}", "hub" if number % 2 else f"own{number}") for number in range(8000)]
     added = [("a", "hub")] * 8 + [("u0", "u2"), ("u2", "hub")]
     table = RingTable(spark, str(tmp_path))
     table.rebuild(frame(links))
     assert share_read(tmp_path, lambda: table.add_links(frame(added))) < 0.1
-    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("data/1-*/*.parquet")) == 4
+    assert (table.stored_rows, table.renames.stored_rows) == (len(brute.components(links)) + 1, 3)
     assert keyed(table.read()) == brute.components(links + added)
 
 
@@ -111,7 +123,7 @@ def test_a_build_stopped_after_every_step_still_finishes(spark, frame, tmp_path)
         while not table.version:
             try:
                 build_rings(frame(links), str(progress), table, should_stop=lambda _: True)
-            except BuildStopped:
+            except Stopped:
                 stops += 1
     assert stops == len(list(progress.glob("step-*.json"))) > 1
     assert keyed(table.read()) == brute.components(links)

@@ -3,21 +3,14 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from ringtrace.jobs.change_log import settle_with_log
 from ringtrace.operators import graph as graphs
-from ringtrace.operators import programs
+from ringtrace.operators import rounds
 from ringtrace.operators.adjacency import Adjacency
+from ringtrace.operators.delta import delta_iterate
 from ringtrace.operators.graph import BipartiteGraph, Graph
-from ringtrace.operators.labels import UnsettledWarning, improved_labels, send_labels, smallest_messages, smallest_value
+from ringtrace.operators.labels import improved_labels, send_labels, smallest_messages, smallest_value
 from ringtrace.operators.links import link_ends, mirror, orient
-from ringtrace.operators.programs import (
-    GraphProgram,
-    delta_iterate,
-    gather_sum_apply,
-    run_program,
-    scatter_gather,
-    vertex_centric,
-)
+from ringtrace.operators.programs import GraphProgram, gather_sum_apply, run_program, scatter_gather, vertex_centric
 from ringtrace.operators.views import edge_table, node_table, user_vertices
 from ringtrace.plans.scratch import save
 from tests import brute, samples
@@ -80,14 +73,6 @@ def test_the_first_superstep_only_sends(chain):
     assert keyed(outcome.rows) == {v: v if v < 4 else None for v in range(8)}
 
 
-def test_a_delta_iteration_inserts_new_keys_and_has_its_own_workset(frame):
-    def halve(solution, workset, round_no):
-        return workset.selectExpr("n AS id", f"{round_no} AS seen"), workset.where("n > 1").selectExpr("n div 2 AS n")
-
-    outcome = delta_iterate(frame([(2, 0), (9, 0)], "id bigint, seen int"), frame([(4,)], "n bigint"), ["id"], halve)
-    assert (keyed(outcome.rows), outcome.rounds, outcome.settled) == ({4: 1, 2: 2, 1: 3, 9: 0}, 3, True)
-
-
 def test_all_ways_of_spreading_agree_on_text_ids(frame):
     links, expected = frame(samples.LINKS), brute.smallest_within(samples.LINKS, 3)
     labels = graphs.seed_id_labels(Graph.from_links(links).vertices)
@@ -96,21 +81,23 @@ def test_all_ways_of_spreading_agree_on_text_ids(frame):
     def compute(value, message, superstep):
         return (value, value) if superstep == 1 else (F.least(value, message), F.when(message < value, message))
 
-    def step(solution, workset, _):
-        return (improved_labels(smallest_messages(send_labels(workset, mirrored.edges)), solution),) * 2
+    def propose(workset, _):
+        return smallest_messages(send_labels(workset, mirrored.edges))
+
+    def accept(candidates, current, _):
+        return (improved_labels(candidates, current),) * 2
 
     outcomes = [
         vertex_centric(mirrored, compute, F.min, max_supersteps=4),
         scatter_gather(mirrored, lambda value: value, F.min, F.least, max_rounds=3),
         gather_sum_apply(mirrored, lambda value: value, F.min, lambda new, old: F.when(new < old, new), max_rounds=3),
-        delta_iterate(labels, labels, ["id"], step, max_rounds=3),
+        delta_iterate(labels, labels, ["id"], propose, accept, max_rounds=3),
     ]
     assert [{row[0]: row[1] for row in tuples(outcome.rows)} for outcome in outcomes] == [expected] * 4
 
 
-@pytest.mark.parametrize("chained", [True, False])
-def test_a_round_shuffles_the_senders_but_not_the_edges(spark, chain, chained):
-    with Adjacency(chain.edges, chained) as adjacency:
+def test_a_round_shuffles_the_senders_but_not_the_edges(spark, chain):
+    with Adjacency(chain.edges) as adjacency:
         sent = adjacency.follow(spark.range(3).selectExpr("id + 1 AS id"))
         assert len(sent.collect()) == 3
         plan = sent._jdf.queryExecution().executedPlan().toString()
@@ -127,7 +114,7 @@ def shuffles(monkeypatch):
         moved.append(shuffled_rows(rows))
         return save(rows, **totals)
 
-    monkeypatch.setattr(programs, "save", measure_and_save)
+    monkeypatch.setattr(rounds, "save", measure_and_save)
     return moved
 
 
@@ -149,31 +136,16 @@ def test_late_rounds_of_a_program_shuffle_only_the_frontier(pairs_and_a_tail, sh
     assert shuffles[0] > 100_000 and shuffles[1] < 100
 
 
-def test_late_rounds_of_a_delta_iteration_shuffle_only_the_frontier(spark, pairs_and_a_tail, shuffles, tmp_path):
-    settle_with_log(pairs_and_a_tail, str(tmp_path))
-    assert keyed(spark.read.parquet(str(tmp_path / "labels"))) == SETTLED_TAIL
-    assert len(shuffles) == 11 and max(shuffles[3:]) < 200
-
-
 def test_a_resting_vertex_wakes_when_a_smaller_label_arrives_from_afar(frame, tiny_tasks):
     star = [(1, leaf) for leaf in range(100, 160)]
     edges = [*pairwise([0, *range(40, 54), 1]), *star, *pairwise([100, *range(2, 9)])]
     outcome = run_program(Graph.from_links(frame(edges, NUMERIC_EDGES)), smallest_value(F.col("id")), "all", 19)
-    now, before = (brute.smallest_within(edges, rounds) for rounds in (19, 18))
+    now, before = (brute.smallest_within(edges, hops) for hops in (19, 18))
     assert keyed(outcome.rows.select("id", "value", "previous")) == {v: (now[v], before[v]) for v in now}
 
 
-def test_the_change_log_counts_repeated_links_and_warns_only_if_labels_would_still_fall(frame, tmp_path, recwarn):
-    links = frame([("a", "b"), ("a", "b"), ("b", "c"), ("c", "c")])
-    log = settle_with_log(links, str(tmp_path / "enough"), max_rounds=2)
-    assert sorted(tuples(log)) == [(1, "b", "a", 3), (1, "c", "b", 3), (2, "c", "a", 3)]
-    assert not any(warning.category is UnsettledWarning for warning in recwarn)
-    with pytest.warns(UnsettledWarning):
-        settle_with_log(links, str(tmp_path / "short"), max_rounds=1)
-
-
 def test_the_edges_of_a_hub_are_followed_by_several_tasks(frame, tiny_tasks):
-    with Adjacency(frame([("hub", str(number)) for number in range(200)]), chained=True) as adjacency:
+    with Adjacency(frame([("hub", str(number)) for number in range(200)])) as adjacency:
         tasks = bag(adjacency.follow(frame([("hub",)], "id string")).select(F.spark_partition_id()))
     assert tasks.total() == 200 and len(tasks) > 1
 
