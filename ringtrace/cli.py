@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringtrace.analytics.fraud import known_rings
 from ringtrace.jobs import exports, rings
 from ringtrace.jobs.numeric import ITERATIONS, label_components
+from ringtrace.jobs.release import publish_release
 from ringtrace.jobs.words import write_word_counts
 from ringtrace.maintenance.link_table import LinkTable
 from ringtrace.maintenance.resume import build_rings
@@ -112,11 +113,20 @@ def _export_numbered(spark: SparkSession, args: Arguments) -> None:
     exports.export_numbered_graph(usable_links(_link_rows(spark, args.links)), args.output)
 
 
+def _out_of_time(args: Arguments) -> Callable[[int], bool]:
+    deadline = time.monotonic() + 60 * args.stop_after_minutes
+    return lambda _: time.monotonic() > deadline
+
+
+def _release(spark: SparkSession, args: Arguments) -> None:
+    """Publish the rings of link files as CSV, GEXF and a graph store, all or nothing; a rerun continues."""
+    publish_release(spark, args.input, args.output, _out_of_time(args))
+
+
 def _build_rings(spark: SparkSession, args: Arguments) -> None:
     """Build the ring table of a Parquet link table; a rerun continues from the progress folder."""
-    deadline = time.monotonic() + 60 * args.stop_after_minutes
     rows = usable_links(_link_rows(spark, args.links))
-    build_rings(rows, args.progress, RingTable(spark, args.table), lambda _: time.monotonic() > deadline)
+    build_rings(rows, args.progress, RingTable(spark, args.table), _out_of_time(args))
 
 
 def _merge_delivery(spark: SparkSession, args: Arguments) -> None:
@@ -186,8 +196,8 @@ def _parser() -> argparse.ArgumentParser:
     tables = command(_export_tables, "links", "output")
     tables.add_argument("--add-reverses", action="store_true")
     tables.add_argument("--separate-sides", action="store_true")
-    build = command(_build_rings, "links", "progress", "table")
-    build.add_argument("--stop-after-minutes", type=float, default=float("inf"))
+    for options in (command(_release, "input", "output"), command(_build_rings, "links", "progress", "table")):
+        options.add_argument("--stop-after-minutes", type=float, default=float("inf"))
     command(_merge_delivery, "input", "table").add_argument("--rings")
 
     stream = command(_stream, "input", "output", job=list(_STREAMS))

@@ -4,16 +4,18 @@ import uuid
 from collections import Counter
 from xml.etree import ElementTree
 
+import pyarrow.parquet as pq
 import pytest
 
 from ringtrace.jobs.exports import export_gexf
+from ringtrace.sinks.batch_writer import BatchWriter, StagedParquet, write_in_batches
 from ringtrace.sinks.cypher import DELETE_STATEMENT, MERGE_STATEMENT, CypherGraphStore, GraphStoreError
 from ringtrace.sinks.gexf import write_gexf
 from ringtrace.sinks.graph_store import EDGE_KEY, ParquetGraphStore, graph_elements, load_graph, prune_graph
 from ringtrace.sinks.table import KeyedTable
 from ringtrace.sinks.text import write_delimited
-from ringtrace.sources.gexf import read_gexf
-from tests.support import bag, keyed, text_lines
+from ringtrace.sources.gexf import parse_gexf, read_gexf
+from tests.support import arrow_table, bag, keyed, text_lines
 
 # A made-up address; the tests replace the transport, so nothing is ever contacted.
 URL = "http://store.invalid/tx/commit"
@@ -41,7 +43,7 @@ def test_an_edge_to_an_undeclared_node_fails_the_read(spark, tmp_path):
     content = '<gexf><graph><nodes><node id="a"/></nodes><edges><edge source="a" target="b"/></edges></graph></gexf>'
     (tmp_path / "graph-0.gexf").write_text(content)
     with pytest.raises(Exception, match="graph-0.gexf has no node b"):
-        read_gexf(spark, str(tmp_path)).collect()
+        parse_gexf(spark, str(tmp_path)).collect()
 
 
 def test_each_gexf_file_is_a_whole_graph_and_only_oversized_rings_are_cut(frame, tmp_path):
@@ -50,7 +52,7 @@ def test_each_gexf_file_is_a_whole_graph_and_only_oversized_rings_are_cut(frame,
     write_gexf(frame(links, "src string, dst string, ring string"), str(tmp_path / "out"), links_per_file=20)
 
     files_of_ring, edges = Counter(), []
-    for path in (tmp_path / "out").glob("graph-*.gexf"):
+    for path in (tmp_path / "out").glob("*/graph-*.gexf"):
         graph = ElementTree.parse(path).find("{*}graph")
         nodes = graph.findall("{*}nodes/{*}node")
         own_edges = [(edge.get("source"), edge.get("target")) for edge in graph.findall("{*}edges/{*}edge")]
@@ -90,6 +92,39 @@ def test_a_cypher_store_is_told_to_delete_stale_edges_before_their_nodes(frame,
     assert kinds == [{"has": 100}, {"has": 50}, {"Property": 100}, {"Property": 50}]
 
 
+def test_the_parquet_store_gets_batches_of_at_most_a_hundred_and_a_rerun_sends_nothing(spark, frame, tmp_path):
+    store, pairs = ParquetGraphStore(spark, str(tmp_path)), frame([("a", "r", str(n), "r") for n in range(120)], PAIRS)
+    for _ in range(2):
+        load_graph(pairs, store)
+        assert Counter(pq.read_table(tmp_path / "elements")["batch"].to_pylist()) == {0: 100, 1: 100, 2: 41}
+
+
+def test_a_task_that_fails_midway_adds_nothing_twice(tmp_path):
+    rows, writer = arrow_table(zip(range(5000)), "n int"), BatchWriter(StagedParquet(str(tmp_path), uuid.uuid4()), 3)
+
+    def breaking_off():
+        yield from rows.to_batches(7)[:600]
+        raise OSError("made up for the test")
+
+    with pytest.raises(OSError, match="made up"):
+        writer.write(breaking_off())
+    # The first attempt to succeed is lost with its executor before it can report.
+    _, reported = (writer.write(iter(rows.to_batches(7))) for _ in range(2))
+    assert not list(tmp_path.glob("*.parquet"))
+    writer.commit([reported, writer.write(iter([]))])
+    [written] = tmp_path.iterdir()
+    assert keyed(pq.read_table(written)) == {n: n // 3 for n in range(5000)}
+
+
+def test_a_failed_job_is_aborted_and_leaves_no_rows_behind(spark, tmp_path):
+    rows = spark.range(60_000, numPartitions=1).selectExpr("if(id < 59999, id, raise_error('made up')) AS n")
+    with pytest.raises(Exception, match="made up"):
+        write_in_batches(rows, StagedParquet(str(tmp_path), uuid.uuid4()), 10)
+    assert not list(tmp_path.glob("*.parquet"))
+    write_in_batches(spark.range(25), StagedParquet(str(tmp_path), uuid.uuid4()), 10)
+    assert spark.read.parquet(str(tmp_path)).count() == 25
+
+
 def test_pruning_again_deletes_nothing_and_a_pruned_element_can_return(spark, frame, tmp_path):
     store = ParquetGraphStore(spark, str(tmp_path))
     old, new = (frame([("a", "r", attr, "r")], PAIRS) for attr in ("old", "new"))
@@ -141,26 +176,46 @@ def test_lasting_trouble_fails_the_load(answer, attempts):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], max_pending=2)
+    return KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], locality="key")
 
 
-def test_merges_apply_in_order_before_and_after_compaction(table, frame):
+def test_merges_apply_in_order_before_and_after_tidying(table, frame):
     assert table.read().count() == 0
     table.replace(frame([("a", 1), ("b", 1), ("c", 1)], "key string, value int"))
+    states = []
     for changes in ([("a", 2, False), ("b", 0, True)], [("b", 3, False), ("a", 0, True)], [("d", 4, False)]):
         table.merge(frame(changes, "key string, value int, deleted boolean"))
-    assert keyed(table.read(version=2)) == {"a": 2, "c": 1}
-    assert keyed(table.read(version=3)) == {"b": 3, "c": 1}
-    assert keyed(table.read()) == {"b": 3, "c": 1, "d": 4}
-    assert len(table.obsolete_folders()) == 4
+        table.tidy(after_writes=3)
+        states.append(table.read())
+    assert list(map(keyed, states)) == [{"a": 2, "c": 1}, {"b": 3, "c": 1}, {"b": 3, "c": 1, "d": 4}]
+    assert (table.stored_rows, keyed(table.lookup(frame(zip("abbz"), "key string")))) == (3, {"b": 3})
 
 
-def test_small_merges_are_compacted_without_rewriting_a_large_base(table, frame, spark):
+def test_small_merges_do_not_rewrite_a_large_table(table, frame, spark):
     table.replace(spark.range(50_000).selectExpr("string(id) AS key", "hash(id) AS value"))
     for change in [("1", 0, True), ("2", 5, False), ("2", 6, False)]:
         table.merge(frame([change], "key string, value int, deleted boolean"))
     assert (keyed(table.read().where("key IN ('1', '2')")), table.read().count()) == ({"2": 6}, 49_999)
-    assert len(table.obsolete_folders()) == 3
+    assert table.stored_rows == 50_003
+
+
+def test_a_run_frees_the_versions_that_it_wrote_and_keeps_the_first_layout(table, frame, spark, tmp_path):
+    table.replace(frame([("a", 0)], "key string, value int"))
+    [of_an_earlier_run] = (tmp_path / "data").iterdir()
+    later = KeyedTable(spark, table.path, "key string, value int", ["key"], locality="key", buckets=999)
+    for value in range(4):
+        later.replace(frame([("a", value)], "key string, value int"))
+    assert len(list((tmp_path / "data").iterdir())) == 3 and str(of_an_earlier_run) in later.obsolete_folders()
+    assert len({path.name for path in tmp_path.glob("data/*/key_bucket=*")}) == 1
+
+
+def test_rows_without_a_marker_are_never_read(table, frame, monkeypatch):
+    table.merge(frame([("a", 1)], "key string, value int"))
+    with monkeypatch.context() as crash:
+        crash.setattr("ringtrace.plans.files.Markers.publish", lambda *_: None)
+        table.merge(frame([("a", 2), ("torn", 2)], "key string, value int"))
+    table.merge(frame([("b", 3)], "key string, value int"))
+    assert keyed(table.read()) == {"a": 1, "b": 3}
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(table, frame, spark):
