@@ -69,6 +69,8 @@ IDS = "ids AS (SELECT src AS id FROM links UNION SELECT dst FROM links)"
 DELIVERED = f"""delivered AS MATERIALIZED (
   SELECT file_name, split_part(raw_line, ',', 1) AS src, split_part(raw_line, ',', 2) AS dst
   FROM link_lines WHERE {BOTH_ENDS})"""
+XML_LINKS = r"""links AS (
+  FROM delivered WHERE NOT regexp_matches(src || dst, '[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]'))"""
 FRAUD = """fraud AS (
   SELECT DISTINCT user_id AS id FROM fraud_reports WHERE verdict = 'fraud' AND user_id LIKE '%user')"""
 KNOWN_RINGS = (
