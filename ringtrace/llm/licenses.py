@@ -37,17 +37,19 @@ class Notice:
 
     ``ending`` is the end of a short phrase that alone decides the licence, and must be spelt exactly. Letters added
     in front of the ending or of the whole phrase make another word, not a misspelling: "cc by and" is not "cc by nd".
+    ``name`` is a short word of a longer phrase that decides it. It must be there as a whole word, spelt exactly.
     """
 
     label: str
     phrase: str
     max_edits: int | None = None
     ending: str = ""
+    name: str = ""
 
 
 # The usual wording by which common licences are named or begin.
 COMMON_NOTICES = (
-    Notice("agpl", "gnu affero general public license"),
+    Notice("agpl", "gnu affero general public license", name="gnu"),
     Notice("all-rights-reserved", "all rights reserved"),
     Notice("apache-2", "apache license version 2"),
     Notice("bsd", "redistribution and use in source and binary forms"),
@@ -57,12 +59,12 @@ COMMON_NOTICES = (
     Notice("cc-by-nd", "cc by nd", max_edits=1, ending="nd"),
     Notice("cc-by-sa", "cc by sa", max_edits=1, ending="sa"),
     Notice("cc-by-sa", "creative commons attribution sharealike"),
-    Notice("cc0", "cc0 1 0 universal"),
+    Notice("cc0", "cc0 1 0 universal", name="cc0"),
     Notice("epl", "eclipse public license"),
-    Notice("gpl", "gnu general public license"),
-    Notice("lgpl", "gnu lesser general public license"),
+    Notice("gpl", "gnu general public license", name="gnu"),
+    Notice("lgpl", "gnu lesser general public license", name="gnu"),
     Notice("mit", "permission is hereby granted free of charge"),
-    Notice("mit", "under the mit license"),
+    Notice("mit", "under the mit license", name="mit"),
     Notice("mpl", "mozilla public license"),
     Notice("public-domain", "released into the public domain"),
 )
@@ -82,6 +84,15 @@ def _folded(phrase: str) -> str:
     return b" ".join(phrase.encode().translate(_FOLD).split()).decode()
 
 
+def _name_pattern(phrase: str, name: str) -> re.Pattern:
+    """Finds the name as a word, even if it has lost the space towards one of its neighbours in the phrase."""
+    words = ["", *phrase.split(" "), ""]
+    if name not in words:
+        raise ValueError(f"{name!r} is no word of {phrase!r}")
+    at = words.index(name)
+    return re.compile(f"(?:^| )(?:{words[at - 1]})?{name}(?:{words[at + 1]})?(?: |$)" if name else "")
+
+
 class _Phrase:
     """A notice made ready for searching text that has one space on each side of every word."""
 
@@ -90,6 +101,7 @@ class _Phrase:
         self.text, self._ending = _folded(notice.phrase), _folded(notice.ending)
         if not self.text.endswith(self._ending):
             raise ValueError(f"{notice.phrase!r} does not end in {notice.ending!r}")
+        self._name = _name_pattern(self.text, _folded(notice.name))
         usual = min(len(self.text) // _CHARACTERS_PER_EDIT, _MOST_DEFAULT_EDITS)
         self.max_edits = usual if notice.max_edits is None else notice.max_edits
         if not 0 <= self.max_edits < len(self.text):
@@ -128,7 +140,7 @@ class _Phrase:
         if self._ending and found != self.text:
             if not found.endswith(self._ending) or expected in head or head[-1:].isdigit():
                 return False
-        return _numbers(head) == _numbers(expected)
+        return _numbers(head) == _numbers(expected) and bool(self._name.search(found))
 
 
 class NoticeScanner:
@@ -183,7 +195,7 @@ def scan_licenses(
 
     Words are runs of ASCII letters, digits and non-ASCII characters. A notice matches whole words, whatever their
     ASCII case and whatever stands between them, within its number of character edits. Numbers must match exactly,
-    since "version 1" is no misspelling of "version 2", and so must a notice's ``ending``.
+    since "version 1" is no misspelling of "version 2", and so must a notice's ``ending`` and ``name``.
 
     Each match gives its ``label``, ``phrase``, ``edits``, first ``word`` (from 0), and the ``found`` text with its
     ``start`` and ``end`` in code points, in the order of the text.

@@ -43,6 +43,24 @@ def test_short_phrases_allow_an_edit_outside_their_deciding_letters():
         assert found(text) == []
 
 
+def test_a_short_name_must_be_exact_while_the_words_around_it_may_be_misspelt():
+    for name in ("MPL", "Vim", "NIST", "site", "GPL", "MITx", "SMIT", "MIT-0"):
+        assert found(f"under the {name} license") == []
+    for text in ("under the MIT licence", "under the MITLicense", "under theMIT license"):
+        assert found(text) == [("mit", 1, 0, text)]
+
+
+def test_no_phrase_keeps_its_label_with_the_name_of_another_licence():
+    deciding = "mit gnu affero lesser apache eclipse mozilla cc0 nc nd sa noncommercial sharealike all".split()
+    others = "mpl gpl bsd isc vim nist zlib sun ibm php library academic common apple noderivatives some no".split()
+    for notice in COMMON_NOTICES:
+        words = notice.phrase.split()
+        for own in set(deciding).intersection(words):
+            for other in {*deciding, *others} - {own}:
+                text = " ".join(other if word == own else word for word in words)
+                assert notice.label not in [label for label, *_ in found(text)], text
+
+
 def test_every_exact_occurrence_counts_even_if_they_overlap():
     assert [word for _, _, word, _ in found("la la la la", [Notice("song", "la la", 1)])] == [0, 1, 2]
 
