@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+from html import unescape
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_NOT_TEXT = r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z)|[^<>]*+>)|&#?\w++;"
+from ringtrace.llm.batches import per_row
+
+_NOT_TEXT = r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z)|[^<>]*+>)"
+# Eight digits are already beyond all code points, and Python refuses to read numbers of thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _ROOT_LANGUAGE = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""
 _META_LANGUAGE = r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
@@ -18,8 +25,13 @@ def _group(text: Column, pattern: str) -> Column:
 
 
 def visible_text(html: Column) -> Column:
-    """The page with a space for each tag, comment, script, style and character reference."""
-    return F.regexp_replace(html, _NOT_TEXT, " ")
+    """The page with a space for each tag, comment, script and style, and references decoded as a browser would."""
+    decode = per_row(SparkSession.active(), _decoded, "string")
+    return decode(F.regexp_replace(html, _NOT_TEXT, " ").cast("binary"))
+
+
+def _decoded(text: bytes | None) -> str | None:
+    return None if text is None else unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text.decode(errors="replace")))
 
 
 def declared_language(html: Column) -> Column:

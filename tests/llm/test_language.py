@@ -1,4 +1,5 @@
 from collections import Counter
+from html.entities import html5
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,12 +85,33 @@ def test_markup_and_addresses_are_read(frame):
     host, html = web.host_of(F.col("url")), F.col("html")
     parts = host, web.domain_of(host), web.suffix_of(host), web.declared_language(html), F.trim(web.visible_text(html))
     assert tuples(frame(pages, "url string, html string").select(*parts)) == [
-        ("blog.shop.co.uk", "shop.co.uk", "uk", "en", "a b"),
+        ("blog.shop.co.uk", "shop.co.uk", "uk", "en", "a&b"),
         ("a.b.example", "b.example", "example", "de", "1 < 2"),
         (None, None, None, None, None),
     ]
 
 
+def test_a_page_is_judged_alike_whether_its_letters_are_plain_or_references(frame):
+    texts = {"de": "für größere Höfe", "fr": "l'été à Noël", "ru": "совсем другой язык"}
+    names = {letter: f"&{name}" for name, letter in html5.items() if name.endswith(";")}
+    spellings = (str, names.get, lambda letter: f"&#{ord(letter)};", lambda letter: f"&#X{ord(letter):x};")
+    pages = [
+        (language, "<p>" + "".join(letter if letter.isascii() else spell(letter) for letter in text))
+        for language, text in texts.items()
+        for spell in spellings
+    ]
+    visible = frame(pages, "lang string, html string").withColumn("text", web.visible_text(F.col("html")))
+    identifier = LanguageIdentifier(train_language_model(frame(texts.items(), "lang string, text string")))
+    found = bag(identifier.identify(visible, carry=("lang", "text")))
+    assert {row[:3]: count for row, count in found.items()} == {(to, f" {text}", to): 4 for to, text in texts.items()}
+
+
+def test_odd_references_are_decoded_once_and_never_become_markup(frame):
+    pages = {"&lt;b&gt; &amp;lt; &nosuch;": "<b> &lt; &nosuch;"}
+    pages[f"&#{'0' * 5000}65;&#{'9' * 5000};&#xD800;"] = "A\ufffd\ufffd"
+    assert keyed(frame(zip(pages), "html string").select("html", web.visible_text(F.col("html")))) == pages
+
+
 def test_held_out_documents_are_recognised(spark, corpus_dir):
     docs = queries.read_table(spark, corpus_dir, "documents")
     is_held_out = F.pmod(F.xxhash64("text"), 2) == 0
