@@ -32,7 +32,7 @@ class KMeansTree:
     maximum of as many normal deviations as the node has vectors. This puts nodes of all depths on one scale.
     """
 
-    def __init__(self, sample: np.ndarray, branching: int, leaf_size: int, seed: int):
+    def __init__(self, sample: np.ndarray, branching: int, leaf_size: int, seed: int, max_nodes: float = math.inf):
         if branching < 2 or leaf_size < 1:
             raise ValueError("a tree needs at least two branches and one vector per leaf")
         random = np.random.default_rng(seed)
@@ -46,7 +46,7 @@ class KMeansTree:
             self.children.append([])
             centres.append(vectors.mean(axis=0))
             reach.append(math.sqrt(2 * math.log(len(vectors)) * vectors.var(axis=0).mean()))
-            if len(vectors) > leaf_size:
+            if len(vectors) > leaf_size and len(centres) + len(waiting) + branching <= max_nodes:
                 clusters = _clusters(vectors, min(branching, math.ceil(len(vectors) / leaf_size)), random)
                 waiting += [(cluster, self.children[-1]) for cluster in clusters if len(clusters) > 1]
         self.centres, self._reach = np.array(centres), np.array(reach)
@@ -55,6 +55,16 @@ class KMeansTree:
     def dimensions(self) -> int:
         return self.centres.shape[1]
 
+    def graft(self, subtrees: dict[int, KMeansTree]) -> None:
+        """Put a subtree in the place of each of some leaves. Its other nodes get the next free numbers."""
+        for leaf, subtree in subtrees.items():
+            shift = len(self.children) - 1
+            self.children[leaf], *below = ([child + shift for child in children] for children in subtree.children)
+            self.children += below
+            self._reach[leaf] = subtree._reach[0]
+        self.centres = np.concatenate([self.centres, *(subtree.centres[1:] for subtree in subtrees.values())])
+        self._reach = np.concatenate([self._reach, *(subtree._reach[1:] for subtree in subtrees.values())])
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest child."""
         leaves = np.zeros(len(vectors), np.int32)

@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 from ringtrace.llm.batches import batches_of, per_batch, per_partition
 from ringtrace.llm.kmeans_tree import KMeansTree
 from ringtrace.llm.rows import bounded_sample, key_lookup, uniform
-from ringtrace.plans.scratch import Saved, save
+from ringtrace.plans.scratch import BROADCAST_BYTES, Saved, save
 from ringtrace.plans.skew import skew_join, top_per_group
 
 _QUERIES_PER_STEP = 256
@@ -33,6 +34,9 @@ _PAIRS_PER_STEP = 8192
 # The recall of the probes must clear the target by this many standard errors.
 _SAFETY_MARGIN = 2
 _WIDENING = 1.1
+_NODE_OVERHEAD_BYTES = 16
+# Clusters are uneven, so a tree has about this many nodes for each ``leaf_size`` of rows.
+_NODES_PER_FULL_LEAF = 2
 _FOUND = "query_no bigint, query_id bigint, vec_id bigint, score double, leaf int"
 
 
@@ -70,23 +74,55 @@ def _matrix(vectors: pa.ListArray | pa.ChunkedArray, dimensions: int | None = No
 
 
 def build_index(
-    vectors: DataFrame, branching: int = 16, leaf_size: int = 64, sample_size: int = 32_768, seed: int = 0
+    vectors: DataFrame,
+    branching: int = 16,
+    leaf_size: int = 64,
+    sample_size: int = 32_768,
+    seed: int = 0,
+    max_bytes: int = BROADCAST_BYTES,
 ) -> VectorIndex:
-    """Fit a tree on at most ``sample_size`` vectors, with up to ``leaf_size`` of them per leaf, and place every row."""
+    """Fit a tree with about ``leaf_size`` rows per leaf, and place every row.
+
+    The top is fitted on at most ``sample_size`` vectors. Tasks split each leaf that the table then overfills, on as
+    many of its own rows, so the tree grows with the table. It is sent to all tasks, so it does not grow beyond
+    ``max_bytes``; in a table too large for that, leaves hold more rows.
+    """
     rows = _usable(vectors)
     count, width = rows.selectExpr("count(1)", "max(size(vector))").first()
     sample = bounded_sample(rows, count, sample_size, uniform(F.lit(seed), "vec_id", "vector")).toArrow()
     tree = KMeansTree(_matrix(sample["vector"], width) if len(sample) else np.zeros((1, 1)), branching, leaf_size, seed)
-
+    max_nodes = max_bytes // (tree.centres[0].nbytes + _NODE_OVERHEAD_BYTES)
+    leaf_size, tried = max(leaf_size, _NODES_PER_FULL_LEAF * count // max(max_nodes, 1)), set()
+    while True:
+        placed, leaf_rows = _placed(rows, tree)
+        overfull = sorted(set(np.flatnonzero(leaf_rows > 2 * leaf_size).tolist()) - tried)
+        if not overfull or count <= sample_size:
+            return VectorIndex(tree, placed.rows, leaf_rows)
+        nodes_per_row = (max_nodes - len(tree.children)) / leaf_rows[overfull].sum()
+
+        def split(drawn: pa.Table) -> pa.Table:
+            held = leaf_rows[leaf := drawn["leaf"][0].as_py()]
+            drawn_per_leaf = math.ceil(leaf_size * min(1, sample_size / held))
+            subtree = KMeansTree(_matrix(drawn["vector"], width), branching, drawn_per_leaf, seed, nodes_per_row * held)
+            return pa.table({"leaf": [leaf], "subtree": [cloudpickle.dumps(subtree)]})
+
+        distinct = placed.rows.where(f"leaf IN ({str(overfull)[1:-1]})").select("leaf", "vector").distinct()
+        drawn = top_per_group(distinct, "leaf", [uniform(F.lit(seed), "vector")], sample_size)
+        fitted = sorted(drawn.groupBy("leaf").applyInArrow(split, "leaf bigint, subtree binary").collect())
+        tree.graft({leaf: cloudpickle.loads(subtree) for leaf, subtree in fitted})
+        tried.update(overfull)
+        placed.discard()
+
+
+def _placed(rows: DataFrame, tree: KMeansTree) -> tuple[Saved, np.ndarray]:
     def leaf_of(batch: pa.ListArray) -> pa.Array:
         return pa.array(tree.leaves_of(_matrix(batch, tree.dimensions)))
 
-    placed = save(rows.withColumn("leaf", per_batch(rows.sparkSession, leaf_of, "int")("vector"))).rows
+    placed = save(rows.withColumn("leaf", per_batch(rows.sparkSession, leaf_of, "int")("vector")))
     leaf_rows = np.zeros(len(tree.children), np.int64)
-    # The sample bounds the number of leaves.
-    for leaf, count in placed.groupBy("leaf").count().collect():
+    for leaf, count in placed.rows.groupBy("leaf").count().collect():
         leaf_rows[leaf] = count
-    return VectorIndex(tree, placed, leaf_rows)
+    return placed, leaf_rows
 
 
 def calibrate(index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.95, probes: int = 256) -> Calibration:

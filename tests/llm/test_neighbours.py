@@ -62,6 +62,21 @@ def test_calibrated_visits_reach_the_recall_on_queries_that_were_not_probes(tabl
     assert recall(lists(search(index, asked, 10, strict.leaf_visits)), vectors, 10) >= 0.93
 
 
+def test_the_tree_grows_with_the_table_so_that_queries_score_a_smaller_share_of_it(table):
+    shares = []
+    for count in (2000, 20_000):
+        vectors = np.random.default_rng(2).normal(size=(count, 12))
+        rows = table(enumerate(vectors.tolist()))
+        index = build_index(rows, leaf_size=16, sample_size=2000)
+        visits = calibrate(index, rows.where("vec_id >= 100"), 10).leaf_visits
+        assert index.leaf_rows.sum() == count and index.leaf_rows.max() <= 32
+        assert recall(lists(search(index, rows.where("vec_id < 100"), 10, visits)), vectors, 10) >= 0.9
+        scored = [index.leaf_rows[list(index.tree.best_bins(query))[:visits]].sum() for query in vectors[:100]]
+        shares.append(np.mean(scored) / count)
+    assert shares[1] < 0.7 * shares[0]
+    assert 20_000 < build_index(rows, leaf_size=16, sample_size=200, max_bytes=60_000).tree.centres.nbytes <= 60_000
+
+
 def test_visiting_all_leaves_is_exact_even_with_a_mass_of_copies_over_many_blocks(table):
     vectors = clustered(450)
     vectors[::3] = 2 * vectors[0]
@@ -92,7 +107,7 @@ def test_odd_rows_have_defined_results(table, cluttered):
 
 def test_long_vectors_that_the_sample_missed_are_scored_whole(table):
     rows = table([*((number, [1.0 + number / 500]) for number in range(500)), (500, [1.0, 5.0]), (501, [0.5, 7.0])])
-    index = build_index(rows, sample_size=4)
+    index = build_index(rows, sample_size=4, max_bytes=0)
     assert not index.tree.centres[:, 1:].any()
     assert list(tuples(search(index, rows.where("vec_id = 500"), 1, leaf_visits=1))) == [(500, 1, 501, 35.5)]
 
