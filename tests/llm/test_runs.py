@@ -43,7 +43,8 @@ def test_a_loop_is_cut_to_its_first_turn(documents):
 def test_odd_rows_have_defined_reports(documents, cluttered):
     tied = "a b " * 6 + "x " + "c " * 12
     nested = ("a " * 13 + "b ") * 3
-    texts = [None, "", " \n", "one", tied, tied, nested, "é é " * 12, "a b c d e f g " * 2, "a b c d e " * 2 + "a"]
+    texts = [None, "", " \n", "one", tied, tied, nested, "é\xa0é " * 12]
+    texts += ["a b c d e f g " * 2, "a b c d e " * 2 + "a"]
     rows = [*enumerate(texts), (4, tied), (None, nested)]
     expected = Counter((doc_id, *brute.run_report(brute.words_of(text))) for doc_id, text in rows)
     assert bag(run_report(cluttered(documents(rows)))) == expected
