@@ -67,6 +67,7 @@ class RingTable(KeyedTable):
         self.merge(placed.join(link_ends(links).distinct(), "id", "semi").join(members, "id", "anti"), batch)
         if self.renames.stored_rows > rows_per_task(self.spark):
             self.replace(self.read())
+        self.renames.tidy()
 
     def apply_feed(self, links: DataFrame, feed: DataFrame) -> DataFrame:
         """Apply adds and removes to the rings of ``links``; return ``(id, old_ring, new_ring, change_kind)`` rows."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ringtrace.maintenance.ring_table import RingTable
 from ringtrace.operators.components import connected_components
+from ringtrace.operators.graph import Graph
 from ringtrace.operators.links import link_ends
 from ringtrace.plans.concurrency import concurrently
 from ringtrace.plans.scratch import materialize, save
@@ -40,8 +41,11 @@ class ChangingRings:
         pending = (partial(table.merge, rows, batch) for table, rows in updates.items() if not table.has_batch(batch))
         concurrently(self.rings.spark, *pending)
 
+        # A link whose ends are not in one ring yet was never stored, so removing it breaks nothing.
+        removed = decided.where("NOT active").select("src", "dst")
+        removed = materialize(Graph(self.rings.rings_of(link_ends(removed)), removed).triplets())
         self.rings.add_links(added)
-        self.rings.reassign(self._broken_off(link_ends(decided.where("NOT active"))), batch)
+        self.rings.reassign(self._broken_off(link_ends(removed.where("src_ring = dst_ring"))), batch)
         for table in updates:
             table.tidy()
 

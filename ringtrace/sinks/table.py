@@ -100,7 +100,8 @@ class KeyedTable:
         deleted = "deleted" if "deleted" in rows.columns else "false AS deleted"
         rows = rows.selectExpr(*self._columns, deleted, f"{write_no}L AS write_no")
         added = Buckets(self._locality, marker["buckets"]).append(rows, f"{self.path}/data/{marker['folder']}")
-        marker |= {"writes": [*marker["writes"], write_no], "rows": marker["rows"] + added}
+        if added:
+            marker |= {"writes": [*marker["writes"], write_no], "rows": marker["rows"] + added}
         self._markers.publish(version, marker if batch is None else marker | {"batch": batch})
         self._own_folders += made
 

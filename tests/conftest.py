@@ -102,5 +102,5 @@ def share_read(spark, monkeypatch) -> Iterator[Callable[[Path, Callable], float]
         assert any(counts)
         return sum(counts) / stored
 
-    with settings(spark, {TABLE_BUCKETS: "128"}):
+    with settings(spark, {TABLE_BUCKETS: "256"}):
         yield measure
