@@ -107,15 +107,15 @@ def split_hot_keys(table: Saved, key: str, limit: int) -> tuple[DataFrame, Saved
     return table.rows.withColumn("part", F.lit(0)), None
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, key: str, longest_side: float = math.inf) -> DataFrame:
     """A many-to-many inner join, for results that consist of the pairs themselves.
 
     A key with many rows on both sides is small to shuffle but large to emit, which adaptive execution
-    cannot see. Such a key's pairs are cut into square tiles of one task's budget, spread over all tasks.
-    Both sides are read twice, so pass materialized tables of distinct rows.
+    cannot see. Such a key's pairs are cut into square tiles of one task's budget, or of ``longest_side`` rows a side,
+    spread over all tasks. Both sides are read twice, so pass materialized tables of distinct rows.
     """
     spark = left.sparkSession
-    side = math.isqrt(rows_per_task(spark))
+    side = min(math.isqrt(rows_per_task(spark)), longest_side)
     grids = (
         left.selectExpr(key, "true AS on_left")
         .union(right.selectExpr(key, "false AS on_left"))
