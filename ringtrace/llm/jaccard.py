@@ -23,6 +23,8 @@ from ringtrace.plans.skew import skew_join, tiled_join, top_per_group
 _FRAGMENT_BITS = 2
 # How many times more holders of a shingle are compared with the others in each further pass.
 _WIDENING = 32
+# The holders of a common shingle are dealt to tasks about this many at a time.
+_TILE_SIDE = 100
 
 
 class JaccardJoin:
@@ -121,7 +123,7 @@ class JaccardJoin:
         """The distinct ``(src, dst, sizes)`` of unconnected sets that share an entry within each other's reach."""
         columns = ["set_id", "size", "reach", "component"]
         others = entries.selectExpr("shingle", *(f"{name} AS other_{name}" for name in columns))
-        met = tiled_join(leaders.select("shingle", *columns), others, "shingle")
+        met = tiled_join(leaders.select("shingle", *columns), others, "shingle", _TILE_SIDE)
         met = met.where("component <> other_component AND size <= other_reach AND other_size <= reach")
         ends = "least(set_id, other_set_id) AS src", "greatest(set_id, other_set_id) AS dst"
         return met.selectExpr(*ends, "size + other_size AS sizes").distinct()
