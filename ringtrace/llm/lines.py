@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.llm.batches import per_partition, per_row, rows_of, utf8
-from ringtrace.llm.rows import identity, key_lookup
+from ringtrace.llm.rows import carried, identity, key_lookup, unpacked
 from ringtrace.plans.scratch import Saved, materialize, save
 from ringtrace.plans.settings import tasks_for
-from ringtrace.plans.skew import skew_join, with_totals
+from ringtrace.plans.skew import skew_join, top_per_group, with_totals
 
 _HAS_CONTENT = r"RLIKE '\\S'"
 _GAP = np.uint64(0x110001)
@@ -72,7 +72,12 @@ class _Bound:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = 1, min_chars: int = 0, max_word_edits: int = 0, min_words: int = 5
+    docs: DataFrame,
+    max_edits: int = 1,
+    min_chars: int = 0,
+    max_word_edits: int = 0,
+    min_words: int = 5,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """``(doc_id, text, n_lines, n_removed)``: each text without the lines that equal or are near an earlier line.
 
@@ -85,6 +90,8 @@ def drop_repeated_lines(
     Blank lines always stay. A null text stays null, and like an empty one has no lines. Rows that repeat both id and
     text give one row; different texts of one id are ordered by their hashes. With k edits, a line of n characters or
     words that may have a neighbour costs about (2n)^k / k! keys.
+
+    The columns ``carry`` come first in the result. Repeated rows give the values of one of them, the same in every run.
     """
     if min(max_edits, max_word_edits) < 0:
         raise ValueError("max_edits and max_word_edits must not be negative")
@@ -105,7 +112,10 @@ def drop_repeated_lines(
         places = _places_with_shared_segment(firsts)
         suspects = _lines_at(texts, places).join(key_lookup(places), "place")
         staying = staying.join(key_lookup(save(_near_an_earlier_line(suspects, bounds))), "place", "anti")
-    return _rebuild(texts, staying)
+    if not carry:
+        return _rebuild(texts, staying)
+    rebuilt = _rebuild(docs.select(identity(), "text", carried(carry)), staying)
+    return unpacked(rebuilt, "doc_id", "text", "n_lines", "n_removed")
 
 
 def _split_words() -> Column:
@@ -193,10 +203,13 @@ def _rebuild(texts: DataFrame, staying: DataFrame) -> DataFrame:
     numbers = _numbers_by_text(staying)
     # Storing a key makes its fields nullable. With one type on both sides, the texts are shuffled once for both steps.
     keyed = texts.withColumn("identity", F.col("identity").cast(numbers.schema["identity"].dataType))
-    joined = keyed.dropDuplicates(["identity"]).join(numbers, "identity", "left")
-    split = joined.selectExpr("identity", "numbers", r"if(text = '', array(), split(text, '\n')) AS lines")
+    carry = texts.drop("identity", "text").columns
+    once = top_per_group(keyed, "identity", [F.to_json("row")], 1) if carry else keyed.dropDuplicates(["identity"])
+    joined = once.join(numbers, "identity", "left")
+    split = joined.selectExpr("*", r"if(text = '', array(), split(text, '\n')) AS lines")
     blanks = f"array_compact(transform(lines, (line, number) -> if(line {_HAS_CONTENT}, NULL, number)))"
     return split.withColumn("numbers", F.expr(f"sort_array(concat(coalesce(numbers, array()), {blanks}))")).selectExpr(
+        *carry,
         "identity.doc_id",
         r"array_join(transform(numbers, number -> lines[number]), '\n') AS text",
         "coalesce(array_size(lines), 0L) AS n_lines",

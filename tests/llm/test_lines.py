@@ -121,6 +121,14 @@ def test_odd_rows_have_defined_results(documents, cluttered):
     assert drop_repeated_lines(documents([])).isEmpty()
 
 
+def test_chosen_columns_are_carried_and_repeated_rows_give_one_set_of_them(frame, cluttered):
+    rows = [(1, "same", "web"), (1, "same", "books"), (2, "same\nown line", None)]
+    docs = cluttered(frame(rows, "doc_id bigint, text string, source string"))
+    found = drop_repeated_lines(docs, max_edits=0, carry=("source", "a.b", "text", "tags"))
+    assert found.columns == ["source", "a.b", "tags", "doc_id", "text", "n_lines", "n_removed"]
+    assert bag(found.drop("tags")) == {("books", "a.b", 1, "same", 1, 0): 1, (None, "a.b", 2, "own line", 2, 1): 1}
+
+
 def test_a_repeated_row_is_not_earlier_than_itself(documents):
     rows = [(1, "page 1 of 9")] * 3 + [(2, "page 2 of 9")] * 2
     assert keyed(drop_repeated_lines(documents(rows))) == {1: ("page 1 of 9", 1, 0), 2: ("", 1, 1)}
