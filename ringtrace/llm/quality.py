@@ -113,9 +113,15 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, training_docs: int = 10_000
+    docs: DataFrame,
+    labellers: Sequence[Labeller] = LABELLERS,
+    training_docs: int = 10_000,
+    training_bytes: int = 64 << 20,
 ) -> QualityModel:
-    """Fit the label model on the votes of all documents, and the scorer on at most ``training_docs`` of them."""
+    """Fit the label model on the votes of all documents, and the scorer on at most ``training_docs`` of them.
+
+    That sample is of whole texts, and ends with the one that takes it to ``training_bytes``, so it fits the driver.
+    """
     if not 0 < len(labellers) <= MOST_LABELLERS:
         raise ValueError(f"give between 1 and {MOST_LABELLERS} labellers")
     spark = docs.sparkSession
@@ -134,7 +140,9 @@ def train_quality_model(
     counts = patterns["count"].to_numpy()
     labels = LabelModel.fit(matrix(patterns), counts)
 
-    sample = use_all_cores(materialize(bounded_sample(texts, int(counts.sum()), training_docs, F.col("draw"))))
+    drawn = bounded_sample(texts, int(counts.sum()), training_docs, F.col("draw"))
+    before = F.expr("sum(length(text)) OVER (ORDER BY draw ROWS UNBOUNDED PRECEDING) - length(text)")
+    sample = use_all_cores(materialize(drawn.withColumn("before", before).where(F.col("before") < training_bytes)))
     features = per_row(spark, hashed_features, HASHED_FEATURES)("text").alias("features")
     examples = with_votes(sample).select(F.xxhash64("text").alias("hash"), "votes", features).toArrow().sort_by("hash")
     return QualityModel(labels, *_fit_scorer(examples["features"].combine_chunks(), labels.posterior(matrix(examples))))
