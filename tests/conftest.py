@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -22,6 +23,8 @@ from tests.tangled_rows import tangled_rows
 def spark() -> SparkSession:
     # Tests run thousands of tiny queries, so a quick start matters more than peak speed.
     quick_jvm = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+    # Without its native library, Hadoop starts a process for every file and folder that it makes.
+    quick_jvm += " -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
     session = build_session(
         "ringtrace-tests",
         {
@@ -32,6 +35,8 @@ def spark() -> SparkSession:
             "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": quick_jvm,
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
