@@ -20,7 +20,7 @@ from ringtrace.operators.labels import Labelling, smallest_within
 from ringtrace.operators.views import edge_table, from_users, node_table, user_attribute_pairs
 from ringtrace.plans.concurrency import meanwhile
 from ringtrace.plans.skew import skew_join
-from ringtrace.sinks.graph_store import GraphStore, load_graph
+from ringtrace.sinks.graph_store import EDGE_KEY, GraphStore, load_graph
 from ringtrace.sinks.quarantine import quarantine
 from ringtrace.sinks.text import write_delimited, write_tuples
 from ringtrace.sources.link_files import LinkLines
@@ -44,8 +44,11 @@ def load_graph_store(
     spark: SparkSession, input_path: str, store: GraphStore, quarantine_path: str, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
     """Merge every user, the ids linked to them in either direction, and those links into a graph store."""
+    no_pairs = spark.range(0).select(*(F.lit("").alias(name) for name in EDGE_KEY))
     with _delivered_links(spark, input_path, quarantine_path) as links:
-        pairs = user_attribute_pairs(_with_reverses(_ring_triplets(links, max_rounds)))
+        # An empty load lets Spark start the writer's Python workers while the rings are being found.
+        with meanwhile(spark, lambda: load_graph(no_pairs, store)):
+            pairs = user_attribute_pairs(_with_reverses(_ring_triplets(links, max_rounds)))
         load_graph(pairs, store)
     return pairs
 
