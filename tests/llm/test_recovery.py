@@ -7,7 +7,14 @@ from tests.support import bag, losing_workers
 
 @pytest.mark.parametrize(
     "job",
-    [corpus_pipeline.run, queries.exact_copies, queries.documents_without_repeated_lines, queries.embedding_neighbours],
+    [
+        corpus_pipeline.run,
+        queries.exact_copies,
+        queries.documents_without_repeated_lines,
+        queries.embedding_neighbours,
+        queries.token_alignment,
+        queries.similar_documents,
+    ],
 )
 def test_lost_workers_change_no_result(spark, data_root, job):
     folder = str(data_root / "sf0.001")
