@@ -16,7 +16,7 @@ def cut_vertices(edges: DataFrame, members: DataFrame) -> DataFrame:
     """``(id, pieces, largest_piece)`` for each vertex whose removal separates members from each other.
 
     ``pieces`` counts the remaining pieces that hold a member, and ``largest_piece`` the most members in
-    one. ``members`` is ``(id, component)``.
+    one. ``members`` is ``(id, component)``, with the id's connected component.
 
     Each component hangs from a breadth-first tree. A vertex stands for the tree edge to its parent, and tree edges on a
     common cycle form a *block*. Removing a vertex cuts off its children block by block, except for its own block.
