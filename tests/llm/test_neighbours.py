@@ -8,6 +8,7 @@ import pytest
 from ringtrace.llm import queries
 from ringtrace.llm.kmeans_tree import KMeansTree
 from ringtrace.llm.neighbours import build_index, calibrate, nearest_neighbours, search
+from ringtrace.plans.scratch import materialize
 from tests.support import tuples
 
 
@@ -66,7 +67,7 @@ def test_the_tree_grows_with_the_table_so_that_queries_score_a_smaller_share_of_
     shares = []
     for count in (2000, 20_000):
         vectors = np.random.default_rng(2).normal(size=(count, 12))
-        rows = table(enumerate(vectors.tolist()))
+        rows = materialize(table(enumerate(vectors.tolist())))
         index = build_index(rows, leaf_size=16, sample_size=2000)
         visits = calibrate(index, rows.where("vec_id >= 100"), 10).leaf_visits
         assert index.leaf_rows.sum() == count and index.leaf_rows.max() <= 32
