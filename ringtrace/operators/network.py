@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,11 @@ from pyspark.sql.types import DataType, StructType
 from ringtrace.operators.adjacency import Adjacency
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.links import orient
+from ringtrace.operators.reducers import Aggregate
 from ringtrace.plans.scratch import Saved, save
 from ringtrace.plans.settings import rows_per_task
 from ringtrace.plans.skew import split_hot_keys
 
-Aggregate = Callable[[Column], Column]
-
 _STATE_COLUMNS = {"id", "value", "previous", "outbox", "idle", "is_own", "part", "lane"}
 
 

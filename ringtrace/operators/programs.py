@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.operators.graph import Graph
-from ringtrace.operators.network import Aggregate, Network
-from ringtrace.operators.reducers import Reducer
+from ringtrace.operators.links import orient
+from ringtrace.operators.network import Network
+from ringtrace.operators.reducers import Aggregate, PythonAggregate, Reducer, as_aggregate
 from ringtrace.operators.rounds import Outcome, run_rounds
 from ringtrace.plans.progress import Progress
+from ringtrace.plans.settings import rows_per_task
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,8 @@ class GraphProgram:
 
     ``start`` is a vertex's first value, an expression over the vertex columns.
     ``message(value, round_no)`` is what a vertex sends along an edge; it may use edge columns. Null is silence.
-    ``combine(message)`` folds a vertex's messages: built-in aggregates, or a ``Reducer`` with a rule for two messages.
+    ``combine(message)`` folds a vertex's messages: built-in aggregates, a ``Reducer`` with a rule for two messages, or
+    an aggregating ``pandas_udf`` or ``arrow_udf``, which runs as a ``PythonAggregate``.
     ``update(value, combined, round_no)`` is the next value of a vertex that got any message.
 
     In each round all vertices send. For rules such as minimum and maximum, where a repeated message has no
@@ -59,16 +62,16 @@ def run_program(
     """
     start = graph.vertices.select("id", program.start.alias("value")).selectExpr("*", "value AS previous")
     value, combined, received = F.col("value"), F.col("combined"), F.col("received")
-    sends = "idle = 0" if program.only_changes_send else "true"
+    sends, combine = "idle = 0" if program.only_changes_send else "true", as_aggregate(program.combine)
     if progress:
         progress.claim(start, graph.edges, direction=direction, sends=sends)
 
-    with Network(graph, direction, parallelism, in_lanes=isinstance(program.combine, Reducer)) as network:
+    with _network_for(combine, graph, direction, parallelism) as network:
 
         def step(state: DataFrame, round_no: int) -> DataFrame:
             message = program.message(value, round_no)
             updated = F.when(received, program.update(value, combined, round_no)).otherwise(value)
-            inbox = network.exchange(state, round_no, sends, message, program.combine, ["value"])
+            inbox = network.exchange(state, round_no, sends, message, combine, ["value"])
             return inbox.withColumn("updated", updated).selectExpr(
                 "id", "updated AS value", "value AS previous", "if(updated <=> value, idle + 1, 0) AS idle"
             )
@@ -79,6 +82,20 @@ def run_program(
         return run_rounds(start, step, max_rounds, rounds_per_save=1, progress=progress)
 
 
+def _network_for(combine: Aggregate, graph: Graph, direction: str, parallelism: int | None) -> Network:
+    """A layout in which ``combine`` never has to hold more values than a task can."""
+    is_python = isinstance(combine, PythonAggregate)
+    if is_python and not combine.in_parts:
+        inboxes = orient(graph.edges, direction).groupBy("dst").count()
+        if hub := inboxes.where(F.col("count") > rows_per_task(inboxes.sparkSession)).first():
+            raise ValueError(
+                f"{hub['count']} edges lead to {hub['dst']!r}, too many for an aggregate that needs all its values at"
+                " once; use a Reducer, or a PythonAggregate with in_parts"
+            )
+    in_lanes = combine.in_parts if is_python else isinstance(combine, Reducer)
+    return Network(graph, direction, parallelism, in_lanes)
+
+
 def scatter_gather(
     graph: Graph,
     scatter: Callable[[Column], Column],
@@ -140,10 +157,11 @@ def vertex_centric(
     value, combined, received = F.col("value"), F.col("combined"), F.col("received")
     first_value, first_outbox = compute(value, F.lit(None), 1)
     start = graph.vertices.select("id", first_value.alias("value"), first_outbox.alias("outbox"))
+    combine = as_aggregate(combine)
     if progress:
         progress.claim(start, graph.edges)
 
-    with Network(graph, "out", parallelism, in_lanes=isinstance(combine, Reducer)) as network:
+    with _network_for(combine, graph, "out", parallelism) as network:
 
         def step(state: DataFrame, round_no: int) -> DataFrame:
             new_value, outbox = compute(value, combined, round_no + 1)

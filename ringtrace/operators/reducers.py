@@ -1,12 +1,17 @@
-"""Aggregates that the caller writes as a rule for two values, evaluated inside the JVM."""
+"""Aggregates that the caller writes: as a rule for two values, evaluated inside the JVM, or in pandas or Arrow."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.functions import ArrowUDFType, PandasUDFType
+from pyspark.sql.pandas.types import to_arrow_type
+
+Aggregate = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -30,6 +35,48 @@ class Reducer:
         return F.when(value.isNull(), combined).otherwise(self.merge(value, combined))
 
 
+@dataclass(frozen=True)
+class PythonAggregate:
+    """An aggregating ``pandas_udf`` or ``arrow_udf``, in a form that Spark accepts beside built-in aggregates.
+
+    The function gets a group's non-null values in no fixed order. It is not called if there are none, which gives null.
+    Set ``in_parts`` if it may be applied to parts of the values and then to their results, as a sum or a greatest
+    common divisor may. A hub's messages are then folded in lanes, like those of a ``Reducer``. A median needs them all
+    at once, so without ``in_parts`` a program refuses a graph in which an inbox could outgrow a task.
+    """
+
+    udf: Aggregate
+    in_parts: bool = False
+
+    def __post_init__(self) -> None:
+        if not _is_python_aggregate(self.udf):
+            raise TypeError("expected a pandas_udf or an arrow_udf that turns many values into one")
+
+    def __call__(self, value: Column) -> Column:
+        function, kind = self.udf.func, to_arrow_type(self.udf.returnType)
+        takes_pandas = self.udf.evalType == PandasUDFType.GROUPED_AGG
+
+        def fold(values: pa.Array) -> object:
+            result = function(values.to_pandas() if takes_pandas else values)
+            return result.as_py() if isinstance(result, pa.Scalar) else result
+
+        def fold_each(groups: pa.Array) -> pa.Array:
+            results = [fold(group.values) if len(group) else None for group in groups]
+            return pa.array(results, kind, from_pandas=takes_pandas)
+
+        fold_each.__name__ = self.udf.__name__
+        return F.arrow_udf(fold_each, self.udf.returnType)(F.collect_list(value))
+
+
+def _is_python_aggregate(combine: Aggregate) -> bool:
+    return getattr(combine, "evalType", None) in (PandasUDFType.GROUPED_AGG, ArrowUDFType.GROUPED_AGG)
+
+
+def as_aggregate(combine: Aggregate) -> Aggregate:
+    """Any kind of aggregate, ready to stand in one ``agg`` with built-in ones."""
+    return PythonAggregate(combine) if _is_python_aggregate(combine) else combine
+
+
 def best_per_key(limit: int, key: str) -> Reducer:
     """Merges lists of structs into a sorted one: the smallest entry of each ``key``, up to ``limit`` of them."""
 
