@@ -6,7 +6,7 @@ rest, so what a late round shuffles follows the few that still change and their
 
 All programs take two settings that never change their result. ``parallelism`` is the number of partitions of a round.
 With ``progress``, a run that was stopped continues from its last saved round. That folder is refused for another graph,
-other start values or another direction; the caller must keep to the same rules.
+other start values, another direction, or rules that differ in the first two rounds.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from ringtrace.operators.links import orient
 from ringtrace.operators.network import Network
 from ringtrace.operators.reducers import Aggregate, PythonAggregate, Reducer, as_aggregate
 from ringtrace.operators.rounds import Outcome, run_rounds
-from ringtrace.plans.progress import Progress
+from ringtrace.plans.progress import Progress, signature
 from ringtrace.plans.settings import rows_per_task
 
 
@@ -63,14 +63,19 @@ def run_program(
     start = graph.vertices.select("id", program.start.alias("value")).selectExpr("*", "value AS previous")
     value, combined, received = F.col("value"), F.col("combined"), F.col("received")
     sends, combine = "idle = 0" if program.only_changes_send else "true", as_aggregate(program.combine)
+
+    def rules(round_no: int) -> tuple[Column, Column]:
+        updated = F.when(received, program.update(value, combined, round_no)).otherwise(value)
+        return program.message(value, round_no), updated
+
     if progress:
-        progress.claim(start, graph.edges, direction=direction, sends=sends)
+        known_by = signature(combine(combined), *rules(1), *rules(2))
+        progress.claim(start, graph.edges, direction=direction, sends=sends, rules=known_by)
 
     with _network_for(combine, graph, direction, parallelism) as network:
 
         def step(state: DataFrame, round_no: int) -> DataFrame:
-            message = program.message(value, round_no)
-            updated = F.when(received, program.update(value, combined, round_no)).otherwise(value)
+            message, updated = rules(round_no)
             inbox = network.exchange(state, round_no, sends, message, combine, ["value"])
             return inbox.withColumn("updated", updated).selectExpr(
                 "id", "updated AS value", "value AS previous", "if(updated <=> value, idle + 1, 0) AS idle"
@@ -159,7 +164,8 @@ def vertex_centric(
     start = graph.vertices.select("id", first_value.alias("value"), first_outbox.alias("outbox"))
     combine = as_aggregate(combine)
     if progress:
-        progress.claim(start, graph.edges)
+        known_by = signature(combine(combined), *compute(value, combined, 2), *compute(value, combined, 3))
+        progress.claim(start, graph.edges, rules=known_by)
 
     with _network_for(combine, graph, "out", parallelism) as network:
 

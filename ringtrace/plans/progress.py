@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from ringtrace.plans.files import Folder, TemporaryFolder
 from ringtrace.plans.scratch import Saved, write_measured
 
+# What differs from run to run outside quoted texts: the numbers of lambda variables, expressions and JVM objects.
+_SERIAL_NAMES = re.compile(r"(?P<text>'(?:[^'\\]|\\.)*')|\b[xyz]_\d+\b|#\d+|@[0-9a-f]+\b")
+
 
 class Stopped(Exception):
     """The job was asked to stop. Its progress is saved, and nothing has been published."""
 
 
 class ForeignProgressError(ValueError):
-    """The progress folder belongs to a run on other input, or with other settings."""
+    """The progress folder belongs to a run on other input, or with other rules or settings."""
 
 
 def checksum(rows: DataFrame) -> str:
@@ -25,6 +30,17 @@ def checksum(rows: DataFrame) -> str:
     return rows.selectExpr(f"md5(concat_ws(' ', count(1), {total}))").first()[0]
 
 
+def signature(*rules: Column) -> str:
+    """A short text that tells column expressions apart, and is the same in every process.
+
+    A Python function counts by its name only.
+    """
+    places: dict[str, int] = {}
+    spelt = "\n".join(repr(rule).removeprefix("Column<'").removesuffix("'>") for rule in rules)
+    renumbered = _SERIAL_NAMES.sub(lambda name: name["text"] or f"#{places.setdefault(name[0], len(places))}", spelt)
+    return hashlib.sha256(renumbered.encode()).hexdigest()
+
+
 class Progress:
     """Numbered steps and their tables. A table counts only once a receipt names it, so a torn one is never read.
 
@@ -58,12 +74,15 @@ class Progress:
         receipt = {role: {"folder": table.folder.name, "totals": table.totals} for role, table in tables.items()}
         self._folder.publish_json(f"step-{step}.json", receipt)
 
-    def recall(self, step: int) -> dict[str, Saved]:
-        """The tables of a recorded step. An earlier run may have made them, so discarding them removes nothing."""
-        tables = {}
-        for role, entry in self._folder.read_json(f"step-{step}.json").items():
-            folder = Folder(self._spark, f"{self._folder.path}/{entry['folder']}")
-            tables[role] = Saved(self._spark.read.parquet(folder.path), entry["totals"], folder)
+    def recall(self, step: int, *roles: str) -> dict[str, Saved]:
+        """The tables of a recorded step, or only those of the given ``roles``.
+
+        An earlier run may have made them, so discarding them removes nothing.
+        """
+        tables, receipt = {}, self._folder.read_json(f"step-{step}.json")
+        for role in roles or receipt:
+            folder = Folder(self._spark, f"{self._folder.path}/{receipt[role]['folder']}")
+            tables[role] = Saved(self._spark.read.parquet(folder.path), receipt[role]["totals"], folder)
         return tables
 
     def stop_if_asked(self, step: int) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.programs import GraphProgram, gather_sum_apply, run_program, scatter_gather, vertex_centric
 from ringtrace.operators.reducers import PythonAggregate
+from ringtrace.plans.progress import signature
 from ringtrace.plans.settings import ROWS_PER_TASK
 from tests import brute
 from tests.support import NUMERIC_EDGES, keyed, settings
@@ -80,6 +81,10 @@ def test_an_arrow_aggregate_combines_supersteps_and_is_spared_silence(frame):
     assert keyed(vertex_centric(graph, compute, first_in_order).rows) == {1: "b", 2: "b", 3: "b", 4: None, 5: "a"}
 
 
+def test_saved_progress_recognises_an_aggregate_that_is_built_anew(median):
+    assert len({signature(PythonAggregate(median)(F.col("value"))) for _ in range(2)}) == 1
+
+
 def test_only_aggregating_functions_are_accepted(spark):
     with pytest.raises(TypeError):
         PythonAggregate(F.udf(abs))

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 
 import pytest
@@ -12,9 +13,9 @@ from ringtrace.analytics.exposure import nearest_fraud_users
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.labels import label_rounds, smallest_value
 from ringtrace.operators.programs import gather_sum_apply, run_program, scatter_gather, vertex_centric
-from ringtrace.operators.reducers import Reducer
+from ringtrace.operators.reducers import Reducer, best_per_key
 from ringtrace.operators.temporal import component_history
-from ringtrace.plans.progress import ForeignProgressError, Progress, Stopped
+from ringtrace.plans.progress import ForeignProgressError, Progress, Stopped, signature
 from ringtrace.plans.settings import ROWS_PER_TASK
 from tests import brute
 from tests.support import NUMERIC_EDGES, keyed, settings, tuples
@@ -118,3 +119,25 @@ def test_progress_keeps_one_state_and_is_refused_for_another_run(spark, frame, s
     for run in ((other, 7, "all"), (star_behind_a_chain, 7, "in"), (star_behind_a_chain, 2, "all")):
         with pytest.raises(ForeignProgressError):
             label_rounds(*run, progress)
+
+
+def test_progress_is_refused_for_other_rules_but_not_for_the_same_ones_built_anew(spark, frame, tmp_path):
+    def run(program):
+        return run_program(graph, program, "all", max_rounds=2, progress=Progress(spark, str(tmp_path)))
+
+    graph = Graph.from_links(frame([(12, 18), (18, 27)], NUMERIC_EDGES))
+    program = replace(smallest_value(F.col("id")), combine=Reducer(gcd), update=Reducer(gcd).update)
+    for _ in range(2):
+        assert keyed(run(program).rows.select("id", "value")) == {12: 3, 18: 3, 27: 3}
+    for changed in ({"combine": F.min}, {"message": lambda value, n: value * n}, {"update": lambda _, got, __: got}):
+        with pytest.raises(ForeignProgressError):
+            run(replace(program, **changed))
+
+
+def test_a_signature_tells_limits_texts_and_the_order_of_variables_apart(spark):
+    def signatures():
+        rules = [best_per_key(limit, "key")(F.col("list")) for limit in (2, 3)] + [F.lit("x_1"), F.lit("x_2")]
+        rules += [F.zip_with("a", "b", lambda a, b: a - b), F.zip_with("a", "b", lambda a, b: b - a)]
+        return list(map(signature, rules))
+
+    assert signatures() == signatures() and len(set(signatures())) == 6
