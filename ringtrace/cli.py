@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringtrace.analytics.fraud import known_rings
 from ringtrace.jobs import exports, rings
+from ringtrace.jobs.change_log import settle_with_log
 from ringtrace.jobs.numeric import ITERATIONS, label_components
 from ringtrace.jobs.release import publish_release
 from ringtrace.jobs.words import write_word_counts
@@ -19,7 +20,7 @@ from ringtrace.maintenance.link_table import LinkTable
 from ringtrace.maintenance.resume import build_rings
 from ringtrace.maintenance.ring_table import RingTable
 from ringtrace.operators.links import usable_links
-from ringtrace.plans.progress import Stopped
+from ringtrace.plans.progress import Progress, Stopped
 from ringtrace.plans.scratch import scratch_path
 from ringtrace.queries import catalog
 from ringtrace.session import build_session
@@ -129,6 +130,12 @@ def _build_rings(spark: SparkSession, args: Arguments) -> None:
     build_rings(rows, args.progress, RingTable(spark, args.table), _out_of_time(args))
 
 
+def _log_changes(spark: SparkSession, args: Arguments) -> None:
+    """Settle the ring labels of a Parquet link table, and log every change; a rerun continues from its progress."""
+    progress = Progress(spark, args.progress, _out_of_time(args))
+    settle_with_log(usable_links(_link_rows(spark, args.links)), args.output, args.max_rounds, progress)
+
+
 def _merge_delivery(spark: SparkSession, args: Arguments) -> None:
     """Merge link files into a link table and, with --rings, into a ring table."""
     delivery = LinkLines.read(spark, args.input)
@@ -181,7 +188,8 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--single-file", action="store_true")
     load = command(_load_store, "input", "store", "quarantine")
     load.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
-    for options in (export, load, command(_list, "input", "output", listing=list(_LISTINGS))):
+    log = command(_log_changes, "links", "progress", "output")
+    for options in (export, load, log, command(_list, "input", "output", listing=list(_LISTINGS))):
         options.add_argument("--max-rounds", type=int, default=rings.MAX_ROUNDS)
 
     numeric = command(_components, "vertices", "edges")
@@ -196,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     tables = command(_export_tables, "links", "output")
     tables.add_argument("--add-reverses", action="store_true")
     tables.add_argument("--separate-sides", action="store_true")
-    for options in (command(_release, "input", "output"), command(_build_rings, "links", "progress", "table")):
+    for options in (log, command(_release, "input", "output"), command(_build_rings, "links", "progress", "table")):
         options.add_argument("--stop-after-minutes", type=float, default=float("inf"))
     command(_merge_delivery, "input", "table").add_argument("--rings")
 

@@ -174,6 +174,15 @@ def test_a_ring_table_is_built_in_two_runs_and_then_takes_a_delivery(spark, run,
     assert stored == dict.fromkeys(["0:card", "a:card", "b:user", "c:user"], "0:card")
 
 
+def test_a_change_log_is_finished_by_a_second_run(spark, run, link_table, tmp_path):
+    log = ("log-changes", link_table, tmp_path / "progress", tmp_path / "out")
+    assert run(*log, "--stop-after-minutes", 0) == cli.STOPPED_EARLY and not (tmp_path / "out").exists()
+    assert run(*log) == 0
+    changes, labels = (spark.read.parquet(str(tmp_path / "out" / name)) for name in ("changes", "labels"))
+    assert keyed(changes.groupBy("round_no").count()) == {1: 2, 2: 1}
+    assert keyed(labels) == dict.fromkeys(["a:card", "b:user", "c:user"], "a:card")
+
+
 def test_a_stream_catches_up_from_the_command_line(spark, run, link_file, tmp_path):
     run("stream", "link-files", tmp_path / "in", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out" / "quarantine")).count() == 3
