@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ringtrace.llm.batches import per_task, utf8
 from ringtrace.llm.galloping import Matches, intersect
-from ringtrace.llm.rows import carried, key_lookup, unpacked
+from ringtrace.llm.rows import carried, join_by_frequency, unpacked
 from ringtrace.llm.token_models import Encoders, TokenModel, Tokens, joined
 from ringtrace.plans.scratch import materialize, save
 
@@ -77,7 +77,8 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     others = carried([name for name in aligned.columns if name != "id_pairs"])
     # Once written, the serial number tells identical rows apart, also when tasks are retried.
     rows = materialize(aligned.select(others, "id_pairs", F.monotonically_increasing_id().alias("serial")))
-    counted = rows.select("serial", _each_pair()).join(key_lookup(save(count_id_pairs(rows))), ["a_id", "b_id"])
+    counts = save(count_id_pairs(rows))
+    counted = join_by_frequency(rows.select("serial", _each_pair()), counts, ["a_id", "b_id"], "n_documents")
     totals = counted.groupBy("serial").agg(
         F.expr("sum(if(is_best, n_links, 0)) AS n_best"), F.expr("sum(n_links * n_documents) AS count_sum")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,26 @@ def key_lookup(keys: Saved) -> DataFrame:
     return F.broadcast(keys.rows) if keys.count * _KEY_ROW_BYTES <= BROADCAST_BYTES else keys.rows
 
 
+def join_by_frequency(rows: DataFrame, table: Saved, keys: Sequence[str], frequency: str) -> DataFrame:
+    """Join ``rows`` to a table of a few fixed-width columns, whose column ``frequency`` says how often they hold a key.
+
+    The commonest keys are broadcast, as many as the limit allows, and only the rows with other keys are shuffled. So no
+    hot key meets in one task, and the shuffle grows gradually once the table outgrows the limit. That reads ``rows`` a
+    second time.
+    """
+    room = BROADCAST_BYTES // _KEY_ROW_BYTES
+    if table.count <= room:
+        return rows.join(F.broadcast(table.rows), list(keys))
+    # Frequencies of equally many bits form a class, so there are at most 64 classes.
+    bits = F.length(F.bin(frequency))
+    classes = sorted(table.rows.groupBy(bits).count().collect(), reverse=True)
+    filled = accumulate(size for _, size in classes)
+    is_common = bits > next((width for (width, _), size in zip(classes, filled) if size > room), 0)
+    common = F.broadcast(table.rows.where(is_common))
+    others = rows.join(common, list(keys), "anti").join(table.rows.where(~is_common), list(keys))
+    return rows.join(common, list(keys)).unionByName(others)
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but follows from the columns, so that a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
