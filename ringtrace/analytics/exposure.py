@@ -10,7 +10,7 @@ from ringtrace.functions.ids import id_type, is_user
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.links import link_ends, simple_edges
 from ringtrace.operators.network import Network
-from ringtrace.operators.paths import nearest_sources
+from ringtrace.operators.paths import nearest_sources_with_leaves
 from ringtrace.operators.programs import GraphProgram, run_program
 from ringtrace.operators.reducers import best_per_key
 from ringtrace.operators.rounds import run_rounds
@@ -22,7 +22,7 @@ from ringtrace.plans.skew import skew_join
 
 
 def _routes_to_fraud(edges: DataFrame, reports: DataFrame) -> DataFrame:
-    return nearest_sources(edges, user_vertices(fraud_ids(reports)))
+    return nearest_sources_with_leaves(edges, user_vertices(fraud_ids(reports)))
 
 
 def fraud_hop_distance(links: DataFrame, reports: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.labels import smallest_value
+from ringtrace.operators.links import flag_recurring, link_ends
 from ringtrace.operators.network import Network
 from ringtrace.operators.programs import run_program
 from ringtrace.operators.waves import breadth_first
@@ -30,6 +31,23 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return waves.rows(edges.sparkSession).select("id", "distance", "step.*")
 
 
+def nearest_sources_with_leaves(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """The rows of ``nearest_sources``, for graphs in which most ``dst`` are leaves: they occur once, and are no source.
+
+    No route leads through a leaf, so the rounds run without them, and one join then adds the last step to each.
+    """
+    edges = edges.select(*(name for name in edges.columns if name in ("src", "dst", "cost")))
+    sources = materialize(sources.select("id"))
+    flagged = materialize(flag_recurring(edges, link_ends(edges).union(sources)))
+    leaves = flagged.where("NOT may_recur")
+    # A loop keeps a source in the graph even if it has only leaves.
+    loops = skew_join(leaves, sources.toDF("src"), "src", "semi").withColumn("dst", F.col("src")).distinct()
+    inner = nearest_sources(materialize(flagged.where("may_recur").union(loops).drop("may_recur")), sources)
+    last_step = f"distance + {'bigint(cost)' if 'cost' in edges.columns else 1}"
+    reached = skew_join(leaves, inner.selectExpr("id AS src", "distance", "source"), "src")
+    return inner.union(reached.selectExpr("dst", last_step, "source", "src"))
+
+
 def _cheapest_routes(edges: DataFrame, sources: DataFrame) -> DataFrame:
     def route(distance: Column, source: Column, via: Column) -> Column:
         return F.struct(distance.alias("distance"), source.alias("source"), via.alias("via"))

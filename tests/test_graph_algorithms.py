@@ -7,7 +7,7 @@ import pytest
 from ringtrace.operators.betweenness import member_betweenness
 from ringtrace.operators.cuts import cut_vertices
 from ringtrace.operators.graph import Graph
-from ringtrace.operators.paths import nearest_sources, source_paths
+from ringtrace.operators.paths import nearest_sources, nearest_sources_with_leaves, source_paths
 from ringtrace.operators.structure import core_numbers, strong_components, vertex_rank
 from tests import brute
 from tests.support import NUMERIC_EDGES, keyed, tuples
@@ -59,6 +59,17 @@ def test_shortest_paths_follow_edges_from_the_nearest_source(frame, either_size)
         assert all(far in around[near] for near, far in pairwise(path))
 
 
+@pytest.mark.parametrize("has_costs", [False, True], ids=["hops", "costs"])
+def test_leaves_get_their_routes_although_they_sit_out_the_rounds(frame, has_costs):
+    # -50 is a source with only leaves, -61 one at the end of a single edge, and -70 has no edge.
+    pairs, sources = [*EDGES, (-50, -51), (-50, -52), (-60, -61), (-60, -62)], [*sorted(COMPONENT)[::15], -50, -61]
+    costed = [(*pair, 1 + has_costs * (n % 5)) for n, pair in enumerate(pairs)]
+    edges = frame(costed, f"{NUMERIC_EDGES}, cost int") if has_costs else frame(pairs, NUMERIC_EDGES)
+    found = keyed(nearest_sources_with_leaves(edges, frame([(v,) for v in (*sources, -70)], "id bigint")))
+    assert {vertex: route[:2] for vertex, route in found.items()} == brute.nearest(costed, sources)
+    assert [found[vertex][2] for vertex in (-50, -51, -60, -62)] == [-50, -50, -61, -60]
+
+
 def text_graph(frame, members):
     edges = {(str(min(edge)), str(max(edge)), str(COMPONENT[edge[0]])) for edge in EDGES if edge[0] != edge[1]}
     return (
