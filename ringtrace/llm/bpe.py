@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +20,15 @@ from ringtrace.llm.rows import packed, unpacked
 # The pattern that cuts a text into pieces for the common vocabularies of 50,000 byte-level tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The working arrays take about thirty times the bytes of the texts or ids that they are made from.
+_BYTES_AT_A_TIME = 2 << 20
+
+
+def _in_portions(function: Callable[[pa.Array], pa.Array], values: pa.Array, sizes: np.ndarray) -> pa.Array:
+    """Apply ``function`` to a few megabytes of whole ``values`` at a time, given the ``sizes`` of these in bytes."""
+    cuts = np.flatnonzero(np.diff(sizes.cumsum() // _BYTES_AT_A_TIME)) + 1
+    return pa.concat_arrays([function(values[first:end]) for first, end in pairwise([0, *cuts, len(values)])])
+
 
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, lengths.cumsum()), pa.int32()), values.astype(np.int32))
@@ -45,7 +55,11 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, given as UTF-8 bytes. A piece that occurs many times is merged only once."""
+        """The ids of each text, given as UTF-8 bytes."""
+        return _in_portions(self._encode_texts, texts, pc.binary_length(texts).to_numpy())
+
+    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        """A piece that occurs many times in these texts is merged only once."""
         split = [
             pa.array(self._split.findall(text.decode(errors="replace"), concurrent=False), pa.binary())
             for text in texts.to_pylist()
@@ -73,6 +87,10 @@ class Vocabulary:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells; null for a null list, or one with a null or unknown id."""
+        sizes = ids.value_lengths().fill_null(0).to_numpy().astype(np.int64) * ids.type.value_type.byte_width
+        return _in_portions(self._decode_lists, ids, sizes)
+
+    def _decode_lists(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy()
         tokens = self._tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._tokens))))
         offsets = pa.array(np.append(0, ids.value_lengths().fill_null(0).to_numpy().cumsum()), pa.int32())

@@ -98,3 +98,12 @@ def test_the_query_gives_the_digests_of_ids_and_texts(spark, corpus_dir, given,
 
     expected = {doc["doc_id"]: summary(doc["text"]) for doc in given("documents")}
     assert keyed(queries.token_round_trip(spark, corpus_dir)) == expected
+
+
+def test_portions_of_a_batch_give_the_results_of_the_whole(vocabulary, monkeypatch):
+    texts = pa.array([b"", b"one text that is longer than a portion " * 9, b"", *(b"%d-th" % n for n in range(99))])
+    whole = vocabulary.encode(texts)
+    monkeypatch.setattr("ringtrace.llm.bpe._BYTES_AT_A_TIME", 64)
+    assert vocabulary.encode(texts) == whole and vocabulary.decode(whole) == texts
+    damaged = pa.concat_arrays([whole, pa.array([None, [-1]], whole.type), whole])
+    assert vocabulary.decode(damaged).to_pylist() == [*texts.to_pylist(), None, None, *texts.to_pylist()]
