@@ -1,30 +1,47 @@
-"""Parquet folders that are partitioned by the hash of a key, so that Spark reads only the buckets that a join needs."""
+"""Parquet folders that are laid out by a key, so that Spark reads only the parts that a join needs.
+
+Rows are partitioned by the key's hash, which serves dynamic partition pruning. Within a file they are sorted by the key
+and cut into small pages, which lets a pushed filter skip most of a bucket however large it has grown.
+"""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from ringtrace.plans.scratch import write_measured
-from ringtrace.plans.settings import defaults, table_buckets
+from ringtrace.plans.settings import defaults
 from ringtrace.plans.skew import rebalance, skew_join
 
 BUCKET = "key_bucket"
+MOST_PUSHED_KEYS = 256
+# By default, pages are tested only against the range of a list of more than ten keys.
+PUSH_EACH_KEY = {"spark.sql.parquet.pushdown.inFilterThreshold": str(MOST_PUSHED_KEYS)}
 
-_ROWS_PER_BUCKET = 4096
-# This many folders burden no file system, however few the session allows for its tables.
-_ALWAYS_AFFORDABLE = 256
-# Even a few rows are worth several tasks if they go to many files.
-_WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_WRITE_SETTINGS = {
+    # Even a few rows are worth several tasks if they go to many files.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "parquet.page.row.count.limit": "1024",
+}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def buckets_for(spark: SparkSession, rows: int) -> int:
-    """Enough buckets to keep each one small, so that finding a key costs the same in a table of any size."""
-    return max(1, min(math.ceil(rows / _ROWS_PER_BUCKET), max(table_buckets(spark), _ALWAYS_AFFORDABLE)))
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the ``rows`` that have a ``key`` of ``wanted``. This changes what a join reads, but not its result.
+
+    If ``wanted`` has at most ``MOST_PUSHED_KEYS`` rows, their keys become a filter that Spark pushes into the scan. That
+    is done for whole numbers and valid text, which are sure to stay the same as literals.
+    """
+    kind = rows.schema[key].dataType
+    if not isinstance(kind, IntegralType) and kind != StringType():
+        return rows
+    keys = [value for (value,) in wanted.select(F.col(key).cast(kind)).take(MOST_PUSHED_KEYS + 1)]
+    if len(keys) > MOST_PUSHED_KEYS or any("\N{REPLACEMENT CHARACTER}" in str(value) for value in keys):
+        return rows
+    return rows.where(F.col(key).isin(keys))
 
 
 @dataclass(frozen=True)
@@ -37,8 +54,9 @@ class Buckets:
     def append(self, rows: DataFrame, path: str) -> int:
         """Add the rows to a folder, and return their number. Several tasks write the bucket of a hot key."""
         placed = rows.withColumn(BUCKET, self._of(F.col(self.key)))
-        with defaults(rows.sparkSession, _WRITE_IN_PARALLEL):
-            return write_measured(rebalance(placed, BUCKET) if self.count > 1 else placed, path, BUCKET)["count"]
+        placed, order = (rebalance(placed, BUCKET), [BUCKET, self.key]) if self.count > 1 else (placed, [BUCKET])
+        with defaults(rows.sparkSession, _WRITE_SETTINGS):
+            return write_measured(placed, path, order)["count"]
 
     @staticmethod
     def scan(spark: SparkSession, schema: str, path: str) -> DataFrame:

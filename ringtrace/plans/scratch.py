@@ -97,17 +97,20 @@ class Saved:
             self.folder.remove()
 
 
-def write_measured(rows: DataFrame, path: str, append_by: str | None = None, **totals: Column) -> dict[str, Any]:
+def write_measured(rows: DataFrame, path: str, append_by: Sequence[str] = (), **totals: Column) -> dict[str, Any]:
     """Write a new Parquet table, and return its row count and ``totals`` without a second pass.
 
-    With ``append_by``, the rows are added to a table that is partitioned by this column.
+    With ``append_by``, the rows are added in that order to a table that is partitioned by the first of these columns.
     The table takes the place of the shuffles that led to it, so Spark frees their files as soon as it is written.
     """
     observation = Observation()
     measures = [F.expr("count(1) AS count"), *(total.alias(name) for name, total in totals.items())]
     with defaults(rows.sparkSession, _FREE_SHUFFLES):
-        writer = rows.observe(observation, *measures).write
-        (writer.partitionBy(append_by).mode("append") if append_by else writer).parquet(path)
+        rows = rows.observe(observation, *measures)
+        if append_by:
+            rows.sortWithinPartitions(*append_by).write.partitionBy(append_by[0]).mode("append").parquet(path)
+        else:
+            rows.write.parquet(path)
     return observation.get
 
 
