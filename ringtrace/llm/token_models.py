@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import batched, chain
+from itertools import batched, chain, count, islice
 from pathlib import Path
 from typing import NamedTuple, Self
 
@@ -22,6 +23,8 @@ Encode = Callable[[list[str]], list[list[int]]]
 _WORD_GAP = re.compile(r" (?<=[^\s▁] )(?=.)", re.DOTALL)
 _REMEMBERED_CHARACTERS = 5_000_000
 _WORDS_PER_CALL = 4096
+# Tokenizers take about twice as long over single words as over phrases of this length.
+_WORDS_PER_PHRASE = 16
 
 
 @dataclass(frozen=True)
@@ -87,12 +90,47 @@ def joined(values: pa.Array, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return pa.Array.from_buffers(values.type, len(starts) - 1, buffers), offsets
 
 
+class _Lexicon:
+    """One model's ids of words, which are numbered in the order in which they were learnt."""
+
+    def __init__(self, encode: Encode, vocabulary: list[bytes]):
+        self._encode, self._spellings = encode, pa.array(vocabulary, pa.large_binary())
+        self.forget()
+
+    def forget(self) -> None:
+        self._ids, self._starts = array("i"), array("q", [0])
+
+    def learn(self, words: Sequence[str], phrases: list[str]) -> None:
+        """Encode the ``phrases`` that the words make up, and cut the ids where each word's bytes end.
+
+        If the model does not reproduce the phrases, bytes tell nothing, and each word is encoded alone.
+        """
+        ids = np.fromiter(chain.from_iterable(self._encode(phrases)), np.int32)
+        spelt, offsets = joined(self._spellings.take(ids), np.array([0, len(ids)]))
+        if spelt[0].as_py() == " ".join(["", *phrases]).encode():
+            sizes = np.fromiter(map(len, map(str.encode, words)), np.int64) + 1
+            ends = np.searchsorted(offsets, np.cumsum(sizes))
+        else:
+            encoded = self._encode(list(words))
+            ids, ends = np.fromiter(chain.from_iterable(encoded), np.int32), np.cumsum(list(map(len, encoded)))
+        self._starts.extend((ends + len(self._ids)).tolist())
+        self._ids.frombytes(ids.tobytes())
+
+    def tokens(self, numbers: np.ndarray, borders: np.ndarray) -> tuple[Tokens, list[bytes]]:
+        """The tokens of the texts whose word ``numbers`` lie between the ``borders``, and the bytes that they spell."""
+        known = pa.LargeListArray.from_arrays(np.frombuffer(self._starts, np.int64), np.frombuffer(self._ids, np.int32))
+        words = known.take(numbers)
+        ids, starts = words.values.to_numpy(), words.offsets.to_numpy()[borders]
+        spelt, offsets = joined(self._spellings.take(ids), starts)
+        return Tokens(ids, offsets[1:] - np.repeat(offsets[starts[:-1]], np.diff(starts)), starts), spelt.to_pylist()
+
+
 class Encoders:
     """Several tokenizers at work in one task. They remember recent words, so most words are encoded only once."""
 
     def __init__(self, *models: TokenModel):
-        self._encoders, vocabularies = zip(*(model.load() for model in models))
-        self._spellings = [pa.array(vocabulary, pa.large_binary()) for vocabulary in vocabularies]
+        encoders, vocabularies = zip(*(model.load() for model in models))
+        self._lexicons = list(map(_Lexicon, encoders, vocabularies))
         self.id_limit = max(map(len, vocabularies))
         spaced = (f"{token.decode(errors='replace')}." for token in chain(*vocabularies) if b" " in token[1:])
         self._words_are_apart = not any(map(_WORD_GAP.search, spaced))
@@ -101,30 +139,34 @@ class Encoders:
     def encode(self, texts: list[bytes]) -> list[Tokens]:
         """Each model's tokens of a space and the text; none if the text is empty or a model does not reproduce it."""
         words = [self._words(text.decode(errors="replace")) if text else [] for text in texts]
-        self._learn(set(chain.from_iterable(words)))
-        found, spelt = zip(*(self._assemble(model, words) for model in range(len(self._encoders))))
+        numbers, borders = self._learn(chain.from_iterable(words)), np.cumsum([0, *map(len, words)])
+        found, spelt = zip(*(lexicon.tokens(numbers, borders) for lexicon in self._lexicons))
         faithful = [text if set(copies) == {b" " + text} else b"" for text, *copies in zip(texts, *spelt)]
         return list(found) if faithful == texts else self.encode(faithful)
 
     def _words(self, text: str) -> list[str]:
         return _WORD_GAP.split(text) if self._words_are_apart else [text]
 
+    def _phrases(self, words: Sequence[str]) -> Iterator[str]:
+        """The words in order, joined a few at a time wherever that gives a text of just these words."""
+        for group in map(list, batched(words, _WORDS_PER_PHRASE)):
+            phrase = " ".join(group)
+            yield from [phrase] if self._words(phrase) == group else group
+
     def _forget(self) -> None:
-        self._known: list[dict[str, bytes]] = [{} for _ in self._encoders]
-        self._characters = 0
+        self._numbers, self._characters = defaultdict(count().__next__), 0
+        for lexicon in self._lexicons:
+            lexicon.forget()
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: Iterator[str]) -> np.ndarray:
+        """The number of each word, after the lexicons have learnt the new ones."""
         if self._characters > _REMEMBERED_CHARACTERS:
             self._forget()
-        for new in map(list, batched(words.difference(self._known[0]), _WORDS_PER_CALL)):
+        known, numbers = len(self._numbers), np.fromiter(map(self._numbers.__getitem__, words), np.int64)
+        latest = list(islice(reversed(self._numbers), len(self._numbers) - known))
+        for new in batched(reversed(latest), _WORDS_PER_CALL):
             self._characters += sum(map(len, new))
-            for known, encode in zip(self._known, self._encoders):
-                known.update(zip(new, [array("i", ids).tobytes() for ids in encode(new)]))
-
-    def _assemble(self, model: int, texts: list[list[str]]) -> tuple[Tokens, list[bytes]]:
-        """One model's tokens of known words, and the bytes that they spell for each text."""
-        packed = [b"".join(map(self._known[model].__getitem__, words)) for words in texts]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        starts = np.cumsum([0, *map(len, packed)]) // ids.itemsize
-        spelt, offsets = joined(self._spellings[model].take(ids), starts)
-        return Tokens(ids, offsets[1:] - np.repeat(offsets[starts[:-1]], np.diff(starts)), starts), spelt.to_pylist()
+            phrases = list(self._phrases(new))
+            for lexicon in self._lexicons:
+                lexicon.learn(new, phrases)
+        return numbers
