@@ -47,6 +47,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def endings(self, prefix: str) -> set[str]:
+        """What follows ``prefix`` in the names that start with it, hidden ones too."""
+        found = self._fs.globStatus(self._child(f"{prefix}*")) or []
+        return {status.getPath().getName().removeprefix(prefix) for status in found}
+
     def rename(self, old: str, new: str) -> None:
         if self.has(new):
             raise FileExistsError(f"{self.path}/{new}")

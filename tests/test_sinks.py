@@ -1,14 +1,17 @@
 import json
+import subprocess
+import sys
 import urllib.error
 import uuid
 from collections import Counter
+from pathlib import Path
 from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 import pytest
 
 from ringtrace.jobs.exports import export_gexf
-from ringtrace.sinks.batch_writer import BatchWriter, StagedParquet, write_in_batches
+from ringtrace.sinks.batch_writer import BatchWriter, StagedParquet, read_committed, write_in_batches
 from ringtrace.sinks.cypher import DELETE_STATEMENT, MERGE_STATEMENT, CypherGraphStore, GraphStoreError
 from ringtrace.sinks.gexf import write_gexf
 from ringtrace.sinks.graph_store import EDGE_KEY, ParquetGraphStore, graph_elements, load_graph, prune_graph
@@ -125,6 +128,41 @@ def test_a_failed_job_is_aborted_and_leaves_no_rows_behind(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 25
 
 
+def break_off_commit(folder: Path, rows) -> StagedParquet:
+    """Stage one file for each row, and stop the commit after it has moved the first."""
+    job = StagedParquet(str(folder), uuid.uuid4())
+    first, *others = (job.take(iter([rows.slice(at, 1)])) for at in range(len(rows)))
+    with pytest.raises(OSError):
+        job.commit([first, "missing.parquet", *others])
+    assert (folder / first).exists()
+    return job
+
+
+def test_a_load_that_dies_in_its_commit_is_not_seen_and_its_rerun_adds_nothing_twice(spark, frame, tmp_path):
+    store, (old, new) = ParquetGraphStore(spark, str(tmp_path)), (frame([(n, "r", n, "r")], PAIRS) for n in "ab")
+    load_graph(old, store, 1)
+    break_off_commit(tmp_path / "elements", graph_elements(new).selectExpr("*", "2 AS first_load").toArrow())
+    assert bag(store.elements().select("first_load")) == {(1,): 3}
+    load_graph(new, store, 2)
+    assert bag(store.elements().select("first_load")) == {(1,): 3, (2,): 3}
+
+
+def test_aborting_a_failed_commit_takes_back_its_own_files_only(spark, tmp_path):
+    earlier = StagedParquet(str(tmp_path), uuid.uuid4())
+    earlier.commit([kept := earlier.take(iter([arrow_table([(0,)], "n int")]))])
+    break_off_commit(tmp_path, arrow_table([(1,), (2,)], "n int")).abort()
+    earlier.abort()
+    assert [path.name for path in tmp_path.iterdir()] == [kept]
+    assert bag(read_committed(spark, str(tmp_path), "n int")) == {(0,): 1}
+
+
+def test_tasks_that_spark_itself_retries_add_each_row_once(tmp_path):
+    command = [sys.executable, "-m", "tests.retried_load", str(tmp_path)]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+    assert sorted(path.name for path in tmp_path.glob("_failed-*")) == ["_failed-0", "_failed-1"]
+    assert sorted(pq.read_table(tmp_path)["id"].to_pylist()) == list(range(20_000))
+
+
 def test_pruning_again_deletes_nothing_and_a_pruned_element_can_return(spark, frame, tmp_path):
     store = ParquetGraphStore(spark, str(tmp_path))
     old, new = (frame([("a", "r", attr, "r")], PAIRS) for attr in ("old", "new"))
