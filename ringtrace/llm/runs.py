@@ -24,7 +24,7 @@ def collapse_runs(docs: DataFrame, min_words: int = 12, carry: Sequence[str] = (
     ``min_words`` that holds its smallest period at least twice, and that no neighbouring word continues. ``runs`` lists
     all of them as ``(start, length, period)``, by start and then period; they may overlap. ``collapsed`` joins by
     spaces the words that no run holds after its first period. A null or blank text has no runs, and collapses to "".
-    Nothing is shuffled. A text of any length is read whole, in about 500 bytes of memory per repeating word.
+    Nothing is shuffled. A text of any length is read whole, in 150 to 500 bytes of memory per repeating word.
     """
     if min_words < 2:
         raise ValueError("a run has at least two words")

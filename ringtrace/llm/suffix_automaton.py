@@ -7,6 +7,7 @@ preferred paths that a link-cut access meets, so n words take O(n log n) steps.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 
 
@@ -59,6 +60,54 @@ class ColouredForest:
             right[above] = node
 
 
+class SuffixAutomaton:
+    """The automaton of ever longer prefixes of ``words``. Its suffix links are mirrored in a ``ColouredForest``.
+
+    State i stands for the first i words, and clones are numbered after those. The move from state i to i + 1 can be
+    read from the words, so only the other moves are stored, and most of these states need no table at all.
+    """
+
+    def __init__(self, words: Sequence[Hashable]):
+        self._words, self._moves = words, defaultdict(dict)
+        self._link, self._longest = [-1] + [0] * len(words), list(range(len(words) + 1))
+        self._forest = ColouredForest(2 * len(words) + 1)
+
+    def repeats(self) -> Iterator[tuple[int, int, int]]:
+        """Append all words. Yield each recoloured segment's longest phrase as its length, previous end and new end."""
+        longest, grow = self._longest, self._forest.grow
+        for end in longest[1:]:
+            for deepest, previous_end in grow(self._append(end), end, end):
+                yield longest[deepest], previous_end, end
+
+    def _append(self, end: int) -> int:
+        """Add the state of the first ``end`` words, and return its suffix link."""
+        words, link = self._words, self._link
+        word, state = words[end - 1], link[end - 1]
+        while state >= 0:
+            known = state + 1 if state < end and words[state] == word else self._moves[state].setdefault(word, end)
+            if known != end:
+                is_whole = self._longest[known] == self._longest[state] + 1
+                link[end] = known if is_whole else self._split(state, word, known)
+                break
+            state = link[state]
+        return link[end]
+
+    def _split(self, state: int, word: Hashable, known: int) -> int:
+        """Move the phrases of ``known`` that come from ``state`` and its suffixes to a clone, and return that."""
+        moves, link, clone = self._moves, self._link, len(self._link)
+        moves[clone] = dict(moves.get(known, ()))
+        if known < len(self._words):
+            moves[clone][self._words[known]] = known + 1
+        self._longest.append(self._longest[state] + 1)
+        link.append(link[known])
+        link[known] = clone
+        self._forest.insert_above(known, clone)
+        while state in moves and moves[state].get(word) == known:
+            moves[state][word] = clone
+            state = link[state]
+        return clone
+
+
 def periodic_stretches(words: Sequence[Hashable]) -> list[tuple[int, int, int]]:
     """``(start, length, period)`` of every maximal stretch that holds its smallest period at least twice.
 
@@ -66,30 +115,8 @@ def periodic_stretches(words: Sequence[Hashable]) -> list[tuple[int, int, int]]:
     and a square of that period ends here. The phrase reaches back to where the period began, so each further square
     of the stretch has the same start, and extends it by a word.
     """
-    moves: list[dict] = [{}]
-    link, longest, last = [-1], [0], 0
-    forest, ends = ColouredForest(2 * len(words) + 1), {}
-    for end, word in enumerate(words, start=1):
-        state, last = last, len(moves)
-        moves.append({})
-        longest.append(end)
-        link.append(0)
-        while state >= 0 and word not in moves[state]:
-            moves[state][word] = last
-            state = link[state]
-        if state >= 0:
-            link[last] = known = moves[state][word]
-            if longest[known] > longest[state] + 1:
-                clone = len(moves)
-                moves.append(moves[known].copy())
-                longest.append(longest[state] + 1)
-                link.append(link[known])
-                link[known] = link[last] = clone
-                forest.insert_above(known, clone)
-                while state >= 0 and moves[state][word] == known:
-                    moves[state][word] = clone
-                    state = link[state]
-        for deepest, previous_end in forest.grow(link[last], last, end):
-            if end - previous_end <= longest[deepest]:
-                ends[previous_end - longest[deepest], end - previous_end] = end
+    ends = {}
+    for length, previous_end, end in SuffixAutomaton(words).repeats():
+        if end - previous_end <= length:
+            ends[previous_end - length, end - previous_end] = end
     return [(start, end - start, period) for (start, period), end in sorted(ends.items())]

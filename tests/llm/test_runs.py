@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 from itertools import product
 
@@ -26,6 +27,17 @@ def test_the_automaton_finds_the_nested_stretches_of_a_fibonacci_word():
     assert periodic_stretches(words) == brute.runs(words, 2)
 
 
+@pytest.mark.parametrize(("lead", "bytes_per_word"), [("", 200), ("x", 550)])
+def test_a_long_loop_takes_bounded_memory_per_word(lead, bytes_per_word):
+    words = lead + "abc" * 5000
+    tracemalloc.start()
+    try:
+        assert periodic_stretches(words) == [(len(lead), 15_000, 3)]
+        assert tracemalloc.get_traced_memory()[1] < bytes_per_word * len(words)
+    finally:
+        tracemalloc.stop()
+
+
 @settings(max_examples=300, deadline=None)
 @for_all(st.lists(st.tuples(st.text("abcde", min_size=1, max_size=9), st.integers(1, 5))), st.integers(2, 15))
 def test_skipping_words_that_do_not_repeat_loses_no_run(units, min_words):
