@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.operators.graph import Graph
-from ringtrace.operators.links import link_ends, mirror
+from ringtrace.operators.links import link_ends, mirror, without_ids
 from ringtrace.operators.network import Network
 from ringtrace.operators.numbering import Numbering
 from ringtrace.operators.rounds import ROUNDS_PER_SAVE
@@ -25,26 +27,51 @@ def member_betweenness(edges: DataFrame, members: DataFrame, sources: int, seed:
     with at least three rows per component. Components of up to ``sources`` members are scored exactly.
     In larger ones the mean is taken from that many random start members to all others, which is unbiased
     and has a standard error below ``0.5 / sqrt(sources)``.
+
+    All paths of a member with a single neighbour lead through that *host*. So the searches run without such leaves, and
+    a host stands for them: as that many ``targets``, and with one search of the ``weight`` of all their starts.
     """
     spark, edges = edges.sparkSession, materialize(edges.select("src", "dst"))
     numbering = Numbering(link_ends(edges))
     drawn = top_per_group(members, "component", [F.xxhash64(F.lit(seed), "id"), "id"], sources)
     marks = with_totals(members, "component", size=F.count("*")).join(drawn.select("id", "place"), "id", "left")
-    marks = save(numbering.encode(marks.selectExpr("*", "id AS member"), "id"), last=F.expr("coalesce(max(place), 1)"))
-    arcs = mirror(numbering.encode(edges, "src", "dst"))
-    arcs = skew_join(arcs, marks.rows.selectExpr("id AS src", "1 AS is_target"), "src", "left")
-
-    # A sweep holds a row for each vertex and source, so it takes only as many sources as the cluster has room for.
-    room = shuffle_partitions(spark) * rows_per_task(spark) // max(numbering.size, 1)
-    width = min(max(room, _FEWEST_SOURCES_PER_SWEEP), marks.totals["last"])
-    with Network(Graph(numbering.vertices, arcs), "out", tasks_for(spark, width * numbering.size)) as network:
-        firsts = range(1, marks.totals["last"] + 1, width)
-        swept = [_sweep(network, marks.rows.where(f"place BETWEEN {n} AND {n + width - 1}")) for n in firsts]
-
-    other_sources = f"least(size, {sources}) - int(place IS NOT NULL)"
-    score = f"least(1, coalesce(share / (({other_sources}) * (size - 2)), 0)) AS score"
+    marks = save(numbering.encode(marks.selectExpr("*", "id AS member"), "id"))
+
+    arcs = materialize(mirror(numbering.encode(edges, "src", "dst")))
+    around = arcs.groupBy(F.expr("src AS id")).agg(F.expr("if(count(1) = 1, min(dst), NULL) AS host"))
+    around = materialize(around)
+    hosts = marks.rows.join(around, "id").groupBy(F.expr("coalesce(host, id) AS id"), "component")
+    standing_for = map(F.expr, ["count(1) AS targets", "count(place) AS weight", "min(place) AS place"])
+    hosts = materialize(hosts.agg(*standing_for))
+    arcs = without_ids(arcs, around.where("host IS NOT NULL"))
+    arcs = skew_join(arcs, hosts.selectExpr("id AS src", "targets"), "src", "left")
+
+    sweeps, partitions = _plan_sweeps(hosts, numbering.size / max(marks.count, 1))
+    with Network(Graph(around.where("host IS NULL"), arcs), "out", partitions) as network:
+        turns = (f"weight > 0 AND pmod(xxhash64(id), {sweeps}) = {turn}" for turn in range(sweeps))
+        swept = [_sweep(network, hosts.where(turn)) for turn in turns]
+
+    starts, own_start = f"least(size, {sources})", "int(place IS NOT NULL)"
+    from_leaves, to_leaves = f"(weight - {own_start}) * (size - 2)", f"({starts} - weight) * (targets - 1)"
+    mean = f"try_divide(coalesce(share, 0) + {from_leaves} + {to_leaves}, ({starts} - {own_start}) * (size - 2))"
     totals = read_together(swept, spark).groupBy("id").agg(F.sum("share").alias("share"))
-    return marks.rows.join(totals, "id", "left").selectExpr("member AS id", "component", score)
+    scored = marks.rows.join(hosts.select("id", "targets", "weight"), "id", "left").join(totals, "id", "left")
+    return scored.selectExpr("member AS id", "component", f"least(1, coalesce({mean}, 0)) AS score")
+
+
+def _plan_sweeps(hosts: DataFrame, vertices_per_member: float) -> tuple[int, int]:
+    """How many sweeps the cluster needs to hold all searches, and the partitions of one.
+
+    A search has a row for each vertex of its own component only. Every further sweep repeats all rounds, and most
+    rounds move few rows, so there are no more partitions than cores unless the rows call for them.
+    """
+    spark = hosts.sparkSession
+    counts = hosts.groupBy("component").agg(F.count("*").alias("hosts"), F.count("place").alias("searches"))
+    pairs, most = counts.selectExpr("coalesce(sum(hosts * searches), 1)", "coalesce(max(searches), 1)").first()
+    rows, budget = pairs * max(vertices_per_member, 1), rows_per_task(spark)
+    sweeps = max(math.ceil(min(rows / (shuffle_partitions(spark) * budget), most / _FEWEST_SOURCES_PER_SWEEP)), 1)
+    rows = math.ceil(rows / sweeps)
+    return sweeps, min(tasks_for(spark, rows), max(spark.sparkContext.defaultParallelism, math.ceil(rows / budget)))
 
 
 def _sweep(network: Network, sources: DataFrame) -> Saved:
@@ -53,19 +80,20 @@ def _sweep(network: Network, sources: DataFrame) -> Saved:
     A source's ``place`` in its component names its search. Once a row has handed its share on, it moves to place 0,
     where a vertex's shares of all searches add up.
     """
-    start = sources.selectExpr("id", "place", "1D AS paths")
-    waves = breadth_first(network, start, {"paths": "sum(paths)"}, by=["place"])
-    state, saves = waves.at(waves.depth).selectExpr("id", "place", "paths", "0D AS share"), []
+    start = sources.selectExpr("id", "place", "weight", "1D AS paths")
+    waves = breadth_first(network, start, {"weight": "max(weight)", "paths": "sum(paths)"}, by=["place"])
+    state, saves = waves.at(waves.depth).selectExpr(*start.columns, "0D AS share"), []
     for distance in reversed(range(max(waves.depth, 1))):
         handed = network.send(state, "place > 0").selectExpr(
             "dst AS id",
             "if(is_own, 0, place) AS place",
+            "weight",
             "if(is_own, 1D, NULL) AS paths",
-            "if(is_own, share, (coalesce(is_target, 0) + share) / paths) AS owed",
+            "if(is_own, share, (weight * coalesce(targets, 0) + share) / paths) AS owed",
         )
-        nearer = waves.at(distance).where("distance > 0").selectExpr("id", "place", "paths", "0D")
-        sums = F.expr("max(paths) AS paths"), F.expr("max(paths) * sum(owed) AS share")
-        state = handed.union(nearer).groupBy("id", "place").agg(*sums).where("paths IS NOT NULL")
+        nearer = waves.at(distance).where("distance > 0").selectExpr(*start.columns, "0D")
+        sums = map(F.expr, ["max(weight) AS weight", "max(paths) AS paths", "max(paths) * sum(owed) AS share"])
+        state = handed.where("owed > 0").union(nearer).groupBy("id", "place").agg(*sums).where("paths IS NOT NULL")
         if distance % ROUNDS_PER_SAVE == 0:
             saves.append(save(state))
             state = saves[-1].rows

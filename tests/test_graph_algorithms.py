@@ -4,13 +4,15 @@ from itertools import pairwise
 
 import pytest
 
+from ringtrace.operators import betweenness
 from ringtrace.operators.betweenness import member_betweenness
 from ringtrace.operators.cuts import cut_vertices
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.paths import nearest_sources, nearest_sources_with_leaves, source_paths
 from ringtrace.operators.structure import core_numbers, strong_components, vertex_rank
+from ringtrace.plans.settings import ROWS_PER_TASK
 from tests import brute
-from tests.support import NUMERIC_EDGES, keyed, tuples
+from tests.support import NUMERIC_EDGES, keyed, settings, tuples
 
 LONG_LOOP = [*pairwise([*range(-30, 0), -30]), (-8, -40)]
 EDGES = brute.mixed_graph(4) + brute.many_small_graphs(4) + LONG_LOOP
@@ -89,3 +91,14 @@ def test_betweenness_is_exact_when_every_member_is_a_source(frame, either_size):
     expected = brute.betweenness(EDGES, set(sorted(COMPONENT)[2:]))
     scores = member_betweenness(*text_graph(frame, expected), sources=100, seed=0)
     assert keyed(scores.drop("component")) == pytest.approx({str(v): score for v, score in expected.items()})
+
+
+def test_small_components_add_no_sweeps_and_the_leaves_of_a_hub_share_one_search(spark, frame, monkeypatch):
+    edges = [(-1, leaf) for leaf in range(-101, -1)] + [(v, v + step) for v in range(0, 900, 3) for step in (1, 2)]
+    component, searches, sweep = brute.components(edges), [], betweenness._sweep
+    monkeypatch.setattr(betweenness, "_sweep", lambda net, rows: searches.append(rows.count()) or sweep(net, rows))
+    members = frame(component.items(), "id bigint, component bigint")
+    with settings(spark, {ROWS_PER_TASK: "1000"}):
+        scores = member_betweenness(frame(edges, NUMERIC_EDGES), members, sources=90, seed=0)
+    assert keyed(scores.drop("component")) == dict.fromkeys(component, 0) | {middle: 1 for middle, _ in edges}
+    assert searches == [301]
