@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from ringtrace.analytics.fraud import fraud_ids
 from ringtrace.functions.ids import id_type, is_user
+from ringtrace.operators.components import connected_components, edges_around
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.links import link_ends, simple_edges
 from ringtrace.operators.network import Network
-from ringtrace.operators.paths import nearest_sources_with_leaves
+from ringtrace.operators.numbering import Numbering
+from ringtrace.operators.paths import nearest_sources_with_leaves, split_off_leaves
 from ringtrace.operators.programs import GraphProgram, run_program
 from ringtrace.operators.reducers import best_per_key
 from ringtrace.operators.rounds import run_rounds
 from ringtrace.operators.skeleton import Skeleton
 from ringtrace.operators.views import user_vertices
 from ringtrace.plans.progress import Progress
-from ringtrace.plans.scratch import materialize
+from ringtrace.plans.scratch import Saved, materialize, save
 from ringtrace.plans.skew import skew_join
 
 
@@ -52,9 +54,14 @@ def nearest_fraud_users(
     """``(id, place, fraud_user, hops)``: each linked id's ``count`` nearest fraud users; ties go to the smaller id.
 
     One confirmed neighbour may be chance, but several point to a ring. Every id keeps a list of its nearest, and passes
-    it on, one hop longer, whenever it changes.
+    it on, one hop longer, whenever it changes. The rounds run on numbers instead of ids, and only in rings that hold a
+    fraud user. A leaf can tell its one neighbour nothing new, so it gets that neighbour's list once, at the end.
     """
-    vertices = link_ends(links).distinct().join(fraud_ids(reports).withColumn("is_fraud", is_user("id")), "id", "left")
+    fraud = materialize(user_vertices(fraud_ids(reports)))
+    rings = _rings_with_fraud(links.select("src", "dst"), fraud, progress and progress.part("rings"))
+    exposed, leaves = rings["inner"].rows, rings["leaves"].rows
+    numbering = Numbering(link_ends(exposed))
+    vertices = numbering.vertices.join(numbering.encode(fraud, "id").withColumn("is_fraud", F.lit(True)), "id", "left")
     nearest = best_per_key(count, key="fraud_user")
     program = GraphProgram(
         start=F.expr("if(is_fraud, array(struct(0 AS hops, id AS fraud_user)), NULL)"),
@@ -63,9 +70,29 @@ def nearest_fraud_users(
         update=nearest.update,
         only_changes_send=True,
     )
-    graph = Graph(materialize(vertices), simple_edges(links))
-    lists = run_program(graph, program, "all", max_hops, parallelism, progress).rows
-    return lists.select("id", F.posexplode("value")).selectExpr("id", "pos + 1 AS place", "col.fraud_user", "col.hops")
+    graph = Graph(materialize(vertices), materialize(simple_edges(numbering.encode(exposed, "src", "dst"))))
+    lists = run_program(graph, program, "all", max_hops, parallelism, progress).rows.select("id", F.posexplode("value"))
+    entries = lists.selectExpr("id", "pos + 1 AS place", "col.fraud_user", "col.hops")
+    entries = materialize(numbering.decode(entries, "id", "fraud_user"))
+    passed_on = entries if max_hops is None else entries.where(F.col("hops") < max_hops)
+    reached = skew_join(leaves, passed_on.withColumnRenamed("id", "src"), "src")
+    return entries.union(reached.selectExpr("dst", "place", "fraud_user", "hops + 1"))
+
+
+def _rings_with_fraud(links: DataFrame, fraud: DataFrame, progress: Progress | None) -> dict[str, Saved]:
+    """The links of the rings that hold a ``fraud`` id, as ``inner`` ones and ``leaves``. A resumed run reuses them."""
+    if progress:
+        progress.claim(links, fraud)
+        if progress.last_step:
+            return progress.recall(1)
+    keep, (inner, leaves) = progress.save if progress else save, split_off_leaves(links, fraud)
+    components = materialize(connected_components(inner))
+    exposed = keep(edges_around(inner, components, components.join(fraud, "id", "semi")).drop("component"))
+    holders = link_ends(exposed.rows).distinct().toDF("src")
+    tables = {"inner": exposed, "leaves": keep(skew_join(leaves, holders, "src", "semi"))}
+    if progress:
+        progress.record(1, tables)
+    return tables
 
 
 def fraud_risk(links: DataFrame, reports: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:

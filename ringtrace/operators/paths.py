@@ -38,14 +38,20 @@ def nearest_sources_with_leaves(edges: DataFrame, sources: DataFrame) -> DataFra
     """
     edges = edges.select(*(name for name in edges.columns if name in ("src", "dst", "cost")))
     sources = materialize(sources.select("id"))
+    kept, leaves = split_off_leaves(edges, sources)
+    inner = nearest_sources(kept, sources)
+    last_step = f"distance + {'bigint(cost)' if 'cost' in edges.columns else 1}"
+    reached = skew_join(leaves, inner.selectExpr("id AS src", "distance", "source"), "src")
+    return inner.union(reached.selectExpr("dst", last_step, "source", "src"))
+
+
+def split_off_leaves(edges: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored edges that routes from ``sources`` may pass, and the others: their ``dst`` occurs only there."""
     flagged = materialize(flag_recurring(edges, link_ends(edges).union(sources)))
     leaves = flagged.where("NOT may_recur")
     # A loop keeps a source in the graph even if it has only leaves.
     loops = skew_join(leaves, sources.toDF("src"), "src", "semi").withColumn("dst", F.col("src")).distinct()
-    inner = nearest_sources(materialize(flagged.where("may_recur").union(loops).drop("may_recur")), sources)
-    last_step = f"distance + {'bigint(cost)' if 'cost' in edges.columns else 1}"
-    reached = skew_join(leaves, inner.selectExpr("id AS src", "distance", "source"), "src")
-    return inner.union(reached.selectExpr("dst", last_step, "source", "src"))
+    return materialize(flagged.where("may_recur").union(loops).drop("may_recur")), leaves.drop("may_recur")
 
 
 def _cheapest_routes(edges: DataFrame, sources: DataFrame) -> DataFrame:

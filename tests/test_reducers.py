@@ -9,6 +9,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from ringtrace.analytics import exposure
 from ringtrace.analytics.exposure import nearest_fraud_users
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.labels import label_rounds, smallest_value
@@ -76,6 +77,34 @@ def test_the_nearest_fraud_users_are_those_of_a_search_from_each(frame):
     )
 
 
+def test_leaves_and_rings_without_fraud_take_no_part_in_the_rounds(frame, monkeypatch):
+    cards, graphs = [f"{number}:card" for number in range(50)], []
+    links = [("f:user", "x:mail"), ("u:user", "x:mail"), *(("u:user", card) for card in cards), ("g:user", "y:mail")]
+    links += [("self:user", "self:user"), *((f"clean{number}:user", "z:post") for number in range(50))]
+    reports = frame([(f"{name}:user", "fraud") for name in ("f", "g", "self")], "user_id string, verdict string")
+    monkeypatch.setattr(exposure, "run_program", lambda graph, *rest: graphs.append(graph) or run_program(graph, *rest))
+    assert keyed(nearest_fraud_users(frame(links), reports, max_hops=3)) == {
+        **{vertex: (1, "f:user", hops) for hops, vertex in enumerate(["f:user", "x:mail", "u:user"])},
+        **dict.fromkeys(cards, (1, "f:user", 3)),
+        **{"g:user": (1, "g:user", 0), "y:mail": (1, "g:user", 1), "self:user": (1, "self:user", 0)},
+    }
+    assert [(graph.vertices.count(), graph.edges.count()) for graph in graphs] == [(5, 2)]
+
+
+def test_a_resumed_search_for_fraud_reuses_its_rings_and_refuses_other_links(spark, frame, tmp_path, monkeypatch):
+    def run(links, should_stop=None):
+        reports = frame([("0:user", "fraud")], "user_id string, verdict string")
+        return nearest_fraud_users(frame(links), reports, 1, 7, progress=Progress(spark, str(tmp_path), should_stop))
+
+    chain = [f"{number}:user" for number in range(9)]
+    with pytest.raises(Stopped):
+        run(pairwise(chain), lambda _: True)
+    monkeypatch.delattr(exposure, "split_off_leaves")
+    assert keyed(run(pairwise(chain))) == {vertex: (1, "0:user", hops) for hops, vertex in enumerate(chain[:8])}
+    with pytest.raises(ForeignProgressError):
+        run([*pairwise(chain), ("3:user", "new:card")])
+
+
 def test_the_history_of_components_is_right_at_every_moment(frame):
     draw = random.Random(1)
     edges = [(draw.randrange(60), draw.randrange(60), draw.randrange(25)) for _ in range(90)]
