@@ -4,7 +4,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from ringtrace.operators import labels
+from ringtrace.operators import components, kernels, labels
 from ringtrace.operators.components import connected_components, measured_components
 from ringtrace.operators.graph import Graph
 from ringtrace.operators.labels import directed_labels, label_changes, label_rounds, smallest_within
@@ -115,3 +115,31 @@ def test_skeleton_keeps_degrees_and_ring_names(frame):
     degrees = keyed(skeleton.vertices.select("id", "degree"))
     assert degrees == {v: len(others) for v, others in around.items() if len(others) > 1}
     assert keyed(skeleton.components).items() <= brute.components(samples.LINKS).items()
+
+
+def test_a_large_partition_is_merged_in_small_blocks(spark, frame, monkeypatch):
+    edges = [*pairwise(range(1000, 3000)), *((9999, spoke) for spoke in range(5000, 6500)), *brute.mixed_graph(1)]
+    pieces = kernels.pieces
+
+    def pieces_of_small_block(block, measure):
+        if len(block.src) > 500:
+            raise MemoryError(f"a block of {len(block.src)} edges")
+        return pieces(block, measure)
+
+    monkeypatch.setattr(kernels, "pieces", pieces_of_small_block)
+    monkeypatch.setattr(kernels, "BLOCK_BYTES", 20_000)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert keyed(connected_components(frame(edges * 2, NUMERIC_EDGES))) == brute.components(edges)
+
+
+def test_few_but_wide_bridges_get_a_further_level(spark, frame, monkeypatch):
+    edges, levels = list(pairwise(f"{number:0500}" for number in range(300))), []
+
+    def keep(rows, **totals):
+        levels.append(save(rows, **totals))
+        return levels[-1]
+
+    monkeypatch.setattr(components, "_LAST_LEVEL_BYTES", 100_000)
+    with settings(spark, UNMERGED_PARTITIONS):
+        assert keyed(connected_components(frame(edges), keep=keep)) == brute.components(edges)
+    assert levels[0].totals["bridges"] > 100 >= levels[-1].totals["bridges"]
