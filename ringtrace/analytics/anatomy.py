@@ -83,12 +83,13 @@ def user_reach(links: DataFrame, hops: int = 4, precision_bits: int = 12) -> Dat
     """``(user_id, reach)``: the estimated number of users within ``hops`` links, the user included.
 
     Every id holds a HyperLogLog sketch of the users it reaches, and each hop unites it with those of its
-    neighbours. Sketches have a bounded size and unite on the map side, so a hub costs only its edges.
+    neighbours. Sketches have a bounded size and unite on the map side, so a hub costs only its edges. Each of
+    them carries a sketch of up to ``2 ** precision_bits`` bytes, and tasks are sized by that.
     """
     if hops < 1:
         raise ValueError("hops must be at least 1")
     skeleton = Skeleton(links)
-    with Network(Graph.from_links(skeleton.edges), "all") as adjacency:
+    with Network(Graph.from_links(skeleton.edges), "all", message_bytes=1 << precision_bits) as adjacency:
         first = adjacency.follow(skeleton.users).groupBy(F.expr("dst AS id"))
         sketches = first.agg(F.hll_sketch_agg("src", precision_bits).alias("users"))
         for _ in range(hops - 1):

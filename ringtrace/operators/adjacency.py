@@ -12,6 +12,10 @@ from ringtrace.plans.scratch import save
 from ringtrace.plans.settings import fixed_plan_session, rows_per_task, tasks_for
 from ringtrace.plans.skew import split_hot_keys
 
+_MESSAGE_BYTES_PER_TASK = 512 << 20
+# Smaller, since several parts of hubs may land in one task.
+_MESSAGE_BYTES_PER_PART = 32 << 20
+
 
 class Adjacency:
     """Edges cached in ``src`` order, so that a round shuffles messages but never the edges.
@@ -19,18 +23,25 @@ class Adjacency:
     A hub's edges are dealt out over many partitions, and its value is copied to each of them. The cache
     is backed by a written table, so a lost executor costs only a reread. Use it in a ``with`` block,
     and save whatever must outlive the block. Rounds run in ``session``, which suits long chains of them.
-    A sender that has the edge column ``kind`` follows only the edges of its own kind.
+    A sender that has the edge column ``kind`` follows only the edges of its own kind. If messages are
+    large, give their greatest size as ``message_bytes``; each task then gets fewer edges.
     """
 
-    def __init__(self, edges: DataFrame, kind: str | None = None, parallelism: int | None = None):
+    def __init__(
+        self, edges: DataFrame, kind: str | None = None, parallelism: int | None = None, message_bytes: int = 1
+    ):
         if parallelism is not None and parallelism < 1:
             raise ValueError(f"parallelism must be positive, not {parallelism}")
         spark, stored = edges.sparkSession, save(edges)
+        per_task, per_part = (
+            min(rows_per_task(spark), max(room // message_bytes, 1))
+            for room in (_MESSAGE_BYTES_PER_TASK, _MESSAGE_BYTES_PER_PART)
+        )
         # Rounded up to a power of two, so that graphs of similar size share a session.
-        self.partitions = partitions = parallelism or 1 << (tasks_for(spark, stored.count) - 1).bit_length()
+        self.partitions = partitions = parallelism or 1 << (tasks_for(spark, stored.count, per_task) - 1).bit_length()
         self.session = fixed_plan_session(spark, partitions)
         self._stored = replace(stored, rows=stored.read_in(self.session))
-        rows, self._hubs = split_hot_keys(self._stored, "src", rows_per_task(spark))
+        rows, self._hubs = split_hot_keys(self._stored, "src", per_part)
         self._keys, self._kinds = ["id", "part"], [kind] if kind else []
         if self._hubs is None:
             rows, self._keys = rows.drop("part"), ["id"]

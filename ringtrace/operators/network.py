@@ -28,7 +28,14 @@ class Network(Adjacency):
     ``in_lanes``, the edges into a hub are dealt into lanes, for aggregates that hold all their values at once.
     """
 
-    def __init__(self, graph: Graph, direction: str, parallelism: int | None = None, in_lanes: bool = False):
+    def __init__(
+        self,
+        graph: Graph,
+        direction: str,
+        parallelism: int | None = None,
+        in_lanes: bool = False,
+        message_bytes: int = 1,
+    ):
         if taken := _STATE_COLUMNS.intersection(graph.edges.columns):
             raise ValueError(f"rename the edge columns {sorted(taken)}; programs use these names for vertex state")
         edges, counted = orient(graph.edges, direction).selectExpr("*", "false AS is_own"), None
@@ -38,7 +45,7 @@ class Network(Adjacency):
             edges, hubs = split_hot_keys(counted := save(edges), "dst", self._lane_width)
             edges, own = edges.withColumnRenamed("part", "lane"), own.withColumn("lane", F.lit(0))
             self._lanes = hubs.rows.agg(F.max("parts")).first()[0] if hubs else 1
-        super().__init__(edges.unionByName(own, allowMissingColumns=True), "is_own", parallelism)
+        super().__init__(edges.unionByName(own, allowMissingColumns=True), "is_own", parallelism, message_bytes)
         if counted:
             counted.discard()
 

@@ -9,6 +9,7 @@ import pytest
 
 from ringtrace.analytics import anatomy, profile, rings
 from ringtrace.operators.graph import seed_opaque_labels
+from ringtrace.operators.network import Network
 from ringtrace.queries import catalog
 from ringtrace.sources.warehouse import Warehouse
 from tests import brute
@@ -91,6 +92,21 @@ def test_reach(data, run):
     assert keyed(run("approx_user_reach")) == pytest.approx(true, rel=0.1, abs=1)
 
 
+def test_the_sketches_that_a_hub_sends_are_spread_over_tasks(spark, monkeypatch):
+    links = spark.range(40_000).selectExpr("id || ':user' AS src", "'hub:post' AS dst")
+    follow, sent = Network.follow, []
+
+    def counted(network, senders):
+        messages = follow(network, senders)
+        tasks = messages.where("src = 'hub:post'").selectExpr("spark_partition_id() AS task")
+        sent.append(keyed(tasks.groupBy("task").count()).values())
+        return messages
+
+    monkeypatch.setattr(Network, "follow", counted)
+    assert all(36_000 < reach < 44_000 for reach in keyed(anatomy.user_reach(links, hops=2)).values())
+    assert sum(sent[-1]) == 40_001 and max(sent[-1]) < 30_000
+
+
 def test_reach_through_a_hub(spark):
     links = spark.range(5000).selectExpr("id || ':user' AS src", "'hub:post' AS dst")
     assert all(4500 < reach < 5500 for reach in keyed(anatomy.user_reach(links)).values())
