@@ -10,7 +10,7 @@ from xml.etree import ElementTree
 import pyarrow.parquet as pq
 import pytest
 
-from ringtrace.jobs.exports import export_gexf
+from ringtrace.jobs.exports import export_gexf, refresh_graph_store
 from ringtrace.sinks.batch_writer import BatchWriter, StagedParquet, read_committed, write_in_batches
 from ringtrace.sinks.cypher import DELETE_STATEMENT, MERGE_STATEMENT, CypherGraphStore, GraphStoreError
 from ringtrace.sinks.gexf import write_gexf
@@ -18,7 +18,7 @@ from ringtrace.sinks.graph_store import EDGE_KEY, ParquetGraphStore, graph_eleme
 from ringtrace.sinks.table import KeyedTable
 from ringtrace.sinks.text import write_delimited
 from ringtrace.sources.gexf import parse_gexf, read_gexf
-from tests.support import arrow_table, bag, keyed, text_lines
+from tests.support import arrow_table, bag, keyed, settings, shuffled_rows, text_lines
 
 # A made-up address; the tests replace the transport, so nothing is ever contacted.
 URL = "http://store.invalid/tx/commit"
@@ -175,6 +175,17 @@ def test_pruning_again_deletes_nothing_and_a_pruned_element_can_return(spark, fr
     assert keyed(store.edges().select("attr_name", "first_load")) == {"old": 1, "new": 2}
 
 
+def test_reading_a_pruned_store_back_shuffles_only_what_was_deleted(spark, tmp_path):
+    links = spark.range(3000).selectExpr("'u' || id AS src", "'v' || id AS dst")
+    store = ParquetGraphStore(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = refresh_graph_store([links, links.where("src <> 'u7'")], store)
+        assert shuffled_rows(report) < 100
+    gone = [("User", "u7", None, "u7", True), ("Property", None, "v7", "u7", True), ("has", "u7", "v7", "u7", True)]
+    assert bag(report.where("deleted")) == Counter(gone)
+    assert (report.count(), store.elements().count()) == (9000, 8997)
+
+
 def scripted_store(*answers):
     requests = []
 
