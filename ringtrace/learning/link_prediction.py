@@ -17,9 +17,9 @@ from ringtrace.functions.times import DAY, micros
 from ringtrace.learning import logistic
 from ringtrace.learning.routes import COST_STEPS, cheapest_routes
 from ringtrace.maintenance.link_table import links_after
-from ringtrace.operators.links import shared_links
+from ringtrace.operators.links import shared_links, sift_recurring
 from ringtrace.plans.scratch import materialize, save
-from ringtrace.plans.skew import skew_join, top_per_group, with_totals
+from ringtrace.plans.skew import skew_join, top_per_group
 from ringtrace.sources.feed import additions
 
 FEATURES = ("is_new", "has_adopted", "signed_up_in_feed", "first_attributes", "first_shared")
@@ -51,7 +51,7 @@ def predict_links(
     # In one lane the asking user adopts, and in the other the user at the end of the route.
     lanes = f"stack(2, 'own', 0L, 'other', bigint(-{COST_STEPS} * ln(chance))) AS (lane, cost)"
     ends = chances.selectExpr("src", lanes)
-    routes = cheapest_routes(shared_links(materialize(links_after(links, feed))), ends, top)
+    routes = cheapest_routes(shared_links(links_after(links, feed)), ends, top)
     doubt = f"-exp(-cost / {COST_STEPS}) * if(lane = 'own', chance, 1) AS doubt"
     best = F.expr(f"min(struct({doubt}, go_between)) AS best")
     offers = routes.join(chances, "src").groupBy("src", "other").agg(best)
@@ -83,25 +83,33 @@ def _adoption_chances(links: DataFrame, feed: DataFrame, fresh: int, held_out: f
     """``(src, chance)`` at the end of the feed, and the held-out area under the ROC curve."""
     dated = additions(feed).selectExpr("src", "dst", "unix_micros(event_at) AS since")
     undated = links.selectExpr("src", "dst", f"{_LONG_AGO}L")
-    holdings = save(
-        dated.union(undated).groupBy("src", "dst").agg(F.min("since").alias("since")),
+    # An attribute that occurs once is neither repeated nor shared nor adopted, so its row only needs to be counted.
+    recurring, single = sift_recurring(dated.union(undated))
+    holdings = materialize(recurring.groupBy("src", "dst").agg(F.min("since").alias("since")))
+    gains = save(
+        holdings.union(single).groupBy("src", "since").count(),
         start=F.expr(f"coalesce(min(nullif(since, {_LONG_AGO})), 0)"),
         end=F.expr("greatest(max(since), 0)"),
     )
-    start, end = holdings.totals["start"], holdings.totals["end"]
+    start, end = gains.totals["start"], gains.totals["end"]
     cutoff = end - int(held_out * (end - start))
-    rows = with_totals(holdings.rows, "dst", first_given=F.min("since"), old=F.count_if(F.col("since") == _LONG_AGO))
-    rows = skew_join(rows, holdings.rows.groupBy("src").agg(F.min("since").alias("joined_at")), "src")
+    first_gain = F.expr("min(since) AS joined_at"), F.expr("ln(min_by(count, since)) AS first_attributes")
+    sign_ups = materialize(gains.rows.groupBy("src").agg(*first_gain))
+    attributes = holdings.groupBy("dst").agg(
+        F.expr("min(since) AS first_given"),
+        F.expr(f"count_if(since = {_LONG_AGO}) AS old"),
+        F.expr("count(1) AS holders"),
+    )
+    rows = skew_join(holdings, attributes.where("holders > 1"), "dst")
+    rows = skew_join(rows, sign_ups.select("src", "joined_at"), "src")
     adopts = "since > greatest(joined_at, first_given)"
-    users = materialize(
-        rows.groupBy("src", "joined_at").agg(
-            F.expr("ln(count_if(since = joined_at)) AS first_attributes"),
-            F.expr("log1p(count_if(since = joined_at AND (since > first_given OR old > 1))) AS first_shared"),
-            F.expr(f"any({adopts} AND since <= joined_at + {fresh}) AS while_new"),
-            F.expr(f"count_if({adopts} AND since > joined_at + {fresh} AND since <= {cutoff}) AS until_cutoff"),
-            F.expr(f"any({adopts} AND since > greatest(joined_at + {fresh}, {cutoff})) AS after_cutoff"),
-        )
+    sharing = rows.groupBy("src").agg(
+        F.expr("log1p(count_if(since = joined_at AND (since > first_given OR old > 1))) AS first_shared"),
+        F.expr(f"any({adopts} AND since <= joined_at + {fresh}) AS while_new"),
+        F.expr(f"count_if({adopts} AND since > joined_at + {fresh} AND since <= {cutoff}) AS until_cutoff"),
+        F.expr(f"any({adopts} AND since > greatest(joined_at + {fresh}, {cutoff})) AS after_cutoff"),
     )
+    users = materialize(sign_ups.join(sharing, "src", "left").fillna(0).fillna(False))
 
     def examples(who: str, label: str, is_new: str = "false", has_adopted: str = "false") -> DataFrame:
         flags = {"is_new": is_new, "has_adopted": has_adopted, "signed_up_in_feed": f"joined_at > {_LONG_AGO}"}

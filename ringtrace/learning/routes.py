@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.functions.ids import set_fingerprint
+from ringtrace.operators.links import link_ends
+from ringtrace.operators.numbering import Numbering
 from ringtrace.plans.scratch import materialize, read_together, save
 from ringtrace.plans.skew import skew_join, top_per_group, with_totals
 
@@ -27,15 +29,29 @@ def cheapest_routes(shared: DataFrame, ends: DataFrame, top: int) -> DataFrame:
 
     ``shared`` has the distinct links to shared attributes, with their ``holders``. ``ends`` gives users
     as ``(src, lane, cost)``; lanes are independent searches.
+
+    Users who share the same attributes have the same routes and strangers. So the smallest of them, their *proxy*, asks
+    and goes between for all, and only their best few can be chosen. The search runs on numbers instead of ids.
     """
-    links = materialize(with_totals(shared, "src", profile=set_fingerprint("dst")))
-    users = links.select("src", "profile").distinct()
-    # Users who share the same attributes have the same routes and strangers, so only their best few can be chosen.
-    chosen = top_per_group(ends.join(users, "src"), ["profile", "lane"], ["cost", "src"], top)
+    shared = materialize(shared)
+    numbering = Numbering(link_ends(shared))
+    links = materialize(numbering.encode(shared, "dst", "src"))
+    profiles = links.groupBy("src").agg(set_fingerprint("dst").alias("profile"))
+    users = materialize(with_totals(profiles, "profile", proxy=F.min("src")).select("src", "proxy", "profile.size"))
+    chosen = top_per_group(numbering.encode(ends, "src").join(users, "src"), ["proxy", "lane"], ["cost", "src"], top)
+    found = _routes_of_proxies(materialize(skew_join(links, users, "src")), chosen, top)
+    found = numbering.decode(found, "other", "go_between").withColumnRenamed("src", "proxy")
+    return skew_join(numbering.decode(users, "src"), found, "proxy").select("src", *_OFFER[:-1])
+
+
+def _routes_of_proxies(links: DataFrame, chosen: DataFrame, top: int) -> DataFrame:
+    # Both attributes of a route belong to its go-between.
+    passable = links.where("src = proxy AND size > 1").select("dst").distinct()
+    links = materialize(skew_join(links, passable, "dst", "semi"))
     offers = skew_join(links, chosen.select("src", "lane", "cost"), "src").selectExpr(
         "dst", "lane", "src AS other", "src AS go_between", _plus_choice("holders"), "false AS is_bound"
     )
-    offers, asking, keep, found = materialize(offers), links, 2 * top, []
+    offers, asking, keep, found = materialize(offers), links.where("src = proxy"), 2 * top, []
     while True:
         lists = _search(links, offers, asking, keep, top)
         found.append(save(with_totals(lists, "src", is_open=F.max("is_bound")), open=F.count_if("is_open")))
@@ -49,35 +65,40 @@ def _plus_choice(neighbours: str) -> str:
     return f"cost + bigint({COST_STEPS} * ln({neighbours} - 1)) AS cost"
 
 
+def _once(offers: DataFrame, at: str) -> DataFrame:
+    """Each offer at a vertex by its best route. A row without a cost bars its offer there."""
+    best = offers.groupBy(at, "lane", "other", "is_bound").agg(F.expr("min(struct(cost, go_between)) AS route"))
+    return best.select("*", "route.*").where("cost IS NOT NULL")
+
+
 def _best(offers: DataFrame, at: str, keep: int) -> DataFrame:
-    """The ``keep`` best offers at each vertex, each by its best route, followed by a bound if there were more."""
-    once = offers.groupBy(at, "lane", "other", "is_bound").agg(F.expr("min(struct(cost, go_between)) AS route"))
-    ranked = top_per_group(once.select("*", "route.*"), [at, "lane"], ["cost", "other", "is_bound"], keep + 1)
+    """The ``keep`` best of the distinct offers at each vertex, followed by a bound if there were more."""
+    ranked = top_per_group(offers, [at, "lane"], ["cost", "other", "is_bound"], keep + 1)
     return ranked.withColumn("is_bound", F.expr(f"is_bound OR place > {keep}")).select(at, *_OFFER, "place")
 
 
 def _search(links: DataFrame, offers: DataFrame, asking: DataFrame, keep: int, top: int) -> DataFrame:
-    near = skew_join(links.where("profile.size > 1"), asking.select("dst").distinct(), "dst", "semi")
+    near = skew_join(links.where("src = proxy AND size > 1"), asking.select("dst").distinct(), "dst", "semi")
     far = skew_join(links, near.select("src").distinct(), "src", "semi")
     arriving = skew_join(far, _best(offers, "dst", keep), "dst")
-    at_go_between = _best(arriving.where("is_bound OR other <> src"), "src", keep)
+    at_go_between = _best(_once(arriving.where("is_bound OR other <> src"), "src"), "src", keep)
     handed = skew_join(near, at_go_between, "src").selectExpr(
-        "dst", "lane", "other", "src AS go_between", _plus_choice("profile.size"), "is_bound"
+        "dst", "lane", "other", "src AS go_between", _plus_choice("size"), "is_bound"
     )
-    holding = links.selectExpr("dst", "src AS other", "false AS is_bound")
-    at_attribute = _best(skew_join(handed, holding, holding.columns, "anti"), "dst", keep)
+    holding = offers.selectExpr("dst", "lane", "other", "NULL", "NULL", "false")
+    at_attribute = _best(_once(handed.union(holding), "dst"), "dst", keep)
     reached = skew_join(asking, at_attribute, "dst").withColumn("cost", F.expr(_plus_choice("holders")))
-    reached = materialize(reached.select("src", *_OFFER))
-    tied = _tied(reached.where("NOT is_bound").select("src", "other").distinct(), links)
+    reached = materialize(reached.select("src", "size", *_OFFER))
+    # No attribute offers its own holders, so a user with a single one is offered only strangers.
+    tied = _tied(reached.where("NOT is_bound AND size > 1").select("src", "size", "other").distinct(), links)
     strangers = skew_join(reached, tied.selectExpr("*", "false AS is_bound"), ["src", "other", "is_bound"], "anti")
-    return materialize(_best(strangers, "src", top).where(f"place <= {top}"))
+    return materialize(_best(_once(strangers, "src"), "src", top).where(f"place <= {top}"))
 
 
 def _tied(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``(src, other)`` pairs that share an attribute. Those of the user who has fewer are tried."""
-    sizes = links.select("src", "profile.size").distinct()
-    sized = skew_join(skew_join(pairs, sizes, "src"), sizes.toDF("other", "other_size"), "other")
+    """The ``(src, other)`` of those pairs that share an attribute. Those of the user who has fewer are tried."""
+    sized = skew_join(pairs, links.selectExpr("src AS other", "size AS other_size").distinct(), "other")
     in_order = "size < other_size"
     probes = sized.selectExpr("*", f"if({in_order}, src, other) AS few", f"if({in_order}, other, src) AS many")
     tried = skew_join(probes, links.selectExpr("src AS few", "dst"), "few")
-    return skew_join(tried, links.selectExpr("src AS many", "dst"), ["many", "dst"], "semi").select(*pairs.columns)
+    return skew_join(tried, links.selectExpr("src AS many", "dst"), ["many", "dst"], "semi").select("src", "other")

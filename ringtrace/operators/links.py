@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtrace.functions.ids import has_both_ends, scoped
-from ringtrace.plans.scratch import materialize
+from ringtrace.plans.scratch import materialize, save
+from ringtrace.plans.sieve import sift
 from ringtrace.plans.skew import skew_join, with_totals
 
 DIRECTIONS = ("out", "in", "all")
@@ -73,17 +74,28 @@ def holder_counts(links: DataFrame) -> DataFrame:
     return links.groupBy("dst").agg(F.count_distinct("src").alias("holders"))
 
 
+def _recurring_digests(ids: DataFrame, min_rows: int) -> DataFrame:
+    return ids.groupBy(F.expr("xxhash64(id) AS digest")).count().where(f"count >= {min_rows}")
+
+
 def flag_recurring(links: DataFrame, ids: DataFrame, min_rows: int = 2) -> DataFrame:
     """Add ``may_recur``, which is true wherever ``dst`` occurs in at least ``min_rows`` rows of ``ids``.
 
     Hashes are counted instead of the much longer ids. A collision flags an id that does not recur, so this suits
     filters that only save work.
     """
-    counts = ids.groupBy(F.expr("xxhash64(id) AS digest")).count().where(f"count >= {min_rows}")
+    counts = _recurring_digests(ids, min_rows)
     joined = skew_join(links.withColumn("digest", F.xxhash64("dst")), counts, "digest", "left")
     return joined.selectExpr(*links.columns, "count IS NOT NULL AS may_recur")
 
 
+def sift_recurring(links: DataFrame, min_rows: int = 2) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``dst`` may occur in ``min_rows`` or more rows, and the others. Only hashes are shuffled."""
+    digests = save(_recurring_digests(link_ends(links, src=False), min_rows).select("digest"))
+    recurring, rare = sift(links.withColumn("digest", F.xxhash64("dst")), digests.rows, digests.count)
+    return recurring.drop("digest"), rare.drop("digest")
+
+
 def recurring_links(links: DataFrame, min_rows: int = 2) -> DataFrame:
     """Stored ``(src, dst, copies)`` for the distinct links whose ``dst`` may occur in ``min_rows`` or more rows.
 
@@ -95,5 +107,6 @@ def recurring_links(links: DataFrame, min_rows: int = 2) -> DataFrame:
 
 def shared_links(links: DataFrame, min_holders: int = 2) -> DataFrame:
     """The distinct links to a ``dst`` that has at least ``min_holders`` different ``src``, with ``holders``."""
-    counted = with_totals(recurring_links(links, min_holders), "dst", holders=F.count("*"))
+    recurring, _ = sift_recurring(links.select("src", "dst"), min_holders)
+    counted = with_totals(materialize(recurring.distinct()), "dst", holders=F.count("*"))
     return counted.where(f"holders >= {min_holders}").select("src", "dst", "holders")

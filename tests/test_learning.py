@@ -12,6 +12,7 @@ from ringtrace.learning import embeddings, fraud_model, logistic, ring_shapes
 from ringtrace.learning.link_prediction import later_tie_recall, predict_links
 from ringtrace.learning.routes import COST_STEPS, cheapest_routes
 from ringtrace.operators.links import shared_links
+from ringtrace.plans.scratch import save
 from ringtrace.sources.feed import FEED_SCHEMA
 from ringtrace.sources.warehouse import SCHEMAS, Warehouse
 from tests import brute, samples
@@ -180,6 +181,21 @@ def test_routes_through_hubs_count_without_pairing_their_holders(spark):
     assert partners == {str(number): str(1 - number % 2) for number in range(20_000)}
 
 
+def test_users_who_share_the_same_attributes_search_only_once(spark, monkeypatch):
+    links, searched = spark.range(2000).selectExpr("string(id) AS src", "string(id % 2) AS dst"), []
+    links = links.union(spark.sql("SELECT 'both', explode(array('0', '1'))"))
+    ends = links.selectExpr("src", "'only' AS lane", "0L AS cost").distinct()
+
+    def save_lists(rows, **totals):
+        searched.append(save(rows, **totals))
+        return searched[-1]
+
+    monkeypatch.setattr("ringtrace.learning.routes.save", save_lists)
+    found = cheapest_routes(shared_links(links), ends, top=1)
+    assert keyed(found.select("src", "other")) == {str(number): str(1 - number % 2) for number in range(2000)}
+    assert sum(lists.count for lists in searched) < 10
+
+
 def test_recall_counts_all_later_ties_and_removed_links_lead_nowhere(frame):
     links = [("a", "1"), ("m", "1"), ("m", "2"), ("b", "2"), ("c", "2"), *((user, f"own-{user}") for user in "bcz")]
     later = [event(2 + number, "a", f"own-{user}", "add", 20) for number, user in enumerate("bcz")]
