@@ -25,8 +25,8 @@ from ringtrace.plans.settings import rows_per_task
 from ringtrace.plans.skew import gather_within_budget, rebalance, skew_join, with_totals
 
 _ROW_OVERHEAD_BYTES = 48
-# The last bridges are merged all at once, so their ids may take only this much.
-_LAST_LEVEL_BYTES = 64 << 20
+# The last bridges are merged all at once, so they may take no more than any other block.
+_LAST_LEVEL_BYTES = kernels.BLOCK_BYTES
 
 
 def connected_components(edges: DataFrame, only: Column | None = None, keep: Callable[..., Saved] = save) -> DataFrame:
@@ -54,8 +54,9 @@ def _contract_fully(edges: DataFrame, only: Column | None, keep: Callable[..., S
 
 
 def _fits_one_task(level: Saved) -> bool:
-    few = level.totals["bridges"] <= rows_per_task(level.rows.sparkSession)
-    return few and level.totals.get("id_bytes", 0) <= _LAST_LEVEL_BYTES
+    bridges = level.totals["bridges"]
+    needed = level.totals.get("id_bytes", 0) + kernels.WORKING_BYTES_PER_ROW * bridges
+    return bridges <= rows_per_task(level.rows.sparkSession) and needed <= _LAST_LEVEL_BYTES
 
 
 def _contract(edges: DataFrame, preference: str, only: Column | None, keep: Callable[..., Saved]) -> Saved:

@@ -24,7 +24,7 @@ Columns = dict[str, pa.Array | np.ndarray]
 BLOCK_BYTES = 32 << 20
 THIN_OUT_ROWS = 4_000_000
 # What the arrays of vertex numbers take for each edge, however short its ids are.
-_WORKING_BYTES_PER_ROW = 64
+WORKING_BYTES_PER_ROW = 64
 _OUTPUT_BATCH_ROWS = 32_768
 _UNREACHED = 1 << 62
 
@@ -76,7 +76,7 @@ def _gather(batches: Iterator[pa.RecordBatch], room: float) -> list[pa.RecordBat
     for batch in filter(len, batches):
         held.append(batch)
         rows += len(batch)
-        room -= batch.nbytes + _WORKING_BYTES_PER_ROW * len(batch)
+        room -= batch.nbytes + WORKING_BYTES_PER_ROW * len(batch)
         if room <= 0:
             break
         if rows > limit:

@@ -143,3 +143,16 @@ def test_few_but_wide_bridges_get_a_further_level(spark, frame, monkeypatch):
     with settings(spark, UNMERGED_PARTITIONS):
         assert keyed(connected_components(frame(edges), keep=keep)) == brute.components(edges)
     assert levels[0].totals["bridges"] > 100 >= levels[-1].totals["bridges"]
+
+
+def test_many_narrow_bridges_get_a_further_level(spark, frame, monkeypatch):
+    edges, levels = list(pairwise(range(6000))), []
+
+    def keep(rows, **totals):
+        levels.append(save(rows, **totals))
+        return levels[-1]
+
+    monkeypatch.setattr(components, "_LAST_LEVEL_BYTES", 100_000)
+    with settings(spark, UNMERGED_PARTITIONS):
+        assert keyed(connected_components(frame(edges, NUMERIC_EDGES), keep=keep)) == dict.fromkeys(range(6000), 0)
+    assert levels[0].totals["bridges"] > 1500 >= levels[-1].totals["bridges"]
