@@ -46,3 +46,15 @@ def test_copies_are_thinned_before_they_pile_up_in_a_task(monkeypatch):
     task = kernels.as_task(kernel, pa.schema({"id": pa.string(), "piece": pa.string()}))
     assert keyed(pa.Table.from_batches(task(iter(edges.to_batches(50))))) == dict.fromkeys("abc", "a")
     assert seen[0] <= 100
+
+
+def test_a_long_name_is_not_held_once_for_every_id_of_its_piece():
+    name, spokes = "!" * 2000, [f"{number}:card" for number in range(30_000)]
+    edges = arrow_table([("hub:user", end) for end in (name, *spokes)], "src string, dst string")
+    task = kernels.as_task(kernels.pieces, pa.schema({"id": pa.string(), "piece": pa.string()}), kernels.BLOCK_BYTES)
+    before, ids = pa.total_allocated_bytes(), []
+    for batch in task(iter(edges.to_batches(10_000))):
+        assert pa.total_allocated_bytes() - before < 8 << 20
+        assert batch["piece"].unique().to_pylist() == [name]
+        ids += batch["id"].to_pylist()
+    assert ids == sorted([name, "hub:user", *spokes])
