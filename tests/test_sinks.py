@@ -7,6 +7,7 @@ from collections import Counter
 from pathlib import Path
 from xml.etree import ElementTree
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -272,3 +273,20 @@ def test_a_failed_merge_leaves_the_table_as_it_was(table, frame, spark):
     with pytest.raises(Exception, match="stopped"):
         table.merge(spark.range(2).selectExpr("'a' AS key", "if(id = 0, 2, raise_error('stopped')) AS value"), batch=1)
     assert (keyed(table.read()), table.has_batch(0), table.has_batch(1)) == ({"a": 1}, True, False)
+
+
+def test_wide_rows_do_not_pile_up_in_a_writing_task(tmp_path):
+    ring, held = "r" * 2000, []
+
+    def arriving():
+        for start in range(0, 30_000, 1000):
+            held.append(pa.total_allocated_bytes())
+            yield pa.record_batch({"number": range(start, start + 1000), "ring": [ring] * 1000})
+
+    writer = BatchWriter(StagedParquet(tmp_path.as_uri(), uuid.uuid4()), 100)
+    writer.commit([writer.write(arriving())])
+    assert max(held) - held[0] < 24 << 20
+    written = pq.read_table(tmp_path)
+    assert written["number"].to_pylist() == list(range(30_000))
+    assert written["batch"].to_pylist() == [number // 100 for number in range(30_000)]
+    assert written["ring"].unique().to_pylist() == [ring]
